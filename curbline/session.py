@@ -2,17 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "curbline") -> SparkSession:
     """Return the active session, or start one.
 
-    Master, memory and shuffle width are left to ``spark-submit``. Results do not depend on the session's time zone
-    or ANSI mode, so the library works just as well in a session of the caller's own.
+    Master, memory and shuffle width are left to ``spark-submit``. Results do not depend on these settings, the time
+    zone or ANSI mode, so the library works just as well in a session of the caller's own.
     """
-    return (
-        SparkSession.getActiveSession()
-        or SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
