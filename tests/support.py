@@ -7,17 +7,30 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from curbline.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, passed through Arrow so that reading it needs no Python worker."""
+    fields = _arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write texts into a folder under their names, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder that Spark wrote, with its files in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
 
 
 def supplied_tables(scale: str) -> str:
@@ -27,8 +40,7 @@ def supplied_tables(scale: str) -> str:
 
 def add_rows(data_dir: Path, table: str, rows: list[dict]) -> None:
     """Add one more file to a table of the folder. Columns that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[table].split(","))
-    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns])
+    schema = _arrow_schema(SCHEMAS[table])
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
@@ -66,10 +78,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     """Assert that a result has the columns, types and rows of the SQL, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _signature(actual) == _signature(expected)
-    assert_rows(actual, rows_of(expected))
+    if not _identical(actual, expected):
+        assert_rows(actual, rows_of(expected))
     return actual.num_rows
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def _identical(a: pa.Table, b: pa.Table) -> bool:
+    """A quick test for flat tables with exactly equal rows."""
+    if any(pa.types.is_nested(field.type) for field in a.schema):
+        return False
+    order = [(name, "ascending") for name in a.column_names]
+    return a.sort_by(order).columns == b.sort_by(order).columns
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 
