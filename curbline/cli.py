@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     segments.add_argument("--legacy", action="store_true", help="reproduce the figures of the legacy report")
 
-    destinations = command("destinations", destination_report, trips="yellow trip CSV files", zones=zones, output=output)
+    destinations = command(
+        "destinations", destination_report, trips="yellow trip CSV files", zones=zones, output=output
+    )
     destinations.add_argument("-k", type=int, default=3, help="destinations per borough (default: 3)")
     destinations.add_argument("--rejects", help=_REJECTS_HELP)
 

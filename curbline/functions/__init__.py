@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and give null, never an error, for bad values."""
+"""Column expressions over named columns.
+
+All are built from Spark's own functions and give null, never an error, for bad values. Most are written as SQL text,
+which reaches the JVM in one call where the same expression in ``Column`` operators would take hundreds.
+"""

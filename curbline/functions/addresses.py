@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.functions.names import quoted
+
 # The spellings of each county that are recognized on parking tickets, by borough code.
 COUNTY_SPELLINGS = {
     1: ("man", "mh", "mn", "new", "newy", "ny", "y"),
@@ -14,12 +16,12 @@ COUNTY_SPELLINGS = {
 COUNTY_ALIASES = {spelling: borocode for borocode, spellings in COUNTY_SPELLINGS.items() for spelling in spellings}
 
 
-def house_number(text: Column, strip_letters: bool = True) -> Column:
+def house_number(text: str, strip_letters: bool = True) -> Column:
     """The integer that a house number is matched by: ``41-07`` is 4107, and ``12A`` is 12 if letters are stripped.
 
     What is left without hyphens, stripped letters and outer spaces must be ASCII digits below 2^31, else it is null.
     """
-    noise = "-A-Za-z" if strip_letters else "-"
-    readable = rf"^[{noise}\x20]*+[0-9][{noise}\d]*+[{noise}\x20]*+\z"
-    digits = F.when(text.rlike(r"^[0-9]+\z"), text).when(text.rlike(readable), F.regexp_replace(text, "[^0-9]", ""))
-    return digits.try_cast("int")
+    plain = f"replace(string({quoted(text)}), '-')"
+    readings = [plain, f"regexp_replace({plain}, '[A-Za-z]', '')"] if strip_letters else [plain]
+    cases = " ".join(rf"WHEN {reading} RLIKE r'^ *\d+ *\z' THEN {reading}" for reading in readings)
+    return F.expr(f"try_cast(CASE {cases} END AS int)")

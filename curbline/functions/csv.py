@@ -19,8 +19,8 @@ def raw_fields(record: str) -> Column:
 
 
 def unquoted(field: str) -> Column:
-    """The text of one raw field, given as a SQL expression. Cheaper than :func:`fields` where few are needed."""
-    return F.expr(_UNQUOTE.format(field))
+    """The text of one raw field. Cheaper than :func:`fields` where only some are needed."""
+    return F.expr(_UNQUOTE.format(quoted(field)))
 
 
 def fields(record: str) -> Column:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.functions.names import literal, quoted
+
 # Month before day. A two-digit year lies in 2000 to 2099.
 DATE_FORMATS = (
     "yyyy-MM-dd[ H:mm[:ss]]",
@@ -16,30 +18,42 @@ DATE_FORMATS = (
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _FORMAT_TOKEN = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
+_ANY_FIELD = ".+"
 _TOKEN_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    **dict.fromkeys(("yy", "MM", "dd", "HH", "hh"), "[0-9]{2}"),
-    **dict.fromkeys(("M", "d", "H", "h"), "[0-9]{1,2}"),
-    **dict.fromkeys(("mm", "ss"), "[0-5][0-9]"),
+    "yyyy": r"(?!0000)\d\d\d\d",
+    **dict.fromkeys(("yy", "MM", "dd"), r"\d\d"),
+    **dict.fromkeys(("M", "d"), r"\d\d?"),
+    "HH": r"(?:[01]\d|2[0-3])",
+    "H": r"(?:[01]?\d|2[0-3])",
+    **dict.fromkeys(("mm", "ss"), r"[0-5]\d"),
     "[": "(?:",
     "]": ")?",
 }
 
 
-def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The date of text that is a real date (and time) in one of the Spark datetime patterns ``formats``, else null."""
-    return F.coalesce(*(F.when(text.rlike(_shape(pattern)), F.try_to_date(text, pattern)) for pattern in formats))
+    return F.expr(f"coalesce({', '.join(_date_if_shaped(quoted(text), pattern) for pattern in formats)})")
 
 
-def wall_clock(text: Column) -> Column:
+def wall_clock(text: str) -> Column:
     """The time, without time zone, of text that is a real ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(_shape(WALL_CLOCK_FORMAT)), text.try_cast("timestamp_ntz"))
+    text = quoted(text)
+    return F.expr(f"if({text} RLIKE {literal(_shape(WALL_CLOCK_FORMAT))}, try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def year_suffix(text: Column) -> Column:
+def year_suffix(text: str) -> Column:
     """The last four characters as a number if all are ASCII digits, else null. The rest is not looked at."""
-    suffix = F.substring(text, -4, 4)
-    return F.when(suffix.rlike("^[0-9]{4}"), suffix.try_cast("int"))
+    suffix = f"substr({quoted(text)}, -4)"
+    return F.expr(rf"if({suffix} RLIKE r'^\d\d\d\d', try_cast({suffix} AS int), NULL)")
+
+
+def _date_if_shaped(text: str, pattern: str) -> str:
+    shape = _shape(pattern)
+    # Where the shape has checked all that follows an ISO date, a cast does the rest far faster than a formatter.
+    is_iso = pattern.startswith("yyyy-MM-dd") and _ANY_FIELD not in shape
+    parsed = f"try_cast(substr({text}, 1, 10) AS date)" if is_iso else f"try_to_date({text}, {literal(pattern)})"
+    return f"if({text} RLIKE {literal(shape)}, {parsed}, NULL)"
 
 
 def _shape(pattern: str) -> str:
@@ -49,6 +63,6 @@ def _shape(pattern: str) -> str:
     """
     shapes = []
     for match in _FORMAT_TOKEN.finditer(pattern):
-        token = match.group()
-        shapes.append(_TOKEN_SHAPES.get(token) or (".+" if match.group(1) else re.escape(token.strip("'") or "'")))
+        token, is_field = match.group(0, 1)
+        shapes.append(_TOKEN_SHAPES.get(token) or (_ANY_FIELD if is_field else re.escape(token.strip("'") or "'")))
     return rf"^{''.join(shapes)}\z"

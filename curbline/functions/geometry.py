@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.functions.numbers import DECIMAL
 
 AREA_TYPE = "array<array<array<array<double>>>>"
 # Polygons and multi-polygons nest to different depths, so the coordinates stay JSON text until the type is known.
@@ -15,15 +14,15 @@ GEOJSON_GEOMETRY_TYPE = "struct<type: string, coordinates: string>"
 MAX_LONGITUDE = 180
 MAX_LATITUDE = 90
 
-_VERTEX = rf"\s*+{DECIMAL}(?:\s++{DECIMAL})++\s*+"
-_LINESTRING = rf"(?i)^\s*LINESTRING\s*(?:ZM|Z|M)?\s*\(({_VERTEX}(?:,{_VERTEX})*+)\)\s*\z"
+_LINESTRING = r"^\s*(?i:LINESTRING\s*(?:ZM|Z|M)?)\s*\([-+.,eE\d\s]++\)\s*\z"
 
 
 def geojson_area(geometry: str) -> Column:
-    """The area of a SQL expression of ``GEOJSON_GEOMETRY_TYPE``.
+    """The area in a column of ``GEOJSON_GEOMETRY_TYPE``.
 
     A ``Polygon`` becomes a list of one polygon. Any type other than it and ``MultiPolygon`` gives null.
     """
+    geometry = quoted(geometry)
     return F.expr(
         f"""from_json(CASE {geometry}.type
             WHEN 'MultiPolygon' THEN {geometry}.coordinates
@@ -43,13 +42,9 @@ def map_vertices(area: str, *steps: tuple[str, str]) -> Column:
     return F.expr(f"transform({quoted(area)}, polygon -> transform(polygon, ring -> {ring}))")
 
 
-def linestring_vertices(wkt: Column | str) -> Column:
-    """The comma-separated vertex list of a well-known-text ``LINESTRING``; empty if it has none or is unreadable."""
-    return F.regexp_extract(wkt, _LINESTRING, 1)
-
-
-def end_vertex(vertices: str, last: bool = False) -> Column:
-    """The first or last vertex in a column made by :func:`linestring_vertices`, as ``struct<lon, lat>`` or null."""
-    vertex = f"substring_index({quoted(vertices)}, ',', {-1 if last else 1})"
-    lon, lat = (rf"double(regexp_extract({vertex}, r'(\S+)\s+(\S+)', {group}))" for group in (1, 2))
-    return F.expr(f"if({quoted(vertices)} != '', named_struct('lon', {lon}, 'lat', {lat}), NULL)")
+def linestring_ends(wkt: str) -> Column:
+    """The coordinate texts of the ``first`` and ``last`` vertex of a well-known-text ``LINESTRING``, else null."""
+    wkt = quoted(wkt)
+    vertices = f"substring_index(substring_index({wkt}, '(', -1), ')', 1)"
+    first, last = (f"array_remove(split(substring_index({vertices}, ',', {end}), ' '), '')" for end in (1, -1))
+    return F.expr(f"if({wkt} RLIKE r'{_LINESTRING}', named_struct('first', {first}, 'last', {last}), NULL)")

@@ -1,6 +1,11 @@
-"""Column names inside SQL expressions."""
+"""Column names and values inside SQL expressions."""
 
 
 def quoted(name: str) -> str:
     """Quote a column name, which may hold spaces, dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: int | str) -> str:
+    """Write a number, or quote a text that may hold quotes or backslashes."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)

@@ -3,21 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.functions.names import quoted
+
 # 2^14 retained hashes: exact up to that many values, a standard error of 0.8% beyond, and at most 128 KiB stored.
 _LOG_SKETCH_SIZE = 14
 
 
-def distinct_sketch(value: Column) -> Column:
+def distinct_sketch(value: str) -> Column:
     """Aggregate the non-null values into a theta sketch, which does not depend on their order or repetition."""
     # Hashing first makes the empty text count; the sketch itself would skip it.
-    return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_SKETCH_SIZE)
+    return F.expr(f"theta_sketch_agg(nvl2({quoted(value)}, xxhash64({quoted(value)}), NULL), {_LOG_SKETCH_SIZE})")
 
 
-def merged_sketch(sketch: Column | str) -> Column:
-    """Aggregate sketches into the sketch of their union."""
-    return F.theta_union_agg(sketch, _LOG_SKETCH_SIZE)
+def estimated_distinct(value: str) -> Column:
+    """Aggregate to the estimated number of distinct non-null values."""
+    return F.theta_sketch_estimate(distinct_sketch(value))
 
 
-def estimate(sketch: Column) -> Column:
-    """The estimated number of distinct values in a sketch."""
-    return F.theta_sketch_estimate(sketch)
+def estimated_union(sketch: str) -> Column:
+    """Aggregate sketches to the estimated number of distinct values in all of them together."""
+    return F.theta_sketch_estimate(F.theta_union_agg(quoted(sketch), _LOG_SKETCH_SIZE))

@@ -3,20 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbline.functions.names import quoted
+
 # White space as Python's str.split() sees it. Java's \s knows only six of these 29 characters.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 
-def words(text: Column | str) -> Column:
+def words(text: str) -> Column:
     """The maximal runs of characters other than white space, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.expr(f"regexp_extract_all({quoted(text)}, r'[^{WHITE_SPACE}]++', 0)")
 
 
-def terms(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits, for uses where case and punctuation are noise."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def terms(text: str) -> Column:
+    """The lower-cased runs of letters and digits, for uses where case and punctuation are noise. Null has none."""
+    return F.expr(rf"regexp_extract_all(lower(coalesce({quoted(text)}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]++', 0)")
 
 
-def group_key(text: Column | str) -> Column:
+def group_key(text: str) -> Column:
     """Lower-cased, untrimmed text, with null counting as the empty text."""
-    return F.coalesce(F.lower(text), F.lit(""))
+    return F.expr(f"coalesce(lower({quoted(text)}), '')")

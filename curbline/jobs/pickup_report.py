@@ -26,7 +26,8 @@ def run(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: st
     """
     require_new(spark, rejects)
     position = ["pickup_lon", "pickup_lat"]
-    records = read_csv_positional(spark, trips, {TRIP_FIELDS["green"][name]: name for name in ["pickup_datetime", *position]})
+    columns = {TRIP_FIELDS["green"][name]: name for name in ["pickup_datetime", *position]}
+    records = read_csv_positional(spark, trips, columns)
     parsed = with_times(parse_decimals(records.selectExpr("*", "struct(*) AS raw"), position), PICKUP)
     defects = {"unreadable time": F.isnull("pickup_time"), "unreadable position": F.isnull("x")}
     screen = Screen(make_points(parsed, *position), defects)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.operators.cleaning import drop_incomplete, project
 from curbline.operators.ranking import sort_by
 from curbline.plans.parking import trends
-from curbline.plans.parking.streets import LEFT, NAMES, RIGHT
+from curbline.plans.parking.streets import LEFT, NAMES, RIGHT, read_centerlines
 from curbline.plans.parking.tickets import REQUIRED
 from curbline.sources.files import read_csv
 from curbline.sources.folders import require_new
@@ -53,7 +53,5 @@ def segment_violation_trends_literal(spark: SparkSession, data_dir: str, output:
 
 
 def _from_tables(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    violations, centerlines, aliases = (
-        read_table(spark, data_dir, name) for name in ("violations", "centerlines", "county_aliases")
-    )
-    return trends.segment_violation_trends(violations, centerlines, aliases=aliases, **options)
+    violations, aliases = (read_table(spark, data_dir, name) for name in ("violations", "county_aliases"))
+    return trends.segment_violation_trends(violations, read_centerlines(spark, data_dir), aliases=aliases, **options)

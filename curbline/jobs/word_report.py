@@ -20,4 +20,4 @@ def run(spark: SparkSession, text: str, output: str) -> None:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the books, with its case and punctuation, and how often it occurs."""
-    return counts.word_count(read_table(spark, data_dir, "book_lines"), "line_text")
+    return counts.word_count(read_table(spark, data_dir, "book_lines", spread=True), "line_text")

@@ -33,7 +33,7 @@ def rank_nodes(links: Iterator[pa.RecordBatch], damping: float, tolerance: float
 
 
 def group_nodes(links: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """From links ``a, b, weight, seed``, each given in both directions with the seed group of ``a``, to ``node, label``.
+    """From links ``a, b, weight, seed``, in both directions and with the seed group of ``a``, to ``node, label``.
 
     This is the Louvain method (Blondel et al., 2008), run from single nodes and from the seed groups. The better
     result is kept.

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.names import quoted
+from curbline.functions.names import literal, quoted
 from curbline.functions.numbers import whole_percent
 from curbline.functions.trend import Series, slope
 
@@ -20,18 +20,20 @@ def sum_by(df: DataFrame, keys: Sequence[str], cols: Iterable[str]) -> DataFrame
     return df.groupBy(*map(quoted, keys)).agg(*(F.expr(f"sum({name}) AS {name}") for name in map(quoted, cols)))
 
 
-def count_columns(values: Iterable) -> dict:
+def count_columns(values: Iterable[int | str]) -> dict:
     """The column in which :func:`pivot_counts` counts each value. For years, this is the series of a trend."""
     return {value: f"count_{value}" for value in values}
 
 
-def pivot_counts(df: DataFrame, keys: Sequence[str], col: str, values: Iterable) -> DataFrame:
+def pivot_counts(df: DataFrame, keys: Sequence[str], col: str, values: Iterable[int | str]) -> DataFrame:
     """Count each of ``values`` of ``col`` in a column of its own, in one shuffle.
 
     A group that has only other values stays, with zeros.
     """
-    pivot = F.col(quoted(col))
-    counts = (F.count_if(pivot == value).alias(name) for value, name in count_columns(values).items())
+    counts = (
+        F.expr(f"count_if({quoted(col)} = {literal(value)}) AS {quoted(name)}")
+        for value, name in count_columns(values).items()
+    )
     return df.groupBy(*map(quoted, keys)).agg(*counts)
 
 
@@ -74,12 +76,9 @@ def concentration(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
 
 def concentration_of_counts(counts: DataFrame, keys: Sequence[str], n: str) -> DataFrame:
     """:func:`concentration` for a table that already has one row per group and member, with its count ``n``."""
-    n = quoted(n)
-    return counts.groupBy(*map(quoted, keys)).agg(
-        F.expr(f"sum({n}) AS total"),
-        F.expr("count(*) AS members"),
-        whole_percent(F.max(n), F.sum(n)).alias("top_share_pct"),
-    )
+    summary = (f"sum({quoted(n)}) AS total", "count(*) AS members", f"max({quoted(n)}) AS largest")
+    groups = counts.groupBy(*map(quoted, keys)).agg(*map(F.expr, summary))
+    return groups.withColumn("top_share_pct", whole_percent("largest", "total")).drop("largest")
 
 
 def with_group_total(

@@ -48,7 +48,7 @@ def classify_texts(training: DataFrame, rows: DataFrame, key: str, text: str, la
 
 
 def _distinct_terms(df: DataFrame, carried: str, text: str) -> DataFrame:
-    listed = df.select(F.expr(carried), F.array_distinct(terms(F.coalesce(quoted(text), F.lit("")))).alias("_terms"))
+    listed = df.select(F.expr(carried), F.array_distinct(terms(text)).alias("_terms"))
     return listed.selectExpr(
         "* EXCEPT (_terms)", "size(_terms) AS _length", f"explode(array_append(_terms, '{_ANY_TEXT}')) AS _term"
     )

@@ -55,10 +55,10 @@ def split_malformed(df: DataFrame, valid: Column) -> tuple[DataFrame, DataFrame]
 
 def filter_hour(df: DataFrame, col: str, hour: int = 10) -> DataFrame:
     """Keep the rows whose time, a timestamp or ``yyyy-MM-dd HH:mm:ss`` text, lies in ``hour`` on any date."""
-    time = F.col(quoted(col))
-    if _is_text(df, col):
-        df, time = df.where(time.contains(f" {hour:02d}:")), wall_clock(time)
-    return df.where(F.hour(time) == hour)
+    if not _is_text(df, col):
+        return df.where(f"hour({quoted(col)}) = {hour}")
+    # The text test reaches the scan, and spares parsing the times of the other 23 hours.
+    return df.where(f"contains({quoted(col)}, ' {hour:02d}:')").where(wall_clock(col).isNotNull())
 
 
 def fold_case(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -68,26 +68,24 @@ def fold_case(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def year_from_suffix(df: DataFrame, col: str, out: str = "year") -> DataFrame:
     """Add the year that a date ends in; it is null unless the last four characters are digits."""
-    date = F.col(quoted(col))
-    return df.withColumn(out, year_suffix(date) if _is_text(df, col) else F.year(date))
+    return df.withColumn(out, year_suffix(col) if _is_text(df, col) else F.year(quoted(col)))
 
 
 def year_from_mixed_dates(
     df: DataFrame, col: str, formats: Sequence[str] = DATE_FORMATS, out: str = "year"
 ) -> DataFrame:
     """Add the year of a date written in any of ``formats``; it is null if none of them gives a real date."""
-    date = F.col(quoted(col))
-    return with_computed(df, {out: F.year(parse_date(date, formats) if _is_text(df, col) else date)})
+    return with_computed(df, {out: F.year(parse_date(col, formats) if _is_text(df, col) else quoted(col))})
 
 
 def normalize_house_numbers(df: DataFrame, cols: Sequence[str], strip_letters: bool = True) -> DataFrame:
     """Turn ``cols`` into integers by the rules of :func:`~curbline.functions.addresses.house_number`."""
-    return with_computed(df, {name: house_number(F.expr(f"string({quoted(name)})"), strip_letters) for name in cols})
+    return with_computed(df, {name: house_number(name, strip_letters) for name in cols})
 
 
 def parse_decimals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn the text columns ``cols`` into doubles; null where the text is not a decimal number."""
-    return with_computed(df, {name: decimal_number(F.col(quoted(name))) for name in cols})
+    return with_computed(df, {name: decimal_number(name) for name in cols})
 
 
 def map_aliases(df: DataFrame, col: str, mapping: Mapping | DataFrame, out: str, default: object = None) -> DataFrame:
@@ -99,8 +97,8 @@ def map_aliases(df: DataFrame, col: str, mapping: Mapping | DataFrame, out: str,
     if isinstance(mapping, DataFrame):
         joined = df.join(mapping.toDF("_alias", "_value"), F.expr(f"_alias = {quoted(col)}"), "left")
         return joined.withColumn(out, F.coalesce("_value", F.lit(default))).drop("_alias", "_value")
-    literal = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
-    value = F.try_element_at(literal, quoted(col)) if mapping else F.lit(None)
+    pairs = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
+    value = F.try_element_at(pairs, quoted(col)) if mapping else F.lit(None)
     return df.withColumn(out, F.coalesce(value, F.lit(default)))
 
 
@@ -111,7 +109,7 @@ def street_side(df: DataFrame, col: str, out: str = "odd") -> DataFrame:
 
 def tokenize(df: DataFrame, col: str, out: str = "word", distinct: bool = False) -> DataFrame:
     """Replace the text in ``col`` by one row for each of its words, or for each different one if ``distinct``."""
-    found = F.array_distinct(words(quoted(col))) if distinct else words(quoted(col))
+    found = F.array_distinct(words(col)) if distinct else words(col)
     return df.select(*(quoted(name) for name in df.columns if name != col), F.explode(found).alias(out))
 
 

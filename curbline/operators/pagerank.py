@@ -18,10 +18,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     A graph that is counted and found small is iterated within a task, a larger one by checkpointed joins.
     """
     # An idle link from each node to itself keeps nodes without links in the result.
-    all_links = links.selectExpr("bigint(a) AS a", "bigint(b) AS b", "weight").union(nodes.selectExpr("node", "node", "0"))
-    shares, count = checkpoint_with_total(
-        with_group_total(all_links, ["a"], "weight").selectExpr("a", "b", "coalesce(try_divide(weight, total), 0D) AS share")
-    )
+    idle = nodes.selectExpr("bigint(node) AS a", "bigint(node) AS b", "0 AS weight")
+    totalled = with_group_total(idle.union(links.select("a", "b", "weight")), ["a"], "weight")
+    shares, count = checkpoint_with_total(totalled.selectExpr("a", "b", "if(total > 0, weight / total, 0D) AS share"))
     if fits_one_task(links.sparkSession, count):
         solve = partial(rank_nodes, damping=damping, tolerance=tolerance)
         return shares.coalesce(1).mapInArrow(solve, "node long, score double")
@@ -31,6 +30,6 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     while added > tolerance * total:
         passed_on = shares.join(walk, "a").groupBy("b").agg(F.expr(f"{damping}D * sum(arriving * share)"))
         stepped = walk.drop("arriving").join(passed_on.toDF("a", "arriving"), "a")
-        walk, added = checkpoint_with_total(stepped.selectExpr("a", "arriving", "visits + arriving AS visits"), "arriving")
+        walk, added = checkpoint_with_total(stepped.withColumn("visits", F.expr("visits + arriving")), "arriving")
         total += added
     return walk.selectExpr("a AS node", f"visits / {total}D AS score")

@@ -1,44 +1,51 @@
 """The address range join: which house-number ranges of a street hold an address.
 
 Joining on the street alone would compare every address with every segment of its street, all in one task. Here the
-stretch of house numbers is part of the join key. An ordinary range is listed under each bucket of 128 numbers that
-it touches. One too wide for that is listed under blocks of about a million, and each address looks in its own bucket
-and its own block. So no range is copied more than about 2,000 times, and a long street spreads over many tasks.
+side and the stretch of house numbers are part of the join key. An ordinary range is listed under each bucket of 128
+numbers that it touches. One too wide for that is listed under blocks of about a million, and an address looks in its
+own bucket and its own block. So no range is copied more than about 2,000 times, and a long street spreads over many
+tasks.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.workspace import lookup_table
+from curbline.workspace import checkpoint, store_and_measure
 
 Bounds = tuple[str, str]
 
 _BUCKET_BITS = 7
 _BLOCK_BITS = 20
-_WIDEST_IN_BUCKETS = 64 << _BUCKET_BITS
+_IS_WIDE = f"_to - _from >= {64 << _BUCKET_BITS}"
+# Blocks in use are remembered by this many bits of their key, which bounds that list at a million integers.
+_BLOCK_MARK_MASK = 2**20 - 1
 
 
 def street_sides(segments: DataFrame, odd_range: Bounds, even_range: Bounds) -> DataFrame:
     """Add a row with ``odd`` (1 or 0), ``low`` and ``high`` for each side whose bounds are present and in order."""
-    bounds = [", ".join(map(quoted, side)) for side in (odd_range, even_range)]
-    return segments.selectExpr("*", f"stack(2, 1, {bounds[0]}, 0, {bounds[1]}) AS (odd, low, high)").where("low <= high")
+    odd, even = (", ".join(map(quoted, side)) for side in (odd_range, even_range))
+    return segments.selectExpr("*", f"stack(2, 1, {odd}, 0, {even}) AS (odd, low, high)").where("low <= high")
 
 
 @dataclass(frozen=True)
 class AddressIndex:
-    """House-number ranges laid out for joins. ``keys`` are the columns that identify a street."""
+    """House-number ranges laid out for joins. ``keys`` are the columns that identify a street.
+
+    The index is a lazy plan, and Spark chooses the join strategy by its size, unless it is :meth:`stored`.
+    """
 
     entries: DataFrame
     keys: Sequence[str]
+    blocks_in_use: DataFrame | None = None
 
     @classmethod
     def of_ranges(cls, sides: DataFrame, keys: Sequence[str]) -> "AddressIndex":
         """Index rows made by :func:`street_sides`. An address matches every row that holds it."""
-        return cls(_into_slots(_into_blocks(sides)), keys)
+        return cls(_into_slots(_into_blocks(sides), keys), keys)
 
     @classmethod
     def of_owners(cls, sides: DataFrame, keys: Sequence[str], owner: str) -> "AddressIndex":
@@ -47,7 +54,7 @@ class AddressIndex:
         Each owner's ranges are trimmed so that they do not overlap, which spares deduplicating the matches. The
         window that does so sees distinct lower bounds within one block, so its size is bounded.
         """
-        group = [*map(quoted, keys), quoted(owner), "odd", "_block"]
+        group = [quoted(owner), *map(quoted, keys), "odd", "_block"]
         earlier = f"PARTITION BY {', '.join(group)} ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         disjoint = (
             _into_blocks(sides)
@@ -56,33 +63,54 @@ class AddressIndex:
             .selectExpr(*group, f"greatest(_from, max(_to) OVER ({earlier}) + 1) AS _from", "_to")
             .where("_from <= _to")
         )
-        return cls(_into_slots(disjoint), keys)
+        return cls(_into_slots(disjoint, keys), keys)
 
     def stored(self) -> "AddressIndex":
-        """Compute the index now, for repeated use, and broadcast it if its measured size allows."""
-        return AddressIndex(lookup_table(self.entries), self.keys)
+        """Compute the index now, for repeated use or for joining single tickets.
+
+        It is broadcast if its measured size allows. Otherwise addresses are shuffled to it, and a short list of the
+        blocks in use spares nearly all of them the second trip.
+        """
+        entries, small = store_and_measure(self.entries)
+        if small:
+            return replace(self, entries=F.broadcast(entries))
+        marks = entries.where(_IS_WIDE).selectExpr(f"_slot & {_BLOCK_MARK_MASK} AS _mark").distinct()
+        return replace(self, entries=entries.hint("merge"), blocks_in_use=F.broadcast(checkpoint(marks)))
 
     def match(self, addresses: DataFrame, number: str) -> DataFrame:
         """Inner-join addresses to the entries of their street and side whose range holds ``number``."""
-        return self._join(addresses, number, "inner").drop("_slot", "_from", "_to")
+        return self._join(addresses, number, "inner").drop("_from", "_to")
 
     def count_matches(self, addresses: DataFrame, number: str, out: str = "matches") -> DataFrame:
         """Add to each of the distinct rows of ``addresses`` how many entries it matches, possibly none."""
         joined = self._join(addresses, number, "left")
-        return joined.groupBy(*map(quoted, addresses.columns)).agg(F.count("_from").alias(out))
+        return joined.groupBy(*map(quoted, addresses.columns)).agg(F.expr(f"count(_from) AS {quoted(out)}"))
 
     def _join(self, addresses: DataFrame, number: str, how: str) -> DataFrame:
         number = quoted(number)
-        slots = (_slot(_bucket(number), "false"), _slot(_block(number), "true"))
-        probes = addresses.selectExpr("*", f"stack(2, {', '.join(slots)}) AS _probe")
         aliases = {key: f"_key_{position}" for position, key in enumerate(self.keys)}
+        # The join key is one hash, which Spark can radix-sort. The street itself is then compared by inequalities,
+        # because Catalyst would make an equality part of the key.
         conditions = [
-            *(f"{quoted(key)} = {alias}" for key, alias in aliases.items()),
-            f"_probe + ({number} & 1) = _slot",
+            "_probe = _slot",
             f"{number} >= _from AND {number} <= _to",
+            *(f"{quoted(key)} >= {alias} AND {quoted(key)} <= {alias}" for key, alias in aliases.items()),
         ]
-        joined = probes.join(self.entries.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
-        return joined.drop("_probe", *aliases.values())
+        entries = self.entries.withColumnsRenamed(aliases)
+        joined = self._probes(addresses, number).join(entries, F.expr(" AND ".join(conditions)), how)
+        return joined.drop("_probe", "_slot", *aliases.values())
+
+    def _probes(self, addresses: DataFrame, number: str) -> DataFrame:
+        """Each address under the slots that it has to look in."""
+        types = dict(self.entries.dtypes)
+        street = [f"try_cast({quoted(key)} AS {types[key]})" for key in self.keys]
+        in_bucket = _slot(street, f"{number} & 1", _bucket(number), "false")
+        in_block = _slot(street, f"{number} & 1", _block(number), "true")
+        if self.blocks_in_use is None:
+            return addresses.selectExpr("*", f"stack(2, {in_bucket}, {in_block}) AS _probe")
+        marked = addresses.join(self.blocks_in_use, F.expr(f"_mark = {in_block} & {_BLOCK_MARK_MASK}"), "left")
+        slots = f"nvl2(_mark, array({in_bucket}, {in_block}), array({in_bucket}))"
+        return marked.selectExpr("* EXCEPT (_mark)", f"explode({slots}) AS _probe")
 
 
 def address_range_join(
@@ -98,11 +126,12 @@ def address_range_join(
     Odd numbers are looked up between the columns ``odd_range``, even ones between ``even_range``, bounds included.
     Null and reversed bounds match nothing.
     """
-    aliases = {name: f"_segment_{position}" for position, name in enumerate(segments.columns) if name not in keys}
-    odd_range, even_range = ([aliases[name] for name in side] for side in (odd_range, even_range))
-    index = AddressIndex.of_ranges(street_sides(segments.withColumnsRenamed(aliases), odd_range, even_range), keys)
-    entries = index.entries.drop("low", "high").withColumnsRenamed({alias: name for name, alias in aliases.items()})
-    return AddressIndex(entries, keys).match(addresses, number)
+    others = ", ".join(quoted(name) for name in segments.columns if name not in keys)
+    bounds = (f"{quoted(name)} AS _bound_{position}" for position, name in enumerate([*odd_range, *even_range]))
+    packed = segments.selectExpr(*map(quoted, keys), *bounds, f"struct({others}) AS _segment")
+    sides = street_sides(packed, ("_bound_0", "_bound_1"), ("_bound_2", "_bound_3"))
+    matches = AddressIndex(_into_slots(_into_blocks(sides).drop("low", "high"), keys), keys).match(addresses, number)
+    return matches.selectExpr(*map(quoted, addresses.columns), "_segment.*")
 
 
 def _into_blocks(sides: DataFrame) -> DataFrame:
@@ -114,12 +143,11 @@ def _into_blocks(sides: DataFrame) -> DataFrame:
     )
 
 
-def _into_slots(pieces: DataFrame) -> DataFrame:
-    wide = f"_to - _from >= {_WIDEST_IN_BUCKETS}"
-    stretches = f"if({wide}, array(_block), sequence({_bucket('_from')}, {_bucket('_to')}))"
-    return pieces.selectExpr("*", f"explode({stretches}) AS _stretch").selectExpr(
-        "* EXCEPT (odd, _block, _stretch)", f"{_slot('_stretch', wide)} + odd AS _slot"
-    )
+def _into_slots(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    stretches = f"if({_IS_WIDE}, array(_block), sequence({_bucket('_from')}, {_bucket('_to')}))"
+    slot = _slot([quoted(key) for key in keys], "odd", "_stretch", _IS_WIDE)
+    listed = pieces.selectExpr("*", f"explode({stretches}) AS _stretch")
+    return listed.selectExpr("* EXCEPT (odd, _block, _stretch)", f"{slot} AS _slot")
 
 
 def _bucket(number: str) -> str:
@@ -130,6 +158,6 @@ def _block(number: str) -> str:
     return f"shiftright(bigint({number}), {_BLOCK_BITS})"
 
 
-def _slot(stretch: str, is_block: str) -> str:
-    """SQL for the join key of a bucket or block. Its lowest bit is left free for the side of the street."""
-    return f"({stretch}) * 4 + if({is_block}, 2, 0)"
+def _slot(street: list[str], odd: str, stretch: str, is_block: str) -> str:
+    """SQL for the join key of one bucket or block on one side of a street."""
+    return f"xxhash64({', '.join(street)}, {stretch} * 4 + if({is_block}, 2, 0) + ({odd}))"

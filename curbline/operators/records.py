@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.csv import fields, raw_fields, unquoted
+from curbline.functions.names import literal, quoted
 from curbline.workspace import lookup_table
 
 _ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2"""
@@ -32,17 +33,15 @@ def records_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case:
 
     Each file is read by its own header. A field that is empty, missing from the line or absent from the file is null.
     """
-    header = F.expr("transform(header, name -> lower(name))" if ignore_case else "header")
-    positions = (
-        (F.array_position(header, name.lower() if ignore_case else name) - 1).cast("int").alias(f"_position_{number}")
-        for number, name in enumerate(columns)
-    )
-    records = _below_headers(lines, file_headers(lines).select("file_name", "header_no", *positions))
-    picked = records.selectExpr(
-        "file_name", "line_no", *(f"get(fields, _position_{number}) AS _field_{number}" for number in range(len(columns)))
+    header = "transform(header, name -> lower(name))" if ignore_case else "header"
+    names = {literal(wanted.lower() if ignore_case else wanted): quoted(name) for wanted, name in columns.items()}
+    positions = (f"int(array_position({header}, {wanted})) - 1 AS {name}" for wanted, name in names.items())
+    return (
+        _below_headers(lines, file_headers(lines).selectExpr("file_name", "header_no", *positions))
+        .selectExpr("file_name", "line_no", *(f"get(fields, {name}) AS {name}" for name in names.values()))
+        .withColumns({name: unquoted(name) for name in columns.values()})
+        .selectExpr("file_name", "line_no", *(f"nullif({name}, '') AS {name}" for name in names.values()))
     )
-    texts = (F.nullif(unquoted(f"_field_{number}"), F.lit("")).alias(name) for number, name in enumerate(columns.values()))
-    return picked.select("file_name", "line_no", *texts)
 
 
 def multiline_records(lines: DataFrame, block_lines: int = 16384) -> DataFrame:

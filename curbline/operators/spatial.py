@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.geometry import MAX_LATITUDE, MAX_LONGITUDE, end_vertex, linestring_vertices, map_vertices
+from curbline.functions.geometry import MAX_LATITUDE, MAX_LONGITUDE, linestring_ends, map_vertices
 from curbline.functions.names import quoted
 from curbline.functions.projection import EPSG_2263, LambertConic
-from curbline.operators.cleaning import with_computed
+from curbline.operators.cleaning import drop_incomplete, with_computed
 from curbline.workspace import lookup_table
 
 _CELLS_ACROSS_TYPICAL_ZONE = 8
@@ -43,12 +43,17 @@ def project_zones(zones: DataFrame, crs: LambertConic = EPSG_2263) -> DataFrame:
 
 
 def line_ends(df: DataFrame, wkt: str) -> DataFrame:
-    """Replace a ``LINESTRING`` column by its first and last vertex, ``start`` and ``end``; null if it has none."""
-    return (
-        with_computed(df, {wkt: linestring_vertices(quoted(wkt))})
-        .withColumns({"start": end_vertex(wkt), "end": end_vertex(wkt, last=True)})
-        .drop(wkt)
-    )
+    """Replace a ``LINESTRING`` column by ``start_lon``, ``start_lat``, ``end_lon`` and ``end_lat``.
+
+    Rows whose geometry is missing, empty or unreadable are dropped.
+    """
+    coordinates = {
+        f"{end}_{axis}": F.expr(f"try_cast(get(_ends.{vertex}, {position}) AS double)")
+        for end, vertex in (("start", "first"), ("end", "last"))
+        for position, axis in enumerate(("lon", "lat"))
+    }
+    ends = with_computed(with_computed(df, {"_ends": linestring_ends(wkt)}), coordinates)
+    return drop_incomplete(ends.drop(wkt, "_ends"), list(coordinates))
 
 
 def zone_vertices(zones: DataFrame, keys: Sequence[str] = ("zone_id",)) -> DataFrame:

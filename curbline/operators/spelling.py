@@ -14,25 +14,30 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, name: str, keys: Sequence[
     An edit inserts, deletes or replaces one code point, and both names must have equal ``keys``. Each name is listed
     whole and with each of its code points deleted. A replacement leaves equal variants at equal positions, and an
     insertion leaves a variant equal to the whole other name. So this is an equi-join in which only near-identical
-    names ever meet, however many names share a beginning or an ending.
+    names ever meet, however many names share a beginning or an ending. Only hashes are shuffled for it; the texts of
+    the pairs found are then compared.
     """
-    keys, name = [quoted(key) for key in keys], quoted(name)
-    aliases = [f"_key_{position}" for position in range(len(keys))]
-    ours = _variants(left, keys, name)
-    theirs = _variants(right, keys, name).toDF(*aliases, "_other", "_other_gap", "_variant")
-    # The join is on a hash to keep the shuffle small, so the texts themselves are compared afterwards.
-    conditions = [
-        *(f"{key} = {alias}" for key, alias in zip(keys, aliases)),
-        "(_gap = _other_gap OR _gap = 0 OR _other_gap = 0)",
-        f"{name} != _other",
-        f"levenshtein({name}, _other, 1) = 1",
-    ]
-    pairs = ours.join(theirs, "_variant").where(" AND ".join(conditions))
-    return pairs.selectExpr(*keys, name, f"_other AS {quoted(out)}").distinct()
+    same_group, name = [quoted(key) for key in keys], quoted(name)
+    within_reach = left.where(F.length(name) <= right.select(F.max(F.length(name)) + 1).scalar())
+    identity = f"xxhash64({', '.join([*same_group, name])})"
+    ours = within_reach.selectExpr(*same_group, name, f"{identity} AS _id")
+    theirs = right.selectExpr(*same_group, f"{name} AS {quoted(out)}", f"{identity} AS _other_id")
+
+    our_variants = _variants(ours, same_group, name)
+    their_variants = _variants(theirs, same_group, quoted(out)).withColumnRenamed("_gap", "_their_gap")
+    # Spark's size estimate does not see that there are many variants to a name, so it must not choose to broadcast.
+    near = (
+        our_variants.join(their_variants.hint("merge"), "_variant")
+        .where("_gap = _their_gap OR _gap = 0 OR _their_gap = 0")
+        .select("_id", "_other_id")
+        .distinct()
+    )
+    pairs = near.join(ours, "_id").join(theirs, ["_other_id", *keys])
+    return pairs.where(f"levenshtein({name}, {quoted(out)}, 1) = 1").select(*same_group, name, quoted(out))
 
 
 def _variants(names: DataFrame, keys: list[str], name: str) -> DataFrame:
     """One row per name and 1-based position ``_gap`` to delete; gap 0 stands for the whole name."""
     variant = f"left({name}, _gap - 1) || substr({name}, _gap + 1)"
-    gaps = names.selectExpr(*keys, name, f"explode(sequence(0, length({name}))) AS _gap")
-    return gaps.withColumn("_variant", F.expr(f"xxhash64({', '.join([*keys, variant])})"))
+    gaps = names.selectExpr("*", f"explode(sequence(0, length({name}))) AS _gap")
+    return gaps.selectExpr("*", f"xxhash64({', '.join([*keys, variant])}) AS _variant")

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.cleaning import map_aliases
 from curbline.sources.batch_table import BatchTable
 
-_NAME_FORMAT = "yyyyMMdd_HHmmss[.SSSSSS]"
 
-
-def pending_deliveries(deliveries: DataFrame, table: BatchTable) -> tuple[DataFrame, list[tuple[int, str]]]:
-    """The rows loaded after the table's last batch, with their ``batch_year``, and each such year's batch name.
+def pending_deliveries(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
+    """The names of the yearly batches loaded after the table's last one, and their rows with the column ``batch``.
 
     A batch is named after its latest ``loaded_at``. So a run resumes exactly where the one before ended, and a year
     that was still open then is completed by a further batch.
     """
-    for last in table.batches()[-1:]:
-        deliveries = deliveries.where(f"loaded_at > to_timestamp_ntz('{last}', '{_NAME_FORMAT}')")
-    pending = deliveries.withColumn("batch_year", F.year("loaded_at"))
-    name = "translate(string(max(loaded_at)), ' -:', '_')"
-    return pending, sorted(pending.groupBy("batch_year").agg(F.expr(name)).collect())
+    done = table.batches()
+    if done:
+        deliveries = deliveries.where(f"loaded_at > TIMESTAMP_NTZ '{done[-1]}'")
+    pending = deliveries.selectExpr("*", "year(loaded_at) AS batch")
+    names = dict(sorted(pending.groupBy("batch").agg(F.expr("string(max(loaded_at))")).collect()))
+    return list(names.values()), map_aliases(pending, "batch", names, "batch")

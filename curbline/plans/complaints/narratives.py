@@ -8,7 +8,7 @@ from curbline.operators.aggregates import count_by, latest_by, pivot_counts, tre
 from curbline.operators.classifier import classify_texts
 from curbline.operators.cleaning import drop_incomplete, tokenize
 from curbline.operators.ranking import top_k_per_group
-from curbline.plans.complaints.records import read_dated_complaints, standardize
+from curbline.plans.complaints.records import standardize
 from curbline.plans.years import IN_REPORT_YEARS, YEARLY, YEARS
 from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint
@@ -19,7 +19,7 @@ def narrative_distinctive_words(spark: SparkSession, data_dir: str, k: int = 20,
 
     A word must occur ``at_least`` so often for the product, or every rarity would come first.
     """
-    narratives = read_table(spark, data_dir, "complaints").select(group_key("product").alias("product"), "narrative")
+    narratives = _with_narratives(spark, data_dir).select(group_key("product").alias("product"), "narrative")
     counts = count_by(tokenize(narratives, "narrative"), ["product", "word"])
     shares = with_group_total(counts.where(f"n >= {at_least}"), ["word"], "n", "n_all", of=counts)
     top = top_k_per_group(shares.selectExpr("*", "n / n_all AS share"), ["product"], "share", [F.desc("n"), "word"], k)
@@ -28,7 +28,7 @@ def narrative_distinctive_words(spark: SparkSession, data_dir: str, k: int = 20,
 
 def narrative_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many complaints mention each word per year, and the slope, which shows emerging topics."""
-    complaints = read_dated_complaints(spark, data_dir).where(f"narrative IS NOT NULL AND {IN_REPORT_YEARS}")
+    complaints = standardize(_with_narratives(spark, data_dir)).where(IN_REPORT_YEARS)
     mentions = tokenize(complaints.select("year", "narrative"), "narrative", distinct=True)
     return trend_slope(pivot_counts(mentions, ["word"], "year", YEARS), YEARLY)
 
@@ -44,3 +44,7 @@ def complaint_product_classifier(spark: SparkSession, data_dir: str, first_year:
     complaints = checkpoint(usable.select("complaint_id", "year", "product", "narrative"))
     earlier, later = complaints.where(f"year < {first_year}"), complaints.where(f"year >= {first_year}")
     return classify_texts(earlier, later, "complaint_id", "narrative", "product").drop("year", "narrative")
+
+
+def _with_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "complaints", spread=True).where("narrative IS NOT NULL")

@@ -1,7 +1,6 @@
 """Small views of the complaints, for looking at one step of the concentration report at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.functions.dates import parse_date
 from curbline.operators.aggregates import collect_by, count_by
@@ -14,7 +13,7 @@ from curbline.sources.tables import read_table
 def undated_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints that reports skip for their date, with the date as it was written."""
     complaints = read_table(spark, data_dir, "complaints").select("complaint_id", "date_received")
-    _, rejected = split_malformed(complaints, parse_date(F.col("date_received")).isNotNull())
+    _, rejected = split_malformed(complaints, parse_date("date_received").isNotNull())
     return rejected
 
 

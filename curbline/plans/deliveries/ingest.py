@@ -25,7 +25,7 @@ def violation_files_ingest(spark: SparkSession, data_dir: str, output: str | Non
     """Load the ticket files, whatever the order of their columns, into a table at ``output``, and return it."""
     records = records_by_header(read_feeds(spark, data_dir, "violations"), VIOLATION_HEADERS)
     tickets = records.withColumns(
-        {"summons_number": whole_number(F.col("summons_number"), "bigint"), "complete": is_complete(records, REQUIRED)}
+        {"summons_number": whole_number("summons_number", "bigint"), "complete": is_complete(records, REQUIRED)}
     )
     return write_table(tickets, output or fresh_folder(spark, "violations"))
 
@@ -34,7 +34,7 @@ def centerline_files_ingest(spark: SparkSession, data_dir: str, output: str | No
     """Load the street map files into a table at ``output``, and return it. A bad number nulls only itself."""
     records = records_by_header(read_feeds(spark, data_dir, "centerlines"), CENTERLINE_HEADERS, ignore_case=True)
     segments = records.withColumns(
-        {"physicalid": whole_number(F.col("physicalid"), "bigint"), "borocode": whole_number(F.col("borocode"))}
+        {"physicalid": whole_number("physicalid", "bigint"), "borocode": whole_number("borocode")}
     )
     return write_table(segments, output or fresh_folder(spark, "centerlines"))
 
@@ -45,8 +45,9 @@ def complaint_files_ingest(spark: SparkSession, data_dir: str, output: str | Non
     Returns all records with their ``status``: ``ok``, ``short`` (it ends before the company) or ``bad_date``.
     """
     records = multiline_records(read_feeds(spark, data_dir, "complaints")).withColumn("fields", raw_fields("record"))
-    texts = {name: unquoted(f"get(fields, {position})") for name, position in COMPLAINT_FIELDS.items()}
-    complaints = year_from_mixed_dates(records.withColumns(texts), "date_received").selectExpr(
+    picked = records.selectExpr("*", *(f"get(fields, {at}) AS {name}" for name, at in COMPLAINT_FIELDS.items()))
+    texts = picked.withColumns({name: unquoted(name) for name in COMPLAINT_FIELDS})
+    complaints = year_from_mixed_dates(texts, "date_received").selectExpr(
         "file_name",
         "line_no",
         "CASE WHEN company IS NULL THEN 'short' WHEN year IS NULL THEN 'bad_date' ELSE 'ok' END AS status",
@@ -67,7 +68,7 @@ def trip_files_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     names = list(TRIP_FIELDS["yellow"])
     lines = data_lines(read_feeds(spark, data_dir, *TRIP_FIELDS)).selectExpr("*", *map(_trip_field, names))
     texts = lines.withColumns({name: unquoted(name) for name in names})
-    values = {"pickup_time": wall_clock(F.col("pickup_datetime"))} | {name: _coordinate(name) for name in names[1:]}
+    values = {"pickup_time": wall_clock("pickup_datetime")} | {name: _coordinate(name) for name in names[1:]}
     trips = texts.withColumns(values).selectExpr("file_name", "line_no", "feed AS fleet", *values, "line_text")
     readable = " AND ".join(f"{name} IS NOT NULL" for name in values)
     return write_with_quarantine(trips, readable, output or fresh_folder(spark, "trips"), evidence=["line_text"])
@@ -79,5 +80,5 @@ def _trip_field(name: str) -> str:
 
 
 def _coordinate(name: str) -> Column:
-    degrees = decimal_number(F.col(name))
+    degrees = decimal_number(name)
     return F.when(F.abs(degrees) <= (MAX_LONGITUDE if name.endswith("lon") else MAX_LATITUDE), degrees)

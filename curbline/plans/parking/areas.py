@@ -9,7 +9,7 @@ from curbline.operators.aggregates import count_by, sum_by, trend_slope
 from curbline.operators.cleaning import fill_missing
 from curbline.operators.containment import ZoneIndex, attach_zone_attributes
 from curbline.operators.spatial import line_ends
-from curbline.plans.parking.streets import street_index
+from curbline.plans.parking.streets import read_centerlines, street_index
 from curbline.plans.parking.tickets import ADDRESS, read_tickets
 from curbline.plans.parking.trends import yearly_matches
 from curbline.plans.taxi.trips import read_trips
@@ -44,6 +44,5 @@ def zone_violations_per_dropoff(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _located_segments(spark: SparkSession, data_dir: str, zone_index: ZoneIndex) -> DataFrame:
-    lines = line_ends(read_table(spark, data_dir, "centerlines"), "the_geom")
-    starts = lines.selectExpr("* EXCEPT (start, end)", "start.lon AS start_lon", "start.lat AS start_lat")
-    return locate(starts, zone_index, ["start"]).withColumnRenamed("start_zone", "zone_id")
+    lines = line_ends(read_centerlines(spark, data_dir), "the_geom")
+    return locate(lines, zone_index, ["start"]).withColumnRenamed("start_zone", "zone_id")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.sketches import distinct_sketch, estimate
+from curbline.functions.sketches import estimated_distinct
 from curbline.operators.aggregates import count_by, sum_by
+from curbline.operators.cleaning import fold_case
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group, widen_ranked
 from curbline.operators.spatial import line_ends
-from curbline.plans.parking.streets import named_sides, read_street_index
+from curbline.plans.parking.streets import LEFT, RIGHT, named_sides, read_centerlines, read_street_index
 from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets
-from curbline.sources.tables import read_table
 
 
 def violation_segment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +25,11 @@ def address_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where several segments claim an address, the lowest id wins.
     """
-    lines = line_ends(read_table(spark, data_dir, "centerlines"), "the_geom").where("start IS NOT NULL")
-    sides = named_sides(lines).select(*STREET, "odd", "low", "high", "physicalid", "start", "end").distinct()
+    lines = line_ends(read_centerlines(spark, data_dir), "the_geom")
+    sides = named_sides(lines).drop(*LEFT, *RIGHT).distinct()
     addresses = read_tickets(spark, data_dir).select(*ADDRESS).distinct()
     along = "if(low = high, 0.5D, (house_number - low) / (high - low))"
-    lon, lat = (f"start.{axis} + {along} * (end.{axis} - start.{axis}) AS {axis}" for axis in ("lon", "lat"))
+    lon, lat = (f"start_{axis} + {along} * (end_{axis} - start_{axis}) AS {axis}" for axis in ("lon", "lat"))
     return (
         AddressIndex.of_ranges(sides, STREET)
         .match(addresses, "house_number")
@@ -49,8 +49,9 @@ def segment_top_violation_codes(spark: SparkSession, data_dir: str, k: int = 3)
 
 def approx_plates_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and estimated distinct vehicles per segment, which tells repeat offenders from broad pressure."""
-    plates = estimate(distinct_sketch(F.lower("plate_id"))).alias("plates")
-    return _matched_tickets(spark, data_dir).groupBy("physicalid").agg(F.expr("count(*) AS violations"), plates)
+    tickets = fold_case(_matched_tickets(spark, data_dir), ["plate_id"])
+    plates = estimated_distinct("plate_id").alias("plates")
+    return tickets.groupBy("physicalid").agg(F.expr("count(*) AS violations"), plates)
 
 
 def _matched_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

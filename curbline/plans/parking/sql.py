@@ -45,7 +45,9 @@ def _components(members: str) -> str:
     SELECT physicalid, unnest([first_vertex, last_vertex], recursive := true)
     FROM segments WHERE physicalid IN (SELECT physicalid FROM {members})
 ),
-touching AS MATERIALIZED (SELECT DISTINCT a.physicalid AS a, b.physicalid AS b FROM ends a JOIN ends b USING (lon, lat)),
+touching AS MATERIALIZED (
+    SELECT DISTINCT a.physicalid AS a, b.physicalid AS b FROM ends a JOIN ends b USING (lon, lat)
+),
 reached AS (
     SELECT physicalid, physicalid AS origin FROM {members}
     UNION
@@ -290,4 +292,5 @@ SELECT *, row_number() OVER (PARTITION BY borocode ORDER BY n DESC, code)::INT A
 FROM (SELECT borocode, violation_code AS code, count(*) AS n FROM tickets WHERE code IS NOT NULL GROUP BY ALL)
 QUALIFY rank <= 3"""
 
-TOP_BOROUGH_OFFENCES_WIDE = f"SELECT borocode, {_PLACES} FROM (SELECT *, rank AS place FROM ({TOP_BOROUGH_OFFENCES})) GROUP BY 1"
+TOP_BOROUGH_OFFENCES_WIDE = f"""
+SELECT borocode, {_PLACES} FROM (SELECT *, rank AS place FROM ({TOP_BOROUGH_OFFENCES})) GROUP BY borocode"""

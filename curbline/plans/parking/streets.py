@@ -16,6 +16,16 @@ LEFT = ("l_low_hn", "l_high_hn")
 RIGHT = ("r_low_hn", "r_high_hn")
 
 
+def read_centerlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The street map, spread over the cores for parsing its bounds and geometry."""
+    return read_table(spark, data_dir, "centerlines", spread=True)
+
+
+def read_segment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``physicalid`` of the street map once."""
+    return read_table(spark, data_dir, "centerlines").select("physicalid").distinct()
+
+
 def under_each_name(centerlines: DataFrame) -> DataFrame:
     """Each segment row under each of its lower-cased names, as ``street``."""
     return drop_incomplete(stack_aliases(fold_case(centerlines, NAMES), NAMES, "street"), ["street"])
@@ -43,7 +53,7 @@ def street_index(centerlines: DataFrame, owner: str = "physicalid") -> AddressIn
 
 def read_street_index(spark: SparkSession, data_dir: str) -> AddressIndex:
     """The :func:`street_index` of the data folder."""
-    return street_index(read_table(spark, data_dir, "centerlines"))
+    return street_index(read_centerlines(spark, data_dir))
 
 
 def segment_links(centerlines: DataFrame) -> DataFrame:
@@ -52,7 +62,7 @@ def segment_links(centerlines: DataFrame) -> DataFrame:
     Each segment is linked to the lowest one at the vertex, so a junction of n segments gives n links, not n squared.
     """
     ends = line_ends(centerlines.select("physicalid", "the_geom"), "the_geom").selectExpr(
-        "physicalid AS a", "inline(array(start, end))"
+        "physicalid AS a", "stack(2, start_lon, start_lat, end_lon, end_lat) AS (lon, lat)"
     )
     lowest = ends.groupBy("lon", "lat").agg(F.expr("min(a) AS b"))
     return ends.join(lowest, ["lon", "lat"]).select("a", "b")
@@ -61,7 +71,7 @@ def segment_links(centerlines: DataFrame) -> DataFrame:
 def segment_name_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address lookup table: every distinct combination of segment, name and numeric house ranges."""
     bounds = (f"{name} AS {name.removesuffix('_hn')}" for name in (*LEFT, *RIGHT))
-    ranges = named_ranges(read_table(spark, data_dir, "centerlines"))
+    ranges = named_ranges(read_centerlines(spark, data_dir))
     return deduplicate(ranges.selectExpr("physicalid", "borocode", "street", *bounds))
 
 
@@ -72,7 +82,7 @@ def segment_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     address, and the segments of a street are never compared pair by pair.
     """
     claims = (
-        named_sides(read_table(spark, data_dir, "centerlines"))
+        named_sides(read_centerlines(spark, data_dir))
         .selectExpr(
             "physicalid", *STREET, "odd", "bigint(low) + (low % 2 ^ odd) AS low", "high - (high % 2 ^ odd) AS high"
         )
@@ -95,7 +105,6 @@ def segment_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the map that each segment lies in, named by its lowest segment, and that piece's size."""
-    centerlines = read_table(spark, data_dir, "centerlines")
-    segments = centerlines.select("physicalid").distinct()
-    pieces = with_components(segments, "physicalid", segment_links(centerlines)).selectExpr("*", "1L AS one")
+    links = segment_links(read_centerlines(spark, data_dir))
+    pieces = with_components(read_segment_ids(spark, data_dir), "physicalid", links).selectExpr("*", "1L AS one")
     return with_group_total(pieces, ["component"], "one", "segments").drop("one")

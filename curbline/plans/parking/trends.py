@@ -13,7 +13,13 @@ from curbline.operators.components import with_components
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group
 from curbline.plans.batches import pending_deliveries
-from curbline.plans.parking.streets import read_street_index, segment_links, street_index
+from curbline.plans.parking.streets import (
+    read_centerlines,
+    read_segment_ids,
+    read_street_index,
+    segment_links,
+    street_index,
+)
 from curbline.plans.parking.tickets import read_tickets, standardize, yearly_by_address
 from curbline.plans.years import COUNTS, IN_REPORT_YEARS, YEARLY, YEARS
 from curbline.sources.batch_table import BatchTable, add_up
@@ -56,7 +62,7 @@ def yearly_matches(tickets: DataFrame, index: AddressIndex, keys: Sequence[str],
 
 def segment_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of every segment, ticketed or not: slope, goodness of fit and the forecast for the next year."""
-    segments = read_table(spark, data_dir, "centerlines").select("physicalid").distinct()
+    segments = read_segment_ids(spark, data_dir)
     return fill_missing(segments.join(_segment_counts(spark, data_dir), "physicalid", "left"), COUNTS).select(
         "physicalid",
         trend.total(YEARLY).alias("violations"),
@@ -77,14 +83,14 @@ def top_rising_segments(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def rising_violation_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of touching segments whose tickets all rise, named by their lowest segment, with their joint slope."""
     rising = checkpoint(_segment_counts(spark, data_dir).where(trend.slope(YEARLY) > 0))
-    links = segment_links(read_table(spark, data_dir, "centerlines").join(rising, "physicalid", "left_semi"))
+    links = segment_links(read_centerlines(spark, data_dir).join(rising, "physicalid", "left_semi"))
     members = with_components(rising, "physicalid", links, "corridor").selectExpr("*", "1L AS segments")
     return trend_slope(sum_by(members, ["corridor"], ["segments", *COUNTS]), YEARLY).drop(*COUNTS)
 
 
 def segment_counts_table(spark: SparkSession, path: str) -> BatchTable:
     """The stored yearly counts per segment that :func:`segment_trends_incremental` maintains."""
-    return BatchTable(spark, path, SEGMENT_COUNTS_SCHEMA, add_up("physicalid"))
+    return BatchTable(spark, path, SEGMENT_COUNTS_SCHEMA, ["physicalid"], add_up)
 
 
 def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,13 +100,9 @@ def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str |
     segment as it stood after each ``batch_year``.
     """
     table = segment_counts_table(spark, output or fresh_folder(spark, "segment-counts"))
-    violations, batches = pending_deliveries(read_table(spark, data_dir, "violations"), table)
-    if batches:
-        tickets = standardize(violations, read_table(spark, data_dir, "county_aliases")).where("complete")
-        index = read_street_index(spark, data_dir)
-        additions = checkpoint(yearly_matches(tickets, index, ["physicalid"], by=["batch_year"]))
-        for year, name in batches:
-            table.apply(name, additions.where(f"batch_year = {year}").drop("batch_year"))
+    batches, violations = pending_deliveries(read_table(spark, data_dir, "violations"), table)
+    tickets = standardize(violations, read_table(spark, data_dir, "county_aliases")).where("complete")
+    table.apply_each(batches, yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"]))
 
     changes = table.changes().selectExpr("*", "int(left(batch, 4)) AS batch_year")
     so_far = (f"sum({name}) OVER (PARTITION BY physicalid ORDER BY batch_year) AS {name}" for name in COUNTS)

@@ -17,7 +17,7 @@ from curbline.operators.cleaning import (
 )
 from curbline.operators.ranges import address_range_join
 from curbline.operators.ranking import top_k_per_group, widen_ranked
-from curbline.plans.parking.streets import NAMES, read_street_index, segment_name_ranges
+from curbline.plans.parking.streets import NAMES, read_segment_ids, read_street_index, segment_name_ranges
 from curbline.plans.parking.tickets import ADDRESS, REQUIRED, STREET, read_tickets
 from curbline.plans.years import COUNTS, YEARLY, YEARS
 from curbline.sources.tables import read_table
@@ -79,8 +79,7 @@ def segment_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all time on every segment, 0 where there were none."""
     addresses = count_by(read_tickets(spark, data_dir), ADDRESS, "violations")
     totals = sum_by(read_street_index(spark, data_dir).match(addresses, "house_number"), ["physicalid"], ["violations"])
-    segments = read_table(spark, data_dir, "centerlines").select("physicalid").distinct()
-    return fill_missing(segments.join(totals, "physicalid", "left"), ["violations"])
+    return fill_missing(read_segment_ids(spark, data_dir).join(totals, "physicalid", "left"), ["violations"])
 
 
 def offence_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:

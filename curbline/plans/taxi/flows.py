@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from curbline.operators.aggregates import count_by, sum_by
 from curbline.operators.containment import ZoneIndex, attach_zone_attributes
 from curbline.operators.ranking import top_k_per_group, widen_ranked
-from curbline.plans.taxi.trips import BOTH_ENDS, STRAIGHT_FEET, measured_trips, read_trips, timed_pickups, with_end_names
+from curbline.plans.taxi.trips import (
+    BOTH_ENDS,
+    STRAIGHT_FEET,
+    measured_trips,
+    read_trips,
+    timed_pickups,
+    with_end_names,
+)
 from curbline.plans.zones.layers import locate, read_zone_index, read_zone_layer, zone_index
 from curbline.sources.tables import read_table
 

@@ -15,6 +15,7 @@ from curbline.sources.sinks import write_table
 from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint, fresh_folder
 
+_SHORTEST_SECONDS = 60
 # Getting under way and stopping take about as long as driving this far.
 _START_AND_STOP_FEET = 1200
 
@@ -31,7 +32,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, train_before: date =
     The log of the duration is a line in the log of the distance, plus an effect each for the hour of the day, the
     pickup zone and the drop-off zone.
     """
-    trips = measured_trips(spark, data_dir, 60, LONGEST_TRIP_SECONDS).selectExpr(
+    trips = measured_trips(spark, data_dir, _SHORTEST_SECONDS, LONGEST_TRIP_SECONDS).selectExpr(
         "fleet",
         "trip_id",
         "seconds",
@@ -49,8 +50,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str, train_before: date =
         y="log_seconds",
         factors=["pickup_hour", "pickup_zone", "dropoff_zone"],
     )
-    plausible = f"greatest(60, least(exp(predicted), {LONGEST_TRIP_SECONDS}))"
-    return predicted.selectExpr("fleet", "trip_id", "seconds", f"nvl2(predicted, {plausible}, NULL) AS predicted_seconds")
+    plausible = f"nvl2(predicted, greatest({_SHORTEST_SECONDS}, least(exp(predicted), {LONGEST_TRIP_SECONDS})), NULL)"
+    return predicted.selectExpr("fleet", "trip_id", "seconds", f"{plausible} AS predicted_seconds")
 
 
 def zone_demand_forecast(

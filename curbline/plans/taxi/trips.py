@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.functions.dates import wall_clock
 from curbline.operators.cleaning import with_computed
@@ -35,7 +34,7 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_times(trips: DataFrame, ends: Sequence[str]) -> DataFrame:
     """For each end, such as ``pickup``, add ``pickup_time``: the wall-clock time, or null if it is unreadable."""
-    return with_computed(trips, {f"{end}_time": wall_clock(F.col(f"{end}_datetime")) for end in ends})
+    return with_computed(trips, {f"{end}_time": wall_clock(f"{end}_datetime") for end in ends})
 
 
 def timed_pickups(trips: DataFrame) -> DataFrame:

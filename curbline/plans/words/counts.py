@@ -17,7 +17,7 @@ def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def book_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word, with its line and book."""
-    return tokenize(read_table(spark, data_dir, "book_lines"), "line_text")
+    return tokenize(read_table(spark, data_dir, "book_lines", spread=True), "line_text")
 
 
 def word_book_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,13 @@ def word_book_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of each language's documents, with their share of all its words."""
-    counts = count_by(tokenize(read_table(spark, data_dir, "documents"), "text"), ["lang", "word"])
+    counts = count_by(tokenize(read_table(spark, data_dir, "documents", spread=True), "text"), ["lang", "word"])
     top = top_k_per_group(counts, ["lang"], "n", "word", k, rank="place")
-    return with_group_total(top, ["lang"], "n", of=counts).selectExpr("lang", "place", "word", "n", "n / total AS share")
+    with_total = with_group_total(top, ["lang"], "n", of=counts)
+    return with_total.selectExpr("lang", "place", "word", "n", "n / total AS share")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
     """The words that make up at least ``support`` of the books, found without counting the whole vocabulary."""
-    lines = read_table(spark, data_dir, "book_lines")
+    lines = read_table(spark, data_dir, "book_lines", spread=True)
     return frequent_values(lines, words("line_text"), support, error=support / 10).withColumnRenamed("value", "word")

@@ -1,4 +1,4 @@
-"""A Parquet table that takes its changes in named batches, each exactly once."""
+"""A keyed Parquet table that takes its changes in named batches, each exactly once."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -7,46 +7,48 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from curbline.functions.names import literal
 from curbline.operators.aggregates import latest_by, sum_by
-from curbline.sources.folders import create_marker, list_names
+from curbline.sources.folders import create_folder, create_marker, list_names
 
-Merge = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # Part of the layout of stored tables: changing it makes existing ones unreadable.
 MERGE_EVERY = 16
 
 
-def add_up(*keys: str) -> Merge:
-    """The merge rule of a table of counts: rows with equal ``keys`` add up in all other columns."""
-    return lambda rows: sum_by(rows, keys, [name for name in rows.columns if name not in keys])
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge rule of a table of counts: rows with equal keys add up in all other columns."""
+    return sum_by(rows, keys, [name for name in rows.columns if name not in keys])
 
 
-def keep_latest(keys: Sequence[str], version: str) -> Merge:
-    """The merge rule of an upserted table: of the rows with equal ``keys``, that with the greatest ``version`` wins."""
-    return partial(latest_by, keys=keys, order=[version])
+def keep_latest(version: str) -> Merge:
+    """The merge rule of an upserted table: of the rows with equal keys, that with the greatest ``version`` wins."""
+    return partial(latest_by, order=[version])
 
 
 class _Commit(NamedTuple):
-    folder: str
+    number: int
+    write_id: str
     batch: str
 
 
 class BatchTable:
-    """A table at ``path`` whose rows are its batches' rows, combined by the associative rule ``merge``.
+    """A table at ``path`` with one row for each value of ``keys``: its batches' rows, combined by ``merge``.
 
     A batch is written to a new folder and then committed by one empty marker file. A run that stops before the marker
-    leaves the table as it was. Applying a batch costs what the batch is long, not the table: ``merge`` runs when the
-    table is read, and every 16 folders are merged into one so that reads stay short. Without a rule, batches
-    are appended. There must be one writer at a time, and nothing is ever deleted.
+    leaves the table as it was. Applying a batch costs what the batch is long, not the table: ``merge``, which must be
+    associative, runs when the table is read, and every 16 folders are merged into one so that reads stay short.
+    Without keys, batches are appended. There must be one writer at a time, and nothing is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), merge: Merge = add_up):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._merge = merge or (lambda rows: rows)
+        self._keys = keys
+        self._merge = merge
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
@@ -55,45 +57,74 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
         folders = self._current_folders(self._commits())
-        return self._merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        return self._merged(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def changes(self) -> DataFrame:
         """The rows that each batch brought, with its name in the column ``batch``."""
-        folders = [f"{commit.folder}/rows" for commit in self._commits()]
+        folders = [self._folder(commit) for commit in self._commits()]
         return self._spark.read.schema(f"{self._schema}, batch string").parquet(*folders)
 
     def apply(self, batch: str | int, rows: DataFrame) -> bool:
         """Merge ``rows`` into the table and return true, unless a batch of that name has been committed already."""
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        done = self.batches()
+        if str(batch) in done:
             return False
-        number, token = len(commits) + 1, uuid.uuid4().hex
-        folder = f"{self._path}/data/{token}"
-        self._merge(rows).withColumn("batch", F.lit(str(batch))).write.parquet(f"{folder}/rows")
-        if _span(number) > 1:
-            absorbed = self._current_folders(commits, after=number - _span(number))
-            self._merge(self._scan([*absorbed, f"{folder}/rows"])).write.parquet(f"{folder}/merged")
-        create_marker(self._spark, f"{self._path}/commits/{number:010d}-{token}-{quote(str(batch), safe='')}")
+        commit = _Commit(len(done) + 1, uuid.uuid4().hex, str(batch))
+        self._merged(rows).selectExpr("*", f"{literal(commit.batch)} AS batch").write.parquet(self._folder(commit))
+        self._commit(commit)
         return True
 
+    def apply_each(self, batches: Sequence[str], rows: DataFrame) -> None:
+        """Apply ``batches`` in order, each with those ``rows`` that carry its name in the column ``batch``.
+
+        The rows are read only once for all of them, but each batch is committed by itself.
+        """
+        done, write_id = self.batches(), uuid.uuid4().hex
+        pending = [batch for batch in dict.fromkeys(batches) if batch not in done]
+        if not pending:
+            return
+        numbered = self._merged(rows, "batch").selectExpr(
+            "*", f"{len(done)} + array_position(array({', '.join(map(literal, pending))}), batch) AS commit"
+        )
+        numbered.where(f"commit > {len(done)}").write.parquet(f"{self._path}/data/{write_id}", partitionBy="commit")
+        for number, batch in enumerate(pending, start=len(done) + 1):
+            self._commit(_Commit(number, write_id, batch))
+
+    def _commit(self, commit: _Commit) -> None:
+        create_folder(self._spark, self._folder(commit))
+        if _span(commit.number) > 1:
+            absorbed = self._current_folders(self._commits(), after=commit.number - _span(commit.number))
+            self._merged(self._scan([*absorbed, self._folder(commit)])).write.parquet(self._folder(commit, "merged"))
+        name = f"{commit.number:010d}-{commit.write_id}-{quote(commit.batch, safe='')}"
+        create_marker(self._spark, f"{self._path}/commits/{name}")
+
     def _commits(self) -> list[_Commit]:
         markers = (name.split("-", 2) for name in list_names(self._spark, f"{self._path}/commits"))
-        return [_Commit(f"{self._path}/data/{token}", unquote(batch)) for _, token, batch in markers]
+        commits = [_Commit(int(number), write_id, unquote(batch)) for number, write_id, batch in markers]
+        if [commit.number for commit in commits] != list(range(1, len(commits) + 1)):
+            raise RuntimeError(f"The commits of {self._path} are not consecutive; it may have had two writers.")
+        return commits
 
     def _current_folders(self, commits: list[_Commit], after: int = 0) -> list[str]:
         """The fewest folders that together hold the batches after the ``after``-th."""
         folders, number = [], len(commits)
         while number > after:
-            folders.append(f"{commits[number - 1].folder}/{'merged' if _span(number) > 1 else 'rows'}")
+            folders.append(self._folder(commits[number - 1], "merged" if _span(number) > 1 else "data"))
             number -= _span(number)
         return folders
 
+    def _folder(self, commit: _Commit, area: str = "data") -> str:
+        return f"{self._path}/{area}/{commit.write_id}/commit={commit.number}"
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def _merged(self, rows: DataFrame, *within: str) -> DataFrame:
+        return self._merge(rows, [*within, *self._keys]) if self._keys else rows
+
 
 def _span(number: int) -> int:
-    """How many batches, ending with the ``number``-th, are merged in that batch's folder."""
+    """How many batches, ending with the ``number``-th, are merged when that one is committed."""
     span = 1
     while number % (span * MERGE_EVERY) == 0:
         span *= MERGE_EVERY

@@ -84,14 +84,14 @@ def _lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """Each distinct header with its files. This is no larger than the file listing that Spark holds anyway."""
-    headers = (
+    first_lines = (
         _lines_with_origin(spark, path)
         .where("split = 0 AND trim(line_text) != ''")
         .selectExpr("*", "row_number() OVER (PARTITION BY file_name ORDER BY serial) AS line")
         .where("line = 1")
-        .select(fields("line_text").alias("header"), F.regexp_replace("file_name", r"[\\*?\[\]{}]", r"\\$0").alias("file"))
     )
-    return sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect())
+    exact_path = F.regexp_replace("file_name", r"[\\*?\[\]{}]", r"\\$0")
+    return sorted(first_lines.groupBy(fields("line_text")).agg(F.sort_array(F.collect_list(exact_path))).collect())
 
 
 def _file_schema(header: list[str], wanted: StructType, file: str) -> StructType:

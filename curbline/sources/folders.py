@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(resolved)) if files.exists(resolved) else []
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    files, resolved = _resolve(spark, path)
+    files.mkdirs(resolved)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which happens all at once even on an object store. Fails if it exists."""
     files, resolved = _resolve(spark, path)

@@ -48,11 +48,12 @@ def explode_features(
         df.select(*others, collection.alias("_collection"))
         .selectExpr(*others, f"posexplode({features}) AS (_index, _feature)")
         .withColumn("_feature", F.from_json("_feature", feature_type))
-        .withColumn("geometry", geojson_area("_feature.geometry"))
+        .select(*others, "_index", "_feature.*")
+        .withColumn("geometry", geojson_area("geometry"))
         .select(
             *others,
             F.expr(f"bigint(_index) AS {quoted(position)}"),
-            *(f"_feature.properties.{quoted(name)}" for name in properties),
+            *(f"properties.{quoted(name)}" for name in properties),
             map_vertices("geometry", ("get(vertex, 0)", "get(vertex, 1)")).alias("geometry"),
         )
     )

@@ -28,15 +28,28 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_PER_ROW_GROUP = 8 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema.
+
+    Ask to ``spread`` it before heavy work per row. A table of moderate size has too few row groups to occupy the
+    cores, and is then repartitioned. A tiny or a large one is left as it is.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if not spread:
+        return table
+    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_ROW_GROUP else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:

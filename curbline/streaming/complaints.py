@@ -24,8 +24,8 @@ def stream_complaint_concentration(
     The counts per company are kept beside the report. Each batch logs how many rows it skipped for their date.
     """
     output = output or fresh_folder(spark, "complaint-stream")
-    counts = BatchTable(spark, f"{output}/counts", _COUNTS_SCHEMA, add_up(*PRODUCT_YEAR, "company"))
-    report = BatchTable(spark, f"{output}/report", _REPORT_SCHEMA, keep_latest(PRODUCT_YEAR, "as_of"))
+    counts = BatchTable(spark, f"{output}/counts", _COUNTS_SCHEMA, [*PRODUCT_YEAR, "company"], add_up)
+    report = BatchTable(spark, f"{output}/report", _REPORT_SCHEMA, PRODUCT_YEAR, keep_latest("as_of"))
 
     def add_complaints(complaints: DataFrame, batch_id: int) -> None:
         screen = Screen(standardize(complaints), {"invalid date": F.isnull("year")})

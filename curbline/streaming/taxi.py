@@ -23,7 +23,7 @@ def stream_zone_hourly_pickups(
     A trip counts in the hour of its own clock: a late one corrects an old hour, and one dated years ahead closes none.
     """
     output = output or fresh_folder(spark, "pickup-stream")
-    table = BatchTable(spark, f"{output}/counts", _HOURLY_SCHEMA, add_up("zone_id", "pickup_date", "pickup_hour"))
+    table = BatchTable(spark, f"{output}/counts", _HOURLY_SCHEMA, ["zone_id", "pickup_date", "pickup_hour"], add_up)
     index = read_zone_index(spark, data_dir)
 
     def add_trips(trips: DataFrame, batch_id: int) -> None:
@@ -48,8 +48,8 @@ def stream_top_destinations(
     All flows are kept beside the ranking, since any of them may rise into it.
     """
     output = output or fresh_folder(spark, "destination-stream")
-    counts = BatchTable(spark, f"{output}/counts", _FLOWS_SCHEMA, add_up("borough", "neighborhood"))
-    ranking = BatchTable(spark, f"{output}/ranking", _RANKING_SCHEMA, keep_latest(["borough", "place"], "as_of"))
+    counts = BatchTable(spark, f"{output}/counts", _FLOWS_SCHEMA, ["borough", "neighborhood"], add_up)
+    ranking = BatchTable(spark, f"{output}/ranking", _RANKING_SCHEMA, ["borough", "place"], keep_latest("as_of"))
     zones, index = read_table(spark, data_dir, "zones"), read_zone_index(spark, data_dir)
 
     def add_trips(trips: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ def stream_word_count(
 ) -> DataFrame:
     """Keep the word frequencies of arriving book lines current, and return them."""
     output = output or fresh_folder(spark, "word-stream")
-    table = BatchTable(spark, f"{output}/counts", "word string, n bigint", add_up("word"))
+    table = BatchTable(spark, f"{output}/counts", "word string, n bigint", ["word"], add_up)
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, word_count(lines, "line_text"))

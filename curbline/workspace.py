@@ -49,15 +49,20 @@ def checkpoint_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame,
     return stored, observation.get["total"]
 
 
+def store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``df``, and say whether its true size allows copying it to every executor."""
+    stored, size = checkpoint_with_total(df, _row_bytes(df))
+    return stored, size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
-    """Store and measure the smaller side of a join, and choose the join strategy from its true size.
+    """Store the smaller side of a join, and choose the join strategy from its measured size.
 
     A table within the limit is broadcast. A larger one is joined by sort and merge, which spills to disk and whose
     hot keys adaptive execution splits.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored, size = checkpoint_with_total(df, _row_bytes(df))
-    return stored.hint("broadcast" if size <= limit else "merge")
+    stored, small = store_and_measure(df)
+    return stored.hint("broadcast" if small else "merge")
 
 
 def fits_one_task(spark: SparkSession, links: int) -> bool:

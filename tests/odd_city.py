@@ -20,6 +20,7 @@ ISSUE_DATES = [
     *(f"01/05/{year}" for year in (2014, 2015, 2016, 2017, 2018, 2018, 2019, 2019, 2019, 2020)),
     *("2019", "19", "x2018", "1/1/0007", "1/1/ 201", "1/1/201 ", "1/1/+201", "1/1/20.5", "2019\n", "unknown", "", None),
 ]
+DELIVERIES = [datetime(2016, 12, 31, 23, 59, 59, 500), datetime(2017, 1, 1), datetime(2019, 6, 1)]
 COMPLAINT_DATES = [
     *("2017-03-05", "03/05/2017", "3/5/2018", "3/5/19", "12/31/99", "2016-02-29", "2019-03-10 2:30", "2015-01-01"),
     *("2017-03-05T07:08:09", "3/5/2019 23:59:59", "3/5/15 0:00", "2014-03-05 07:08:09", "1582-10-10"),
@@ -109,7 +110,7 @@ def _violations(rng: random.Random) -> list[dict]:
             "county": rng.choice(["NY", "NY", "Man", "mn", "K", "kings", "queens", " NY", "", None]),
             "house_number": rng.choice(HOUSE_NUMBERS),
             "street_name": rng.choice(STREETS * 5 + TYPOS),
-            "loaded_at": rng.choice([datetime(2016, 12, 31, 23, 59, 59, 500), datetime(2017, 1, 1), datetime(2019, 6, 1)]),
+            "loaded_at": rng.choice(DELIVERIES),
         }
         for _ in range(1500)
     ]
@@ -169,7 +170,8 @@ def _trips(rng: random.Random) -> list[dict]:
 
 
 def _zones() -> list[dict]:
-    names = [("North", "Dock"), ("North", 'Hill, "Upper"'), ("South", "Dock"), ("South", "dock"), *[("East", "Void")] * 3]
+    names = [("North", "Dock"), ("North", 'Hill, "Upper"'), ("South", "Dock"), ("South", "dock")]
+    names += [("East", "Void")] * 3
     shapes = [*map(json.dumps, AREAS), "not json"]
     return [
         {"zone_id": n, "borough": borough, "neighborhood": neighborhood, "geojson": shape}
@@ -209,7 +211,11 @@ def _csv_lines() -> list[dict]:
             ",",
             " ",
         ],
-        "violations_b.csv": ['"Street Name",house number,Summons Number,Code', "OAK ST,7,007,2147483648", "#1,back\\,8,1"],
+        "violations_b.csv": [
+            '"Street Name",house number,Summons Number,Code',
+            "OAK ST,7,007,2147483648",
+            "#1,back\\,8,1",
+        ],
         "violations_c.csv": ["Only A Header"],
         "centerlines_a.csv": [
             "the_geom,PhysicalId,L_LOW_HN,L_HIGH_HN,R_LOW_HN,R_HIGH_HN,ST_LABEL,FULL_STREE,BOROCODE,SHAPE_LEN",

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.functions.sketches import distinct_sketch, estimate
+from curbline.functions.sketches import estimated_distinct
 from curbline.operators.frequent import frequent_values
 from curbline.plans.taxi.flows import approx_trip_distance_quantiles, sampled_flow_counts
 from curbline.plans.taxi.sql import BOROUGH_NEIGHBORHOOD_FLOWS, TRIPS
@@ -17,7 +17,7 @@ from tests.support import frame, rows_of, run_sql, supplied_tables, table_rows
 def test_a_distinct_sketch_is_close_and_ignores_order_and_repeats(spark):
     values = spark.range(300_000)
     variants = (values.coalesce(1), values.union(values).repartition(7), values.orderBy(F.desc("id")))
-    estimates = {variant.select(estimate(distinct_sketch(F.col("id")))).first()[0] for variant in variants}
+    estimates = {variant.select(estimated_distinct("id")).first()[0] for variant in variants}
     assert len(estimates) == 1
     assert estimates.pop() == pytest.approx(300_000, rel=0.03)
 
@@ -58,8 +58,8 @@ def test_distance_quantiles_are_close_in_rank(spark):
 def test_sampled_flows_are_close_and_repeatable(spark, cramped_spark, supplied):
     exact = {row[:2]: row[2] for row in rows_of(run_sql(BOROUGH_NEIGHBORHOOD_FLOWS, supplied))}
     sample = rows_of(sampled_flow_counts(spark, supplied))
-    assert all(0 < sampled <= exact[borough, name] and scaled == 10 * sampled for borough, name, sampled, scaled in sample)
+    assert all(0 < n <= exact[borough, name] and scaled == 10 * n for borough, name, n, scaled in sample)
     estimates = Counter({row[:2]: row[3] for row in sample})
-    for estimated, true in [(estimates[pair], n) for pair, n in exact.items()] + [(estimates.total(), sum(exact.values()))]:
-        assert abs(estimated - true) <= 15 * math.sqrt(true) + 50
+    estimates["all"], exact["all"] = estimates.total(), sum(exact.values())
+    assert all(abs(estimates[pair] - n) <= 15 * math.sqrt(n) + 50 for pair, n in exact.items())
     assert rows_of(sampled_flow_counts(cramped_spark, supplied)) == sample

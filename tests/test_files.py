@@ -81,7 +81,11 @@ def test_zones_from_one_file_or_several(spark, tmp_path):
     ring = [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
     features = [
         {"type": "Feature", "properties": ["broken"], "geometry": {"type": "Polygon", "coordinates": "broken"}},
-        {"type": "Feature", "properties": {"code": 7, "name": "Dock"}, "geometry": {"type": "Polygon", "coordinates": [ring]}},
+        {
+            "type": "Feature",
+            "properties": {"code": 7, "name": "Dock"},
+            "geometry": {"type": "Polygon", "coordinates": [ring]},
+        },
     ]
 
     def collection(members):

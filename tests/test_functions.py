@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from curbline.functions import trend
 from curbline.functions.addresses import COUNTY_ALIASES, house_number
@@ -37,7 +36,7 @@ def test_house_numbers_follow_their_rule_for_every_short_text(spark, strip_lette
         digits = re.sub("[-A-Za-z]" if strip_letters else "-", "", text).strip(" ")
         return int(digits) if re.fullmatch("[0-9]+", digits) and int(digits) < 2**31 else None
 
-    assert evaluate(spark, texts, house_number(F.col("text"), strip_letters)) == [expected(text) for text in texts]
+    assert evaluate(spark, texts, house_number("text", strip_letters)) == [expected(text) for text in texts]
 
 
 def test_built_in_county_aliases_equal_the_table(supplied):
@@ -74,7 +73,7 @@ def test_a_very_long_quoted_field_does_not_overflow_the_stack(spark):
 
 def test_dates_in_formats_of_the_callers_choice(spark):
     texts = ["05.03.2017", "5.3.2017", "30.02.2017", "5 Mar 2017", "2017-03-05"]
-    parsed = evaluate(spark, texts, parse_date(F.col("text"), ["dd.MM.yyyy", "d MMM yyyy"]))
+    parsed = evaluate(spark, texts, parse_date("text", ["dd.MM.yyyy", "d MMM yyyy"]))
     assert parsed == [date(2017, 3, 5), None, None, date(2017, 3, 5), None]
 
 
@@ -98,7 +97,7 @@ def test_free_form_dates_read_back_in_many_styles(spark):
 
 def test_percentages_round_halves_to_even(spark):
     shares = frame(spark, "part long, total long", [(1, 8), (3, 8), (1, 200), (2, 3), (5, 5)])
-    assert [row[0] for row in shares.select(whole_percent(F.col("part"), F.col("total"))).collect()] == [12, 38, 0, 67, 100]
+    assert [row[0] for row in shares.select(whole_percent("part", "total")).collect()] == [12, 38, 0, 67, 100]
 
 
 @pytest.mark.parametrize("times", [range(2015, 2020), range(8), (1, 2), (-3, 0, 10, 11)])

@@ -35,7 +35,8 @@ def zones(tmp_path):
         }
         for borough, name, ring in [("South", "Dock", square(0, 0, 4, 4)), ("North", "Hill, Upper", square(4, 0, 8, 4))]
     ]
-    return write_files(tmp_path / "zones", {"z.geojson": json.dumps({"type": "FeatureCollection", "features": features})})
+    collection = json.dumps({"type": "FeatureCollection", "features": features})
+    return write_files(tmp_path / "zones", {"z.geojson": collection})
 
 
 def test_segment_report(tmp_path):
@@ -58,7 +59,8 @@ def test_segment_report(tmp_path):
 
 
 def test_destination_report(spark, tmp_path, zones, caplog):
-    trips = [(DOCK, HILL), (DOCK, HILL), (DOCK, DOCK), (HILL, DOCK), (DOCK, WATER), (("n/a", 1), DOCK), (DOCK, (1, 400))]
+    trips = [(DOCK, HILL), (DOCK, HILL), (DOCK, DOCK), (HILL, DOCK), (DOCK, WATER)]
+    trips += [(("n/a", 1), DOCK), (DOCK, (1, 400))]
     lines = "".join("v,t,t,1,1,{},{},1,N,{},{},9\n".format(*start, *end) for start, end in trips)
     files = write_files(tmp_path / "trips", {"a.csv": f"header\n{lines}cut,short\n"})
     main(["destinations", files, zones, str(tmp_path / "out"), "--rejects", str(tmp_path / "rejects")])

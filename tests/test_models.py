@@ -82,7 +82,8 @@ def test_demand_forecast_beats_last_week_without_looking_ahead(spark, supplied,
 
     shutil.copyfile(f"{supplied}/zones.parquet", tmp_path / "zones.parquet")
     for table in ("yellow_trips", "green_trips"):
-        add_rows(tmp_path, table, [t for t in table_rows(supplied, table) if (t["pickup_datetime"] or "") < "2015-04-20"])
+        earlier = [trip for trip in table_rows(supplied, table) if (trip["pickup_datetime"] or "") < "2015-04-20"]
+        add_rows(tmp_path, table, earlier)
     assert_rows(zone_demand_forecast(spark, str(tmp_path)), [(zone, day, 0, value) for zone, day, _, value in result])
 
 

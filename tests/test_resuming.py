@@ -48,7 +48,7 @@ def hold_back(data_dir, table: str) -> list[dict]:
 
 def test_merging_folders_keeps_the_table_right_and_its_reads_short(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "MERGE_EVERY", 2)
-    table = BatchTable(spark, str(tmp_path), "key long, n long", add_up("key"))
+    table = BatchTable(spark, str(tmp_path), "key long, n long", ["key"], add_up)
     assert_rows(table.read(), [])
     readings = []
     for batch in range(9):
@@ -61,7 +61,7 @@ def test_merging_folders_keeps_the_table_right_and_its_reads_short(spark, tmp_pa
 
 def test_upserts_ignore_batch_order_and_repeats(spark, tmp_path):
     schema = "key long, value string, version long"
-    table = BatchTable(spark, str(tmp_path), schema, keep_latest(["key"], "version"))
+    table = BatchTable(spark, str(tmp_path), schema, ["key"], keep_latest("version"))
     assert table.apply("2019/03: new", frame(spark, schema, [(1, None, 2), (1, None, 2)]))
     assert table.apply("old", frame(spark, schema, [(1, "stale", 1), (2, "kept", 1)]))
     assert not table.apply("old", frame(spark, schema, [(3, "ignored", 1)]))
@@ -69,6 +69,16 @@ def test_upserts_ignore_batch_order_and_repeats(spark, tmp_path):
     assert_rows(table.read(), [(1, None, 2), (2, "kept", 1)])
 
 
+def test_several_batches_at_once_skip_the_known_and_allow_the_empty(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key long, n long", ["key"], add_up)
+    rows = frame(spark, "key long, n long, batch string", [(0, 1, "a"), (0, 2, "b"), (0, 4, "b"), (0, 8, "unlisted")])
+    table.apply_each(["a"], rows)
+    table.apply_each(["a", "empty", "b"], rows)
+    assert table.batches() == ["a", "empty", "b"]
+    assert_rows(table.changes(), [(0, 1, "a"), (0, 6, "b")])
+    assert_rows(table.read(), [(0, 7)])
+
+
 @pytest.mark.parametrize(
     "job, table, sql",
     [

@@ -74,7 +74,8 @@ def test_containment_by_hand(spark, cell_size):
         (None, 1, None),
     ]
     points = frame(spark, POINT_SCHEMA, [row[:2] for row in expected])
-    assert_rows(point_in_polygon_join(points, frame(spark, ZONE_SCHEMA, ZONES), how="left", cell_size=cell_size), expected)
+    located = point_in_polygon_join(points, frame(spark, ZONE_SCHEMA, ZONES), how="left", cell_size=cell_size)
+    assert_rows(located, expected)
 
 
 def position_in_ring(x, y, ring) -> str:
@@ -110,8 +111,10 @@ def test_containment_and_boxes_equal_brute_force_on_tangled_rings(spark, seed, c
     located = point_in_polygon_join(points, layer, how="left", cell_size=cell_size)
     assert_rows(located, [(x, y, lowest_zone(x, y, zones)) for x, y in lattice])
 
-    spans = {n: list(zip(*(vertex for polygon in area for outline in polygon for vertex in outline))) for n, area in zones}
-    covered = [(*p, n) for p in lattice for n, axes in spans.items() if all(min(a) <= v <= max(a) for v, a in zip(p, axes))]
+    covered = []
+    for zone_id, area in zones:
+        xs, ys = zip(*(vertex for polygon in area for vertices in polygon for vertex in vertices))
+        covered += [(x, y, zone_id) for x, y in lattice if min(xs) <= x <= max(xs) and min(ys) <= y <= max(ys)]
     assert_rows(bbox_join(points, layer, cell_size=cell_size), covered)
 
 

@@ -44,9 +44,8 @@ def test_years_of_typed_dates(spark):
 
 def test_aliases_from_a_dictionary_or_a_table(spark):
     counties = frame(spark, "county string", [("k",), ("zz",), (None,)])
-    expected = [("k", 3), ("zz", 0), (None, 0)]
-    assert_rows(cleaning.map_aliases(counties, "county", {"k": 3}, "code", 0), expected)
-    assert_rows(cleaning.map_aliases(counties, "county", frame(spark, "a string, b int", [("k", 3)]), "code", 0), expected)
+    for mapping in ({"k": 3}, frame(spark, "alias string, value int", [("k", 3)])):
+        assert_rows(cleaning.map_aliases(counties, "county", mapping, "code", 0), [("k", 3), ("zz", 0), (None, 0)])
 
 
 def test_stack_aliases_keeps_or_merges_equal_names(spark):
