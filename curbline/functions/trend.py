@@ -23,21 +23,22 @@ def total(series: Series) -> Column:
 
 def slope(series: Series) -> Column:
     """The slope of the line, fitted with an intercept."""
-    return F.expr(_weighted_sum(series, _slope_weights(series)))
+    return F.expr("{} / {}D".format(*_weighted_sum(series, _slope_weights(series))))
 
 
 def fitted_value(series: Series, time: int) -> Column:
     """The value of the line at ``time``."""
-    lead = time - _mean_time(series)
-    return F.expr(_weighted_sum(series, [Fraction(1, len(series)) + lead * w for w in _slope_weights(series)]))
+    weights = [Fraction(1, len(series)) + (time - _mean_time(series)) * weight for weight in _slope_weights(series)]
+    return F.expr("{} / {}D".format(*_weighted_sum(series, weights)))
 
 
 def r_squared(series: Series) -> Column:
     """The share of the variance that the line explains; null for a constant series."""
     n, columns = len(series), [quoted(name) for name in series.values()]
-    variation = " + ".join(f"pow({n} * {column} - ({' + '.join(columns)}), 2)" for column in columns)
-    explained = f"pow({_weighted_sum(series, _slope_weights(series))}, 2) * {float(n * n * _time_variation(series))}D"
-    return F.expr(f"try_divide({explained}, {variation})")
+    variation = " + ".join(f"pow({n}L * {column} - ({' + '.join(columns)}), 2)" for column in columns)
+    rise, run = _weighted_sum(series, _slope_weights(series))
+    scale = n * n * _time_variation(series) / run**2
+    return F.expr(f"try_divide({scale.numerator} * pow({rise}, 2), {scale.denominator} * ({variation}))")
 
 
 def _mean_time(series: Series) -> Fraction:
@@ -54,7 +55,8 @@ def _slope_weights(series: Series) -> list[Fraction]:
     return [(time - _mean_time(series)) / _time_variation(series) for time in series]
 
 
-def _weighted_sum(series: Series, weights: list[Fraction]) -> str:
+def _weighted_sum(series: Series, weights: list[Fraction]) -> tuple[str, int]:
+    """SQL for the integer numerator of the weighted sum, and its denominator."""
     denominator = math.lcm(*(weight.denominator for weight in weights))
     summands = (f"{weight * denominator}L * {quoted(name)}" for weight, name in zip(weights, series.values()))
-    return f"({' + '.join(summands)}) / {denominator}D"
+    return f"({' + '.join(summands)})", denominator

@@ -81,17 +81,18 @@ def concentration_of_counts(counts: DataFrame, keys: Sequence[str], n: str) -> D
     return groups.withColumn("top_share_pct", whole_percent("largest", "total")).drop("largest")
 
 
-def with_group_total(
-    df: DataFrame, keys: Sequence[str], col: str, out: str = "total", of: DataFrame | None = None
+def with_group_value(
+    df: DataFrame, keys: Sequence[str], aggregate: str, out: str, of: DataFrame | None = None
 ) -> DataFrame:
-    """Add the sum of ``col`` over each row's group in the table ``of``, by default ``df``. Null keys form a group too.
+    """Add a SQL ``aggregate`` over each row's group in the table ``of``, by default ``df``. Null keys form a group.
 
-    A window would send every row of a group to one task; this sums first and joins the totals back.
+    A window would send every row of a group to one task. This aggregates first and joins the results back, in a join
+    that adaptive execution can broadcast or split.
     """
     aliases = [f"_key_{position}" for position in range(len(keys))]
-    totals = sum_by(df if of is None else of, keys, [col]).toDF(*aliases, out)
+    values = (df if of is None else of).groupBy(*map(quoted, keys)).agg(F.expr(aggregate)).toDF(*aliases, out)
     same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in zip(keys, aliases))
-    return df.join(totals, F.expr(same_group), "left").drop(*aliases)
+    return df.join(values, F.expr(same_group), "left").drop(*aliases)
 
 
 def trend_slope(df: DataFrame, series: Series, out: str = "ols_coef") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.kernels.graphs import group_nodes
-from curbline.operators.aggregates import sum_by
+from curbline.operators.aggregates import sum_by, with_group_value
 from curbline.workspace import checkpoint, checkpoint_with_total, fits_one_task
 
 
@@ -30,7 +30,7 @@ def modularity_communities(links: DataFrame, seeds: DataFrame, tolerance: float
     else:
         labels = _move_nodes_in_parallel(arcs, tolerance)
     return (
-        labels.join(labels.groupBy("label").agg(F.expr("min(node) AS community")), "label")
+        with_group_value(labels, ["label"], "min(node)", "community")
         .join(sum_by(arcs, ["a"], ["weight"]).toDF("node", "weight"), "node")
         .select("node", "weight", "community")
     )

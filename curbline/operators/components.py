@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 from curbline.kernels.graphs import label_components
+from curbline.operators.aggregates import with_group_value
 from curbline.workspace import checkpoint, checkpoint_with_total, fits_one_task
 
 
@@ -28,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(contractions):
         followers = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = checkpoint(followers.selectExpr("node", "coalesce(component, leader) AS component"))
-    lowest = labels.groupBy("component").agg(F.expr("min(node) AS lowest"))
-    return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
+    return with_group_value(labels, ["component"], "min(node)", "lowest").selectExpr("node", "lowest AS component")
 
 
 def with_components(df: DataFrame, node: str, links: DataFrame, out: str = "component") -> DataFrame:

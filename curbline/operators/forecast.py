@@ -5,39 +5,51 @@ from pyspark.sql import functions as F
 
 from curbline.functions import trend
 from curbline.functions.names import quoted
-from curbline.operators.aggregates import count_columns
 
-# A series' own weekday pattern weighs as much as the common one once it has this many events.
+# A key's own weekday pattern weighs as much as the common one once it has this many events.
 _WEEKDAY_PRIOR = 500
-# Half of a slope is believed when it is this many standard errors from zero.
+# Half of a key's slope is believed when it is this many standard errors from zero.
 _SLOPE_PRIOR = 2
 
 
 def forecast_week(daily: DataFrame, key: str, history_weeks: int) -> DataFrame:
     """From counts ``n`` by ``key`` and ``day``, forecast days 0 to 6 using only the weeks before day 0.
 
-    The week's total continues the line through the past weekly totals, and is divided by the weekdays' past shares.
-    Counts are noisy where they are low, so the slope is shrunk towards zero and the shares towards those of all keys.
+    A forecast is the product of three things. The week's total over all keys continues the change of the last two
+    weeks. The key's share of it continues the line through its past shares. The day's part of that is the weekday's
+    past part. Low counts are noisy, so a key's slope is shrunk towards zero and its weekdays towards those of all keys.
     """
-    series = count_columns(range(history_weeks))
-    past = daily.where(f"day < 0 AND day >= {-7 * history_weeks}").selectExpr(
-        quoted(key), "n", f"floor(day / 7) + {history_weeks} AS week", "pmod(day, 7) AS weekday"
-    )
-    by_weekday = f"array({', '.join(f'sum(if(weekday = {day}, n, 0))' for day in range(7))}) AS by_weekday"
-    common = past.selectExpr(by_weekday, "sum(n) AS all_events").selectExpr(
-        "posexplode(by_weekday) AS (day, all_that_day)", "all_events"
+    if history_weeks < 3:
+        raise ValueError("A forecast needs at least three weeks of history.")
+    past = daily.where(f"n > 0 AND day < 0 AND day >= {-7 * history_weeks}")
+    weeks = range(-history_weeks, 0)
+    by_week = _sums("floor(day / 7)", weeks, "by_week")
+    by_weekday = _sums("pmod(day, 7)", range(7), "by_weekday")
+    week_totals, weekday_totals = past.selectExpr(by_week, by_weekday).first()
+    next_total = max(0, week_totals[-1] + (week_totals[-1] - week_totals[-3]) / 2)
+    all_events = sum(week_totals) or 1
+
+    series = {week: f"share_{position}" for position, week in enumerate(weeks)}
+    shares = (
+        f"coalesce(try_divide(by_week[{position}], {total}), usual_share) AS {name}"
+        for position, (total, name) in enumerate(zip(week_totals, series.values()))
     )
-    # For Poisson counts the variance of the slope is their mean over the variation of the week numbers.
-    slope_variance = f"events / {history_weeks} / {(history_weeks**3 - history_weeks) / 12}D"
+    # The variance that Poisson noise alone would give the slope of the shares.
+    slope_variance = f"usual_share * usual_share / events * {12 / (history_weeks**2 - 1)}D"
     believed = f"slope * slope / (slope * slope + {_SLOPE_PRIOR**2} * {slope_variance})"
-    week_total = f"greatest(0, events / {history_weeks} + {believed} * slope * {(history_weeks + 1) / 2}D)"
-    share = f"(that_day + {_WEEKDAY_PRIOR} * all_that_day / all_events) / (events + {_WEEKDAY_PRIOR})"
+    next_share = f"greatest(0, usual_share + {believed} * slope * {(history_weeks + 1) / 2}D)"
+    common_part = f"array{tuple(weekday_totals)}[day] / {all_events}"
+    day_part = f"(that_day + {_WEEKDAY_PRIOR}D * {common_part}) / (events + {_WEEKDAY_PRIOR})"
     return (
         past.groupBy(quoted(key))
-        .agg(F.expr(by_weekday), *(F.expr(f"sum(if(week = {week}, n, 0)) AS {name}") for week, name in series.items()))
-        .withColumns({"events": trend.total(series), "slope": trend.slope(series)})
-        .where("events > 0")
+        .agg(F.expr("sum(n) AS events"), F.expr(by_week), F.expr(by_weekday))
+        .selectExpr("*", f"events / {all_events} AS usual_share")
+        .selectExpr("*", *shares)
+        .withColumn("slope", trend.slope(series))
         .selectExpr("*", "posexplode(by_weekday) AS (day, that_day)")
-        .join(common, "day")
-        .selectExpr(quoted(key), "day", f"{week_total} * {share} AS forecast")
+        .selectExpr(quoted(key), "day", f"{next_total}D * {next_share} * {day_part} AS forecast")
     )
+
+
+def _sums(period: str, values: range, name: str) -> str:
+    return f"array({', '.join(f'coalesce(sum(n) FILTER (WHERE {period} = {value}), 0)' for value in values)}) AS {name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.kernels.graphs import rank_nodes
-from curbline.operators.aggregates import with_group_total
+from curbline.operators.aggregates import with_group_value
 from curbline.workspace import checkpoint_with_total, fits_one_task
 
 
@@ -19,7 +19,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     # An idle link from each node to itself keeps nodes without links in the result.
     idle = nodes.selectExpr("bigint(node) AS a", "bigint(node) AS b", "0 AS weight")
-    totalled = with_group_total(idle.union(links.select("a", "b", "weight")), ["a"], "weight")
+    totalled = with_group_value(idle.union(links.select("a", "b", "weight")), ["a"], "sum(weight)", "total")
     shares, count = checkpoint_with_total(totalled.selectExpr("a", "b", "if(total > 0, weight / total, 0D) AS share"))
     if fits_one_task(links.sparkSession, count):
         solve = partial(rank_nodes, damping=damping, tolerance=tolerance)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.text import group_key
-from curbline.operators.aggregates import count_by, latest_by, pivot_counts, trend_slope, with_group_total
+from curbline.operators.aggregates import count_by, latest_by, pivot_counts, trend_slope, with_group_value
 from curbline.operators.classifier import classify_texts
 from curbline.operators.cleaning import drop_incomplete, tokenize
 from curbline.operators.ranking import top_k_per_group
@@ -21,7 +21,7 @@ def narrative_distinctive_words(spark: SparkSession, data_dir: str, k: int = 20,
     """
     narratives = _with_narratives(spark, data_dir).select(group_key("product").alias("product"), "narrative")
     counts = count_by(tokenize(narratives, "narrative"), ["product", "word"])
-    shares = with_group_total(counts.where(f"n >= {at_least}"), ["word"], "n", "n_all", of=counts)
+    shares = with_group_value(counts.where(f"n >= {at_least}"), ["word"], "sum(n)", "n_all", of=counts)
     top = top_k_per_group(shares.selectExpr("*", "n / n_all AS share"), ["product"], "share", [F.desc("n"), "word"], k)
     return top.selectExpr("product", "rank AS place", "word", "n", "n_all", "share")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.operators.aggregates import deduplicate, with_group_total
+from curbline.operators.aggregates import deduplicate, with_group_value
 from curbline.operators.cleaning import drop_incomplete, fold_case, normalize_house_numbers, stack_aliases
 from curbline.operators.components import with_components
 from curbline.operators.ranges import AddressIndex, street_sides
@@ -64,8 +64,7 @@ def segment_links(centerlines: DataFrame) -> DataFrame:
     ends = line_ends(centerlines.select("physicalid", "the_geom"), "the_geom").selectExpr(
         "physicalid AS a", "stack(2, start_lon, start_lat, end_lon, end_lat) AS (lon, lat)"
     )
-    lowest = ends.groupBy("lon", "lat").agg(F.expr("min(a) AS b"))
-    return ends.join(lowest, ["lon", "lat"]).select("a", "b")
+    return with_group_value(ends, ["lon", "lat"], "min(a)", "b").select("a", "b")
 
 
 def segment_name_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +105,5 @@ def segment_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the map that each segment lies in, named by its lowest segment, and that piece's size."""
     links = segment_links(read_centerlines(spark, data_dir))
-    pieces = with_components(read_segment_ids(spark, data_dir), "physicalid", links).selectExpr("*", "1L AS one")
-    return with_group_total(pieces, ["component"], "one", "segments").drop("one")
+    pieces = with_components(read_segment_ids(spark, data_dir), "physicalid", links)
+    return with_group_value(pieces, ["component"], "count(*)", "segments")

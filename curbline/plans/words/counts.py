@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.text import words
-from curbline.operators.aggregates import collect_by, count_by, with_group_total
+from curbline.operators.aggregates import collect_by, count_by, with_group_value
 from curbline.operators.cleaning import tokenize
 from curbline.operators.frequent import frequent_values
 from curbline.operators.ranking import top_k_per_group
@@ -32,7 +32,7 @@ def top_words_by_language(spark: SparkSession, data_dir: str, k: int = 100) -> D
     """The ``k`` most frequent words of each language's documents, with their share of all its words."""
     counts = count_by(tokenize(read_table(spark, data_dir, "documents", spread=True), "text"), ["lang", "word"])
     top = top_k_per_group(counts, ["lang"], "n", "word", k, rank="place")
-    with_total = with_group_total(top, ["lang"], "n", of=counts)
+    with_total = with_group_value(top, ["lang"], "sum(n)", "total", of=counts)
     return with_total.selectExpr("lang", "place", "word", "n", "n / total AS share")
 
 

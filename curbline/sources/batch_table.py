@@ -59,9 +59,9 @@ class BatchTable:
         folders = self._current_folders(self._commits())
         return self._merged(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
-    def changes(self) -> DataFrame:
-        """The rows that each batch brought, with its name in the column ``batch``."""
-        folders = [self._folder(commit) for commit in self._commits()]
+    def changes(self, batch: str | int | None = None) -> DataFrame:
+        """The rows that each batch, or the named one, brought, with its name in the column ``batch``."""
+        folders = [self._folder(commit) for commit in self._commits() if batch is None or commit.batch == str(batch)]
         return self._spark.read.schema(f"{self._schema}, batch string").parquet(*folders)
 
     def apply(self, batch: str | int, rows: DataFrame) -> bool:

@@ -21,7 +21,8 @@ def stream_complaint_concentration(
 ) -> DataFrame:
     """Keep complaints, companies and the top company's share per product and year current, and return them.
 
-    The counts per company are kept beside the report. Each batch logs how many rows it skipped for their date.
+    The counts per company are kept beside the report, and a batch recomputes from them the groups that it touches.
+    Each batch logs how many rows it skipped for their date.
     """
     output = output or fresh_folder(spark, "complaint-stream")
     counts = BatchTable(spark, f"{output}/counts", _COUNTS_SCHEMA, [*PRODUCT_YEAR, "company"], add_up)
@@ -31,7 +32,8 @@ def stream_complaint_concentration(
         screen = Screen(standardize(complaints), {"invalid date": F.isnull("year")})
         if counts.apply(batch_id, screen.accepted.selectExpr(*PRODUCT_YEAR, "company", "1L AS n")):
             screen.report()
-        current = concentration_of_counts(counts.read(), PRODUCT_YEAR, "n").toDF(*CONCENTRATION_COLUMNS)
+        touched = counts.read().join(counts.changes(batch_id).select(*PRODUCT_YEAR).distinct(), PRODUCT_YEAR, "semi")
+        current = concentration_of_counts(touched, PRODUCT_YEAR, "n").toDF(*CONCENTRATION_COLUMNS)
         report.apply(batch_id, current.selectExpr("*", f"{batch_id}L AS as_of"))
 
     stream = stream_table(spark, data_dir, "complaints").select("date_received", "product", "company")

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from curbline.catalog import reports
+from curbline.functions.geometry import AREA_TYPE
+from curbline.operators.aggregates import with_group_value
+from curbline.operators.containment import point_in_polygon_join
+from curbline.operators.ranges import AddressIndex
 from curbline.workspace import BROADCAST_LIMIT_SETTING, lookup_table
+from tests.support import frame
 
 REPORTS = reports()
 
@@ -59,3 +64,36 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, capsys, limit,
     lookup = lookup_table(session.range(100).selectExpr("id", "repeat('x', 1000) AS text"))
     session.range(10**9).join(lookup, "id").explain()
     assert strategy in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def skew_sensitive_spark(spark):
+    """A session that broadcasts nothing and takes a few kilobytes for a skewed partition."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    return session
+
+
+def at_one_address(rows):
+    sides = rows.sparkSession.range(9).selectExpr("id AS key", "1 AS odd", "1 AS low", "9 AS high", "id AS segment")
+    return AddressIndex.of_owners(sides, ["key"], "segment").stored().match(rows.selectExpr("*", "7 AS house"), "house")
+
+
+def at_one_point(rows):
+    zones = frame(rows.sparkSession, f"zone_id long, geometry {AREA_TYPE}", [(0, [[[[-1, -1], [9, -1], [-1, 9]]]])])
+    return point_in_polygon_join(rows, zones, "key", "key", cell_size=1)
+
+
+def in_one_group(rows):
+    return with_group_value(rows, ["key"], "count(*)", "size")
+
+
+@pytest.mark.parametrize("join", [at_one_address, at_one_point, in_one_group])
+def test_a_hot_key_is_split_when_a_join_has_to_shuffle(skew_sensitive_spark, capsys, join):
+    joined = join(skew_sensitive_spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key"))
+    assert joined.toArrow().num_rows >= 39_200
+    joined.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
