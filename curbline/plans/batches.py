@@ -1,4 +1,8 @@
-"""Catching a stored table up with the deliveries that it has not seen."""
+"""Catching a stored table up with the deliveries that it has not seen, in one batch per year of ``loaded_at``.
+
+Both functions take a table as read from its files. They return the names of the batches to apply, oldest first, and
+those batches' rows with the name in the column ``batch``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +10,30 @@ from pyspark.sql import functions as F
 from curbline.operators.cleaning import map_aliases
 from curbline.sources.batch_table import BatchTable
 
+_FILE_TIME = "unix_millis(_metadata.file_modification_time)"
+
+
+def changed_years(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
+    """Every year that has gained rows since it was applied, in full. For tables that may see a row twice."""
+    years = deliveries.groupBy(F.expr("year(loaded_at) AS year")).agg(
+        F.expr("max(loaded_at) || ', ' || count(*) || ' rows' AS name"), F.expr(f"min({_FILE_TIME}) AS oldest_file")
+    )
+    done = table.batches()
+    pending = [year for year in sorted(years.collect()) if year.name not in done]
+    names = {year.year: year.name for year in pending}
+    # Spark cannot skip Parquet data by a time without zone, but it does skip files by their age.
+    recent = deliveries.where(f"{_FILE_TIME} >= {min((year.oldest_file for year in pending), default=0)}")
+    named = map_aliases(recent.selectExpr("*", "year(loaded_at) AS batch"), "batch", names, "batch")
+    return list(names.values()), named.where("batch IS NOT NULL")
+
 
-def pending_deliveries(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
-    """The names of the yearly batches loaded after the table's last one, and their rows with the column ``batch``.
+def later_deliveries(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
+    """Only the rows loaded after the table's last batch. For tables that must see each row once.
 
-    A batch is named after its latest ``loaded_at``. So a run resumes exactly where the one before ended, and a year
-    that was still open then is completed by a further batch.
+    A year that was still open is completed by a further batch. Deliveries have to land whole and in order.
     """
     done = table.batches()
     if done:
-        deliveries = deliveries.where(f"loaded_at > TIMESTAMP_NTZ '{done[-1]}'")
-    pending = deliveries.selectExpr("*", "year(loaded_at) AS batch")
-    names = dict(sorted(pending.groupBy("batch").agg(F.expr("string(max(loaded_at))")).collect()))
-    return list(names.values()), map_aliases(pending, "batch", names, "batch")
+        last_loaded, _ = done[-1].split(",")
+        deliveries = deliveries.where(f"loaded_at > TIMESTAMP_NTZ '{last_loaded}'")
+    return changed_years(deliveries, table)

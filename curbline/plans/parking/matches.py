@@ -15,7 +15,9 @@ from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets
 
 def violation_segment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticket and segment that claims its address, with the ``side`` of the street, L or R."""
-    return _matched_tickets(spark, data_dir).selectExpr(
+    # Single tickets are joined here, so it pays to measure the map first: if it can be broadcast, they never move.
+    index = read_street_index(spark, data_dir).stored()
+    return index.match(read_tickets(spark, data_dir), "house_number").selectExpr(
         "summons_number", "physicalid", "house_number", "if(house_number % 2 = 1, 'L', 'R') AS side"
     )
 
@@ -48,12 +50,18 @@ def segment_top_violation_codes(spark: SparkSession, data_dir: str, k: int = 3)
 
 
 def approx_plates_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets and estimated distinct vehicles per segment, which tells repeat offenders from broad pressure."""
-    tickets = fold_case(_matched_tickets(spark, data_dir), ["plate_id"])
-    plates = estimated_distinct("plate_id").alias("plates")
-    return tickets.groupBy("physicalid").agg(F.expr("count(*) AS violations"), plates)
-
+    """Tickets and estimated distinct vehicles per segment, which tells repeat offenders from broad pressure.
 
-def _matched_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Single tickets are joined here, so it pays to measure the map first: if it can be broadcast, they never move.
-    return read_street_index(spark, data_dir).stored().match(read_tickets(spark, data_dir), "house_number")
+    Plates are sketched per address before the join, and a segment merges the sketches of its addresses.
+    """
+    addresses = (
+        fold_case(read_tickets(spark, data_dir), ["plate_id"])
+        .groupBy(*ADDRESS)
+        .agg(F.expr("count(*) AS n"), distinct_sketch("plate_id").alias("sketch"))
+    )
+    return (
+        read_street_index(spark, data_dir)
+        .match(addresses, "house_number")
+        .groupBy("physicalid")
+        .agg(F.expr("sum(n) AS violations"), estimated_union("sketch").alias("plates"))
+    )

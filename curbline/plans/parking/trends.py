@@ -12,7 +12,7 @@ from curbline.operators.cleaning import fill_missing
 from curbline.operators.components import with_components
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group
-from curbline.plans.batches import pending_deliveries
+from curbline.plans.batches import later_deliveries
 from curbline.plans.parking.streets import (
     read_centerlines,
     read_segment_ids,
@@ -100,7 +100,7 @@ def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str |
     segment as it stood after each ``batch_year``.
     """
     table = segment_counts_table(spark, output or fresh_folder(spark, "segment-counts"))
-    batches, violations = pending_deliveries(read_table(spark, data_dir, "violations"), table)
+    batches, violations = later_deliveries(read_table(spark, data_dir, "violations"), table)
     tickets = standardize(violations, read_table(spark, data_dir, "county_aliases")).where("complete")
     table.apply_each(batches, yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"]))
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.functions.csv import fields, raw_fields
 from curbline.functions.names import quoted
-from curbline.workspace import lookup_table
+from curbline.sources.sinks import write_table
+from curbline.workspace import fresh_folder, lookup_table
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, escape: str = '"') -> DataFrame:
@@ -38,11 +39,13 @@ def read_csv_positional(
     Extra fields are ignored, an empty field is empty text, and only a field missing from a short record is null.
     With ``multiline`` a quoted field may span lines, at the price that each file is read by one task.
     """
-    schema = ", ".join(f"_{position} string" for position in [*range(max(columns) + 1), "record"])
+    header_widths = [row[0] for row in read_lines(spark, path).select(F.size(raw_fields("value"))).take(1)]
+    usual_width = max([max(columns) + 1, *header_widths])
+    schema = ", ".join(f"_{position} string" for position in [*range(usual_width), "record"])
     records = spark.read.option("columnPruning", False).csv(
         path, schema, header=True, escape='"', multiLine=multiline, columnNameOfCorruptRecord="_record"
     )
-    # Spark reads empty and missing fields alike as null, but hands over the text of a record of unexpected width.
+    # Spark reads empty and missing fields alike as null, but hands over the text of a record of unusual width.
     width = F.size(raw_fields("_record"))
     values = [
         F.coalesce(f"_{position}", F.when(F.isnull("_record") | (width > position), "")).alias(name)
@@ -59,9 +62,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file_name``, 0-based ``line_no`` and ``line_text``.
 
-    Large files are still split among tasks: a first pass counts the lines of each split, which gives its offset.
+    Large files are still split among tasks: the lines of each split are counted, which gives its offset.
     """
-    lines = _lines_with_origin(spark, path)
+    # Stored first, because a second scan may be split differently once executors have come or gone.
+    lines = write_table(_lines_with_origin(spark, path), fresh_folder(spark, "lines"))
     earlier_splits = "PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         lines.groupBy("file_name", "split")

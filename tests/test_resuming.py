@@ -102,6 +102,14 @@ def test_yearly_merges_resume_after_a_stop_and_complete_an_open_year(spark, tmp_
         assert_matches_sql(job(spark, str(data_dir), output), sql, data_dir)
 
 
+def test_an_export_that_lands_out_of_order_is_still_upserted(spark, tmp_path):
+    data_dir, output = tmp_path / "data", str(tmp_path / "out")
+    rows = sorted(hold_back(data_dir, "complaints"), key=lambda row: row["loaded_at"], reverse=True)
+    for export in (rows[:200], rows[200:]):
+        add_rows(data_dir, "complaints", export)
+        assert_matches_sql(complaints_upsert(spark, str(data_dir), output), complaint_sql.CURRENT_COMPLAINTS, data_dir)
+
+
 STREAMS = [
     (stream_word_count, "book_lines", "counts", word_sql.WORD_COUNT),
     (stream_segment_violation_trends, "violations", "counts", parking_sql.SEGMENT_VIOLATION_TRENDS),
