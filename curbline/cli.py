@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from curbline import catalog
 from curbline.jobs import complaint_report, destination_report, landing, pickup_report, segment_report, word_report
 from curbline.session import build_session
+from curbline.sources.folders import require_new
 from curbline.sources.sinks import write_table
 
 _REJECTS_HELP = "new folder for the skipped rows"
@@ -17,9 +18,13 @@ _REJECTS_HELP = "new folder for the skipped rows"
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments.pop("run")(build_session(), **arguments)
+    try:
+        arguments.pop("run")(build_session(), **arguments)
+    except FileExistsError as error:
+        parser.exit(1, f"curbline: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,6 +92,7 @@ def _writing(report: catalog.Report) -> Callable:
         return report
 
     def run(spark: SparkSession, data_dir: str, output: str, **options) -> None:
+        require_new(spark, output)
         write_table(report(spark, data_dir, **options), output)
 
     return run

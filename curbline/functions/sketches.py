@@ -15,11 +15,6 @@ def distinct_sketch(value: str) -> Column:
     return F.expr(f"theta_sketch_agg(nvl2({quoted(value)}, xxhash64({quoted(value)}), NULL), {_LOG_SKETCH_SIZE})")
 
 
-def estimated_distinct(value: str) -> Column:
-    """Aggregate to the estimated number of distinct non-null values."""
-    return F.theta_sketch_estimate(distinct_sketch(value))
-
-
 def estimated_union(sketch: str) -> Column:
     """Aggregate sketches to the estimated number of distinct values in all of them together."""
     return F.theta_sketch_estimate(F.theta_union_agg(quoted(sketch), _LOG_SKETCH_SIZE))

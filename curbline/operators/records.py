@@ -44,12 +44,23 @@ def records_by_header(lines: DataFrame, columns: Mapping[str, str], ignore_case:
     )
 
 
+def fields_by_position(df: DataFrame, record: str, columns: Mapping[int, str]) -> DataFrame:
+    """Add the fields of ``record`` at the 0-based positions ``columns``. Empty stays empty, and missing is null."""
+    picked = (f"get(_fields, {position}) AS {quoted(name)}" for position, name in columns.items())
+    return (
+        df.withColumn("_fields", raw_fields(record))
+        .selectExpr("* EXCEPT (_fields)", *picked)
+        .withColumns({name: unquoted(name) for name in columns.values()})
+    )
+
+
 def multiline_records(lines: DataFrame, block_lines: int = 16384) -> DataFrame:
     """Join the lines of records whose quoted fields span lines, giving ``file_name``, first ``line_no`` and ``record``.
 
     A line continues a record when an odd number of quotes precedes it in its file. That running count is taken in two
     levels: over one summary row per block of lines, then within each block. Before that, the lines with which a block
     finishes an earlier record are handed to that record's block, so the text is shuffled only once.
+    Quotes must be balanced, as in any well-formed CSV file.
     """
     marked = lines.selectExpr(
         "file_name", "line_no", "line_text", f"line_no div {block_lines} AS block", f"{_ODD_QUOTES} AS flips"

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.csv import raw_fields, unquoted
+from curbline.functions.csv import unquoted
 from curbline.functions.dates import wall_clock
 from curbline.functions.geometry import MAX_LATITUDE, MAX_LONGITUDE
 from curbline.functions.numbers import decimal_number, whole_number
 from curbline.operators.cleaning import is_complete, year_from_mixed_dates
-from curbline.operators.records import data_lines, multiline_records, records_by_header
+from curbline.operators.records import data_lines, fields_by_position, multiline_records, records_by_header
 from curbline.plans.parking.tickets import REQUIRED
 from curbline.sources.layouts import CENTERLINE_HEADERS, COMPLAINT_FIELDS, TRIP_FIELDS, VIOLATION_HEADERS
 from curbline.sources.sinks import write_table, write_with_quarantine
@@ -44,9 +44,8 @@ def complaint_files_ingest(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns all records with their ``status``: ``ok``, ``short`` (it ends before the company) or ``bad_date``.
     """
-    records = multiline_records(read_feeds(spark, data_dir, "complaints")).withColumn("fields", raw_fields("record"))
-    picked = records.selectExpr("*", *(f"get(fields, {at}) AS {name}" for name, at in COMPLAINT_FIELDS.items()))
-    texts = picked.withColumns({name: unquoted(name) for name in COMPLAINT_FIELDS})
+    records = multiline_records(read_feeds(spark, data_dir, "complaints"))
+    texts = fields_by_position(records, "record", {position: name for name, position in COMPLAINT_FIELDS.items()})
     complaints = year_from_mixed_dates(texts, "date_received").selectExpr(
         "file_name",
         "line_no",

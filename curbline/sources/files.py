@@ -1,5 +1,6 @@
 """CSV and text files."""
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.functions.csv import fields, raw_fields
 from curbline.functions.names import quoted
+from curbline.operators.records import fields_by_position, multiline_records
 from curbline.sources.sinks import write_table
 from curbline.workspace import fresh_folder, lookup_table
 
@@ -32,25 +34,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_csv_positional(
-    spark: SparkSession, path: str, columns: Mapping[int, str], multiline: bool = False
+    spark: SparkSession, path: str, columns: Mapping[int, str], multiline: bool = False, split_above: int = 512 << 20
 ) -> DataFrame:
     """Read the fields at the 0-based positions ``columns`` as text, skipping each file's header.
 
     Extra fields are ignored, an empty field is empty text, and only a field missing from a short record is null.
-    With ``multiline`` a quoted field may span lines, at the price that each file is read by one task.
+
+    With ``multiline`` a quoted field may span lines. Spark's reader then gives each file to one task, so if one has
+    more than ``split_above`` bytes, the files are read as lines in parallel and the records put together from those.
     """
-    header_widths = [row[0] for row in read_lines(spark, path).select(F.size(raw_fields("value"))).take(1)]
-    usual_width = max([max(columns) + 1, *header_widths])
-    schema = ", ".join(f"_{position} string" for position in [*range(usual_width), "record"])
+    if multiline and _largest_file(spark, path) > split_above:
+        records = multiline_records(read_numbered_lines(spark, path))
+        return fields_by_position(records, "record", columns).select(*map(quoted, columns.values()))
+
+    names = _usual_header(spark, path, at_least=max(columns) + 1)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, "_record"])
     records = spark.read.option("columnPruning", False).csv(
         path, schema, header=True, escape='"', multiLine=multiline, columnNameOfCorruptRecord="_record"
     )
     # Spark reads empty and missing fields alike as null, but hands over the text of a record of unusual width.
-    width = F.size(raw_fields("_record"))
-    values = [
-        F.coalesce(f"_{position}", F.when(F.isnull("_record") | (width > position), "")).alias(name)
-        for position, name in columns.items()
-    ]
+    width = F.when(F.isnull("_record"), len(names)).otherwise(F.size(raw_fields("_record")))
+    values = (F.coalesce(quoted(names[at]), F.when(width > at, "")).alias(name) for at, name in columns.items())
     return records.select(*values)
 
 
@@ -86,6 +90,18 @@ def _lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0] or 0
+
+
+def _usual_header(spark: SparkSession, path: str, at_least: int) -> list[str]:
+    """The first file's header, with a position in place of each name that is lacking or ambiguous."""
+    header = [name for row in read_lines(spark, path).select(fields("value")).take(1) for name in row[0]]
+    header += [""] * (at_least - len(header))
+    uses = Counter(name.lower() for name in header)
+    return [name if name and uses[name.lower()] == 1 else f"_field_{at}" for at, name in enumerate(header)]
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """Each distinct header with its files. This is no larger than the file listing that Spark holds anyway."""
     first_lines = (

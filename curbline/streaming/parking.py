@@ -11,7 +11,7 @@ from curbline.plans.years import YEARLY
 from curbline.sources.batch_table import BatchTable
 from curbline.sources.tables import read_table, stream_table
 from curbline.streaming.runner import run_stream
-from curbline.workspace import fresh_folder
+from curbline.workspace import fresh_folder, store_and_measure
 
 
 def stream_segment_violation_trends(
@@ -36,21 +36,29 @@ def stream_violations_once(
 ) -> DataFrame:
     """Append arriving tickets to a table unless it holds the very same record already, and return the table.
 
-    The table itself is the memory, so a record is recognized after any length of time. Of the table, only the span of
-    summons numbers in the batch is read, which Parquet's statistics narrow to the files that can hold them.
+    The table itself is the memory, so a record is recognized after any length of time.
     """
     output = output or fresh_folder(spark, "ticket-stream")
     records = stream_table(spark, data_dir, "violations").drop("loaded_at")
     table = BatchTable(spark, f"{output}/records", records.schema.toDDL())
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.distinct()
         if table.batches():
-            lowest, highest = batch.selectExpr("min(summons_number)", "max(summons_number)").first()
-            summons = F.col("summons_number")
-            unseen = batch.subtract(table.read().where(summons.between(lowest, highest) | summons.isNull()))
-        else:
-            unseen = batch.distinct()
+            unseen = unseen.subtract(_possible_repeats(table.read(), batch))
         table.apply(batch_id, unseen)
 
     run_stream(records, output, append_unseen, every)
     return table.read()
+
+
+def _possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow the stored records to those that a batch may repeat, before any of them is shuffled.
+
+    Parquet's statistics skip the files outside the batch's span of summons numbers. If the numbers are few enough to
+    broadcast, they sift the rest.
+    """
+    numbers, few = store_and_measure(batch.selectExpr("summons_number AS number").distinct())
+    lowest, highest = numbers.selectExpr("min(number)", "max(number)").first()
+    in_span = stored.where(F.col("summons_number").between(lowest, highest) | F.isnull("summons_number"))
+    return in_span.join(F.broadcast(numbers), F.expr("summons_number <=> number"), "semi") if few else in_span

@@ -1,8 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -14,6 +17,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 TASK_LINKS_SETTING = "spark.curbline.linksPerTask"
 DEFAULT_TASK_LINKS = 2_000_000
 
+_METRICS_WAIT_SECONDS = 5
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -44,9 +49,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int | float]:
     """Checkpoint ``df`` and, in the same pass, add up the SQL expression ``amount`` (by default, count the rows)."""
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, F.expr(f"coalesce(sum({amount}), 0) AS total")))
-    return stored, observation.get["total"]
+    total, observation = F.expr(f"coalesce(sum({amount}), 0) AS total"), Observation()
+    stored = checkpoint(df.observe(observation, total))
+    return stored, (observed_metrics(observation) or stored.select(total).first())["total"]
+
+
+def observed_metrics(observation: Observation) -> dict:
+    """The metrics of an action that has finished, or none if Spark lost them and they must be computed anew.
+
+    They travel on an event queue that a busy cluster may drop from, in which case ``Observation.get`` would wait
+    forever. And when a result turns out empty, adaptive execution discards the stage along with its metrics.
+    """
+    metrics = {}
+
+    def wait() -> None:
+        with suppress(Py4JError):
+            metrics.update(observation.get)
+
+    waiter = threading.Thread(target=wait, daemon=True)
+    waiter.start()
+    waiter.join(_METRICS_WAIT_SECONDS)
+    return dict(metrics)
 
 
 def store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:

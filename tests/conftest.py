@@ -48,3 +48,8 @@ def supplied():
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory):
     return odd_city.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["supplied", "odd"])
+def either_folder(request):
+    return request.getfixturevalue(request.param)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.functions.sketches import estimated_distinct
+from curbline.functions.sketches import distinct_sketch, estimated_union
 from curbline.operators.frequent import frequent_values
 from curbline.plans.taxi.flows import approx_trip_distance_quantiles, sampled_flow_counts
 from curbline.plans.taxi.sql import BOROUGH_NEIGHBORHOOD_FLOWS, TRIPS
@@ -14,16 +14,24 @@ from curbline.plans.words.counts import approx_frequent_words
 from tests.support import frame, rows_of, run_sql, supplied_tables, table_rows
 
 
+@pytest.fixture(params=["large", "odd"])
+def data_dir(request, odd):
+    """Tables large enough for estimates to be inexact, and awkward ones."""
+    return odd if request.param == "odd" else supplied_tables("sf0.1")
+
+
 def test_a_distinct_sketch_is_close_and_ignores_order_and_repeats(spark):
     values = spark.range(300_000)
     variants = (values.coalesce(1), values.union(values).repartition(7), values.orderBy(F.desc("id")))
-    estimates = {variant.select(estimated_distinct("id")).first()[0] for variant in variants}
+    estimates = set()
+    for groups, variant in zip((1, 5, 1000), variants):
+        sketches = variant.groupBy(F.col("id") % groups).agg(distinct_sketch("id").alias("sketch"))
+        estimates.add(sketches.select(estimated_union("sketch")).first()[0])
     assert len(estimates) == 1
     assert estimates.pop() == pytest.approx(300_000, rel=0.03)
 
 
-def test_frequent_words_are_all_found_and_closely_counted(spark):
-    data_dir = supplied_tables("sf0.1")
+def test_frequent_words_are_all_found_and_closely_counted(spark, data_dir):
     exact = Counter(word for line in table_rows(data_dir, "book_lines") for word in line["line_text"].split())
     total = exact.total()
     found = rows_of(approx_frequent_words(spark, data_dir))
@@ -42,8 +50,7 @@ def test_a_frequent_value_survives_a_flood_of_rare_ones(either_spark):
     assert 15 <= estimated <= 30
 
 
-def test_distance_quantiles_are_close_in_rank(spark):
-    data_dir = supplied_tables("sf0.1")
+def test_distance_quantiles_are_close_in_rank(spark, data_dir):
     lengths = defaultdict(list)
     for *group, feet in rows_of(run_sql(f"WITH {TRIPS} SELECT fleet, borough, feet FROM zoned_trips", data_dir)):
         lengths[tuple(group)].append(feet)

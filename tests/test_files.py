@@ -45,14 +45,23 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert table.dtypes == [("id", "int"), ("fine", "double"), ("street", "string")]
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_positional_csv_tells_empty_from_missing(spark, tmp_path, multiline):
+@pytest.mark.parametrize("options", [{}, {"multiline": True}, {"multiline": True, "split_above": 0}])
+def test_positional_csv_tells_empty_from_missing(spark, tmp_path, options):
     files = {"a.csv": 'h\n1,x,a\n2,"x,y",\n3,x\n\n,x,,extra\n', "b.csv": 'h,h,h,h\n5,x,"""q""",extra\n6,"x,y"'}
-    table = read_csv_positional(spark, write_files(tmp_path, files), {2: "last", 0: "first"}, multiline)
+    table = read_csv_positional(spark, write_files(tmp_path, files), {2: "last", 0: "first"}, **options)
     assert_rows(table, [("a", "1"), ("", "2"), (None, "3"), ("", ""), ('"q"', "5"), (None, "6")])
     assert table.where("last IS NULL").count() == 2
 
 
+def test_a_large_multiline_file_is_split_without_breaking_a_record(splitting_spark, tmp_path):
+    records = [(str(n), 'a "line",\n' * (n % 23)) for n in range(50)]
+    out = io.StringIO()
+    csv.writer(out).writerows([("id", "story"), *records])
+    folder = write_files(tmp_path, {"a.csv": out.getvalue()})
+    table = read_csv_positional(splitting_spark, folder, {0: "id", 1: "story"}, multiline=True, split_above=100)
+    assert_rows(table, records)
+
+
 def test_lines_are_numbered_across_splits(splitting_spark, tmp_path):
     files = {"a.csv": [f"line {n}" * (n % 4) for n in range(60)], "b.csv": ["only"], "c.csv": ["x" * 300, "y"]}
     folder = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})

@@ -4,9 +4,10 @@ import csv
 import io
 import itertools
 import re
-import sys
+from contextlib import suppress
 from datetime import date
 
+import dateutil.parser
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -18,8 +19,8 @@ from curbline.functions.csv import fields
 from curbline.functions.dates import parse_date
 from curbline.functions.numbers import whole_percent
 from curbline.functions.text import words
-from curbline.plans.complaints.records import with_dates
-from tests.support import frame, table_rows
+from curbline.plans.complaints.records import complaint_dates_free_form, with_dates
+from tests.support import frame, supplied_tables, table_rows
 
 
 def evaluate(spark, texts, column) -> list:
@@ -44,7 +45,7 @@ def test_built_in_county_aliases_equal_the_table(supplied):
 
 
 def test_words_split_at_exactly_the_characters_that_python_does(spark):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000 and code < 0x11000]
+    characters = [chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000]
     texts = [f"a{character}b" for character in characters]
     assert evaluate(spark, texts, words("text")) == [text.split() for text in texts]
 
@@ -95,6 +96,15 @@ def test_free_form_dates_read_back_in_many_styles(spark):
     assert dict(read.collect()) == cases
 
 
+def test_free_form_years_agree_with_a_general_date_parser(spark):
+    def year_of(text):
+        with suppress(dateutil.parser.ParserError):
+            return dateutil.parser.parse(text or "").year
+
+    years = complaint_dates_free_form(spark, supplied_tables("sf0.1")).select("date_received", "year").distinct()
+    assert all(year == year_of(text) for text, year in years.collect())
+
+
 def test_percentages_round_halves_to_even(spark):
     shares = frame(spark, "part long, total long", [(1, 8), (3, 8), (1, 200), (2, 3), (5, 5)])
     assert [row[0] for row in shares.select(whole_percent("part", "total")).collect()] == [12, 38, 0, 67, 100]

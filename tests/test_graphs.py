@@ -45,9 +45,8 @@ def assert_good_communities(result, links, seeds: dict) -> None:
     assert 2 * (pull.max(axis=1) - stay).max() <= 1e-6
 
 
-@pytest.fixture(scope="module")
-def zone_links(supplied):
-    return rows_of(run_sql(f"WITH {TRIPS} SELECT pickup_zone, dropoff_zone, 1 FROM zoned_trips", supplied))
+def zone_links(data_dir: str) -> list[tuple]:
+    return rows_of(run_sql(f"WITH {TRIPS} SELECT pickup_zone, dropoff_zone, 1 FROM zoned_trips", data_dir))
 
 
 def test_components_of_a_chain_a_star_and_a_pair(either_spark):
@@ -71,9 +70,9 @@ def test_pagerank_solves_its_equation(either_spark):
     assert_rows(scores, list(enumerate(solved_pagerank(matrix(links, 5), 0.3))))
 
 
-def test_zone_flow_rank_solves_its_equation(spark, supplied, zone_links):
-    weights = matrix(zone_links, len(table_rows(supplied, "zones")))
-    zones, trips_out, scores = zip(*rows_of(zone_flow_rank(spark, supplied)))
+def test_zone_flow_rank_solves_its_equation(spark, either_folder):
+    weights = matrix(zone_links(either_folder), len(table_rows(either_folder, "zones")))
+    zones, trips_out, scores = zip(*rows_of(zone_flow_rank(spark, either_folder)))
     assert list(zip(zones, trips_out)) == list(enumerate(weights.sum(axis=1)))
     assert scores == pytest.approx(solved_pagerank(weights, 0.85), rel=1e-11)
 
@@ -89,8 +88,8 @@ def test_communities_untangle_bad_seeds(either_spark):
     assert_rows(result.drop("weight"), [(node, node // 4 * 4) for node in range(12)])
 
 
-def test_zone_communities_beat_boroughs_and_cannot_be_improved_by_one_move(spark, supplied, zone_links):
-    boroughs = {zone["zone_id"]: zone["borough"] for zone in table_rows(supplied, "zones")}
-    communities = zone_travel_communities(spark, supplied)
-    assert_good_communities(communities, zone_links, boroughs)
-    assert rows_of(communities) == rows_of(zone_travel_communities(spark, supplied))
+def test_zone_communities_beat_boroughs_and_cannot_be_improved_by_one_move(spark, either_folder):
+    boroughs = {zone["zone_id"]: zone["borough"] for zone in table_rows(either_folder, "zones")}
+    communities = zone_travel_communities(spark, either_folder)
+    assert_good_communities(communities, zone_links(either_folder), boroughs)
+    assert rows_of(communities) == rows_of(zone_travel_communities(spark, either_folder))

@@ -54,8 +54,6 @@ def test_segment_report(tmp_path):
     assert written_lines(tmp_path / "out") == ["9,1,0,0,0,0,-0.2", "10,0,0,0,0,1,0.2"]
     main([*command, str(tmp_path / "legacy"), "--legacy"])
     assert written_lines(tmp_path / "legacy") == ["10,0,0,0,0,1,0.2"]
-    with pytest.raises(FileExistsError):
-        main([*command, str(tmp_path / "out")])
 
 
 def test_destination_report(spark, tmp_path, zones, caplog):
@@ -99,6 +97,15 @@ def test_word_report(tmp_path):
     assert dict(map(ast.literal_eval, lines)) == {"The": 1, "cat": 2, "cat,": 1, "the": 2, "it's": 1, "\\": 1, "é": 1}
 
 
+@pytest.mark.parametrize(
+    "command", ["segments a b", "destinations a b", "complaints a", "words a", "report word_count a"]
+)
+def test_an_existing_output_folder_stops_a_job_before_it_reads(tmp_path, capsys, command):
+    with pytest.raises(SystemExit, match="1"):
+        main([*command.split(), str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_landing_files_twice_and_loading_them(spark, tmp_path):
     files, data_dir = write_files(tmp_path / "in", COMPLAINT_FILES), str(tmp_path / "data")
     for _ in range(2):

@@ -115,3 +115,12 @@ def test_classifier_on_unseen_empty_and_missing_text(either_spark):
     assert_rows(predicted, list(enumerate(["mortgage", "card", "card", "card", "card"])))
     untrained = classify_texts(training.where("label = 'none'"), rows, "id", "text", "label")
     assert [row.predicted for row in untrained.collect()] == [None] * 5
+
+
+def test_models_cope_with_awkward_rows(spark, odd):
+    points = np.array(rows_of(run_sql(f"WITH {TRIPS} SELECT x, y FROM pickups WHERE zone_id IS NOT NULL", odd)))
+    clustering_cost(pickup_cluster_centers(spark, odd), points, 20)
+    for model in (trip_duration_model, zone_demand_forecast):
+        predictions = np.array([row[-1] for row in rows_of(model(spark, odd))])
+        assert np.isfinite(predictions).all() and predictions.min() >= 0
+    assert {bool(row[-1]) for row in rows_of(complaint_product_classifier(spark, odd))} == {True}

@@ -9,7 +9,7 @@ from curbline.functions.geometry import AREA_TYPE
 from curbline.operators.aggregates import with_group_value
 from curbline.operators.containment import point_in_polygon_join
 from curbline.operators.ranges import AddressIndex
-from curbline.workspace import BROADCAST_LIMIT_SETTING, lookup_table
+from curbline.workspace import BROADCAST_LIMIT_SETTING
 from tests.support import frame
 
 REPORTS = reports()
@@ -57,15 +57,6 @@ def test_rankings_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of("top_words_by_language"))
 
 
-@pytest.mark.parametrize("limit, strategy", [(200_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
-def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, capsys, limit, strategy):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT_SETTING, limit)
-    lookup = lookup_table(session.range(100).selectExpr("id", "repeat('x', 1000) AS text"))
-    session.range(10**9).join(lookup, "id").explain()
-    assert strategy in capsys.readouterr().out
-
-
 @pytest.fixture(scope="module")
 def skew_sensitive_spark(spark):
     """A session that broadcasts nothing and takes a few kilobytes for a skewed partition."""

@@ -1,5 +1,7 @@
 """Stored tables and streams give the batch answer however their input is cut up, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -135,3 +137,22 @@ def test_a_stream_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch, s
 
     add_rows(data_dir, table, rows[third:-third])
     assert_matches_sql(stream(spark, str(data_dir), output), sql, data_dir)
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    session, data_dir, output = spark.newSession(), tmp_path / "data", tmp_path / "out"
+    add_rows(data_dir, "book_lines", [{"line_text": "a b"}])
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(stream_word_count, session, str(data_dir), str(output), every="200 milliseconds")
+        while not (session.streams.active or result.done()):
+            time.sleep(0.05)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                add_rows(tmp_path / "staged", "book_lines", [{"line_text": "b"}])
+                next((tmp_path / "staged").glob("*/part-*")).rename(data_dir / "book_lines.parquet" / "later.parquet")
+                time.sleep(0.5)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_rows(result.result(), [("a", 1), ("b", 2)])
