@@ -1,28 +1,28 @@
 """The address range join: which house-number ranges of a street hold an address.
 
 Joining on the street alone would compare every address with every segment of its street, all in one task. Here the
-side and the stretch of house numbers are part of the join key. An ordinary range is listed under each bucket of 128
-numbers that it touches. One too wide for that is listed under blocks of about a million, and an address looks in its
-own bucket and its own block. So no range is copied more than about 2,000 times, and a long street spreads over many
-tasks.
+side and the stretch of house numbers are part of the join key, so a long street spreads over many tasks. An ordinary
+range is listed under each bucket of 128 numbers that it touches, and an address looks in its own bucket. The rare
+range too wide for that is listed under blocks of about a million numbers, so that none is copied more than about 2,000
+times. An address looks in its block as well if a short list says that the block is in use.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.workspace import checkpoint, store_and_measure
+from curbline.workspace import lookup_table
 
 Bounds = tuple[str, str]
 
 _BUCKET_BITS = 7
 _BLOCK_BITS = 20
 _IS_WIDE = f"_to - _from >= {64 << _BUCKET_BITS}"
-# Blocks in use are remembered by this many bits of their key, which bounds that list at a million integers.
-_BLOCK_MARK_MASK = 2**20 - 1
+# A block in use is remembered by 20 bits of its key. That bounds the list, which is broadcast, at a million integers.
+_MARK_MASK = 2**20 - 1
 
 
 def street_sides(segments: DataFrame, odd_range: Bounds, even_range: Bounds) -> DataFrame:
@@ -38,14 +38,15 @@ class AddressIndex:
     The index is a lazy plan, and Spark chooses the join strategy by its size, unless it is :meth:`stored`.
     """
 
-    entries: DataFrame
     keys: Sequence[str]
-    blocks_in_use: DataFrame | None = None
+    entries: DataFrame
+    blocks_in_use: DataFrame
 
     @classmethod
     def of_ranges(cls, sides: DataFrame, keys: Sequence[str]) -> "AddressIndex":
         """Index rows made by :func:`street_sides`. An address matches every row that holds it."""
-        return cls(_into_slots(_into_blocks(sides), keys), keys)
+        entries = _into_slots(_into_blocks(sides, keys), keys)
+        return cls(keys, entries, _blocks_in_use(entries))
 
     @classmethod
     def of_owners(cls, sides: DataFrame, keys: Sequence[str], owner: str) -> "AddressIndex":
@@ -56,26 +57,14 @@ class AddressIndex:
         """
         group = [quoted(owner), *map(quoted, keys), "odd", "_block"]
         earlier = f"PARTITION BY {', '.join(group)} ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        disjoint = (
-            _into_blocks(sides)
-            .groupBy(*group, "_from")
-            .agg(F.expr("max(_to) AS _to"))
-            .selectExpr(*group, f"greatest(_from, max(_to) OVER ({earlier}) + 1) AS _from", "_to")
-            .where("_from <= _to")
-        )
-        return cls(_into_slots(disjoint, keys), keys)
+        pieces = _into_blocks(sides, keys).groupBy(*group, "_from").agg(F.expr("max(_to) AS _to"))
+        trimmed = pieces.selectExpr(*group, f"greatest(_from, max(_to) OVER ({earlier}) + 1) AS _from", "_to")
+        return cls(keys, _into_slots(trimmed.where("_from <= _to"), keys), _blocks_in_use(_into_slots(pieces, keys)))
 
     def stored(self) -> "AddressIndex":
-        """Compute the index now, for repeated use or for joining single tickets.
-
-        It is broadcast if its measured size allows. Otherwise addresses are shuffled to it, and a short list of the
-        blocks in use spares nearly all of them the second trip.
-        """
-        entries, small = store_and_measure(self.entries)
-        if small:
-            return replace(self, entries=F.broadcast(entries))
-        marks = entries.where(_IS_WIDE).selectExpr(f"_slot & {_BLOCK_MARK_MASK} AS _mark").distinct()
-        return replace(self, entries=entries.hint("merge"), blocks_in_use=F.broadcast(checkpoint(marks)))
+        """Compute the index now, for repeated use, and broadcast it if its measured size allows."""
+        entries = lookup_table(self.entries)
+        return AddressIndex(self.keys, entries, _blocks_in_use(entries))
 
     def match(self, addresses: DataFrame, number: str) -> DataFrame:
         """Inner-join addresses to the entries of their street and side whose range holds ``number``."""
@@ -101,14 +90,12 @@ class AddressIndex:
         return joined.drop("_probe", "_slot", *aliases.values())
 
     def _probes(self, addresses: DataFrame, number: str) -> DataFrame:
-        """Each address under the slots that it has to look in."""
+        """Each address under the one or two slots that it has to look in."""
         types = dict(self.entries.dtypes)
         street = [f"try_cast({quoted(key)} AS {types[key]})" for key in self.keys]
         in_bucket = _slot(street, f"{number} & 1", _bucket(number), "false")
         in_block = _slot(street, f"{number} & 1", _block(number), "true")
-        if self.blocks_in_use is None:
-            return addresses.selectExpr("*", f"stack(2, {in_bucket}, {in_block}) AS _probe")
-        marked = addresses.join(self.blocks_in_use, F.expr(f"_mark = {in_block} & {_BLOCK_MARK_MASK}"), "left")
+        marked = addresses.join(F.broadcast(self.blocks_in_use), F.expr(f"_mark = {in_block} & {_MARK_MASK}"), "left")
         slots = f"nvl2(_mark, array({in_bucket}, {in_block}), array({in_bucket}))"
         return marked.selectExpr("* EXCEPT (_mark)", f"explode({slots}) AS _probe")
 
@@ -126,17 +113,19 @@ def address_range_join(
     Odd numbers are looked up between the columns ``odd_range``, even ones between ``even_range``, bounds included.
     Null and reversed bounds match nothing.
     """
+    street = [quoted(key) for key in keys]
     others = ", ".join(quoted(name) for name in segments.columns if name not in keys)
     bounds = (f"{quoted(name)} AS _bound_{position}" for position, name in enumerate([*odd_range, *even_range]))
-    packed = segments.selectExpr(*map(quoted, keys), *bounds, f"struct({others}) AS _segment")
-    sides = street_sides(packed, ("_bound_0", "_bound_1"), ("_bound_2", "_bound_3"))
-    matches = AddressIndex(_into_slots(_into_blocks(sides).drop("low", "high"), keys), keys).match(addresses, number)
-    return matches.selectExpr(*map(quoted, addresses.columns), "_segment.*")
+    packed = segments.selectExpr(*street, *bounds, f"struct({others}) AS _segment")
+    index = AddressIndex.of_ranges(street_sides(packed, ("_bound_0", "_bound_1"), ("_bound_2", "_bound_3")), keys)
+    wanted = addresses.selectExpr(*street, f"{quoted(number)} AS _number", "struct(*) AS _address")
+    return index.match(wanted, "_number").select("_address.*", "_segment.*")
 
 
-def _into_blocks(sides: DataFrame) -> DataFrame:
-    """Cut each range at the block boundaries into pieces from ``_from`` to ``_to``."""
-    return sides.selectExpr("*", f"explode(sequence({_block('low')}, {_block('high')})) AS _block").selectExpr(
+def _into_blocks(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each range of a known street at the block boundaries into pieces from ``_from`` to ``_to``."""
+    known = sides.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    return known.selectExpr("*", f"explode(sequence({_block('low')}, {_block('high')})) AS _block").selectExpr(
         "*",
         f"greatest(low, shiftleft(_block, {_BLOCK_BITS})) AS _from",
         f"least(high, shiftleft(_block + 1, {_BLOCK_BITS}) - 1) AS _to",
@@ -150,6 +139,10 @@ def _into_slots(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listed.selectExpr("* EXCEPT (odd, _block, _stretch)", f"{slot} AS _slot")
 
 
+def _blocks_in_use(entries: DataFrame) -> DataFrame:
+    return entries.where(_IS_WIDE).selectExpr(f"_slot & {_MARK_MASK} AS _mark").distinct()
+
+
 def _bucket(number: str) -> str:
     return f"shiftright(bigint({number}), {_BUCKET_BITS})"
 

@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +37,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(resolved, False).close()
 
 
+def parquet_layout(table: DataFrame, max_files: int) -> list[tuple[int, int]]:
+    """The bytes and row groups of each file of a Parquet table, or nothing if it has more than ``max_files``."""
+    spark, names = table.sparkSession, table._jdf.inputFiles()
+    layout = []
+    for name in names if len(names) <= max_files else []:
+        files, path = _resolve(spark, unquote(name))
+        with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(files.getConf(), path)) as reader:
+            layout.append((files.getFileStatus(path).getLen(), reader.getRowGroups().size()))
+    return layout
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     resolved = context._jvm.org.apache.hadoop.fs.Path(path)

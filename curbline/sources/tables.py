@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.sources.folders import parquet_layout
+
 SCHEMAS = {
     "violations": """
         summons_number bigint, plate_id string, issue_date string, violation_code int, county string,
@@ -29,7 +31,9 @@ SCHEMAS = {
 }
 
 _BYTES_WORTH_A_TASK = 256 << 10
-_BYTES_PER_ROW_GROUP = 8 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTHWHILE_SPEEDUP = 3
+_MAX_FOOTERS_READ = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,16 +44,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    Ask to ``spread`` it before heavy work per row. A table of moderate size has too few row groups to occupy the
-    cores, and is then repartitioned. A tiny or a large one is left as it is.
+    Ask to ``spread`` it before heavy work per row. It is then repartitioned if it is worth several tasks but has so
+    few row groups that most cores would stay idle. A tiny table and a large one are left as they are.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if not spread:
         return table
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_ROW_GROUP else table
+    files = parquet_layout(table, max_files=min(cores // _WORTHWHILE_SPEEDUP, _MAX_FOOTERS_READ))
+    wanted = min(cores, sum(size for size, _ in files) // _BYTES_WORTH_A_TASK)
+    busy = sum(min(row_groups, 1 + size // _SMALLEST_SPLIT_BYTES) for size, row_groups in files)
+    return table.repartition(wanted) if 0 < busy * _WORTHWHILE_SPEEDUP <= wanted else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:

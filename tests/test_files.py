@@ -12,7 +12,8 @@ from curbline.operators.records import multiline_records
 from curbline.sources.files import read_csv, read_csv_positional, read_numbered_lines
 from curbline.sources.geojson import read_zones
 from curbline.sources.sinks import ACCEPTED, QUARANTINE, write_csv, write_with_quarantine
-from tests.support import assert_rows, frame, write_files, written_lines
+from curbline.sources.tables import read_table
+from tests.support import add_rows, assert_rows, frame, write_files, written_lines
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,16 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.mark.parametrize("lines, spread", [(10, False), (50_000, True)])
+def test_only_a_sizable_table_in_few_row_groups_is_spread(spark, tmp_path, lines, spread):
+    rng, data_dir = random.Random(2), tmp_path / "100% odd name"
+    add_rows(data_dir, "book_lines", [{"line_text": rng.randbytes(20).hex()} for _ in range(lines)])
+    table = read_table(spark, str(data_dir), "book_lines", spread=True)
+    tasks = table.selectExpr("spark_partition_id()").distinct().count()
+    assert (tasks > 1) == (spread and spark.sparkContext.defaultParallelism >= 3)
+    assert table.count() == lines
+
+
 def test_csv_columns_are_found_by_each_files_own_header(splitting_spark, tmp_path):
     files = {
         "a b+[1]%20.csv": 'Id,Street Name,Other\n1,"A ""B"", C",x\nbad,back\\slash\n' + "3,D,x,extra\n" * 20,
