@@ -23,8 +23,7 @@ def run(
 ) -> dict[str, int]:
     """Read yellow trip CSV files and a GeoJSON zone layer, and write the report to the new folder ``output``.
 
-    The report is headerless CSV in ascending order of borough. Rows with unreadable coordinates are skipped, counted
-    in the result, and written to ``rejects`` if that is given.
+    Rows with unreadable coordinates are skipped, counted in the result, and written to ``rejects`` if that is given.
     """
     require_new(spark, output, rejects)
     records = read_csv_positional(spark, trips, {TRIP_FIELDS["yellow"][name]: name for name in COORDINATES})
@@ -32,10 +31,22 @@ def run(
     for end in BOTH_ENDS:
         parsed = make_points(parsed, f"{end}_lon", f"{end}_lat", f"{end}_")
     screen = Screen(parsed, {f"unreadable {end} position": F.isnull(f"{end}_x") for end in BOTH_ENDS})
-    write_csv(sort_by(top_destinations(screen.accepted, read_zones(spark, zones), k), ["borough"]), output)
+    write_report(top_destinations(screen.accepted, read_zones(spark, zones), k), output)
     return screen.report(rejects)
 
 
-def top_destinations_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most frequent drop-off neighborhoods of the yellow trips from each borough, side by side."""
-    return top_destinations(read_table(spark, data_dir, "yellow_trips"), read_zone_layer(spark, data_dir))
+def write_report(report: DataFrame, output: str) -> None:
+    """Write the report as headerless CSV in ascending order of borough. Fails if ``output`` exists."""
+    write_csv(sort_by(report, ["borough"]), output)
+
+
+def top_destinations_by_borough(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The three most frequent drop-off neighborhoods of the yellow trips from each borough, side by side.
+
+    This is :func:`run` for a folder of tables. The report is also written if ``output`` is given.
+    """
+    require_new(spark, output)
+    report = top_destinations(read_table(spark, data_dir, "yellow_trips"), read_zone_layer(spark, data_dir))
+    if output:
+        write_report(report, output)
+    return report

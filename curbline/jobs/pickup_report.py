@@ -18,11 +18,17 @@ from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint
 
 
-def run(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: str | None = None) -> dict[str, int]:
-    """Read green trip CSV files and a GeoJSON zone layer, and print a line ``zone_id,pickups`` for each zone.
+def run(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: str | None = None) -> None:
+    """Read green trip CSV files and a GeoJSON zone layer, and print a line ``zone_id,pickups`` for each zone."""
+    counts = count_pickups(spark, trips, zones, hour, rejects)
+    for zone_id, pickups in sort_by(counts, ["zone_id"]).toLocalIterator():
+        print(f"{zone_id},{pickups}")
+
 
-    Rows with an unreadable time or position are skipped, counted in the result, and written to ``rejects`` if that
-    is given.
+def count_pickups(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: str | None = None) -> DataFrame:
+    """Compute the counts that :func:`run` prints.
+
+    Rows with an unreadable time or position are skipped, counted in the log, and written to ``rejects`` if given.
     """
     require_new(spark, rejects)
     position = ["pickup_lon", "pickup_lat"]
@@ -32,9 +38,8 @@ def run(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: st
     defects = {"unreadable time": F.isnull("pickup_time"), "unreadable position": F.isnull("x")}
     screen = Screen(make_points(parsed, *position), defects)
     counts = checkpoint(zone_pickups(screen.accepted, read_zones(spark, zones), hour))
-    for zone_id, pickups in sort_by(counts, ["zone_id"]).toLocalIterator():
-        print(f"{zone_id},{pickups}")
-    return screen.report(rejects)
+    screen.report(rejects)
+    return counts
 
 
 def zone_pickups_in_hour(spark: SparkSession, data_dir: str, hour: int = 10) -> DataFrame:

@@ -36,9 +36,16 @@ def write_report(report: DataFrame, output: str) -> None:
     write_csv(sort_by(report, ["physicalid"]), output)
 
 
-def segment_violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets per street segment for each year from 2015 to 2019, and their least-squares slope."""
-    return _from_tables(spark, data_dir)
+def segment_violation_trends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tickets per street segment for each year from 2015 to 2019, and their least-squares slope.
+
+    This is :func:`run` for a folder of tables. The report is also written if ``output`` is given.
+    """
+    require_new(spark, output)
+    report = _from_tables(spark, data_dir)
+    if output:
+        write_report(report, output)
+    return report
 
 
 def segment_violation_trends_literal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

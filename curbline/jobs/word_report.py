@@ -11,15 +11,26 @@ from curbline.sources.tables import read_table
 
 
 def run(spark: SparkSession, text: str, output: str) -> None:
-    """Read UTF-8 text files, and write one line ``('word', n)`` per word to the new folder ``output``.
+    """Read UTF-8 text files, and write their word frequencies to the new folder ``output``."""
+    require_new(spark, output)
+    write_report(counts.word_count(read_lines(spark, text)), output)
+
+
+def write_report(report: DataFrame, output: str) -> None:
+    """Write one line ``('word', n)`` per word. Fails if ``output`` exists.
 
     Quotes and backslashes within a word are escaped, so each line reads back as a Python tuple.
     """
-    require_new(spark, output)
-    escaped = F.regexp_replace("word", r"['\\]", r"\\$0")
-    write_lines(counts.word_count(read_lines(spark, text)), output, "('%s', %d)", [escaped, "n"])
+    write_lines(report, output, "('%s', %d)", [F.regexp_replace("word", r"['\\]", r"\\$0"), "n"])
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of the books, with its case and punctuation, and how often it occurs."""
-    return counts.word_count(read_table(spark, data_dir, "book_lines", spread=True), "line_text")
+def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every word of the books, with its case and punctuation, and how often it occurs.
+
+    This is :func:`run` for a folder of tables. The report is also written if ``output`` is given.
+    """
+    require_new(spark, output)
+    report = counts.word_count(read_table(spark, data_dir, "book_lines", spread=True), "line_text")
+    if output:
+        write_report(report, output)
+    return report

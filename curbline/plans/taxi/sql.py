@@ -21,10 +21,11 @@ zoned_trips AS (
     FROM pickups p JOIN dropoffs d USING (fleet, trip_id)
     JOIN zones origin ON origin.zone_id = p.zone_id JOIN zones target ON target.zone_id = d.zone_id
 ),
-yellow_flows AS (
-    SELECT *, row_number() OVER (PARTITION BY borough ORDER BY trips DESC, neighborhood)::INT AS place
-    FROM (SELECT borough, neighborhood, count(*) AS trips FROM zoned_trips WHERE fleet = 'yellow' GROUP BY ALL)
-)"""
+ranked_flows AS (
+    SELECT *, row_number() OVER (PARTITION BY fleet, borough ORDER BY trips DESC, neighborhood)::INT AS place
+    FROM (SELECT fleet, borough, neighborhood, count(*) AS trips FROM zoned_trips GROUP BY ALL)
+),
+yellow_flows AS (SELECT * FROM ranked_flows WHERE fleet = 'yellow')"""
 
 PICKUP_POINTS_PROJECTED = f"WITH {TRIPS} SELECT fleet, trip_id, x, y FROM trip_ends_points WHERE kind = 'pickup'"
 
@@ -166,3 +167,11 @@ SELECT zone_id, count(*) AS pickups, borough, neighborhood FROM pickups JOIN zon
 GREEN_TRIP_ZONES = f"""
 WITH {TRIPS}
 SELECT trip_id, pickup_zone AS origin_zone, dropoff_zone AS destination_zone FROM zoned_trips WHERE fleet = 'green'"""
+
+GREEN_TOP_DESTINATIONS = f"""
+WITH {TRIPS} SELECT borough, {_PLACES} FROM ranked_flows WHERE fleet = 'green' GROUP BY borough"""
+
+YELLOW_PICKUPS_IN_HOUR = f"""
+WITH {TRIPS}
+SELECT zone_id, count(*) AS pickups
+FROM pickups WHERE fleet = 'yellow' AND hour(time) = 10 AND zone_id IS NOT NULL GROUP BY ALL"""

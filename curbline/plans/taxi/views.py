@@ -6,7 +6,8 @@ from curbline.operators.aggregates import count_by
 from curbline.operators.cleaning import filter_hour
 from curbline.operators.containment import attach_zone_attributes, origin_destination_join, point_in_polygon_join
 from curbline.operators.spatial import bbox_join, make_points, project_points, project_zones
-from curbline.plans.taxi.demand import located_pickups
+from curbline.plans.taxi.demand import located_pickups, zone_pickups
+from curbline.plans.taxi.flows import top_destinations
 from curbline.plans.taxi.trips import BOTH_ENDS, read_trips
 from curbline.plans.zones.layers import BOX_CELL_FEET, EDGE_CELL_FEET, in_feet, read_zone_layer
 from curbline.sources.tables import read_table
@@ -59,5 +60,15 @@ def green_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("trip_id", "origin_zone", "destination_zone")
 
 
+def green_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination report for the green fleet, to set beside the yellow one."""
+    return top_destinations(read_table(spark, data_dir, "green_trips"), read_zone_layer(spark, data_dir))
+
+
+def yellow_pickups_in_hour(spark: SparkSession, data_dir: str, hour: int = 10) -> DataFrame:
+    """The pickup report for the yellow fleet, to set beside the green one."""
+    return zone_pickups(read_table(spark, data_dir, "yellow_trips"), read_zone_layer(spark, data_dir), hour)
+
+
 def _zones_in_feet(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_zones(read_zone_layer(spark, data_dir))

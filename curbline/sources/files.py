@@ -14,6 +14,8 @@ from curbline.operators.records import fields_by_position, multiline_records
 from curbline.sources.sinks import write_table
 from curbline.workspace import fresh_folder, lookup_table
 
+_FILE_NAME = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, escape: str = '"') -> DataFrame:
     """Read a CSV file, or a folder of them, with a header in each file.
@@ -28,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layouts = [
         spark.read.csv(files, _file_schema(header, schema, files[0]), **options).select(*map(quoted, schema.names))
-        for header, files in _files_by_header(spark, path)
+        for header, files in _files_by_header(spark, path, telltale=schema.names[0])
     ]
     return reduce(DataFrame.union, layouts) if layouts else spark.createDataFrame([], schema)
 
@@ -43,7 +45,7 @@ def read_csv_positional(
     With ``multiline`` a quoted field may span lines. Spark's reader then gives each file to one task, so if one has
     more than ``split_above`` bytes, the files are read as lines in parallel and the records put together from those.
     """
-    if multiline and _largest_file(spark, path) > split_above:
+    if multiline and _listing(spark, path).where(f"length > {split_above}").take(1):
         records = multiline_records(read_numbered_lines(spark, path))
         return fields_by_position(records, "record", columns).select(*map(quoted, columns.values()))
 
@@ -69,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are still split among tasks: the lines of each split are counted, which gives its offset.
     """
     # Stored first, because a second scan may be split differently once executors have come or gone.
-    lines = write_table(_lines_with_origin(spark, path), fresh_folder(spark, "lines"))
+    lines = write_table(_with_origin(read_lines(spark, path)), fresh_folder(spark, "lines"))
     earlier_splits = "PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         lines.groupBy("file_name", "split")
@@ -80,18 +82,19 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
-def _lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+def _with_origin(lines: DataFrame) -> DataFrame:
     """Lines with their file, the start of their split, and a number that rises by one from line to line in it."""
-    return spark.read.text(path).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
+    return lines.selectExpr(
+        f"{_FILE_NAME} AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0] or 0
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``length`` of the files that are not empty, without reading them."""
+    return spark.read.format("binaryFile").load(path).selectExpr(f"{_FILE_NAME} AS file_name", "length")
 
 
 def _usual_header(spark: SparkSession, path: str, at_least: int) -> list[str]:
@@ -102,16 +105,17 @@ def _usual_header(spark: SparkSession, path: str, at_least: int) -> list[str]:
     return [name if name and uses[name.lower()] == 1 else f"_field_{at}" for at, name in enumerate(header)]
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with its files. This is no larger than the file listing that Spark holds anyway."""
-    first_lines = (
-        _lines_with_origin(spark, path)
-        .where("split = 0 AND trim(line_text) != ''")
-        .selectExpr("*", "row_number() OVER (PARTITION BY file_name ORDER BY serial) AS line")
-        .where("line = 1")
-    )
+def _files_by_header(spark: SparkSession, path: str, telltale: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header with its files, which is no more than the file listing that Spark holds anyway.
+
+    Only lines with the column name ``telltale`` in them are looked at, so this costs a plain scan of the text.
+    """
+    mentions = F.lower("value").contains(telltale.lower().replace('"', '""'))
+    candidates = _with_origin(read_lines(spark, path).where("_metadata.file_block_start = 0").where(mentions))
+    headers = candidates.groupBy("file_name").agg(F.expr("min_by(line_text, serial) AS header"))
+    files = _listing(spark, path).join(headers, "file_name", "left").fillna("", ["header"])
     exact_path = F.regexp_replace("file_name", r"[\\*?\[\]{}]", r"\\$0")
-    return sorted(first_lines.groupBy(fields("line_text")).agg(F.sort_array(F.collect_list(exact_path))).collect())
+    return sorted(files.groupBy(fields("header")).agg(F.sort_array(F.collect_list(exact_path))).collect())
 
 
 def _file_schema(header: list[str], wanted: StructType, file: str) -> StructType:

@@ -21,4 +21,8 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-    writer.foreachBatch(apply_batch).start().awaitTermination()
+    query = writer.foreachBatch(apply_batch).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

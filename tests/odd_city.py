@@ -71,9 +71,9 @@ AREAS = [
 ]
 
 
-def tables() -> dict[str, list[dict]]:
+def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every table."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     return {
         "violations": _violations(rng),
         "centerlines": _centerlines(rng),
