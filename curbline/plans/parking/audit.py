@@ -55,7 +55,9 @@ def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticketed street names that a borough's map lacks, with their tickets and the known names one typo away."""
     known = street_names(read_table(spark, data_dir, "centerlines"))
     ticketed = count_by(drop_incomplete(read_tickets(spark, data_dir), STREET), STREET, "violations")
-    unknown = checkpoint(ticketed.join(known, STREET, "left_anti"))
+    # Catalyst would move an anti join ahead of the count, and so shuffle every single ticket by its street.
+    flagged = ticketed.join(known.selectExpr("*", "true AS known"), STREET, "left")
+    unknown = checkpoint(flagged.where("known IS NULL").drop("known"))
     suggestions = (
         one_edit_pairs(unknown.select(*STREET), known, "street", ["borocode"], out="suggestion")
         .groupBy(*STREET)

@@ -10,6 +10,7 @@ from curbline.operators.ranges import AddressIndex, street_sides
 from curbline.operators.spatial import line_ends
 from curbline.plans.parking.tickets import STREET
 from curbline.sources.tables import read_table
+from curbline.workspace import checkpoint
 
 NAMES = ["st_label", "full_stree"]
 LEFT = ("l_low_hn", "l_high_hn")
@@ -61,9 +62,8 @@ def segment_links(centerlines: DataFrame) -> DataFrame:
 
     Each segment is linked to the lowest one at the vertex, so a junction of n segments gives n links, not n squared.
     """
-    ends = line_ends(centerlines.select("physicalid", "the_geom"), "the_geom").selectExpr(
-        "physicalid AS a", "stack(2, start_lon, start_lat, end_lon, end_lat) AS (lon, lat)"
-    )
+    lines = line_ends(centerlines.selectExpr("physicalid AS a", "the_geom"), "the_geom")
+    ends = checkpoint(lines.selectExpr("a", "stack(2, start_lon, start_lat, end_lon, end_lat) AS (lon, lat)"))
     return with_group_value(ends, ["lon", "lat"], "min(a)", "b").select("a", "b")
 
 

@@ -83,8 +83,10 @@ def test_free_form_dates_read_back_in_many_styles(spark):
         *("%Y-%m-%d", "%Y/%m/%d", "%Y%m%d", "%m%d%Y", "%m/%d/%y", "%-m.%-d.%Y", "%Y-%m-%dT07:08:09.123Z"),
         *("%B %-d, %Y", "%b. %-dth %Y", "%-d %b %Y", "%d%b%Y", "%d-%b-%y", "%A, the %-dth of %B %Y", "%Y %B %d"),
         *("%a, %d %b %Y 23:59:59 +0100", "%a %b %d 07:08:09 EST %Y", "%Y%m%dT070809", "on %m/%d/%Y at 3 p.m."),
+        *("%Y %-d %B", "%B %Y %-d", "%Y%m%d 1030", "%Y-%m-%d 10h30", "%Y-%m-%dT10", "%Y-%m-%d 10:00 CET"),
+        *("%d/%b/%Y:10:00:00 UTC+1", "10:30 %b %d %Y", "%Y年%-m月%-d日"),
     ]
-    days = [date(2012, 1, 2), date(2016, 2, 29), date(2019, 12, 20), date(1999, 9, 13), date(2020, 5, 31)]
+    days = [date(2012, 1, 2), date(2016, 2, 29), date(2019, 12, 20), date(1999, 9, 13), date(2020, 10, 31)]
     cases = {day.strftime(style): day for day in days for style in styles} | {
         "27/12/2020": date(2020, 12, 27),
         "20122019": date(2019, 12, 20),
