@@ -31,7 +31,7 @@ def run(
     for end in BOTH_ENDS:
         parsed = make_points(parsed, f"{end}_lon", f"{end}_lat", f"{end}_")
     screen = Screen(parsed, {f"unreadable {end} position": F.isnull(f"{end}_x") for end in BOTH_ENDS})
-    write_report(top_destinations(screen.accepted, read_zones(spark, zones), k), output)
+    write_report(top_destinations(screen.accepted, read_zones(spark, zones), k, cell_feet=None), output)
     return screen.report(rejects)
 
 

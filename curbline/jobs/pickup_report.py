@@ -37,7 +37,7 @@ def count_pickups(spark: SparkSession, trips: str, zones: str, hour: int = 10, r
     parsed = with_times(parse_decimals(records.selectExpr("*", "struct(*) AS raw"), position), PICKUP)
     defects = {"unreadable time": F.isnull("pickup_time"), "unreadable position": F.isnull("x")}
     screen = Screen(make_points(parsed, *position), defects)
-    counts = checkpoint(zone_pickups(screen.accepted, read_zones(spark, zones), hour))
+    counts = checkpoint(zone_pickups(screen.accepted, read_zones(spark, zones), hour, cell_feet=None))
     screen.report(rejects)
     return counts
 

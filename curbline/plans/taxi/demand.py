@@ -11,14 +11,16 @@ from curbline.operators.cleaning import fill_missing, filter_hour
 from curbline.operators.components import with_components
 from curbline.operators.spatial import cell_key
 from curbline.plans.taxi.trips import BOTH_ENDS, FLEETS, PICKUP, read_trips, timed_pickups, with_times
-from curbline.plans.zones.layers import locate, read_other_layers, read_zone_index, zone_index
+from curbline.plans.zones.layers import EDGE_CELL_FEET, locate, read_other_layers, read_zone_index, zone_index
 from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint_with_total
 
 
-def zone_pickups(trips: DataFrame, zones: DataFrame, hour: int = 10) -> DataFrame:
+def zone_pickups(
+    trips: DataFrame, zones: DataFrame, hour: int = 10, cell_feet: float | None = EDGE_CELL_FEET
+) -> DataFrame:
     """Count the pickups of one hour of the day per zone. Zones without any are not listed."""
-    located = locate(filter_hour(trips, "pickup_datetime", hour), zone_index(zones), PICKUP)
+    located = locate(filter_hour(trips, "pickup_datetime", hour), zone_index(zones, cell_feet), PICKUP)
     return count_by(located, ["pickup_zone"]).toDF("zone_id", "pickups")
 
 

@@ -16,7 +16,7 @@ from curbline.plans.taxi.trips import (
     timed_pickups,
     with_end_names,
 )
-from curbline.plans.zones.layers import locate, read_zone_index, read_zone_layer, zone_index
+from curbline.plans.zones.layers import EDGE_CELL_FEET, locate, read_zone_index, read_zone_layer, zone_index
 from curbline.sources.tables import read_table
 
 LONGEST_TRIP_SECONDS = 3 * 3600
@@ -39,9 +39,12 @@ def rank_destinations(counts: DataFrame, k: int = 3, by: Sequence[str] = ()) ->
     return ranked.select("borough", *by, "place", "neighborhood", "trips")
 
 
-def top_destinations(trips: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
+def top_destinations(
+    trips: DataFrame, zones: DataFrame, k: int = 3, cell_feet: float | None = EDGE_CELL_FEET
+) -> DataFrame:
     """One row per pickup borough, with its ``k`` most frequent drop-off neighborhoods and their trips."""
-    return widen_ranked(rank_destinations(flows(trips, zones), k), ["borough"], ["neighborhood", "trips"], "place", k)
+    ranked = rank_destinations(flows(trips, zones, index=zone_index(zones, cell_feet)), k)
+    return widen_ranked(ranked, ["borough"], ["neighborhood", "trips"], "place", k)
 
 
 def borough_neighborhood_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,12 @@ def read_other_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_features(read_table(spark, data_dir, "zone_files"), "file_text")
 
 
-def zone_index(zones: DataFrame, layer: str | None = None) -> ZoneIndex:
-    """Project zones given in degrees and prepare them for :func:`locate`."""
-    return ZoneIndex(project_zones(zones), EDGE_CELL_FEET, layer)
+def zone_index(zones: DataFrame, cell_feet: float | None = EDGE_CELL_FEET, layer: str | None = None) -> ZoneIndex:
+    """Project zones given in degrees and prepare them for :func:`locate`.
+
+    The default cell suits zones within a city. With ``cell_feet=None`` it is measured, for zones of any size.
+    """
+    return ZoneIndex(project_zones(zones), cell_feet, layer)
 
 
 def read_zone_index(spark: SparkSession, data_dir: str) -> ZoneIndex:

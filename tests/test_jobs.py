@@ -78,6 +78,14 @@ def test_pickup_report(tmp_path, zones, capsys, caplog):
     assert "Skipped 1 rows: unreadable position" in caplog.text
 
 
+def test_pickup_report_with_a_zone_the_size_of_a_continent(tmp_path, capsys):
+    feature = {"type": "Feature", "geometry": {"type": "Polygon", "coordinates": [square(-2000, -2000, 2000, 2000)]}}
+    collection = json.dumps({"type": "FeatureCollection", "features": [feature]})
+    trips = write_files(tmp_path / "trips", {"a.csv": "header\n2015-03-02 10:00:00,t,45,-80\n"})
+    main(["pickups", trips, write_files(tmp_path / "zones", {"z.geojson": collection})])
+    assert capsys.readouterr().out == "0,1\n"
+
+
 def test_complaint_report(spark, tmp_path):
     skipped = complaint_report.run(spark, write_files(tmp_path / "in", COMPLAINT_FILES), str(tmp_path / "out"))
     assert written_lines(tmp_path / "out") == COMPLAINT_REPORT
