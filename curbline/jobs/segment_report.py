@@ -11,7 +11,7 @@ from curbline.sources.files import read_csv
 from curbline.sources.folders import require_new
 from curbline.sources.layouts import VIOLATION_HEADERS
 from curbline.sources.sinks import write_csv
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 from curbline.workspace import fresh_folder
 
 _TICKET_COLUMNS = {header: name for header, name in VIOLATION_HEADERS.items() if name in REQUIRED}
@@ -60,5 +60,5 @@ def segment_violation_trends_literal(spark: SparkSession, data_dir: str, output:
 
 
 def _from_tables(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    violations, aliases = (read_table(spark, data_dir, name) for name in ("violations", "county_aliases"))
+    violations, aliases = read_table(spark, data_dir, "violations"), read_dimension(spark, data_dir, "county_aliases")
     return trends.segment_violation_trends(violations, read_centerlines(spark, data_dir), aliases=aliases, **options)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def label_components(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From links ``a, b`` to ``node, component``, where a component is named by its lowest node."""
+    """From links ``a, b`` to ``node, component, size``, where a component is named by its lowest node."""
     for table in _whole(links):
         nodes, a, b = _numbered(table)
         root = np.arange(len(nodes))
@@ -17,7 +17,7 @@ def label_components(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 root = root[root]
             apart = root[a] != root[b]
             a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
 
 
 def rank_nodes(links: Iterator[pa.RecordBatch], damping: float, tolerance: float) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,9 @@ from curbline.workspace import checkpoint, checkpoint_with_total, fits_one_task
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``a``, ``b`` between different integer ids to ``node`` and ``component``, the lowest id connected.
+    """From links ``a``, ``b`` between different integer ids to ``node``, its ``component`` and that one's ``size``.
+
+    A component is named by its lowest id.
 
     While the graph is too large for one task it is shrunk by randomised contraction (Bögeholz, Brand and Todor,
     2020): every node is renamed after whichever of itself and its neighbors has the lowest hash. Each pass removes
@@ -23,20 +25,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, count = checkpoint_with_total(_contract(links, leaders))
         contractions.append(leaders)
 
-    labels = checkpoint(links.coalesce(1).mapInArrow(label_components, "node long, component long"))
+    labels = checkpoint(links.coalesce(1).mapInArrow(label_components, "node long, component long, size long"))
     if not contractions:
         return labels
     for leaders in reversed(contractions):
-        followers = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        followers = leaders.join(labels.selectExpr("node AS leader", "component"), "leader", "left")
         labels = checkpoint(followers.selectExpr("node", "coalesce(component, leader) AS component"))
-    return with_group_value(labels, ["component"], "min(node)", "lowest").selectExpr("node", "lowest AS component")
+    summary = "struct(min(node) AS component, count(*) AS size)"
+    return with_group_value(labels, ["component"], summary, "whole").select("node", "whole.*")
 
 
-def with_components(df: DataFrame, node: str, links: DataFrame, out: str = "component") -> DataFrame:
-    """Add the connected component of the id in ``node``. An id without links is a component of its own."""
-    labels = connected_components(links).toDF("_node", "_component")
-    labelled = df.join(labels, F.expr(f"_node = {quoted(node)}"), "left")
-    return labelled.selectExpr("* EXCEPT (_node, _component)", f"coalesce(_component, {quoted(node)}) AS {quoted(out)}")
+def with_components(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add the ``component`` of the id in ``node`` and the ``component_size``. An id without links stands alone."""
+    labels = connected_components(links).toDF("_node", "_component", "_size")
+    return df.join(labels, F.expr(f"_node = {quoted(node)}"), "left").selectExpr(
+        "* EXCEPT (_node, _component, _size)",
+        f"coalesce(_component, {quoted(node)}) AS component",
+        "coalesce(_size, 1) AS component_size",
+    )
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

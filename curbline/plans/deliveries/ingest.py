@@ -10,6 +10,7 @@ from curbline.functions.numbers import decimal_number, whole_number
 from curbline.operators.cleaning import is_complete, year_from_mixed_dates
 from curbline.operators.records import data_lines, fields_by_position, multiline_records, records_by_header
 from curbline.plans.parking.tickets import REQUIRED
+from curbline.plans.taxi.trips import COORDINATES
 from curbline.sources.layouts import CENTERLINE_HEADERS, COMPLAINT_FIELDS, TRIP_FIELDS, VIOLATION_HEADERS
 from curbline.sources.sinks import write_table, write_with_quarantine
 from curbline.sources.tables import read_table
@@ -64,10 +65,10 @@ def trip_files_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
     Returns all rows, with null for each unreadable time or coordinate.
     """
-    names = list(TRIP_FIELDS["yellow"])
+    names = ["pickup_datetime", *COORDINATES]
     lines = data_lines(read_feeds(spark, data_dir, *TRIP_FIELDS)).selectExpr("*", *map(_trip_field, names))
     texts = lines.withColumns({name: unquoted(name) for name in names})
-    values = {"pickup_time": wall_clock("pickup_datetime")} | {name: _coordinate(name) for name in names[1:]}
+    values = {"pickup_time": wall_clock("pickup_datetime")} | {name: _coordinate(name) for name in COORDINATES}
     trips = texts.withColumns(values).selectExpr("file_name", "line_no", "feed AS fleet", *values, "line_text")
     readable = " AND ".join(f"{name} IS NOT NULL" for name in values)
     return write_with_quarantine(trips, readable, output or fresh_folder(spark, "trips"), evidence=["line_text"])

@@ -15,13 +15,13 @@ from curbline.plans.parking.trends import yearly_matches
 from curbline.plans.taxi.trips import read_trips
 from curbline.plans.years import IN_REPORT_YEARS, YEARLY
 from curbline.plans.zones.layers import locate, read_zone_index
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 
 
 def neighborhood_violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly tickets and their slope per neighborhood name. A ticket counts once in each neighborhood it matches."""
     segments = _located_segments(spark, data_dir, read_zone_index(spark, data_dir))
-    named = attach_zone_attributes(segments, read_table(spark, data_dir, "zones"), "zone_id", ["neighborhood"])
+    named = attach_zone_attributes(segments, read_dimension(spark, data_dir, "zones"), "zone_id", ["neighborhood"])
     tickets = read_tickets(spark, data_dir).where(IN_REPORT_YEARS)
     return trend_slope(yearly_matches(tickets, street_index(named, "neighborhood"), ["neighborhood"]), YEARLY)
 

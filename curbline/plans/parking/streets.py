@@ -106,4 +106,4 @@ def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the map that each segment lies in, named by its lowest segment, and that piece's size."""
     links = segment_links(read_centerlines(spark, data_dir))
     pieces = with_components(read_segment_ids(spark, data_dir), "physicalid", links)
-    return with_group_value(pieces, ["component"], "count(*)", "segments")
+    return pieces.withColumnRenamed("component_size", "segments")

@@ -16,7 +16,7 @@ from curbline.operators.cleaning import (
     year_from_suffix,
 )
 from curbline.plans.years import YEARS
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 
 REQUIRED = ["issue_date", "county", "house_number", "street_name"]
 STREET = ["street", "borocode"]
@@ -44,7 +44,7 @@ def standardize(
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickets of the data folder, standardized."""
-    return standardize(read_table(spark, data_dir, "violations"), read_table(spark, data_dir, "county_aliases"))
+    return standardize(read_table(spark, data_dir, "violations"), read_dimension(spark, data_dir, "county_aliases"))
 
 
 def yearly_by_address(tickets: DataFrame, years: Iterable[int] = YEARS, by: Sequence[str] = ()) -> DataFrame:

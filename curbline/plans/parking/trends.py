@@ -23,7 +23,7 @@ from curbline.plans.parking.streets import (
 from curbline.plans.parking.tickets import read_tickets, standardize, yearly_by_address
 from curbline.plans.years import COUNTS, IN_REPORT_YEARS, YEARLY, YEARS
 from curbline.sources.batch_table import BatchTable, add_up
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 from curbline.workspace import checkpoint, fresh_folder
 
 SEGMENT_COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in ["physicalid", *COUNTS])
@@ -84,7 +84,7 @@ def rising_violation_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of touching segments whose tickets all rise, named by their lowest segment, with their joint slope."""
     rising = checkpoint(_segment_counts(spark, data_dir).where(trend.slope(YEARLY) > 0))
     links = segment_links(read_centerlines(spark, data_dir).join(rising, "physicalid", "left_semi"))
-    members = with_components(rising, "physicalid", links, "corridor").selectExpr("*", "1L AS segments")
+    members = with_components(rising, "physicalid", links).selectExpr("*", "component AS corridor", "1L AS segments")
     return trend_slope(sum_by(members, ["corridor"], ["segments", *COUNTS]), YEARLY).drop(*COUNTS)
 
 
@@ -101,7 +101,7 @@ def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str |
     """
     table = segment_counts_table(spark, output or fresh_folder(spark, "segment-counts"))
     batches, violations = later_deliveries(read_table(spark, data_dir, "violations"), table)
-    tickets = standardize(violations, read_table(spark, data_dir, "county_aliases")).where("complete")
+    tickets = standardize(violations, read_dimension(spark, data_dir, "county_aliases")).where("complete")
     table.apply_each(batches, yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"]))
 
     changes = table.changes().selectExpr("*", "int(left(batch, 4)) AS batch_year")

@@ -17,7 +17,7 @@ from curbline.plans.taxi.trips import (
     with_end_names,
 )
 from curbline.plans.zones.layers import EDGE_CELL_FEET, locate, read_zone_index, read_zone_layer, zone_index
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 
 LONGEST_TRIP_SECONDS = 3 * 3600
 
@@ -87,7 +87,7 @@ def approx_trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     trips = locate(read_trips(spark, data_dir), read_zone_index(spark, data_dir), BOTH_ENDS)
     quantiles = f"percentile_approx({STRAIGHT_FEET}, array(0.5D, 0.9D, 0.99D), 1000) AS feet"
     return (
-        attach_zone_attributes(trips, read_table(spark, data_dir, "zones"), "pickup_zone", ["borough"])
+        attach_zone_attributes(trips, read_dimension(spark, data_dir, "zones"), "pickup_zone", ["borough"])
         .groupBy("fleet", "borough")
         .agg(F.expr("count(*) AS trips"), F.expr(quantiles))
         .selectExpr("fleet", "borough", "trips", "feet[0] AS p50_feet", "feet[1] AS p90_feet", "feet[2] AS p99_feet")

@@ -10,7 +10,7 @@ from curbline.operators.containment import attach_zone_attributes
 from curbline.operators.spatial import bbox_join, project_zones
 from curbline.plans.zones.layers import BOX_CELL_FEET, in_feet, locate, read_zone_index, read_zone_layer
 from curbline.sources.sinks import write_table
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_dimension, read_table
 from curbline.workspace import fresh_folder
 
 FLEETS = ("yellow", "green")
@@ -71,13 +71,14 @@ def pickups_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the zone, borough and neighborhood of its pickup, or nulls if it has none."""
     trips = locate(read_trips(spark, data_dir), read_zone_index(spark, data_dir), PICKUP, how="left")
     pickups = trips.selectExpr("fleet", "trip_id", "pickup_zone AS zone_id")
-    return attach_zone_attributes(pickups, read_table(spark, data_dir, "zones"), "zone_id", ["borough", "neighborhood"])
+    zones = read_dimension(spark, data_dir, "zones")
+    return attach_zone_attributes(pickups, zones, "zone_id", ["borough", "neighborhood"])
 
 
 def trips_with_both_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips that start and end in a zone, with both zones and the straight distance between the ends."""
     trips = locate(read_table(spark, data_dir, "yellow_trips"), read_zone_index(spark, data_dir), BOTH_ENDS)
-    return with_end_names(trips, read_table(spark, data_dir, "zones")).selectExpr(
+    return with_end_names(trips, read_dimension(spark, data_dir, "zones")).selectExpr(
         "trip_id", "pickup_zone", "dropoff_zone", "borough", "neighborhood", f"{STRAIGHT_FEET} AS feet"
     )
 

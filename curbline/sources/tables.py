@@ -34,6 +34,7 @@ _BYTES_WORTH_A_TASK = 256 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTHWHILE_SPEEDUP = 3
 _MAX_FOOTERS_READ = 16
+_TINY_TABLE_BYTES = 2 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,6 +58,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table.repartition(wanted) if 0 < busy * _WORTHWHILE_SPEEDUP <= wanted else table
 
 
+def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that every row of a large one is joined to, marked for broadcast if its files are tiny.
+
+    Such a table has few keys, so a shuffled join would be badly skewed in a session that broadcasts nothing unasked.
+    """
+    table = read_table(spark, data_dir, name)
+    size = sum(size for size, _ in parquet_layout(table, _MAX_FOOTERS_READ))
+    return table.hint("broadcast") if 0 < size <= _TINY_TABLE_BYTES else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
     """Read a table as a stream of the files that it has and gains, about ``batch_bytes`` of them at a time."""
     # The file source takes a plain path for a folder; as a pattern, the name may also stand for a single file.

@@ -9,7 +9,7 @@ from curbline.plans.parking.tickets import standardize
 from curbline.plans.parking.trends import segment_counts_table, yearly_matches
 from curbline.plans.years import YEARLY
 from curbline.sources.batch_table import BatchTable
-from curbline.sources.tables import read_table, stream_table
+from curbline.sources.tables import read_dimension, stream_table
 from curbline.streaming.runner import run_stream
 from curbline.workspace import fresh_folder, store_and_measure
 
@@ -21,7 +21,7 @@ def stream_segment_violation_trends(
     output = output or fresh_folder(spark, "segment-stream")
     table = segment_counts_table(spark, f"{output}/counts")
     index = read_street_index(spark, data_dir).stored()
-    aliases = read_table(spark, data_dir, "county_aliases")
+    aliases = read_dimension(spark, data_dir, "county_aliases")
 
     def add_tickets(violations: DataFrame, batch_id: int) -> None:
         tickets = standardize(violations, aliases).where("complete")

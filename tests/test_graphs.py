@@ -53,7 +53,8 @@ def test_components_of_a_chain_a_star_and_a_pair(either_spark):
     chain = random.Random(1).sample(range(-20, 40), 60)
     star = [(leaf, 150) for leaf in range(100, 140)]
     links = [*zip(chain, chain[1:]), *star, *star, (300, 200), (7, 7), (999, 999), (None, 5)]
-    expected = [(node, min(nodes)) for nodes in (chain, [*range(100, 140), 150], [200, 300]) for node in nodes]
+    groups = (chain, [*range(100, 140), 150], [200, 300])
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_rows(connected_components(frame(either_spark, "a long, b long", links)), expected)
 
 

@@ -47,8 +47,10 @@ def test_the_segment_report_reads_four_ticket_columns_and_filters_at_the_scan(pl
     assert re.search(r"PushedFilters: .*IsNotNull\(house_number\)", plan)
 
 
-def test_both_ends_of_a_trip_are_located_in_one_pass_without_a_shuffle(plan_of):
-    plan = plan_of("trips_with_both_zones")
+def test_both_ends_of_a_trip_are_located_in_one_pass_without_a_shuffle(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of("trips_with_both_zones", session)
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
     assert ") Exchange" not in plan
 
