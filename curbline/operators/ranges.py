@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.workspace import lookup_table
+from curbline.operators.skew import HotKeys
+from curbline.workspace import store_and_measure
 
 Bounds = tuple[str, str]
 
@@ -41,6 +42,7 @@ class AddressIndex:
     keys: Sequence[str]
     entries: DataFrame
     blocks_in_use: DataFrame
+    strategy: str | None = None
 
     @classmethod
     def of_ranges(cls, sides: DataFrame, keys: Sequence[str]) -> "AddressIndex":
@@ -63,19 +65,32 @@ class AddressIndex:
 
     def stored(self) -> "AddressIndex":
         """Compute the index now, for repeated use, and broadcast it if its measured size allows."""
-        entries = lookup_table(self.entries)
-        return AddressIndex(self.keys, entries, _blocks_in_use(entries))
+        entries, small = store_and_measure(self.entries)
+        return AddressIndex(self.keys, entries, _blocks_in_use(entries), "broadcast" if small else "merge")
 
     def match(self, addresses: DataFrame, number: str) -> DataFrame:
         """Inner-join addresses to the entries of their street and side whose range holds ``number``."""
-        return self._join(addresses, number, "inner").drop("_from", "_to")
+        return self._join(self._probes(addresses, number), self.entries, number).drop("_from", "_to")
+
+    def match_crowded(self, rows: DataFrame, number: str, sample: DataFrame, salt: str) -> DataFrame:
+        """:meth:`match` for rows that cannot be counted by address first, so that one address may have most of them.
+
+        If the index can be broadcast the rows never move. Otherwise the busy stretches of street are found from a
+        ``sample`` of the rows and spread by ``salt``, as described for :class:`~curbline.operators.skew.HotKeys`.
+        """
+        index = self if self.strategy else self.stored()
+        if index.strategy == "broadcast":
+            return index.match(rows, number)
+        hot = HotKeys(index._probes(sample, number).select("_probe"))
+        probes = hot.scatter(index._probes(rows, number), "_probe", salt)
+        return index._join(probes, hot.replicate(index.entries, "_slot"), number).drop("_from", "_to")
 
     def count_matches(self, addresses: DataFrame, number: str, out: str = "matches") -> DataFrame:
         """Add to each of the distinct rows of ``addresses`` how many entries it matches, possibly none."""
-        joined = self._join(addresses, number, "left")
+        joined = self._join(self._probes(addresses, number), self.entries, number, "left")
         return joined.groupBy(*map(quoted, addresses.columns)).agg(F.expr(f"count(_from) AS {quoted(out)}"))
 
-    def _join(self, addresses: DataFrame, number: str, how: str) -> DataFrame:
+    def _join(self, probes: DataFrame, entries: DataFrame, number: str, how: str = "inner") -> DataFrame:
         number = quoted(number)
         aliases = {key: f"_key_{position}" for position, key in enumerate(self.keys)}
         # The join key is one hash, which Spark can radix-sort. The street itself is then compared by inequalities,
@@ -85,13 +100,13 @@ class AddressIndex:
             f"{number} >= _from AND {number} <= _to",
             *(f"{quoted(key)} >= {alias} AND {quoted(key)} <= {alias}" for key, alias in aliases.items()),
         ]
-        entries = self.entries.withColumnsRenamed(aliases)
-        joined = self._probes(addresses, number).join(entries, F.expr(" AND ".join(conditions)), how)
+        entries = entries.hint(self.strategy) if self.strategy else entries
+        joined = probes.join(entries.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
         return joined.drop("_probe", "_slot", *aliases.values())
 
     def _probes(self, addresses: DataFrame, number: str) -> DataFrame:
         """Each address under the one or two slots that it has to look in."""
-        types = dict(self.entries.dtypes)
+        number, types = quoted(number), dict(self.entries.dtypes)
         street = [f"try_cast({quoted(key)} AS {types[key]})" for key in self.keys]
         in_bucket = _slot(street, f"{number} & 1", _bucket(number), "false")
         in_block = _slot(street, f"{number} & 1", _block(number), "true")

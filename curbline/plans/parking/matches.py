@@ -10,14 +10,20 @@ from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group, widen_ranked
 from curbline.operators.spatial import line_ends
 from curbline.plans.parking.streets import LEFT, RIGHT, named_sides, read_centerlines, read_street_index
-from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets
+from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets, standardize
+from curbline.sources.tables import read_dimension, read_table
+
+_SHARE_TO_SPOT_HOT_ADDRESSES = 0.01
 
 
 def violation_segment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticket and segment that claims its address, with the ``side`` of the street, L or R."""
-    # Single tickets are joined here, so it pays to measure the map first: if it can be broadcast, they never move.
-    index = read_street_index(spark, data_dir).stored()
-    return index.match(read_tickets(spark, data_dir), "house_number").selectExpr(
+    violations = read_table(spark, data_dir, "violations").selectExpr("*", "_metadata.row_index AS row_index")
+    aliases = read_dimension(spark, data_dir, "county_aliases")
+    tickets = standardize(violations, aliases)
+    glimpse = standardize(violations.sample(_SHARE_TO_SPOT_HOT_ADDRESSES, seed=0), aliases)
+    matches = read_street_index(spark, data_dir).match_crowded(tickets, "house_number", glimpse, salt="row_index")
+    return matches.selectExpr(
         "summons_number", "physicalid", "house_number", "if(house_number % 2 = 1, 'L', 'R') AS side"
     )
 

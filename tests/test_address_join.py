@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbline.operators.ranges import AddressIndex, address_range_join, street_sides
 from curbline.operators.spelling import one_edit_pairs
@@ -59,6 +60,25 @@ def test_an_address_matches_each_owner_once(either_spark, streets):
         assert_rows(variant.match(frame(either_spark, "street string, number int", addresses), "number"), expected)
 
 
+@pytest.mark.parametrize("sampled", ["true", "number = 128", "false"])
+def test_crowded_rows_match_the_same_whatever_the_sample(either_spark, streets, sampled):
+    addresses, segments = streets
+    table = frame(either_spark, "id int, street string, a int, b int, c int, d int", segments)
+    index = AddressIndex.of_owners(street_sides(table, ("a", "b"), ("c", "d")), ["street"], "id")
+    numbered = [(*address, row) for row, address in enumerate(addresses)]
+    rows = frame(either_spark, "street string, number int, row int", numbered)
+    expected = [(*a, owner) for a in numbered for owner in {s[0] for s in segments if holds(s, a[:2])}]
+    assert_rows(index.match_crowded(rows, "number", rows.where(sampled), salt="row"), expected)
+
+
+def test_copies_of_one_address_are_dealt_out_evenly(cramped_spark):
+    sides = frame(cramped_spark, "street string, odd int, low int, high int", [("main", 1, 1, 9)])
+    rows = cramped_spark.range(1_000_000).selectExpr("id", "md5(string(id)) AS bulk", "'main' AS street", "7 AS number")
+    matches = AddressIndex.of_ranges(sides, ["street"]).match_crowded(rows, "number", rows.limit(100), salt="id")
+    per_task = matches.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("bulk"))
+    assert max(row[1] for row in per_task.collect()) < 300_000
+
+
 @pytest.mark.parametrize(
     "options, first_row",
     [({}, (1, 2, 0, 1, 0, 1, -0.2)), ({"strip_letters": False, "dedupe": "count_vector"}, (1, 1, 0, 0, 0, 1, 0.0))],
