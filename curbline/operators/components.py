@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     contractions = []
     while not fits_one_task(links.sparkSession, count):
         leaders = checkpoint(_choose_leaders(links, seed=len(contractions)))
-        links, count = checkpoint_with_total(_contract(links, leaders))
+        links, count = checkpoint_with_total(_rename_ends(links, leaders))
         contractions.append(leaders)
 
     labels = checkpoint(links.coalesce(1).mapInArrow(label_components, "node long, component long, size long"))
@@ -51,7 +51,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr(f"min_by(favored, xxhash64({seed}, favored)) AS leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _rename_ends(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         links.join(leaders.toDF("a", "new_a"), "a")
         .join(leaders.toDF("b", "new_b"), "b")
