@@ -5,19 +5,35 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+LINKS_PER_CHUNK = 1 << 20
 
-def label_components(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From links ``a, b`` to ``node, component, size``, where a component is named by its lowest node."""
-    for table in _whole(links):
-        nodes, a, b = _numbered(table)
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
+
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the lowest node that the links ``a``, ``b`` connect it with."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def merge_linked(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From links ``a, b, rank_a, rank_b`` to ``node, root, away``, once for each chunk that a node occurs in.
+
+    The root is the node of lowest rank that the chunk's links lead to. A node is away if it is no link's ``a`` there.
+    """
+    for chunk in _chunks(links):
+        nodes, a, b = _numbered(chunk)
+        rank = np.empty(len(nodes), np.int64)
+        rank[a], rank[b] = chunk["rank_a"].to_numpy(), chunk["rank_b"].to_numpy()
+        order = np.argsort(rank)
+        nodes, place = nodes[order], np.argsort(order)
+        away = np.bincount(place[a], minlength=len(nodes)) == 0
+        root = lowest_connected(len(nodes), place[a], place[b])
+        yield pa.record_batch({"node": nodes, "root": nodes[root], "away": away})
 
 
 def rank_nodes(links: Iterator[pa.RecordBatch], damping: float, tolerance: float) -> Iterator[pa.RecordBatch]:
@@ -87,6 +103,19 @@ def _move_nodes(a: np.ndarray, b: np.ndarray, weight: np.ndarray, group: np.ndar
     return group
 
 
+def _chunks(links: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's links in tables of bounded size."""
+    held, count = [], 0
+    for batch in links:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= LINKS_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def _whole(links: Iterator[pa.RecordBatch]) -> list[pa.Table]:
     """The task's links as one table in a fixed order, or no table if it has none."""
     batches = [batch for batch in links if batch.num_rows]

@@ -4,35 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.kernels.graphs import label_components
+from curbline.kernels.graphs import merge_linked
 from curbline.operators.aggregates import with_group_value
-from curbline.workspace import checkpoint, checkpoint_with_total, fits_one_task
+from curbline.workspace import store, store_with_total
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``a``, ``b`` between different integer ids to ``node``, its ``component`` and that one's ``size``.
-
-    A component is named by its lowest id.
+def component_labels(links: DataFrame) -> DataFrame:
+    """From links ``a``, ``b`` between different integer ids to ``node`` and a ``label`` that its component shares.
 
-    While the graph is too large for one task it is shrunk by randomised contraction (Bögeholz, Brand and Todor,
-    2020): every node is renamed after whichever of itself and its neighbors has the lowest hash. Each pass removes
-    a constant share of the nodes, even from one long chain, and is checkpointed. What remains is finished in a task.
+    The graph is shrunk pass by pass until no link is left. In a pass, every task merges the nodes that its own links
+    connect, and where two tasks merge a node differently, that is a link of the next pass. Merged nodes take the name
+    with the lowest hash, as in randomised contraction (Bögeholz, Brand and Todor, 2020), so a constant share of them
+    goes in each pass, even from one long chain dealt over any number of tasks.
     """
-    links, count = checkpoint_with_total(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a != b"))
-    contractions = []
-    while not fits_one_task(links.sparkSession, count):
-        leaders = checkpoint(_choose_leaders(links, seed=len(contractions)))
-        links, count = checkpoint_with_total(_rename_ends(links, leaders))
-        contractions.append(leaders)
-
-    labels = checkpoint(links.coalesce(1).mapInArrow(label_components, "node long, component long, size long"))
-    if not contractions:
-        return labels
-    for leaders in reversed(contractions):
-        followers = leaders.join(labels.selectExpr("node AS leader", "component"), "leader", "left")
-        labels = checkpoint(followers.selectExpr("node", "coalesce(component, leader) AS component"))
+    links = links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a != b")
+    passes, unsettled = [], True
+    while unsettled:
+        merged, unsettled = store_with_total(_merge_within_tasks(links, seed=len(passes)), "size(rivals)")
+        passes.append(merged.select("node", "leader"))
+        links = merged.selectExpr("leader AS a", "explode(rivals) AS b")
+
+    labels = passes.pop().toDF("node", "label")
+    for leaders in reversed(passes):
+        followers = leaders.join(labels.toDF("leader", "label"), "leader", "left")
+        labels = store(followers.selectExpr("node", "coalesce(label, leader) AS label"))
+    return labels
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From links ``a``, ``b`` to each linked ``node``, the lowest id of its ``component`` and that one's ``size``."""
     summary = "struct(min(node) AS component, count(*) AS size)"
-    return with_group_value(labels, ["component"], summary, "whole").select("node", "whole.*")
+    return with_group_value(component_labels(links), ["label"], summary, "whole").select("node", "whole.*")
 
 
 def with_components(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -45,17 +47,17 @@ def with_components(df: DataFrame, node: str, links: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    favored = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS favored"
-    ends = links.selectExpr("stack(2, a, b) AS node", favored)
-    return ends.groupBy("node").agg(F.expr(f"min_by(favored, xxhash64({seed}, favored)) AS leader"))
-
-
-def _rename_ends(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``leader`` that it merges into, and the ``rivals`` that other tasks merged it into."""
+    rank_a, rank_b = f"xxhash64({seed}, a)", f"xxhash64({seed}, b)"
     return (
-        links.join(leaders.toDF("a", "new_a"), "a")
-        .join(leaders.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
+        links.selectExpr(f"if({rank_a} > {rank_b}, a, b) AS a", f"if({rank_a} > {rank_b}, b, a) AS b")
+        # Rebalancing splits a hub over several tasks. Sorting gives a retried task the same chunks.
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a", "b")
+        .selectExpr("a", "b", f"{rank_a} AS rank_a", f"{rank_b} AS rank_b")
+        .mapInArrow(merge_linked, "node long, root long, away boolean")
+        .groupBy("node")
+        .agg(F.expr("coalesce(min(if(away, NULL, root)), min(root)) AS leader"), F.expr("collect_set(root) AS roots"))
+        .selectExpr("node", "leader", "array_remove(roots, leader) AS rivals")
     )

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
 
 from py4j.protocol import Py4JError
@@ -23,12 +25,12 @@ _METRICS_WAIT_SECONDS = 5
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-process session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="curbline-")
     if context.getCheckpointDir() is None:
@@ -49,9 +51,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int | float]:
     """Checkpoint ``df`` and, in the same pass, add up the SQL expression ``amount`` (by default, count the rows)."""
-    total, observation = F.expr(f"coalesce(sum({amount}), 0) AS total"), Observation()
-    stored = checkpoint(df.observe(observation, total))
-    return stored, (observed_metrics(observation) or stored.select(total).first())["total"]
+    return _with_total(checkpoint, df, amount)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
+
+    This suits large tables and loops. A checkpoint is neither compressed nor pruned by column, and it keeps the size
+    estimate of the plan behind it, which every join of a loop multiplies until planning stalls.
+    """
+    folder = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def store_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int | float]:
+    """Store ``df`` and, in the same pass, add up the SQL expression ``amount`` (by default, count the rows)."""
+    return _with_total(store, df, amount)
 
 
 def observed_metrics(observation: Observation) -> dict:
@@ -93,6 +109,12 @@ def fits_one_task(spark: SparkSession, links: int) -> bool:
     return links <= int(spark.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS)))
 
 
+def _with_total(keep: Callable[[DataFrame], DataFrame], df: DataFrame, amount: str) -> tuple[DataFrame, int | float]:
+    total, observation = F.expr(f"coalesce(sum({amount}), 0) AS total"), Observation()
+    kept = keep(df.observe(observation, total))
+    return kept, (observed_metrics(observation) or kept.select(total).first())["total"]
+
+
 def _row_bytes(df: DataFrame) -> str:
     """SQL for the size of one row in Spark's binary row format."""
     sizes = [f"{8 * (len(df.columns) + 1)}L"]
