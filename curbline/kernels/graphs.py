@@ -1,4 +1,4 @@
-"""Finishing graph computations whose edge list has been counted and found to fit in one task."""
+"""Merging the nodes that the links within one task connect."""
 
 from collections.abc import Iterator
 
@@ -36,73 +36,6 @@ def merge_linked(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes[root], "away": away})
 
 
-def rank_nodes(links: Iterator[pa.RecordBatch], damping: float, tolerance: float) -> Iterator[pa.RecordBatch]:
-    """From links ``a, b, share``, with each link's share of its source's weight, to ``node, score``."""
-    for table in _whole(links):
-        nodes, a, b = _numbered(table)
-        share = table["share"].to_numpy()
-        visits = arriving = np.ones(len(nodes))
-        while arriving.sum() > tolerance * visits.sum():
-            arriving = damping * np.bincount(b, arriving[a] * share, len(nodes))
-            visits = visits + arriving
-        yield pa.record_batch({"node": nodes, "score": visits / visits.sum()})
-
-
-def group_nodes(links: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """From links ``a, b, weight, seed``, in both directions and with the seed group of ``a``, to ``node, label``.
-
-    This is the Louvain method (Blondel et al., 2008), run from single nodes and from the seed groups. The better
-    result is kept.
-    """
-    for table in _whole(links):
-        nodes, a, b = _numbered(table)
-        weight = table["weight"].to_numpy() / table["weight"].to_numpy().sum()
-        seeds = np.empty(len(nodes), dtype=np.int64)
-        seeds[a] = np.unique(table["seed"].to_numpy(), return_inverse=True)[1]
-        results = [_improve(a, b, weight, start, tolerance) for start in (np.arange(len(nodes)), seeds)]
-        scores = [weight[group[a] == group[b]].sum() - (np.bincount(group[a], weight) ** 2).sum() for group in results]
-        yield pa.record_batch({"node": nodes, "label": results[np.argmax(scores)]})
-
-
-def _improve(a: np.ndarray, b: np.ndarray, weight: np.ndarray, group: np.ndarray, tolerance: float) -> np.ndarray:
-    """Move single nodes, then whole groups, in turn until neither raises the modularity."""
-    while True:
-        labels, group = np.unique(_move_nodes(a, b, weight, group, tolerance), return_inverse=True)
-        count = len(labels)
-        if count == len(group):
-            return group
-        pairs, pair_of = np.unique(group[a] * count + group[b], return_inverse=True)
-        merged = _improve(pairs // count, pairs % count, np.bincount(pair_of, weight), np.arange(count), tolerance)
-        if merged.max() + 1 == count:
-            return group
-        group = merged[group]
-
-
-def _move_nodes(a: np.ndarray, b: np.ndarray, weight: np.ndarray, group: np.ndarray, tolerance: float) -> np.ndarray:
-    """Move each node to the neighboring or empty group that suits it best, until none wants to. ``a`` is sorted."""
-    group = group.copy()
-    degree = np.bincount(a, weight)
-    volume = np.bincount(group, degree, len(group))
-    members = np.bincount(group, minlength=len(group))
-    first = np.searchsorted(a, np.arange(len(group) + 1))
-    outward = np.where(a == b, 0, weight)
-    moved = True
-    while moved:
-        moved = False
-        for node, home in enumerate(group):
-            own = slice(first[node], first[node + 1])
-            volume[home] -= degree[node]
-            members[home] -= 1
-            options, option_of = np.unique(np.append(group[b[own]], home), return_inverse=True)
-            pull = 2 * (np.bincount(option_of, np.append(outward[own], 0)) - degree[node] * volume[options])
-            if max(pull.max(), 0) - pull[option_of[-1]] > tolerance:
-                group[node] = options[pull.argmax()] if pull.max() > 0 else members.argmin()
-                moved = True
-            volume[group[node]] += degree[node]
-            members[group[node]] += 1
-    return group
-
-
 def _chunks(links: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's links in tables of bounded size."""
     held, count = [], 0
@@ -116,12 +49,6 @@ def _chunks(links: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _whole(links: Iterator[pa.RecordBatch]) -> list[pa.Table]:
-    """The task's links as one table in a fixed order, or no table if it has none."""
-    batches = [batch for batch in links if batch.num_rows]
-    return [pa.Table.from_batches(batches).sort_by([("a", "ascending"), ("b", "ascending")])] if batches else []
-
-
 def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted node ids, and both ends of each link as positions among them."""
     nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)

@@ -1,88 +1,88 @@
 """Grouping the nodes of a weighted graph so that most weight stays within the groups."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbline.kernels.graphs import group_nodes
 from curbline.operators.aggregates import sum_by, with_group_value
-from curbline.workspace import checkpoint, checkpoint_with_total, fits_one_task
+from curbline.workspace import store, store_with_total
+
+_DRAWS = 1 << 20
 
 
 def modularity_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Group the nodes of the undirected links ``a``, ``b``, ``weight``, maximizing modularity.
 
-    ``seeds`` gives each ``node`` a first grouping, ``seed``. The result is at least as good as that, and moving one
-    node gains no more than ``tolerance``. It has ``node``, its total ``weight``, and the lowest node of its group as
-    ``community``. A graph that is counted and found small is searched within a task, a larger one by joins.
+    ``seeds`` gives each ``node`` a first grouping, ``seed``; a node that is not listed starts alone. The result is at
+    least as good as that, and neither moving one node nor merging two groups gains more than ``tolerance``. It has
+    ``node``, its total ``weight``, and the lowest node of its group as ``community``.
+
+    This is the Louvain method (Blondel et al., 2008) in joins: nodes move, then whole groups do, in turn.
     """
     both_ways = links.where("a != b AND weight > 0").selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
-    starts = seeds.selectExpr("node AS a", "xxhash64(seed) AS seed")
-    arcs, count = checkpoint_with_total(
-        sum_by(both_ways, ["a", "b"], ["weight"])
-        .join(starts, "a", "left")
-        .selectExpr("bigint(a) AS a", "bigint(b) AS b", "weight", "coalesce(seed, a) AS seed")
-    )
-    if fits_one_task(links.sparkSession, count):
-        search = partial(group_nodes, tolerance=tolerance)
-        labels = checkpoint(arcs.coalesce(1).mapInArrow(search, "node long, label long"))
-    else:
-        labels = _move_nodes_in_parallel(arcs, tolerance)
-    return (
-        with_group_value(labels, ["label"], "min(node)", "community")
-        .join(sum_by(arcs, ["a"], ["weight"]).toDF("node", "weight"), "node")
-        .select("node", "weight", "community")
+    arcs = sum_by(both_ways, ["a", "b"], ["weight"]).selectExpr("bigint(a) AS a", "bigint(b) AS b", "weight")
+    arcs, total = store_with_total(arcs, "weight")
+    nodes = (
+        sum_by(arcs, ["a"], ["weight"])
+        .join(seeds.selectExpr("node AS a", "xxhash64(seed) AS seed"), "a", "left")
+        .selectExpr("a AS node", "weight AS degree", "coalesce(seed, a) AS label")
     )
+    merged = True
+    while merged:
+        nodes, _ = _move_nodes(arcs, store(nodes), total, tolerance)
+        groups = sum_by(nodes, ["label"], ["degree"]).selectExpr("label AS node", "degree", "label")
+        groups, merged = _move_nodes(store(_between_groups(arcs, nodes)), store(groups), total, tolerance)
+        nodes = nodes.join(groups.selectExpr("node AS label", "label AS merger"), "label")
+        nodes = nodes.selectExpr("node", "degree", "merger AS label")
+    named = with_group_value(nodes, ["label"], "min(node)", "community")
+    return named.selectExpr("node", "degree AS weight", "community")
 
 
-def _move_nodes_in_parallel(arcs: DataFrame, tolerance: float) -> DataFrame:
-    """Let many nodes make their best move at once, until none has one left.
+def _between_groups(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    labels = nodes.select("node", "label")
+    crossing = arcs.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").where("`from` != `to`")
+    return sum_by(crossing, ["from", "to"], ["weight"]).toDF("a", "b", "weight")
+
+
+def _move_nodes(arcs: DataFrame, nodes: DataFrame, total: float, tolerance: float) -> tuple[DataFrame, bool]:
+    """Let many nodes make their best move at once, until none has one left. Also says whether any moved.
 
     Moves made together can spoil each other. A step that does not raise the modularity is therefore retried with half
     as many, down to the single best move, which always does.
     """
-    total = arcs.selectExpr("double(sum(weight))").first()[0]
-    arcs = arcs.selectExpr("a", "b", f"weight / {total}D AS weight", "seed")
-    labels = checkpoint(arcs.selectExpr("a AS node", "seed AS label").distinct())
-    ties, modularity = _ties(arcs, labels)
+    options, state = _weigh_moves(arcs, nodes, total)
     step, fraction = 0, 0.5
-    while True:
-        moves, count = checkpoint_with_total(_best_moves(ties, step).where(f"gain > {tolerance}D"))
-        if not count:
-            return labels
-        best = moves.selectExpr("max(struct(gain, node)).node").first()[0]
-        chosen = moves.where(f"node = {best} OR pmod(xxhash64({step}, node), 1048576) < {int(fraction * 1048576)}")
-        moved = checkpoint(labels.join(chosen, "node", "left").selectExpr("node", "coalesce(target, label) AS label"))
-        new_ties, new_modularity = _ties(arcs, moved)
-        if new_modularity > modularity + tolerance / 2:
-            labels, ties, modularity, fraction = moved, new_ties, new_modularity, min(2 * fraction, 0.5)
+    while (state.gain or 0) > tolerance:
+        drawn = f"node = {state.best}L OR pmod(xxhash64({step}, node), {_DRAWS}) < {int(fraction * _DRAWS)}"
+        # A node that is best off alone gets a label that no group has.
+        label = f"if(gain > {tolerance}D AND ({drawn}), coalesce(target, xxhash64({step}, node, label)), label)"
+        moved, after = _weigh_moves(arcs, options.selectExpr("node", "degree", f"{label} AS label"), total)
+        if after.modularity > state.modularity + tolerance / 2:
+            options, state, fraction = moved, after, min(2 * fraction, 0.8)
         else:
             fraction /= 2
         step += 1
+    return options.select("node", "degree", "label"), step > 0
 
 
-def _ties(arcs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """How strongly each node is drawn to its own and each neighboring group, and the grouping's modularity."""
-    to_groups = arcs.join(labels.toDF("b", "target"), "b").selectExpr("a AS node", "target", "weight")
-    nodes = labels.join(sum_by(arcs, ["a"], ["weight"]).toDF("node", "degree"), "node")
-    ties = (
-        sum_by(to_groups.union(labels.selectExpr("node", "label", "0D")), ["node", "target"], ["weight"])
-        .join(nodes, "node")
-        .join(sum_by(nodes, ["label"], ["degree"]).toDF("target", "volume"), "target")
-        .selectExpr("node", "target", "target = label AS home", "degree", "weight - degree * volume AS surplus")
-    )
-    return checkpoint_with_total(ties, "if(home, surplus, 0)")
-
+def _weigh_moves(arcs: DataFrame, nodes: DataFrame, total: float) -> tuple[DataFrame, Row]:
+    """Each node with its best ``target`` and the ``gain`` from moving there, stored.
 
-def _best_moves(ties: DataFrame, step: int) -> DataFrame:
-    """Each node's best ``target``, another group or a new one, and the ``gain`` in modularity from moving there."""
-    options = ties.groupBy("node").agg(
-        F.expr("max(if(home, surplus + degree * degree, NULL)) AS stay"),
-        F.expr("max(if(home, NULL, struct(bround(surplus, 12) AS pull, target))) AS best"),
-    )
-    return options.selectExpr(
-        "node",
-        f"if(best.pull > 0, best.target, xxhash64({step}, node)) AS target",
-        "bround(2 * (greatest(best.pull, 0) - stay), 12) AS gain",
+    Beside that, the ``modularity`` up to a constant, the greatest ``gain`` and the ``best`` node, which has it.
+    """
+    to_groups = arcs.join(nodes.selectExpr("node AS b", "label"), "b").selectExpr("a AS node", "label", "weight")
+    ties = sum_by(to_groups.union(nodes.selectExpr("node", "label", "0")), ["node", "label"], ["weight"])
+    others = "volume - if(target = label, degree, 0)"
+    options = store(
+        ties.withColumnRenamed("label", "target")
+        .join(sum_by(nodes, ["label"], ["degree"]).toDF("target", "volume"), "target")
+        .join(nodes, "node")
+        .withColumn("pull", F.expr(f"(weight - degree / {total}D * ({others})) / {total}D"))
+        .groupBy("node", "degree", "label")
+        .agg(
+            F.expr("max(if(target = label, pull, NULL)) AS stay"),
+            F.expr("max(if(target = label OR pull <= 0, NULL, struct(pull, target))) AS best"),
+        )
+        .selectExpr("node", "degree", "label", "stay", "best.target", "2 * (coalesce(best.pull, 0) - stay) AS gain")
     )
+    state = options.selectExpr("sum(stay) AS modularity", "max(gain) AS gain", "max(struct(gain, node)).node AS best")
+    return options, state.first()

@@ -1,35 +1,57 @@
 """Weighted PageRank."""
 
-from functools import partial
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.kernels.graphs import rank_nodes
 from curbline.operators.aggregates import with_group_value
-from curbline.workspace import checkpoint_with_total, fits_one_task
+from curbline.workspace import store, store_with_total
+
+_STEPS_PER_ROUND = 8
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-15) -> DataFrame:
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """Score each ``node`` by the links ``a`` to ``b`` with their ``weight``. The scores add up to 1.
 
     A node without outgoing weight spreads its score over all nodes. That only scales the solution, so the iteration
-    leaves it out and normalizes once at the end. It stops when a step adds less than ``tolerance`` of the total.
-    A graph that is counted and found small is iterated within a task, a larger one by checkpointed joins.
+    leaves it out, counts visits, and normalizes once at the end. The errors add up to about ``tolerance`` at most.
+
+    A round passes the visits that are still missing along the links several times, by joins, and is then stored. Its
+    steps are blended so as to leave the least missing (restarted GMRES; Saad and Schultz, 1986).
     """
-    # An idle link from each node to itself keeps nodes without links in the result.
+    # An idle link from each node to itself keeps nodes without links in the result, and carries their state along.
     idle = nodes.selectExpr("bigint(node) AS a", "bigint(node) AS b", "0 AS weight")
     totalled = with_group_value(idle.union(links.select("a", "b", "weight")), ["a"], "sum(weight)", "total")
-    shares, count = checkpoint_with_total(totalled.selectExpr("a", "b", "if(total > 0, weight / total, 0D) AS share"))
-    if fits_one_task(links.sparkSession, count):
-        solve = partial(rank_nodes, damping=damping, tolerance=tolerance)
-        return shares.coalesce(1).mapInArrow(solve, "node long, score double")
-
-    walk, total = checkpoint_with_total(nodes.selectExpr("bigint(node) AS a", "1D AS arriving", "1D AS visits"))
-    added = total
-    while added > tolerance * total:
-        passed_on = shares.join(walk, "a").groupBy("b").agg(F.expr(f"{damping}D * sum(arriving * share)"))
-        stepped = walk.drop("arriving").join(passed_on.toDF("a", "arriving"), "a")
-        walk, added = checkpoint_with_total(stepped.withColumn("visits", F.expr("visits + arriving")), "arriving")
-        total += added
-    return walk.selectExpr("a AS node", f"visits / {total}D AS score")
+    shares = store(totalled.selectExpr("a", "b", f"if(total > 0, {damping}D * weight / total, 0D) AS share"))
+    walk, count = store_with_total(nodes.selectExpr("bigint(node) AS a", "0D AS visits", "1D AS missing_0"))
+    missing = count
+    while missing > tolerance * (1 - damping) * count:
+        walk, missing = _blend(store(_pass_on(walk, shares)))
+    total = walk.selectExpr("sum(visits)").first()[0]
+    return walk.select(F.col("a").alias("node"), (F.col("visits") / F.lit(total)).alias("score"))
+
+
+def _pass_on(walk: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add ``missing_1``, ``missing_2`` and so on: how much of ``missing_0`` reaches each node in that many steps."""
+    for step in range(_STEPS_PER_ROUND):
+        own = (F.expr(f"max(if(a = b, {name}, NULL)) AS {name}") for name in walk.columns[1:])
+        arriving = F.expr(f"sum(missing_{step} * share) AS missing_{step + 1}")
+        walk = shares.join(walk, "a").groupBy("b").agg(*own, arriving).withColumnRenamed("b", "a")
+    return walk
+
+
+def _blend(walk: DataFrame) -> tuple[DataFrame, float]:
+    """The state after a round, and the total still missing. Plain steps are taken if they leave less than the blend."""
+    steps = range(_STEPS_PER_ROUND)
+    settled = [f"(missing_{step} - missing_{step + 1})" for step in steps]
+    products = walk.selectExpr(*(f"sum({x} * {y})" for x in settled for y in [*settled, "missing_0"])).first()
+    equations = np.reshape(products, (len(steps), -1))
+    blends = [np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0].tolist(), [1.0] * len(steps)]
+
+    def weighted(blend: list[float], columns: list[str]) -> str:
+        return " + ".join(f"{weight}D * {column}" for weight, column in zip(blend, columns))
+
+    rests = [f"missing_0 - ({weighted(blend, settled)})" for blend in blends]
+    missing, blend, rest = min(zip(walk.selectExpr(*(f"sum(abs({rest}))" for rest in rests)).first(), blends, rests))
+    visits = f"visits + {weighted(blend, [f'missing_{step}' for step in steps])}"
+    return walk.selectExpr("a", f"{visits} AS visits", f"{rest} AS missing_0"), missing

@@ -16,8 +16,6 @@ from curbline.functions.names import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.curbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-TASK_LINKS_SETTING = "spark.curbline.linksPerTask"
-DEFAULT_TASK_LINKS = 2_000_000
 
 _METRICS_WAIT_SECONDS = 5
 
@@ -104,11 +102,6 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if small else "merge")
 
 
-def fits_one_task(spark: SparkSession, links: int) -> bool:
-    """Say whether a graph with the counted number of links is small enough to be finished within one task."""
-    return links <= int(spark.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS)))
-
-
 def _with_total(keep: Callable[[DataFrame], DataFrame], df: DataFrame, amount: str) -> tuple[DataFrame, int | float]:
     total, observation = F.expr(f"coalesce(sum({amount}), 0) AS total"), Observation()
     kept = keep(df.observe(observation, total))

@@ -2,17 +2,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbline.session import SETTINGS
-from curbline.workspace import BROADCAST_LIMIT_SETTING, TASK_LINKS_SETTING
+from curbline.workspace import BROADCAST_LIMIT_SETTING
 from tests import odd_city
 from tests.support import supplied_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -31,7 +32,7 @@ def cramped_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
-    session.conf.set(TASK_LINKS_SETTING, "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

@@ -1,6 +1,7 @@
-"""Components, PageRank and communities, both within one task and by joins, against direct computation."""
+"""Components, PageRank and communities against direct computation."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from curbline.operators.components import connected_components
 from curbline.operators.pagerank import pagerank
 from curbline.plans.taxi.network import zone_flow_rank, zone_travel_communities
 from curbline.plans.taxi.sql import TRIPS
+from curbline.workspace import store_with_total
 from tests.support import assert_rows, frame, rows_of, run_sql, table_rows
 
 LINK_SCHEMA = "a long, b long, weight long"
@@ -64,11 +66,26 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert [row["count"] for row in sizes.collect()] == [200_001]
 
 
+def test_passes_over_a_chain_in_many_tasks_do_not_slow_down(spark, monkeypatch):
+    session, stored_at = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def timed(*arguments):
+        stored_at.append(time.monotonic())
+        return store_with_total(*arguments)
+
+    monkeypatch.setattr("curbline.operators.components.store_with_total", timed)
+    chain = session.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    assert_rows(connected_components(chain).groupBy("component", "size").count(), [(0, 100_001, 100_001)])
+    seconds = np.diff(stored_at)
+    assert 5 <= len(seconds) <= 25 and np.median(seconds[-3:]) < 3 * np.median(seconds[:3])
+
+
 def test_pagerank_solves_its_equation(either_spark):
     links = [(0, 1, 3), (0, 0, 1), (1, 2, 2), (1, 0, 5), (1, 0, 1), (3, 2, 1)]
     nodes = either_spark.range(5).toDF("node")
-    scores = pagerank(nodes, frame(either_spark, LINK_SCHEMA, links), damping=0.3, tolerance=1e-8)
-    assert_rows(scores, list(enumerate(solved_pagerank(matrix(links, 5), 0.3))))
+    scores = pagerank(nodes, frame(either_spark, LINK_SCHEMA, links))
+    assert_rows(scores, list(enumerate(solved_pagerank(matrix(links, 5), 0.85))))
 
 
 def test_zone_flow_rank_solves_its_equation(spark, either_folder):
@@ -89,6 +106,23 @@ def test_communities_untangle_bad_seeds(either_spark):
     assert_rows(result.drop("weight"), [(node, node // 4 * 4) for node in range(12)])
 
 
+def test_single_nodes_grow_into_cliques_and_halves_of_a_clique_merge(spark):
+    cliques = [(a, b, 2 if a // 4 == b // 4 else 1) for a in range(40) for b in range(a // 8 * 8, a)]
+    links = frame(spark, LINK_SCHEMA, [*cliques, *((first, (first + 9) % 40, 1) for first in range(0, 40, 8))])
+    # No single node would leave its half of a clique.
+    for seeds in ([], [(node, str(node // 4)) for node in range(40)]):
+        result = modularity_communities(links, frame(spark, "node long, seed string", seeds))
+        assert_rows(result.drop("weight"), [(node, node // 8 * 8) for node in range(40)])
+
+
+def test_graphs_without_links(spark):
+    links = frame(spark, LINK_SCHEMA, [])
+    assert_rows(connected_components(links), [])
+    assert_rows(modularity_communities(links, frame(spark, "node long, seed string", [])), [])
+    assert_rows(pagerank(spark.range(2).toDF("node"), links), [(0, 0.5), (1, 0.5)])
+    assert_rows(pagerank(spark.range(0).toDF("node"), links), [])
+
+
 def test_zone_communities_beat_boroughs_and_cannot_be_improved_by_one_move(spark, either_folder):
     boroughs = {zone["zone_id"]: zone["borough"] for zone in table_rows(either_folder, "zones")}
     communities = zone_travel_communities(spark, either_folder)
