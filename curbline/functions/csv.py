@@ -1,6 +1,7 @@
 """Fields of a CSV record that is already a value in a table.
 
-Unlike ``from_csv``, these need no fixed width, and they tell an empty field from a missing one.
+Unlike ``from_csv``, these need no fixed width, and they tell an empty field from a missing one. A quote opens a field
+only at the field's start. Anywhere else, and after the closing quote, it is plain text, as in ``a 5" pipe``.
 """
 
 from pyspark.sql import Column
@@ -8,9 +9,24 @@ from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 
-_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',((?:"{_WITHIN_QUOTES})?+[^,]*+)'
+_OPEN_END = rf'^(?:(?:"{_WITHIN_QUOTES}"|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z'
 _SPLIT = f"""if(contains({{0}}, '"'), regexp_extract_all(',' || {{0}}, r'{_FIELD}'), split({{0}}, ','))"""
-_UNQUOTE = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
+_INNER = "substr({0}, 2, length({0}) - 2)"
+_QUOTED_PART, _REST = (f"""regexp_extract({{0}}, r'(?s)"({_WITHIN_QUOTES})"?(.*)', {group})""" for group in (1, 2))
+_UNQUOTE = f"""CASE
+    WHEN NOT startswith({{0}}, '"') THEN {{0}}
+    WHEN endswith({{0}}, '"') AND NOT contains({_INNER}, '"') THEN {_INNER}
+    ELSE replace({_QUOTED_PART}, '""', '"') || {_REST}
+END"""
+
+
+def ends_within_quotes(line: str, starts_within: bool) -> Column:
+    """Whether the column ``line`` ends within a quoted field, given whether it starts within one."""
+    text = F.col(quoted(line))
+    from_field_start = F.concat(F.lit('"'), text) if starts_within else text
+    return F.when(text.contains('"'), from_field_start.rlike(_OPEN_END)).otherwise(starts_within)
 
 
 def raw_fields(record: str) -> Column:

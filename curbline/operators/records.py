@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.csv import fields, raw_fields, unquoted
+from curbline.functions.csv import ends_within_quotes, fields, raw_fields, unquoted
 from curbline.functions.names import literal, quoted
 from curbline.workspace import lookup_table
 
-_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2"""
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def file_headers(lines: DataFrame, *file_columns: str) -> DataFrame:
@@ -54,45 +54,76 @@ def fields_by_position(df: DataFrame, record: str, columns: Mapping[int, str]) -
     )
 
 
-def multiline_records(lines: DataFrame, block_lines: int = 16384) -> DataFrame:
+def multiline_records(lines: DataFrame, block_lines: int = 16384, as_read: bool = False) -> DataFrame:
     """Join the lines of records whose quoted fields span lines, giving ``file_name``, first ``line_no`` and ``record``.
 
-    A line continues a record when an odd number of quotes precedes it in its file. That running count is taken in two
-    levels: over one summary row per block of lines, then within each block. Before that, the lines with which a block
-    finishes an earlier record are handed to that record's block, so the text is shuffled only once.
-    Quotes must be balanced, as in any well-formed CSV file.
+    A line continues a record if it starts within a quoted field. That depends on all earlier lines, so every line is
+    read for both cases, and the outcomes are chained in two levels: over one summary row per block of lines, then
+    within each block. Before that, the lines with which a block finishes an earlier record are handed to that record's
+    block, so the text is shuffled only once.
+
+    Empty records and each file's first, its header, are left out. Lines are joined by line feeds, unless they are
+    ``as_read`` from a file: then they bring their own line ends, and empty ones may come before the header.
     """
-    marked = lines.selectExpr(
-        "file_name", "line_no", "line_text", f"line_no div {block_lines} AS block", f"{_ODD_QUOTES} AS flips"
+    marked = lines.select(
+        "file_name",
+        "line_no",
+        "line_text",
+        F.expr(f"line_no div {block_lines} AS block"),
+        ends_within_quotes("line_text", starts_within=False).alias("opens"),
+        ends_within_quotes("line_text", starts_within=True).alias("stays_open"),
+    )
+    may_be_header = r"line_text NOT IN ('\n', '\r\n', '\r')" if as_read else "true"
+    joint = "''" if as_read else r"'\n'"
+    text = f"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, {joint})"
+    in_order = "PARTITION BY file_name, home ORDER BY line_no"
+    return (
+        marked.join(lookup_table(_block_summaries(marked, may_be_header)), ["file_name", "block"])
+        .selectExpr("*", "if(line_no <= carried_until, opening_block, block) AS home")
+        .transform(_with_start_state, in_order)
+        .selectExpr("*", f"max(if(within, NULL, line_no)) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS first_line")
+        .groupBy("file_name", "home", "first_line")
+        .agg(F.expr(f"{text} AS record"), F.expr("max(line_no <=> header_no) AS is_header"))
+        .withColumn("record", F.expr(r"trim(TRAILING '\r\n' FROM record)" if as_read else "record"))
+        .where("NOT is_header AND record != ''")
+        .selectExpr("file_name", "first_line AS line_no", "record")
     )
-    earlier = "PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    blocks = (
+
+
+def _block_summaries(marked: DataFrame, may_be_header: str) -> DataFrame:
+    """Per block the file's ``header_no``, and until which line it carries on a record of which ``opening_block``."""
+    turns = "sort_array(collect_list(if(opens OR NOT stays_open, struct(line_no, opens, stays_open), NULL)))"
+    ends_open = f"aggregate({turns}, {{}}, (within, turn) -> if(within, turn.stays_open, turn.opens))"
+    in_order = "PARTITION BY file_name ORDER BY block"
+    return (
         marked.groupBy("file_name", "block")
         .agg(
-            F.expr("sum(flips) AS flips"),
-            F.expr("min(line_no) AS first_line"),
-            F.expr("coalesce(min(if(flips = 1, line_no, NULL)), max(line_no)) AS first_flip"),
+            F.expr(f"{ends_open.format('false')} AS opens"),
+            F.expr(f"{ends_open.format('true')} AS stays_open"),
+            F.expr(f"min(if({may_be_header}, line_no, NULL)) AS first_line"),
+            F.expr("min(if(stays_open, NULL, line_no)) AS first_close"),
+            F.expr("max(line_no) AS last_line"),
         )
+        .transform(_with_start_state, in_order)
         .selectExpr(
             "file_name",
             "block",
-            f"if(sum(flips) OVER ({earlier}) IS NULL, first_line, NULL) AS header_no",
-            f"if(sum(flips) OVER ({earlier}) % 2 = 1, first_flip, NULL) AS carried_until",
-            f"max(if(flips > 0, block, NULL)) OVER ({earlier}) AS opening_block",
+            f"min(first_line) OVER ({in_order}) AS header_no",
+            "if(within, coalesce(first_close, last_line), NULL) AS carried_until",
+            f"max(if(within AND first_close IS NULL, NULL, block)) OVER ({in_order} {_EARLIER}) AS opening_block",
         )
     )
-    so_far = "PARTITION BY file_name, home ORDER BY line_no ROWS UNBOUNDED PRECEDING"
-    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS record"
-    return (
-        marked.join(lookup_table(blocks), ["file_name", "block"])
-        .selectExpr("*", "if(line_no <= carried_until, opening_block, block) AS home")
-        .selectExpr("*", f"(sum(flips) OVER ({so_far}) - flips) % 2 = 0 AS begins")
-        .selectExpr("*", f"max(if(begins, line_no, NULL)) OVER ({so_far}) AS first_line")
-        .groupBy("file_name", "home", "first_line")
-        .agg(F.expr(text), F.expr("max(line_no <=> header_no) AS is_header"))
-        .where("NOT is_header AND record != ''")
-        .selectExpr("file_name", "first_line AS line_no", "record")
-    )
+
+
+def _with_start_state(rows: DataFrame, in_order: str) -> DataFrame:
+    """Add whether a line or block starts ``within`` quotes, from whether each earlier one ``opens`` or ``stays_open``.
+
+    Each of them keeps the state, flips it, or sets it whatever it was. So the last setting and the flips since decide.
+    """
+    flips = f"count_if(opens AND NOT stays_open) OVER ({in_order} {_EARLIER})"
+    setting = f"last_value(if(opens = stays_open, int(opens) + flips, NULL)) IGNORE NULLS OVER ({in_order} {_EARLIER})"
+    counted = rows.selectExpr("*", f"{flips} AS flips")
+    return counted.selectExpr("* EXCEPT (flips)", f"(coalesce({setting}, 0) + flips) % 2 = 1 AS within")
 
 
 def _below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:

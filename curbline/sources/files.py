@@ -1,6 +1,8 @@
 """CSV and text files."""
 
-from collections import Counter
+import csv
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -11,8 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from curbline.functions.csv import fields, raw_fields
 from curbline.functions.names import quoted
 from curbline.operators.records import fields_by_position, multiline_records
-from curbline.sources.sinks import write_table
-from curbline.workspace import fresh_folder, lookup_table
+from curbline.sources.folders import first_lines
+from curbline.workspace import lookup_table, store
 
 _FILE_NAME = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
@@ -30,23 +32,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layouts = [
         spark.read.csv(files, _file_schema(header, schema, files[0]), **options).select(*map(quoted, schema.names))
-        for header, files in _files_by_header(spark, path, telltale=schema.names[0])
+        for header, files in _files_by_header(spark, path)
     ]
     return reduce(DataFrame.union, layouts) if layouts else spark.createDataFrame([], schema)
 
 
 def read_csv_positional(
-    spark: SparkSession, path: str, columns: Mapping[int, str], multiline: bool = False, split_above: int = 512 << 20
+    spark: SparkSession, path: str, columns: Mapping[int, str], multiline: bool = False
 ) -> DataFrame:
     """Read the fields at the 0-based positions ``columns`` as text, skipping each file's header.
 
     Extra fields are ignored, an empty field is empty text, and only a field missing from a short record is null.
 
-    With ``multiline`` a quoted field may span lines. Spark's reader then gives each file to one task, so if one has
-    more than ``split_above`` bytes, the files are read as lines in parallel and the records put together from those.
+    With ``multiline`` a quoted field may span lines, and keeps its line ends as they are. Spark's reader would give
+    each such file to one task, so the files are read as lines in parallel and the records put together from those.
     """
-    if multiline and _listing(spark, path).where(f"length > {split_above}").take(1):
-        records = multiline_records(read_numbered_lines(spark, path))
+    if multiline:
+        records = multiline_records(read_numbered_lines(spark, path, keep_ends=True), as_read=True)
         return fields_by_position(records, "record", columns).select(*map(quoted, columns.values()))
 
     names = _usual_header(spark, path, at_least=max(columns) + 1)
@@ -65,13 +67,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name``, 0-based ``line_no`` and ``line_text``.
+def read_numbered_lines(spark: SparkSession, path: str, keep_ends: bool = False) -> DataFrame:
+    """Read text files as ``file_name``, 0-based ``line_no`` and ``line_text``, with its line end if ``keep_ends``.
 
     Large files are still split among tasks: the lines of each split are counted, which gives its offset.
     """
+    text = spark.read.text(path, lineSep="\n") if keep_ends else read_lines(spark, path)
+    ended = r"explode(if(contains(value, '\r'), split(value || '\n', '(?<=\r)(?!\n)'), array(value || '\n')))"
+    origin = f"{_FILE_NAME} AS file_name", "_metadata.file_block_start AS split"
+    lines = text.selectExpr(*origin, f"{ended if keep_ends else 'value'} AS line_text")
     # Stored first, because a second scan may be split differently once executors have come or gone.
-    lines = write_table(_with_origin(read_lines(spark, path)), fresh_folder(spark, "lines"))
+    lines = store(lines.withColumn("serial", F.monotonically_increasing_id()))
     earlier_splits = "PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         lines.groupBy("file_name", "split")
@@ -82,21 +88,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
-    """Lines with their file, the start of their split, and a number that rises by one from line to line in it."""
-    return lines.selectExpr(
-        f"{_FILE_NAME} AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-    )
-
-
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``length`` of the files that are not empty, without reading them."""
-    return spark.read.format("binaryFile").load(path).selectExpr(f"{_FILE_NAME} AS file_name", "length")
-
-
 def _usual_header(spark: SparkSession, path: str, at_least: int) -> list[str]:
     """The first file's header, with a position in place of each name that is lacking or ambiguous."""
     header = [name for row in read_lines(spark, path).select(fields("value")).take(1) for name in row[0]]
@@ -105,17 +96,12 @@ def _usual_header(spark: SparkSession, path: str, at_least: int) -> list[str]:
     return [name if name and uses[name.lower()] == 1 else f"_field_{at}" for at, name in enumerate(header)]
 
 
-def _files_by_header(spark: SparkSession, path: str, telltale: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with its files, which is no more than the file listing that Spark holds anyway.
-
-    Only lines with the column name ``telltale`` in them are looked at, so this costs a plain scan of the text.
-    """
-    mentions = F.lower("value").contains(telltale.lower().replace('"', '""'))
-    candidates = _with_origin(read_lines(spark, path).where("_metadata.file_block_start = 0").where(mentions))
-    headers = candidates.groupBy("file_name").agg(F.expr("min_by(line_text, serial) AS header"))
-    files = _listing(spark, path).join(headers, "file_name", "left").fillna("", ["header"])
-    exact_path = F.regexp_replace("file_name", r"[\\*?\[\]{}]", r"\\$0")
-    return sorted(files.groupBy(fields("header")).agg(F.sort_array(F.collect_list(exact_path))).collect())
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header with its files, which is no more than the file listing that Spark holds anyway."""
+    files = defaultdict(list)
+    for name, header in first_lines(read_lines(spark, path)).items():
+        files[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name))
+    return sorted(zip((next(csv.reader([header])) for header in files), files.values()))
 
 
 def _file_schema(header: list[str], wanted: StructType, file: str) -> StructType:

@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILES_OPEN_AT_ONCE = 32
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether there is a file or folder at ``path``."""
@@ -48,6 +51,23 @@ def parquet_layout(table: DataFrame, max_files: int) -> list[tuple[int, int]]:
     return layout
 
 
+def first_lines(text: DataFrame) -> dict[str, str]:
+    """The first line that is not blank of each file behind ``text`` that has one, without reading any further."""
+    spark, jvm = text.sparkSession, text.sparkSession._jvm
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    streams, path_of = jvm.org.apache.spark.sql.execution.datasources.CodecStreams, jvm.org.apache.hadoop.fs.Path
+    buffered, decoded = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+
+    def first_line(name: str) -> str | None:
+        with closing(buffered(decoded(streams.createInputStream(settings, path_of(name)), "UTF-8"))) as reader:
+            lines = (line.removeprefix("﻿") for line in iter(reader.readLine, None))
+            return next(filter(str.strip, lines), None)
+
+    names = sorted(map(unquote, text.inputFiles()))
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return {name: line for name, line in zip(names, pool.map(first_line, names)) if line}
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     resolved = context._jvm.org.apache.hadoop.fs.Path(path)

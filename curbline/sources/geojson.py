@@ -10,6 +10,8 @@ from curbline.functions.names import quoted
 
 ZONE_PROPERTIES = ("borough", "neighborhood")
 
+# The names and EPSG codes of longitude and latitude on WGS 84 and on NAD83.
+_IN_DEGREES = r"CRS:?8[34]|\b(4326|4269)\b"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
@@ -36,17 +38,25 @@ def explode_features(
     """Replace a column of feature collections by one row per feature, with ``properties`` and ``geometry``.
 
     Text that is not a feature collection gives no rows. A feature that is not an area keeps its ``position``, with a
-    null geometry. Third coordinates are dropped.
+    null geometry. Third coordinates are dropped. A collection whose ``crs`` is not longitude and latitude is an error.
+    One task cuts a collection into features, and all cores parse them.
     """
     property_types = ", ".join(f"{quoted(name)}: string" for name in properties)
     feature_type = f"properties struct<{property_types}>, geometry {GEOJSON_GEOMETRY_TYPE}"
     others = [quoted(name) for name in df.columns if name != text]
     # Features stay text at first, so that a malformed one cannot void its neighbors or shift their positions.
-    collection = F.from_json(quoted(text), "type string, features array<string>, _broken string", _STRICT_JSON)
-    features = "if(_collection.type = 'FeatureCollection' AND _collection._broken IS NULL, _collection.features, NULL)"
+    members = "type string, crs string, features array<string>, _broken string"
+    collection = F.from_json(quoted(text), members, _STRICT_JSON)
+    system = "coalesce(get_json_object(_collection.crs, '$.properties.name'), _collection.crs)"
+    features = f"""CASE
+        WHEN NOT _collection.type <=> 'FeatureCollection' OR _collection._broken IS NOT NULL THEN NULL
+        WHEN _collection.crs IS NULL OR _collection.crs RLIKE r'{_IN_DEGREES}' THEN _collection.features
+        ELSE raise_error('Zones must be given in longitude and latitude, not ' || {system})
+    END"""
     return (
         df.select(*others, collection.alias("_collection"))
         .selectExpr(*others, f"posexplode({features}) AS (_index, _feature)")
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, F.xxhash64("_index", "_feature"))
         .withColumn("_feature", F.from_json("_feature", feature_type))
         .select(*others, "_index", "_feature.*")
         .withColumn("geometry", geojson_area("geometry"))

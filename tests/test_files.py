@@ -1,12 +1,13 @@
 """Readers and writers. The broken records are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from curbline.operators.records import multiline_records
 from curbline.sources.files import read_csv, read_csv_positional, read_numbered_lines
@@ -56,7 +57,7 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert table.dtypes == [("id", "int"), ("fine", "double"), ("street", "string")]
 
 
-@pytest.mark.parametrize("options", [{}, {"multiline": True}, {"multiline": True, "split_above": 0}])
+@pytest.mark.parametrize("options", [{}, {"multiline": True}])
 def test_positional_csv_tells_empty_from_missing(spark, tmp_path, options):
     files = {"a.csv": 'h\n1,x,a\n2,"x,y",\n3,x\n\n,x,,extra\n', "b.csv": 'h,h,h,h\n5,x,"""q""",extra\n6,"x,y"'}
     table = read_csv_positional(spark, write_files(tmp_path, files), {2: "last", 0: "first"}, **options)
@@ -69,10 +70,41 @@ def test_a_large_multiline_file_is_split_without_breaking_a_record(splitting_spa
     out = io.StringIO()
     csv.writer(out).writerows([("id", "story"), *records])
     folder = write_files(tmp_path, {"a.csv": out.getvalue()})
-    table = read_csv_positional(splitting_spark, folder, {0: "id", 1: "story"}, multiline=True, split_above=100)
+    table = read_csv_positional(splitting_spark, folder, {0: "id", 1: "story"}, multiline=True)
     assert_rows(table, records)
 
 
+def test_stray_quotes_and_line_ends_are_read_as_by_the_csv_module_at_any_split(spark, splitting_spark, tmp_path):
+    rng = random.Random(3)
+    parts = ["a", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", " "]
+    files = {f"{n}.csv": "h\n" + "".join(rng.choices(parts, k=300)) + "z" for n in range(4)}
+    files["pipes.csv"] = '\n\r\nid,part\r\n1,a 5" pipe\r\n2,"two\r\nlines\rhere"\r\n' + "3,plain\r\n" * 50
+    records = [record for text in files.values() for record in [*filter(None, csv.reader(io.StringIO(text, "")))][1:]]
+    for session in (spark, splitting_spark):
+        table = read_csv_positional(session, write_files(tmp_path, files), dict(enumerate("abc")), multiline=True)
+        assert_rows(table, [(*record, None, None)[:3] for record in records])
+
+
+@pytest.mark.parametrize("block_lines", [1, 4, 1000])
+def test_stray_quotes_merge_no_records_wherever_blocks_end(spark, block_lines):
+    rng = random.Random(4)
+    texts = ["header", *("".join(rng.choices('a,"', k=rng.randrange(6))) for _ in range(400))]
+    reader = csv.reader(f"{text}\n" for text in texts)
+    ends = [reader.line_num for _ in reader]
+    expected = [("a.csv", first, "\n".join(texts[first:end])) for first, end in zip(ends, ends[1:]) if texts[first]]
+    table = frame(spark, "file_name string, line_no long, line_text string", [("a.csv", *x) for x in enumerate(texts)])
+    assert_rows(multiline_records(table, block_lines), expected)
+
+
+def test_finding_the_headers_starts_no_job_and_opens_compressed_files(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"\nstreet,id\nA,1\n"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=0)
+    table = read_csv(spark, write_files(tmp_path, {"b.csv": "id,street\n2,B\n"}), "id int, street string")
+    assert max(jobs(), default=0) == before
+    assert_rows(table, [(1, "A"), (2, "B")])
+
+
 def test_lines_are_numbered_across_splits(splitting_spark, tmp_path):
     files = {"a.csv": [f"line {n}" * (n % 4) for n in range(60)], "b.csv": ["only"], "c.csv": ["x" * 300, "y"]}
     folder = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
@@ -119,6 +151,18 @@ def test_zones_from_one_file_or_several(spark, tmp_path):
         read_zones(spark, several)
 
 
+def test_features_are_parsed_in_many_tasks_and_must_be_in_degrees(spark, tmp_path):
+    def zones(system):
+        crs = {"type": "name", "properties": {"name": system}}
+        text = json.dumps({"type": "FeatureCollection", "crs": crs, "features": [{"type": "Feature"}] * 50})
+        return read_zones(spark, write_files(tmp_path / system[-4:], {"a.geojson": text}))
+
+    tasks = zones("urn:ogc:def:crs:OGC:1.3:CRS84").selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 50 and len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+    with pytest.raises(SparkRuntimeException, match="longitude and latitude, not EPSG:2263"):
+        zones("EPSG:2263").collect()
+
+
 def test_csv_is_quoted_only_where_needed_and_never_overwritten(spark, tmp_path):
     table = frame(spark, "a string, b string, c string, d string, e string", [("x, y", 'q"', " pad ", "", None)])
     write_csv(table, str(tmp_path / "out"))
