@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         "segments", segment_report, violations="ticket CSV files", centerlines="street map CSV file", output=output
     )
     segments.add_argument("--legacy", action="store_true", help="reproduce the figures of the legacy report")
+    segments.add_argument("--aliases", help="CSV file of county spellings and their borough codes")
 
     destinations = command(
         "destinations", destination_report, trips="yellow trip CSV files", zones=zones, output=output
@@ -59,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     pickups.add_argument("--hour", type=int, choices=range(24), default=10, metavar="HOUR", help="default: 10")
     pickups.add_argument("--rejects", help=_REJECTS_HELP)
 
+    for zoned in (destinations, pickups):
+        zoned.add_argument("--id-property", help="property with each zone's id, for a layer in several files")
+        zoned.add_argument("--skip-zones", type=int, nargs="+", default=(), metavar="ID", help="zones to leave out")
+
     command("words", word_report, text="UTF-8 text files", output=output)
 
     land = command("land", landing, files="delivered CSV files", data_dir="folder of tables")
@@ -82,6 +87,8 @@ def _add_reports(parser: argparse.ArgumentParser) -> None:
 
 
 def _option_like(default: object) -> dict:
+    if default is False:
+        return {"action": "store_true"}
     parse = {int: int, float: float, date: date.fromisoformat}.get(type(default), str)
     return {"type": parse, "nargs": "+" if isinstance(default, tuple) else None, "help": "default: %(default)s"}
 

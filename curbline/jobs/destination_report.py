@@ -1,5 +1,7 @@
 """The most frequent drop-off neighborhoods for each pickup borough."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,29 @@ from curbline.sources.geojson import read_zones
 from curbline.sources.layouts import TRIP_FIELDS
 from curbline.sources.sinks import write_csv
 from curbline.sources.tables import read_table
+from curbline.workspace import checkpoint
 
 
 def run(
-    spark: SparkSession, trips: str, zones: str, output: str, k: int = 3, rejects: str | None = None
+    spark: SparkSession,
+    trips: str,
+    zones: str,
+    output: str,
+    k: int = 3,
+    rejects: str | None = None,
+    id_property: str | None = None,
+    skip_zones: Sequence[int] = (),
 ) -> dict[str, int]:
     """Read yellow trip CSV files and a GeoJSON zone layer, and write the report to the new folder ``output``.
 
     Rows with unreadable coordinates are skipped, counted in the result, and written to ``rejects`` if that is given.
+    Trips that start or end in one of ``skip_zones`` are not counted.
     """
     require_new(spark, output, rejects)
     records = read_csv_positional(spark, trips, {TRIP_FIELDS["yellow"][name]: name for name in COORDINATES})
-    parsed = parse_decimals(records.selectExpr("*", "struct(*) AS raw"), COORDINATES)
-    for end in BOTH_ENDS:
-        parsed = make_points(parsed, f"{end}_lon", f"{end}_lat", f"{end}_")
-    screen = Screen(parsed, {f"unreadable {end} position": F.isnull(f"{end}_x") for end in BOTH_ENDS})
-    write_report(top_destinations(screen.accepted, read_zones(spark, zones), k, cell_feet=None), output)
+    screen = _screen(parse_decimals(records.selectExpr("*", "struct(*) AS raw"), COORDINATES))
+    layer = read_zones(spark, zones, id_property=id_property)
+    write_report(top_destinations(screen.accepted, layer, k, cell_feet=None, skip_zones=skip_zones), output)
     return screen.report(rejects)
 
 
@@ -40,13 +49,24 @@ def write_report(report: DataFrame, output: str) -> None:
     write_csv(sort_by(report, ["borough"]), output)
 
 
-def top_destinations_by_borough(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def top_destinations_by_borough(
+    spark: SparkSession, data_dir: str, output: str | None = None, rejects: str | None = None
+) -> DataFrame:
     """The three most frequent drop-off neighborhoods of the yellow trips from each borough, side by side.
 
-    This is :func:`run` for a folder of tables. The report is also written if ``output`` is given.
+    This is :func:`run` for a folder of tables. Skipped rows are counted in the log. The report is also written if
+    ``output`` is given.
     """
-    require_new(spark, output)
-    report = top_destinations(read_table(spark, data_dir, "yellow_trips"), read_zone_layer(spark, data_dir))
+    require_new(spark, output, rejects)
+    screen = _screen(read_table(spark, data_dir, "yellow_trips"))
+    report = checkpoint(top_destinations(screen.accepted, read_zone_layer(spark, data_dir)))
+    screen.report(rejects)
     if output:
         write_report(report, output)
     return report
+
+
+def _screen(trips: DataFrame) -> Screen:
+    for end in BOTH_ENDS:
+        trips = make_points(trips, f"{end}_lon", f"{end}_lat", f"{end}_")
+    return Screen(trips, {f"unreadable {end} position": F.isnull(f"{end}_x") for end in BOTH_ENDS})

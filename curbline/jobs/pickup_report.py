@@ -1,5 +1,7 @@
 """Green taxi pickups per zone in one hour of the day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from curbline.operators.screening import Screen
 from curbline.operators.spatial import make_points
 from curbline.plans.taxi.demand import zone_pickups
 from curbline.plans.taxi.trips import PICKUP, with_times
-from curbline.plans.zones.layers import read_zone_layer
+from curbline.plans.zones.layers import EDGE_CELL_FEET, read_zone_layer
 from curbline.sources.files import read_csv_positional
 from curbline.sources.folders import require_new
 from curbline.sources.geojson import read_zones
@@ -17,31 +19,51 @@ from curbline.sources.layouts import TRIP_FIELDS
 from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint
 
+_POSITION = ["pickup_lon", "pickup_lat"]
+
 
-def run(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: str | None = None) -> None:
+def run(spark: SparkSession, trips: str, zones: str, **options) -> None:
     """Read green trip CSV files and a GeoJSON zone layer, and print a line ``zone_id,pickups`` for each zone."""
-    counts = count_pickups(spark, trips, zones, hour, rejects)
-    for zone_id, pickups in sort_by(counts, ["zone_id"]).toLocalIterator():
+    for zone_id, pickups in sort_by(count_pickups(spark, trips, zones, **options), ["zone_id"]).toLocalIterator():
         print(f"{zone_id},{pickups}")
 
 
-def count_pickups(spark: SparkSession, trips: str, zones: str, hour: int = 10, rejects: str | None = None) -> DataFrame:
-    """Compute the counts that :func:`run` prints.
+def count_pickups(
+    spark: SparkSession,
+    trips: str,
+    zones: str,
+    hour: int = 10,
+    rejects: str | None = None,
+    id_property: str | None = None,
+    skip_zones: Sequence[int] = (),
+) -> DataFrame:
+    """Compute the counts that :func:`run` prints, for all zones but ``skip_zones``.
 
     Rows with an unreadable time or position are skipped, counted in the log, and written to ``rejects`` if given.
     """
     require_new(spark, rejects)
-    position = ["pickup_lon", "pickup_lat"]
-    columns = {TRIP_FIELDS["green"][name]: name for name in ["pickup_datetime", *position]}
+    columns = {TRIP_FIELDS["green"][name]: name for name in ["pickup_datetime", *_POSITION]}
     records = read_csv_positional(spark, trips, columns)
-    parsed = with_times(parse_decimals(records.selectExpr("*", "struct(*) AS raw"), position), PICKUP)
+    parsed = parse_decimals(records.selectExpr("*", "struct(*) AS raw"), _POSITION)
+    counts = _screened_counts(parsed, read_zones(spark, zones, id_property=id_property), hour, None, rejects)
+    return counts.where(~F.col("zone_id").isin(*skip_zones))
+
+
+def zone_pickups_in_hour(spark: SparkSession, data_dir: str, hour: int = 10, rejects: str | None = None) -> DataFrame:
+    """Green pickups per zone in one hour of the day, on any date. Zones that share a name stay apart.
+
+    This is :func:`count_pickups` for a folder of tables.
+    """
+    require_new(spark, rejects)
+    trips, zones = read_table(spark, data_dir, "green_trips"), read_zone_layer(spark, data_dir)
+    return _screened_counts(trips, zones, hour, EDGE_CELL_FEET, rejects)
+
+
+def _screened_counts(
+    trips: DataFrame, zones: DataFrame, hour: int, cell_feet: float | None, rejects: str | None
+) -> DataFrame:
     defects = {"unreadable time": F.isnull("pickup_time"), "unreadable position": F.isnull("x")}
-    screen = Screen(make_points(parsed, *position), defects)
-    counts = checkpoint(zone_pickups(screen.accepted, read_zones(spark, zones), hour, cell_feet=None))
+    screen = Screen(make_points(with_times(trips, PICKUP), *_POSITION), defects)
+    counts = checkpoint(zone_pickups(screen.accepted, zones, hour, cell_feet))
     screen.report(rejects)
     return counts
-
-
-def zone_pickups_in_hour(spark: SparkSession, data_dir: str, hour: int = 10) -> DataFrame:
-    """Green pickups per zone in one hour of the day, on any date. Zones that share a name stay apart."""
-    return zone_pickups(read_table(spark, data_dir, "green_trips"), read_zone_layer(spark, data_dir), hour)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.operators.cleaning import drop_incomplete, project
+from curbline.operators.cleaning import drop_incomplete, fold_case, project
 from curbline.operators.ranking import sort_by
 from curbline.plans.parking import trends
 from curbline.plans.parking.streets import LEFT, NAMES, RIGHT, read_centerlines
@@ -11,8 +11,8 @@ from curbline.sources.files import read_csv
 from curbline.sources.folders import require_new
 from curbline.sources.layouts import VIOLATION_HEADERS
 from curbline.sources.sinks import write_csv
-from curbline.sources.tables import read_dimension, read_table
-from curbline.workspace import fresh_folder
+from curbline.sources.tables import SCHEMAS, read_dimension, read_table
+from curbline.workspace import fresh_folder, lookup_table
 
 _TICKET_COLUMNS = {header: name for header, name in VIOLATION_HEADERS.items() if name in REQUIRED}
 _TICKET_SCHEMA = ", ".join(f"`{header}` string" for header in _TICKET_COLUMNS)
@@ -20,15 +20,27 @@ _CENTERLINE_SCHEMA = "physicalid bigint, borocode int, " + ", ".join(f"{c} strin
 _LEGACY = {"strip_letters": False, "dedupe": "count_vector"}
 
 
-def run(spark: SparkSession, violations: str, centerlines: str, output: str, legacy: bool = False) -> None:
+def run(
+    spark: SparkSession,
+    violations: str,
+    centerlines: str,
+    output: str,
+    legacy: bool = False,
+    aliases: str | None = None,
+) -> None:
     """Read ticket and street map CSV files, and write the report to the new folder ``output``.
 
-    Tickets that lack a date, county, house number or street are dropped, as are segments without an id.
+    Tickets that lack a date, county, house number or street are dropped, as are segments without an id. ``aliases`` is
+    a CSV file of each county ``spelling`` and its ``borocode``, to be used in place of the built-in list.
     """
     require_new(spark, output)
     tickets = project(read_csv(spark, violations, _TICKET_SCHEMA), _TICKET_COLUMNS)
     segments = drop_incomplete(read_csv(spark, centerlines, _CENTERLINE_SCHEMA), ["physicalid"])
-    write_report(trends.segment_violation_trends(tickets, segments, **(_LEGACY if legacy else {})), output)
+    options = dict(_LEGACY) if legacy else {}
+    if aliases:
+        spellings = fold_case(read_csv(spark, aliases, SCHEMAS["county_aliases"]), ["spelling"])
+        options["aliases"] = lookup_table(spellings.distinct())
+    write_report(trends.segment_violation_trends(tickets, segments, **options), output)
 
 
 def write_report(report: DataFrame, output: str) -> None:

@@ -22,14 +22,21 @@ from curbline.sources.tables import read_dimension, read_table
 LONGEST_TRIP_SECONDS = 3 * 3600
 
 
-def flows(trips: DataFrame, zones: DataFrame, by: Sequence[str] = (), index: ZoneIndex | None = None) -> DataFrame:
+def flows(
+    trips: DataFrame,
+    zones: DataFrame,
+    by: Sequence[str] = (),
+    index: ZoneIndex | None = None,
+    skip_zones: Sequence[int] = (),
+) -> DataFrame:
     """Count the ``trips`` between zones by pickup ``borough``, ``by`` and drop-off ``neighborhood``.
 
     Trips are counted by zone ids and named afterwards, so zones that share a name merge. Pass the ``index`` of the
-    zones to reuse it.
+    zones to reuse it. Trips that start or end in one of ``skip_zones`` are left out.
     """
     located = locate(trips, index or zone_index(zones), BOTH_ENDS)
     pairs = count_by(located, [*by, "pickup_zone", "dropoff_zone"], "trips")
+    pairs = pairs.where(~F.col("pickup_zone").isin(*skip_zones) & ~F.col("dropoff_zone").isin(*skip_zones))
     return sum_by(with_end_names(pairs, zones), ["borough", *by, "neighborhood"], ["trips"])
 
 
@@ -40,10 +47,14 @@ def rank_destinations(counts: DataFrame, k: int = 3, by: Sequence[str] = ()) ->
 
 
 def top_destinations(
-    trips: DataFrame, zones: DataFrame, k: int = 3, cell_feet: float | None = EDGE_CELL_FEET
+    trips: DataFrame,
+    zones: DataFrame,
+    k: int = 3,
+    cell_feet: float | None = EDGE_CELL_FEET,
+    skip_zones: Sequence[int] = (),
 ) -> DataFrame:
     """One row per pickup borough, with its ``k`` most frequent drop-off neighborhoods and their trips."""
-    ranked = rank_destinations(flows(trips, zones, index=zone_index(zones, cell_feet)), k)
+    ranked = rank_destinations(flows(trips, zones, index=zone_index(zones, cell_feet), skip_zones=skip_zones), k)
     return widen_ranked(ranked, ["borough"], ["neighborhood", "trips"], "place", k)
 
 

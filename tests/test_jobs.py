@@ -9,7 +9,7 @@ from curbline.cli import main
 from curbline.jobs import complaint_report
 from curbline.sources.sinks import ACCEPTED, QUARANTINE
 from tests.odd_city import position, square
-from tests.support import assert_rows, write_files, written_lines
+from tests.support import add_rows, assert_rows, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +54,9 @@ def test_segment_report(tmp_path):
     assert written_lines(tmp_path / "out") == ["9,1,0,0,0,0,-0.2", "10,0,0,0,0,1,0.2"]
     main([*command, str(tmp_path / "legacy"), "--legacy"])
     assert written_lines(tmp_path / "legacy") == ["10,0,0,0,0,1,0.2"]
+    aliases = write_files(tmp_path / "aliases", {"a.csv": "borocode,spelling\n3,K\n3,k\n"})
+    main([*command, str(tmp_path / "aliased"), "--aliases", aliases])
+    assert written_lines(tmp_path / "aliased") == ["9,1,0,0,0,0,-0.2"]
 
 
 def test_destination_report(spark, tmp_path, zones, caplog):
@@ -66,6 +69,8 @@ def test_destination_report(spark, tmp_path, zones, caplog):
     assert "Skipped 2 rows: unreadable pickup position" in caplog.text
     rejected = spark.read.parquet(str(tmp_path / "rejects"))
     assert_rows(rejected.select("raw.pickup_lon"), [("n/a",), (str(DOCK[0]),), (None,)])
+    main(["destinations", files, zones, str(tmp_path / "partial"), "--skip-zones", "1"])
+    assert written_lines(tmp_path / "partial") == ["South,Dock,1,,,,"]
 
 
 def test_pickup_report(tmp_path, zones, capsys, caplog):
@@ -76,6 +81,8 @@ def test_pickup_report(tmp_path, zones, capsys, caplog):
     assert capsys.readouterr().out == "0,2\n1,1\n"
     assert "Skipped 1 rows: unreadable time" in caplog.text
     assert "Skipped 1 rows: unreadable position" in caplog.text
+    main(["pickups", files, zones, "--skip-zones", "0"])
+    assert capsys.readouterr().out == "1,1\n"
 
 
 def test_pickup_report_with_a_zone_the_size_of_a_continent(tmp_path, capsys):
@@ -97,6 +104,20 @@ def test_complaint_report_with_free_form_dates(tmp_path):
     assert written_lines(tmp_path / "out") == ["card,2011,1,1,100", *COMPLAINT_REPORT]
 
 
+def test_free_form_dates_leave_valid_ones_as_they_are(tmp_path):
+    dates = ["3/5/75", "March 5, 2011", "unknown"]
+    add_rows(tmp_path, "complaints", [{"date_received": date, "product": "Card"} for date in dates])
+    main(["report", "complaint_concentration", str(tmp_path), str(tmp_path / "out"), "--free-form"])
+    assert written_lines(tmp_path / "out") == ["card,2011,1,1,100", "card,2075,1,1,100"]
+
+
+@pytest.mark.parametrize("name", ["complaint_concentration", "top_destinations_by_borough", "zone_pickups_in_hour"])
+def test_reports_from_tables_say_what_they_skip(spark, odd, tmp_path, caplog, name):
+    main(["report", name, odd, str(tmp_path / "out"), "--rejects", str(tmp_path / "rejects")])
+    skipped = spark.read.parquet(str(tmp_path / "rejects")).groupBy("reason").count().collect()
+    assert skipped and all(f"Skipped {count} rows: {reason}" in caplog.text for reason, count in skipped)
+
+
 def test_word_report(tmp_path):
     files = write_files(tmp_path / "in", {"a.txt": "The cat  the\n\ncat,\tcat\xa0the\n", "b.txt": "it's \\ é"})
     main(["words", files, str(tmp_path / "out")])
