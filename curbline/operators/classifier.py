@@ -1,57 +1,77 @@
 """Text classification by multinomial naive Bayes, as joins and sums."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 from curbline.functions.text import terms
 from curbline.operators.aggregates import count_by
-from curbline.workspace import checkpoint, lookup_table
+from curbline.operators.cleaning import with_computed
+from curbline.operators.skew import HotKeys
+from curbline.workspace import checkpoint, checkpoint_with_total, store_and_measure
 
 _SMOOTHING = 0.1
 # Log weights are summed as integers at this scale, so the order of summation cannot sway a prediction.
 _SCALE = 1_000_000
-# Every text is given this term, which no real term equals. Its counts are the sizes of the classes.
-_ANY_TEXT = ""
+_MOST_LABELS = 10_000
+_ONE_TEXT_IN_TO_SPOT_HOT_TERMS = 100
 
 
 def classify_texts(training: DataFrame, rows: DataFrame, key: str, text: str, label: str) -> DataFrame:
     """Learn ``label`` from the ``text`` of ``training``, and add the ``predicted`` label to ``rows``.
 
     ``key`` identifies a row. A term counts once per text. The model has one row per term and label that occur
-    together, and is broadcast only if its measured size allows. Without training rows the prediction is null.
+    together. It is broadcast if its measured size allows, and otherwise the frequent terms are salted. There may be
+    10,000 labels. Without training rows the prediction is null.
     """
-    labelled = _distinct_terms(training, f"{quoted(label)} AS _label", text)
-    counts = checkpoint(count_by(labelled, ["_term", "_label"]))
-    weights = counts.selectExpr(
-        "_term",
-        "_label",
-        _scaled(f"ln(if(_term = '{_ANY_TEXT}', n, 1 + n / {_SMOOTHING}D))", "_weight"),
-    )
-    vocabulary = counts.select(F.count_distinct("_term")).scalar()
-    costs = (
-        counts.groupBy("_label")
-        .agg(F.expr("sum(n) AS n"))
-        .withColumn("vocabulary", vocabulary)
-        .selectExpr("_label", _scaled(f"ln(n / {_SMOOTHING}D + vocabulary)", "_cost_per_term"))
-    )
-    best = (
-        _distinct_terms(rows, f"{quoted(key)} AS _key", text)
-        .join(lookup_table(weights), "_term")
+    labelled = _with_terms(training, f"{quoted(label)} AS _label", text).where("_label IS NOT NULL")
+    counts = checkpoint(count_by(labelled.selectExpr("explode(_terms) AS _term", "_label"), ["_term", "_label"]))
+    weights = counts.selectExpr("xxhash64(_term) AS _term", "_label", _scaled(f"ln(1 + n / {_SMOOTHING}D)", "_weight"))
+
+    texts = _with_terms(rows, f"{quoted(key)} AS _key", text)
+    evidence = (
+        _weigh_terms(texts, weights)
         .groupBy("_key", "_label")
-        .agg(F.expr("sum(_weight) AS _evidence"), F.expr("max(_length) AS _length"))
-        .join(costs, "_label")
+        .agg(F.expr("sum(_weight) AS _weight"))
         .groupBy("_key")
-        .agg(F.expr("max(struct(_evidence - _length * _cost_per_term, _label))._label AS predicted"))
+        .agg(F.expr("map_from_entries(collect_list(struct(_label, _weight))) AS _evidence"))
+    )
+    score = "class.prior + coalesce(try_element_at(_evidence, class.label), 0) - _length * class.cost_per_term"
+    return (
+        rows.join(evidence, F.expr(f"_key = {quoted(key)}"), "left")
+        .transform(with_computed, {"_length": F.greatest(F.size(F.array_distinct(terms(text))), F.lit(0))})
+        .withColumn("_classes", _classes(labelled, counts))
+        .withColumn("predicted", F.expr(f"array_max(transform(_classes, class -> struct({score}, class.label))).label"))
+        .drop("_key", "_evidence", "_length", "_classes")
     )
-    return rows.join(best, F.expr(f"_key = {quoted(key)}"), "left").drop("_key")
 
 
-def _distinct_terms(df: DataFrame, carried: str, text: str) -> DataFrame:
-    listed = df.select(F.expr(carried), F.array_distinct(terms(text)).alias("_terms"))
-    return listed.selectExpr(
-        "* EXCEPT (_terms)", "size(_terms) AS _length", f"explode(array_append(_terms, '{_ANY_TEXT}')) AS _term"
-    )
+def _classes(labelled: DataFrame, counts: DataFrame) -> Column:
+    """An array of each ``label`` with its log ``prior`` and the ``cost_per_term`` that normalizes its weights."""
+    sizes = labelled.selectExpr("_label", "1L AS texts", "1L AS n").union(counts.selectExpr("_label", "0L", "n"))
+    vocabulary = counts.select(F.count_distinct("_term")).first()[0] + 1
+    cost = _scaled(f"ln(sum(n) / {_SMOOTHING}D + {vocabulary})", "cost_per_term")
+    classes = sizes.groupBy(F.expr("_label AS label")).agg(F.expr(_scaled("ln(sum(texts))", "prior")), F.expr(cost))
+    classes, count = checkpoint_with_total(classes)
+    if count > _MOST_LABELS:
+        raise ValueError(f"There are {count} labels, but every task has to hold them all: at most {_MOST_LABELS}.")
+    return classes.selectExpr("collect_list(struct(*))").scalar()
+
+
+def _weigh_terms(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    def mentions(some: DataFrame) -> DataFrame:
+        listed = some.selectExpr("_key", "explode(_terms) AS _term")
+        return listed.selectExpr("_key", "xxhash64(_key) AS _salt", "xxhash64(_term) AS _term")
+
+    weights, small = store_and_measure(weights)
+    if small:
+        return mentions(texts).join(F.broadcast(weights), "_term")
+    hot = HotKeys(mentions(texts.where(f"xxhash64(_key) % {_ONE_TEXT_IN_TO_SPOT_HOT_TERMS} = 0")).select("_term"))
+    return hot.scatter(mentions(texts), "_term", "_salt").join(hot.replicate(weights, "_term").hint("merge"), "_term")
+
+
+def _with_terms(df: DataFrame, carried: str, text: str) -> DataFrame:
+    return df.select(F.expr(carried), F.array_distinct(terms(text)).alias("_terms"))
 
 
 def _scaled(value: str, name: str) -> str:

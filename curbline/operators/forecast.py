@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions import trend
 from curbline.functions.names import quoted
 
 # A key's own weekday pattern weighs as much as the common one once it has this many events.
@@ -12,44 +11,40 @@ _WEEKDAY_PRIOR = 500
 _SLOPE_PRIOR = 2
 
 
-def forecast_week(daily: DataFrame, key: str, history_weeks: int) -> DataFrame:
-    """From counts ``n`` by ``key`` and ``day``, forecast days 0 to 6 using only the weeks before day 0.
+def forecast_week(daily: DataFrame, key: str, half_life_weeks: float = 13.0) -> DataFrame:
+    """From counts ``n`` by ``key`` and ``day``, forecast days 0 to 6 from all days before 0.
 
     A forecast is the product of three things. The week's total over all keys continues the change of the last two
     weeks. The key's share of it continues the line through its past shares. The day's part of that is the weekday's
-    past part. Low counts are noisy, so a key's slope is shrunk towards zero and its weekdays towards those of all keys.
+    past part. In the last two, an event counts half as much for every ``half_life_weeks`` of its age. Low counts are
+    noisy, so a key's slope is shrunk towards zero and its weekdays towards those of all keys.
     """
-    if history_weeks < 3:
-        raise ValueError("A forecast needs at least three weeks of history.")
-    past = daily.where(f"n > 0 AND day < 0 AND day >= {-7 * history_weeks}")
-    weeks = range(-history_weeks, 0)
-    by_week = _sums("floor(day / 7)", weeks, "by_week")
-    by_weekday = _sums("pmod(day, 7)", range(7), "by_weekday")
-    week_totals, weekday_totals = past.selectExpr(by_week, by_weekday).first()
-    next_total = max(0, week_totals[-1] + (week_totals[-1] - week_totals[-3]) / 2)
-    all_events = sum(week_totals) or 1
-
-    series = {week: f"share_{position}" for position, week in enumerate(weeks)}
-    shares = (
-        f"coalesce(try_divide(by_week[{position}], {total}), usual_share) AS {name}"
-        for position, (total, name) in enumerate(zip(week_totals, series.values()))
-    )
-    # The variance that Poisson noise alone would give the slope of the shares.
-    slope_variance = f"usual_share * usual_share / events * {12 / (history_weeks**2 - 1)}D"
-    believed = f"slope * slope / (slope * slope + {_SLOPE_PRIOR**2} * {slope_variance})"
-    next_share = f"greatest(0, usual_share + {believed} * slope * {(history_weeks + 1) / 2}D)"
-    common_part = f"array{tuple(weekday_totals)}[day] / {all_events}"
-    day_part = f"(that_day + {_WEEKDAY_PRIOR}D * {common_part}) / (events + {_WEEKDAY_PRIOR})"
+    past = daily.where("n > 0 AND day < 0").selectExpr("*", "floor(day / 7) AS week")
+    past = past.selectExpr("*", f"n * pow(2, (week + 1) / {half_life_weeks}D) AS events")
+    by_weekday = _sums("events", "pmod(day, 7)", range(7), "by_weekday")
+    moments = (f"coalesce(sum(events * pow(week, {power})), 0)" for power in range(3))
+    last_weeks, weekdays, all_events, first, second = past.selectExpr(
+        _sums("n", "week", range(-3, 0), "by_week"), by_weekday, *moments
+    ).first()
+    next_total = max(0, last_weeks[-1] + (last_weeks[-1] - last_weeks[-3]) / 2)
+    all_events = all_events or 1.0
+    mean_week = first / all_events
+    week_spread = max(second - first * mean_week, 1.0)
+
+    # Poisson noise alone would give the slope the variance usual_share / week_spread.
+    believed = f"try_divide(slope * slope, slope * slope + {_SLOPE_PRIOR**2} * usual_share / {week_spread}D)"
+    next_share = f"greatest(0, usual_share + {believed} * slope * {-mean_week}D)"
+    common_part = f"array({', '.join(f'{events / all_events}D' for events in weekdays)})[day]"
+    day_part = f"(that_day + {_WEEKDAY_PRIOR} * {common_part}) / (events + {_WEEKDAY_PRIOR})"
+    slope = f"sum(events * (week - {mean_week}D)) / {week_spread}D AS slope"
     return (
         past.groupBy(quoted(key))
-        .agg(F.expr("sum(n) AS events"), F.expr(by_week), F.expr(by_weekday))
-        .selectExpr("*", f"events / {all_events} AS usual_share")
-        .selectExpr("*", *shares)
-        .withColumn("slope", trend.slope(series))
-        .selectExpr("*", "posexplode(by_weekday) AS (day, that_day)")
+        .agg(F.expr("sum(events) AS events"), F.expr(slope), F.expr(by_weekday))
+        .selectExpr("*", f"events / {all_events}D AS usual_share", "posexplode(by_weekday) AS (day, that_day)")
         .selectExpr(quoted(key), "day", f"{next_total}D * {next_share} * {day_part} AS forecast")
     )
 
 
-def _sums(period: str, values: range, name: str) -> str:
-    return f"array({', '.join(f'coalesce(sum(n) FILTER (WHERE {period} = {value}), 0)' for value in values)}) AS {name}"
+def _sums(amount: str, period: str, values: range, name: str) -> str:
+    sums = (f"coalesce(sum({amount}) FILTER (WHERE {period} = {value}), 0)" for value in values)
+    return f"array({', '.join(sums)}) AS {name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
-from curbline.workspace import checkpoint
+from curbline.workspace import checkpoint, lookup_table
 
 # An effect is believed by half when it rests on this many rows.
 _EFFECT_PRIOR = 10
@@ -17,7 +17,8 @@ def line_with_effects(training: DataFrame, rows: DataFrame, x: str, y: str, fact
 
     The model is the least-squares line in ``x``, plus for each of ``factors`` in turn the shrunken mean of what is
     still unexplained in the row's category. A category not seen in training has no effect. The training rows are
-    read once, into sums per combination of categories; everything else is computed from those.
+    read once, into sums per combination of categories; everything else is computed from those. Each factor's effects
+    are measured, so that ``rows`` are not shuffled by a factor with few categories.
     """
     x, y = f"double({quoted(x)})", f"double({quoted(y)})"
     sums = {"_n": "1", "_x": x, "_y": y, "_xx": f"{x} * {x}", "_xy": f"{x} * {y}"}
@@ -37,7 +38,7 @@ def line_with_effects(training: DataFrame, rows: DataFrame, x: str, y: str, fact
     rows = rows.selectExpr("*", f"{intercept}D + {x} * {slope}D AS predicted")
     for factor in map(quoted, factors):
         effect = F.expr(f"sum(_unexplained) / (sum(_n) + {_EFFECT_PRIOR})")
-        effects = checkpoint(cells.groupBy(factor).agg(effect).toDF("_category", "_effect"))
+        effects = lookup_table(cells.groupBy(factor).agg(effect).toDF("_category", "_effect"))
         cells = _with_effect(cells, effects, factor, "_unexplained", "-_n")
         rows = _with_effect(rows, effects, factor, "predicted", "1")
     return rows

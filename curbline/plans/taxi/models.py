@@ -55,16 +55,16 @@ def trip_duration_model(spark: SparkSession, data_dir: str, train_before: date =
 
 
 def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2015, 4, 20), history_weeks: int = 7
+    spark: SparkSession, data_dir: str, first_day: date = date(2015, 4, 20), half_life_weeks: float = 13.0
 ) -> DataFrame:
-    """Forecast every zone's daily pickups for the week from ``first_day`` from the weeks before, beside the actuals."""
+    """Forecast every zone's daily pickups for the week from ``first_day`` from all earlier ones, beside the actuals."""
     trips = timed_pickups(read_trips(spark, data_dir)).selectExpr("*", f"datediff(pickup_time, '{first_day}') AS day")
-    pickups = located_pickups(spark, data_dir, trips.where(f"day >= {-7 * history_weeks} AND day < 7"))
+    pickups = located_pickups(spark, data_dir, trips.where("day < 7"))
     daily = checkpoint(count_by(pickups, ["zone_id", "day"]))
     return (
         read_table(spark, data_dir, "zones")
         .selectExpr("zone_id", "explode(sequence(0, 6)) AS day")
-        .join(forecast_week(daily, "zone_id", history_weeks), ["zone_id", "day"], "left")
+        .join(forecast_week(daily, "zone_id", half_life_weeks), ["zone_id", "day"], "left")
         .join(daily, ["zone_id", "day"], "left")
         .selectExpr(
             "zone_id",

@@ -89,10 +89,20 @@ def test_demand_forecast_beats_last_week_without_looking_ahead(spark, supplied,
 
 def test_forecast_continues_a_clear_trend_and_weekday_pattern(spark):
     daily = [("a", day, (day // 7 + 5) * 100_000 * (2 if day % 7 == 5 else 1)) for day in range(-28, 0)]
-    forecast = rows_of(forecast_week(frame(spark, "key string, day int, n long", daily), "key", 4))
+    forecast = rows_of(forecast_week(frame(spark, "key string, day int, n long", daily), "key"))
     assert [value for _, _, value in forecast] == pytest.approx([500_000] * 5 + [1_000_000, 500_000], rel=1e-4)
 
 
+def test_the_oldest_of_twenty_weeks_reaches_the_forecast_and_later_days_do_not(spark):
+    def forecast(extra):
+        daily = [(key, day, 100) for key in "ab" for day in range(-140, 0)]
+        return rows_of(forecast_week(frame(spark, "key string, day int, n long", daily + extra), "key"))
+
+    assert [value for _, _, value in forecast([("a", 0, 5000), ("b", 30, 5000)])] == pytest.approx([100] * 14)
+    first_day, second_day, *_ = forecast([("a", -140, 5000)])
+    assert first_day[2] > 1.5 * second_day[2]
+
+
 def test_product_classifier_beats_the_commonest_product(spark, supplied):
     kept = f"""
         SELECT complaint_id, lower(product)
@@ -117,6 +127,11 @@ def test_classifier_on_unseen_empty_and_missing_text(either_spark):
     assert [row.predicted for row in untrained.collect()] == [None] * 5
 
 
+def test_salting_frequent_terms_changes_no_prediction(spark, cramped_spark, supplied):
+    broadcast, salted = (complaint_product_classifier(session, supplied) for session in (spark, cramped_spark))
+    assert rows_of(salted) == rows_of(broadcast)
+
+
 def test_models_cope_with_awkward_rows(spark, odd):
     points = np.array(rows_of(run_sql(f"WITH {TRIPS} SELECT x, y FROM pickups WHERE zone_id IS NOT NULL", odd)))
     clustering_cost(pickup_cluster_centers(spark, odd), points, 20)
