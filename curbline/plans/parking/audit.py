@@ -7,7 +7,7 @@ from curbline.operators.aggregates import count_by, sum_by
 from curbline.operators.cleaning import drop_incomplete, fill_missing
 from curbline.operators.spelling import one_edit_pairs
 from curbline.plans.parking.streets import read_street_index, street_names
-from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets
+from curbline.plans.parking.tickets import ADDRESS, STREET, read_tickets, read_unnumbered_tickets
 from curbline.sources.tables import read_table
 from curbline.workspace import checkpoint
 
@@ -54,7 +54,7 @@ def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticketed street names that a borough's map lacks, with their tickets and the known names one typo away."""
     known = street_names(read_table(spark, data_dir, "centerlines"))
-    ticketed = count_by(drop_incomplete(read_tickets(spark, data_dir), STREET), STREET, "violations")
+    ticketed = count_by(drop_incomplete(read_unnumbered_tickets(spark, data_dir), STREET), STREET, "violations")
     # Catalyst would move an anti join ahead of the count, and so shuffle every single ticket by its street.
     flagged = ticketed.join(known.selectExpr("*", "true AS known"), STREET, "left")
     unknown = checkpoint(flagged.where("known IS NULL").drop("known"))

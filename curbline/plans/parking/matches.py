@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.sketches import distinct_sketch, estimated_union
 from curbline.operators.aggregates import count_by, sum_by
-from curbline.operators.cleaning import fold_case
+from curbline.operators.cleaning import drop_incomplete, fold_case
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group, widen_ranked
 from curbline.operators.spatial import line_ends
@@ -19,6 +19,7 @@ _SHARE_TO_SPOT_HOT_ADDRESSES = 0.01
 def violation_segment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticket and segment that claims its address, with the ``side`` of the street, L or R."""
     violations = read_table(spark, data_dir, "violations").selectExpr("*", "_metadata.row_index AS row_index")
+    violations = drop_incomplete(violations, ["county", "house_number", "street_name"])
     aliases = read_dimension(spark, data_dir, "county_aliases")
     tickets = standardize(violations, aliases)
     glimpse = standardize(violations.sample(_SHARE_TO_SPOT_HOT_ADDRESSES, seed=0), aliases)

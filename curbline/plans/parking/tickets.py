@@ -32,14 +32,8 @@ def standardize(
     ``year`` from the end of the date; each is null if it cannot be told. ``complete`` says whether date, county,
     house number and street were all filled in.
     """
-    return (
-        violations.withColumn("complete", is_complete(violations, REQUIRED))
-        .withColumnRenamed("street_name", "street")
-        .transform(normalize_house_numbers, ["house_number"], strip_letters)
-        .transform(fold_case, ["county", "street"])
-        .transform(map_aliases, "county", aliases, "borocode")
-        .transform(year_from_suffix, "issue_date")
-    )
+    flagged = violations.withColumn("complete", is_complete(violations, REQUIRED))
+    return _with_street_and_year(normalize_house_numbers(flagged, ["house_number"], strip_letters), aliases)
 
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +41,12 @@ def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(read_table(spark, data_dir, "violations"), read_dimension(spark, data_dir, "county_aliases"))
 
 
+def read_unnumbered_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_tickets` for reports that need no house number, which is costly to parse and cannot be pruned."""
+    violations = read_table(spark, data_dir, "violations").drop("house_number")
+    return _with_street_and_year(violations, read_dimension(spark, data_dir, "county_aliases"))
+
+
 def yearly_by_address(tickets: DataFrame, years: Iterable[int] = YEARS, by: Sequence[str] = ()) -> DataFrame:
     """Reduce tickets to one row per address (and ``by``) with a count for each year.
 
@@ -74,3 +74,12 @@ def violations_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per address and year. Unreadable house numbers form one address per street."""
     return yearly_by_address(fill_missing(read_tickets(spark, data_dir).where("complete"), ["borocode"]))
+
+
+def _with_street_and_year(violations: DataFrame, aliases: Mapping | DataFrame) -> DataFrame:
+    return (
+        violations.withColumnRenamed("street_name", "street")
+        .transform(fold_case, ["county", "street"])
+        .transform(map_aliases, "county", aliases, "borocode")
+        .transform(year_from_suffix, "issue_date")
+    )

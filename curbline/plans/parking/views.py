@@ -18,7 +18,7 @@ from curbline.operators.cleaning import (
 from curbline.operators.ranges import address_range_join
 from curbline.operators.ranking import top_k_per_group, widen_ranked
 from curbline.plans.parking.streets import NAMES, read_segment_ids, read_street_index, segment_name_ranges
-from curbline.plans.parking.tickets import ADDRESS, REQUIRED, STREET, read_tickets
+from curbline.plans.parking.tickets import ADDRESS, REQUIRED, STREET, read_tickets, read_unnumbered_tickets
 from curbline.plans.years import COUNTS, YEARLY, YEARS
 from curbline.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def segment_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offence_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per borough and offence, with a column for each year."""
-    return pivot_counts(read_tickets(spark, data_dir), ["borocode", "violation_code"], "year", YEARS)
+    return pivot_counts(read_unnumbered_tickets(spark, data_dir), ["borocode", "violation_code"], "year", YEARS)
 
 
 def borough_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def offence_plate_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_borough_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent offences of each borough, one row each."""
-    tickets = read_tickets(spark, data_dir).selectExpr("borocode", "violation_code AS code").where("code IS NOT NULL")
-    return top_k_per_group(count_by(tickets, ["borocode", "code"]), ["borocode"], "n", "code")
+    tickets = read_unnumbered_tickets(spark, data_dir).selectExpr("borocode", "violation_code AS code")
+    return top_k_per_group(count_by(tickets.where("code IS NOT NULL"), ["borocode", "code"]), ["borocode"], "n", "code")
 
 
 def top_borough_offences_wide(spark: SparkSession, data_dir: str) -> DataFrame:

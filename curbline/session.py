@@ -15,6 +15,7 @@ def build_session(app_name: str = "curbline") -> SparkSession:
     """Return the active session, or start one.
 
     Master, memory and shuffle width are left to ``spark-submit``. Results do not depend on these settings, the time
-    zone or ANSI mode, so the library works just as well in a session of the caller's own.
+    zone or ANSI mode, so a session of the caller's own will do. Give it ``SETTINGS`` too: without them, Spark leaves
+    the hot key of a shuffled join in one task wherever the next step groups by that same key.
     """
     return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

@@ -47,6 +47,32 @@ def test_the_segment_report_reads_four_ticket_columns_and_filters_at_the_scan(pl
     assert re.search(r"PushedFilters: .*IsNotNull\(house_number\)", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "offence_year_counts",
+        "borough_year_counts",
+        "offence_trends",
+        "top_borough_offences",
+        "top_borough_offences_wide",
+    ],
+)
+def test_reports_without_addresses_do_not_read_house_numbers(plan_of, name):
+    assert "house_number" not in plan_of(name)
+
+
+def test_tickets_without_an_address_are_dropped_at_the_scan_before_matching(plan_of):
+    assert re.search(r"PushedFilters: .*IsNotNull\(house_number\)", plan_of("violation_segment_matches"))
+
+
+@pytest.mark.parametrize("name", ["trip_duration_model", "complaint_product_classifier"])
+def test_models_shuffle_no_rows_by_hour_zone_label_or_term(spark, plan_of, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan_of(name, session))) <= {"_key", "complaint_id"}
+
+
 def test_both_ends_of_a_trip_are_located_in_one_pass_without_a_shuffle(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -65,6 +91,7 @@ def skew_sensitive_spark(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     return session
