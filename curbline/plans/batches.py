@@ -1,8 +1,6 @@
-"""Catching a stored table up with the deliveries that it has not seen, in one batch per year of ``loaded_at``.
+"""Catching a stored table up with the deliveries that it has not seen, in one batch per year of ``loaded_at``."""
 
-Both functions take a table as read from its files. They return the names of the batches to apply, oldest first, and
-those batches' rows with the name in the column ``batch``.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,11 @@ _FILE_TIME = "unix_millis(_metadata.file_modification_time)"
 
 
 def changed_years(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
-    """Every year that has gained rows since it was applied, in full. For tables that may see a row twice."""
+    """Every year that has gained rows since it was applied, whenever and in whichever files they came.
+
+    ``deliveries`` is a table as read from its files. Returns the names of the batches to apply, oldest first, and all
+    rows of those years with the name in the column ``batch``. A name begins with its year.
+    """
     years = deliveries.groupBy(F.expr("year(loaded_at) AS year")).agg(
         F.expr("max(loaded_at) || ', ' || count(*) || ' rows' AS name"), F.expr(f"min({_FILE_TIME}) AS oldest_file")
     )
@@ -27,13 +29,8 @@ def changed_years(deliveries: DataFrame, table: BatchTable) -> tuple[list[str],
     return list(names.values()), named.where("batch IS NOT NULL")
 
 
-def later_deliveries(deliveries: DataFrame, table: BatchTable) -> tuple[list[str], DataFrame]:
-    """Only the rows loaded after the table's last batch. For tables that must see each row once.
-
-    A year that was still open is completed by a further batch. Deliveries have to land whole and in order.
-    """
-    done = table.batches()
-    if done:
-        last_loaded, _ = done[-1].split(",")
-        deliveries = deliveries.where(f"loaded_at > TIMESTAMP_NTZ '{last_loaded}'")
-    return changed_years(deliveries, table)
+def net_of_applied(counts: DataFrame, batches: list[str], table: BatchTable, measures: Sequence[str]) -> DataFrame:
+    """Turn the recounts of :func:`changed_years` into changes, by taking back what each year has added before."""
+    renewed = {name[:4]: name for name in batches}
+    applied = map_aliases(table.changes().withColumn("batch", F.expr("left(batch, 4)")), "batch", renewed, "batch")
+    return counts.unionByName(applied.where("batch IS NOT NULL").withColumns({m: -F.col(m) for m in measures}))

@@ -12,7 +12,7 @@ from curbline.operators.cleaning import fill_missing
 from curbline.operators.components import with_components
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group
-from curbline.plans.batches import later_deliveries
+from curbline.plans.batches import changed_years, net_of_applied
 from curbline.plans.parking.streets import (
     read_centerlines,
     read_segment_ids,
@@ -96,13 +96,15 @@ def segment_counts_table(spark: SparkSession, path: str) -> BatchTable:
 def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each year's deliveries into the stored segment counts at ``output``, skipping those merged before.
 
-    New segments are inserted, touched ones grow, and the rest stay. Returns the history of the table: every touched
-    segment as it stood after each ``batch_year``.
+    New segments are inserted, touched ones grow, and the rest stay. A year that gains tickets later, in whatever order,
+    is counted again and merged as the difference. Returns the history of the table: every touched segment as it stood
+    after each ``batch_year``.
     """
     table = segment_counts_table(spark, output or fresh_folder(spark, "segment-counts"))
-    batches, violations = later_deliveries(read_table(spark, data_dir, "violations"), table)
+    batches, violations = changed_years(read_table(spark, data_dir, "violations"), table)
     tickets = standardize(violations, read_dimension(spark, data_dir, "county_aliases")).where("complete")
-    table.apply_each(batches, yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"]))
+    recounts = yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"])
+    table.apply_each(batches, net_of_applied(recounts, batches, table, COUNTS))
 
     changes = table.changes().selectExpr("*", "int(left(batch, 4)) AS batch_year")
     so_far = (f"sum({name}) OVER (PARTITION BY physicalid ORDER BY batch_year) AS {name}" for name in COUNTS)
