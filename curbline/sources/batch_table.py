@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -40,28 +40,40 @@ class BatchTable:
     A batch is written to a new folder and then committed by one empty marker file. A run that stops before the marker
     leaves the table as it was. Applying a batch costs what the batch is long, not the table: ``merge``, which must be
     associative, runs when the table is read, and every 16 folders are merged into one so that reads stay short.
-    Without keys, batches are appended. There must be one writer at a time, and nothing is ever deleted.
+    Without keys, batches are appended. Each folder is sorted by ``order``, so that filters on it skip most files.
+
+    There must be one writer at a time, and nothing is ever deleted. The commits are listed only once, so open the table
+    anew to see what another process has written since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), merge: Merge = add_up):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        merge: Merge = add_up,
+        order: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = keys
         self._merge = merge
+        self._order = order
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return [commit.batch for commit in self._commits]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
-        folders = self._current_folders(self._commits())
+        folders = self._current_folders(self._commits)
         return self._merged(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def changes(self, batch: str | int | None = None) -> DataFrame:
         """The rows that each batch, or the named one, brought, with its name in the column ``batch``."""
-        folders = [self._folder(commit) for commit in self._commits() if batch is None or commit.batch == str(batch)]
+        folders = [self._folder(commit) for commit in self._commits if batch is None or commit.batch == str(batch)]
         return self._spark.read.schema(f"{self._schema}, batch string").parquet(*folders)
 
     def apply(self, batch: str | int, rows: DataFrame) -> bool:
@@ -70,7 +82,8 @@ class BatchTable:
         if str(batch) in done:
             return False
         commit = _Commit(len(done) + 1, uuid.uuid4().hex, str(batch))
-        self._merged(rows).selectExpr("*", f"{literal(commit.batch)} AS batch").write.parquet(self._folder(commit))
+        named = self._merged(rows).selectExpr("*", f"{literal(commit.batch)} AS batch")
+        self._sorted(named).write.parquet(self._folder(commit))
         self._commit(commit)
         return True
 
@@ -86,18 +99,22 @@ class BatchTable:
         numbered = self._merged(rows, "batch").selectExpr(
             "*", f"{len(done)} + array_position(array({', '.join(map(literal, pending))}), batch) AS commit"
         )
-        numbered.where(f"commit > {len(done)}").write.parquet(f"{self._path}/data/{write_id}", partitionBy="commit")
+        written = self._sorted(numbered.where(f"commit > {len(done)}"), "commit")
+        written.write.parquet(f"{self._path}/data/{write_id}", partitionBy="commit")
         for number, batch in enumerate(pending, start=len(done) + 1):
             self._commit(_Commit(number, write_id, batch))
 
     def _commit(self, commit: _Commit) -> None:
         create_folder(self._spark, self._folder(commit))
         if _span(commit.number) > 1:
-            absorbed = self._current_folders(self._commits(), after=commit.number - _span(commit.number))
-            self._merged(self._scan([*absorbed, self._folder(commit)])).write.parquet(self._folder(commit, "merged"))
+            absorbed = self._current_folders(self._commits, after=commit.number - _span(commit.number))
+            merged = self._merged(self._scan([*absorbed, self._folder(commit)]))
+            self._sorted(merged).write.parquet(self._folder(commit, "merged"))
         name = f"{commit.number:010d}-{commit.write_id}-{quote(commit.batch, safe='')}"
         create_marker(self._spark, f"{self._path}/commits/{name}")
+        self._commits.append(commit)
 
+    @cached_property
     def _commits(self) -> list[_Commit]:
         markers = (name.split("-", 2) for name in list_names(self._spark, f"{self._path}/commits"))
         commits = [_Commit(int(number), write_id, unquote(batch)) for number, write_id, batch in markers]
@@ -122,6 +139,9 @@ class BatchTable:
     def _merged(self, rows: DataFrame, *within: str) -> DataFrame:
         return self._merge(rows, [*within, *self._keys]) if self._keys else rows
 
+    def _sorted(self, rows: DataFrame, *within: str) -> DataFrame:
+        return rows.orderBy(*within, *self._order) if self._order else rows
+
 
 def _span(number: int) -> int:
     """How many batches, ending with the ``number``-th, are merged when that one is committed."""

@@ -60,7 +60,7 @@ def first_lines(text: DataFrame) -> dict[str, str]:
 
     def first_line(name: str) -> str | None:
         with closing(buffered(decoded(streams.createInputStream(settings, path_of(name)), "UTF-8"))) as reader:
-            lines = (line.removeprefix("﻿") for line in iter(reader.readLine, None))
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
             return next(filter(str.strip, lines), None)
 
     names = sorted(map(unquote, text.inputFiles()))

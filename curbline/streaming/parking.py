@@ -13,6 +13,9 @@ from curbline.sources.tables import read_dimension, stream_table
 from curbline.streaming.runner import run_stream
 from curbline.workspace import fresh_folder, store_and_measure
 
+_SLICES = 4096
+_MOST_RANGES = 32
+
 
 def stream_segment_violation_trends(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
@@ -40,25 +43,37 @@ def stream_violations_once(
     """
     output = output or fresh_folder(spark, "ticket-stream")
     records = stream_table(spark, data_dir, "violations").drop("loaded_at")
-    table = BatchTable(spark, f"{output}/records", records.schema.toDDL())
+    table = BatchTable(spark, f"{output}/records", records.schema.toDDL(), order=["summons_number"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
         if table.batches():
-            unseen = unseen.subtract(_possible_repeats(table.read(), batch))
+            unseen = unseen.subtract(possible_repeats(table.read(), batch))
         table.apply(batch_id, unseen)
 
     run_stream(records, output, append_unseen, every)
     return table.read()
 
 
-def _possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Narrow the stored records to those that a batch may repeat, before any of them is shuffled.
 
-    Parquet's statistics skip the files outside the batch's span of summons numbers. If the numbers are few enough to
-    broadcast, they sift the rest.
+    Records are stored in order of summons number, so Parquet's statistics skip whatever lies outside the ranges that
+    the batch touches. If its numbers are few enough to broadcast, they sift the rest.
     """
     numbers, few = store_and_measure(batch.selectExpr("summons_number AS number").distinct())
-    lowest, highest = numbers.selectExpr("min(number)", "max(number)").first()
-    in_span = stored.where(F.col("summons_number").between(lowest, highest) | F.isnull("summons_number"))
-    return in_span.join(F.broadcast(numbers), F.expr("summons_number <=> number"), "semi") if few else in_span
+    touched = [f"(summons_number >= {low}L AND summons_number <= {high}L)" for low, high in _covering_ranges(numbers)]
+    nearby = stored.where(" OR ".join([*touched, "summons_number IS NULL"]))
+    return nearby.join(F.broadcast(numbers), F.expr("summons_number <=> number"), "semi") if few else nearby
+
+
+def _covering_ranges(numbers: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold every ``number`` and leave out the widest gaps between them."""
+    known = numbers.dropna()
+    lowest, highest = known.selectExpr("min(number)", "max(number)").first()
+    if lowest is None:
+        return []
+    slices = known.groupBy(F.expr(f"number DIV {(highest - lowest) // _SLICES + 1}L"))
+    _, lows, highs = zip(*sorted(slices.agg(F.min("number"), F.max("number")).collect()))
+    cuts = sorted(sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: _MOST_RANGES - 1])
+    return [(lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)])]

@@ -3,22 +3,26 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbline.operators.aggregates import trend_slope
 from curbline.plans.complaints import sql as complaint_sql
 from curbline.plans.complaints.records import complaints_upsert
 from curbline.plans.parking import sql as parking_sql
-from curbline.plans.parking.trends import segment_trends_incremental
+from curbline.plans.parking.trends import segment_counts_table, segment_trends_incremental
 from curbline.plans.taxi import sql as taxi_sql
 from curbline.plans.words import sql as word_sql
+from curbline.plans.years import YEARLY
 from curbline.sources import batch_table
 from curbline.sources.batch_table import BatchTable, add_up, keep_latest
 from curbline.streaming.complaints import stream_complaint_concentration
-from curbline.streaming.parking import stream_segment_violation_trends, stream_violations_once
+from curbline.streaming.parking import possible_repeats, stream_segment_violation_trends, stream_violations_once
 from curbline.streaming.taxi import stream_top_destinations, stream_zone_hourly_pickups
 from curbline.streaming.words import stream_word_count
+from curbline.workspace import BROADCAST_LIMIT_SETTING
 from tests import odd_city
 from tests.support import add_rows, assert_matches_sql, assert_rows, frame
 
@@ -104,6 +108,34 @@ def test_yearly_merges_resume_after_a_stop_and_complete_an_open_year(spark, tmp_
         assert_matches_sql(job(spark, str(data_dir), output), sql, data_dir)
 
 
+def test_a_month_in_two_files_and_an_older_file_that_comes_late_are_all_counted(spark, tmp_path):
+    data_dir, output = tmp_path / "data", str(tmp_path / "out")
+    rows = sorted(hold_back(data_dir, "violations"), key=lambda row: row["loaded_at"])
+    older, newer = rows[: len(rows) // 3], rows[len(rows) // 3 :]
+    for delivery in (newer[::2], newer[1::2], older, []):
+        add_rows(data_dir, "violations", delivery)
+        history = segment_trends_incremental(spark, str(data_dir), output)
+        assert_matches_sql(history, parking_sql.SEGMENT_TRENDS_INCREMENTAL, data_dir)
+    current = trend_slope(segment_counts_table(spark, output).read(), YEARLY)
+    assert_matches_sql(current, parking_sql.SEGMENT_VIOLATION_TRENDS, data_dir)
+
+
+def test_one_very_old_repeat_reads_only_its_own_range_and_commits_are_listed_once(spark, tmp_path, monkeypatch):
+    session, listings = spark.newSession(), Mock(wraps=batch_table.list_names)
+    session.conf.set(BROADCAST_LIMIT_SETTING, 0)
+    monkeypatch.setattr(batch_table, "list_names", listings)
+    table = BatchTable(session, str(tmp_path), "summons_number long", order=["summons_number"])
+    for batch in range(12):
+        table.apply(batch, session.range(batch * 1000, batch * 1000 + 1000).toDF("summons_number"))
+
+    batch = frame(session, "summons_number long", [(number,) for number in (5, *range(11_990, 13_000))])
+    repeats = possible_repeats(table.read(), batch)
+    assert sorted(row.summons_number for row in repeats.collect()) == [5, *range(11_990, 12_000)]
+    scan = repeats._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+    assert listings.call_count == 1
+
+
 def test_an_export_that_lands_out_of_order_is_still_upserted(spark, tmp_path):
     data_dir, output = tmp_path / "data", str(tmp_path / "out")
     rows = sorted(hold_back(data_dir, "complaints"), key=lambda row: row["loaded_at"], reverse=True)
