@@ -22,14 +22,17 @@ _MARGIN = 1e-6
 
 
 def cut_into_cells(zones: Iterator[pa.RecordBatch], cell_size: float) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``zone_id, geometry, layer`` into rows of ``cell_x, cell_y, edges, layer``, with edges as bytes."""
+    """Turn rows of ``zone_id, geometry, layer`` into rows of ``cell_x, cell_y, edges, zone, layer``.
+
+    A cell that a border passes through has its ``edges``, as bytes. Any other has the lowest ``zone`` that covers it.
+    """
     for batch in zones:
         for start in range(0, batch.num_rows, _ZONES_AT_A_TIME):
             some_zones = batch.slice(start, _ZONES_AT_A_TIME)
             for layer in some_zones["layer"].unique():
                 edges = _ring_edges(some_zones.filter(pc.equal(some_zones["layer"], layer)))
                 if len(edges):
-                    cells = _pack(*_edges_by_cell(edges, cell_size))
+                    cells = _cells(*_edges_by_cell(edges, cell_size), cell_size)
                     yield cells.append_column("layer", pa.repeat(layer, cells.num_rows))
 
 
@@ -79,7 +82,7 @@ def _ring_edges(zones: pa.RecordBatch) -> np.ndarray:
 
 
 def _edges_by_cell(edges: np.ndarray, size: float) -> list[np.ndarray]:
-    """Parallel arrays of grid column, grid row and an edge that the cell needs."""
+    """Parallel arrays of grid column, grid row, an edge that the cell needs, and whether that is a true one."""
 
     def cell(coordinate):
         return np.floor(coordinate / size).astype(np.int64)
@@ -110,22 +113,26 @@ def _edges_by_cell(edges: np.ndarray, size: float) -> list[np.ndarray]:
     pair, column = _spans(west[top[::2]], west[top[1::2]] - 1)
     source = top[::2][pair]
     found.append((column, *stand_in(source, (column + 2) * size, (row[source] + 2) * size)))
-    return [np.concatenate(arrays) for arrays in zip(*found)]
+    arrays = [np.concatenate(parts) for parts in zip(*found)]
+    return [*arrays, np.arange(len(arrays[0])) < len(found[0][0])]
 
 
-def _pack(column: np.ndarray, row: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+def _cells(column: np.ndarray, row: np.ndarray, edges: np.ndarray, true: np.ndarray, size: float) -> pa.RecordBatch:
     order = np.lexsort((edges["ring"], edges["polygon"], edges["zone"], row, column))
     column, row = column[order], row[order]
     cells = _run_starts(column, row)
     offsets = np.append(cells, len(order)) * EDGE.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(edges.take(order).tobytes())]
     packed = pa.Array.from_buffers(pa.large_binary(), len(cells), buffers).cast(pa.binary())
-    return pa.record_batch({"cell_x": column[cells], "cell_y": row[cells], "edges": packed})
+    column, row, crossed = column[cells], row[cells], np.logical_or.reduceat(true[order], cells)
+    at_center = lowest_containing_zone(pa.array((column + 0.5) * size), pa.array((row + 0.5) * size), packed)
+    packed, zone = pc.if_else(crossed, packed, None), pc.if_else(crossed, None, at_center)
+    return pa.record_batch({"cell_x": column, "cell_y": row, "edges": packed, "zone": zone})
 
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The edges of all rows, without copying them, and the row that each came from."""
-    packed = packed.cast(pa.large_binary())
+    packed = packed.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = packed.buffers()
     offsets = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1]
     counts = np.diff(offsets) // EDGE.itemsize

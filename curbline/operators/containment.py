@@ -1,7 +1,8 @@
 """The point-in-polygon join.
 
-Zones are cut along a square grid into a table with one row per cell. Points are equi-joined to their cell, and an
-Arrow function tests each against the few edges there, so the cost per point does not grow with the size of a zone.
+Zones are cut along a square grid into a table with one row per cell. Points are equi-joined to their cell. Most cells
+lie wholly within a zone or outside all, and give the answer at once. In those that a border passes through, an Arrow
+function tests the point against the few edges there, so the cost per point does not grow with the size of a zone.
 Points are neither multiplied nor regrouped: they need no id, repeated rows stay, and a crowded spot is no hot key.
 """
 
@@ -37,11 +38,11 @@ class ZoneIndex:
         cells = (
             zones.selectExpr("bigint(zone_id) AS zone_id", "geometry", f"{self._layer or repr('')} AS layer")
             .where("zone_id IS NOT NULL")
-            .mapInArrow(cut, "cell_x long, cell_y long, edges binary, layer string")
+            .mapInArrow(cut, "cell_x long, cell_y long, edges binary, zone long, layer string")
             .groupBy(F.expr(cell_key("cell_x", "cell_y")), "layer")
-            .agg(F.expr("listagg(edges)"))
+            .agg(F.expr("listagg(edges)"), F.min("zone"))
         )
-        self._cells = lookup_table(cells.toDF("cell", "layer", "edges"))
+        self._cells = lookup_table(cells.toDF("cell", "layer", "edges", "zone"))
 
     def locate(self, df: DataFrame, points: Mapping[str, Point], how: str = "inner") -> DataFrame:
         """Add one zone id column for each entry ``name: (x, y)`` of ``points``.
@@ -55,13 +56,13 @@ class ZoneIndex:
         zones, helpers = {}, []
         for position, (name, point) in enumerate(points.items()):
             x, y = (f"double({quoted(axis)})" for axis in point)
-            cell, layer, edges = (f"_{column}_{position}" for column in ("cell", "layer", "edges"))
+            cell, layer, edges, covering = (f"_{column}_{position}" for column in self._cells.columns)
             same_cell = f"{cell} = {cell_of(x, y, self._cell_size)}"
             if self._layer:
                 same_cell += f" AND {layer} = {self._layer}"
-            df = df.join(self._cells.toDF(cell, layer, edges), F.expr(same_cell), "left")
-            zones[name] = zone_of(F.expr(x), F.expr(y), edges)
-            helpers += [cell, layer, edges]
+            df = df.join(self._cells.toDF(cell, layer, edges, covering), F.expr(same_cell), "left")
+            zones[name] = F.least(covering, zone_of(F.expr(x), F.expr(y), edges))
+            helpers += [cell, layer, edges, covering]
         located = with_computed(df, zones).drop(*helpers)
         return drop_incomplete(located, list(points)) if how == "inner" else located
 

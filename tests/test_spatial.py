@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from curbline.functions.geometry import AREA_TYPE
 from curbline.functions.projection import EPSG_2263, LambertConic
+from curbline.kernels.edges import cut_into_cells
 from curbline.operators.containment import origin_destination_join, point_in_polygon_join
 from curbline.operators.spatial import bbox_join, make_points, project_points, project_zones, zone_vertices
 from curbline.plans.zones.layers import read_zone_layer
@@ -128,3 +130,11 @@ def test_origin_destination_join_needs_both_ends(either_spark):
     trips = frame(either_spark, "a int, b int, c int, d int", [(3, 3, 5, 1), (3, 3, 3, 3), (3, 3, 4, 2), (9, 9, 5, 1)])
     joined = origin_destination_join(trips, frame(either_spark, ZONE_SCHEMA, ZONES), ("a", "b"), ("c", "d"))
     assert_rows(joined, [(3, 3, 5, 1, 0, 1), (3, 3, 3, 3, 0, 0)])
+
+
+def test_only_cells_that_a_border_passes_through_carry_edges():
+    ring_with_hole = [[box(0.5, 0.5, 8.5, 8.5), box(3.5, 3.5, 5.5, 5.5)]]
+    zones = pa.record_batch({"zone_id": [7], "geometry": [ring_with_hole], "layer": [""]})
+    (cells,) = cut_into_cells([zones], cell_size=1)
+    middle_row = ["border" if cell["edges"] else cell["zone"] for cell in cells.to_pylist() if cell["cell_y"] == 4]
+    assert middle_row == ["border", 7, 7, "border", None, "border", 7, 7, "border"]
