@@ -74,9 +74,10 @@ def mix_sources(
     The rows are dealt out by hash, which interleaves the sources and parts the copies of a document.
     """
     units = _sample_units(docs, weigh, budget, max_repeats, seed, group_units)
+    taken = lookup_table(units.where("copies > 0").select("unit", "doc_id", "copies"))
     return (
-        docs.select(_unit_key().alias("unit"), F.struct("*").alias("doc"))
-        .join(lookup_table(units.where("copies > 0").select("unit", "copies")), "unit")
+        docs.select(_unit_key().alias("key"), F.struct("*").alias("doc"))
+        .join(taken, F.expr("key = unit AND doc.doc_id <=> doc_id"))
         .selectExpr("doc", f"explode(transform(sequence(1, copies), copy -> xxhash64({seed}, unit, copy))) AS place")
         .repartition("place")
         .sortWithinPartitions("place")

@@ -24,12 +24,12 @@ class Tree(NamedTuple):
 
 
 def boost(
-    features: np.ndarray, labels: np.ndarray, rounds: int = 48, depth: int = 5, rate: float = 0.4, ridge: float = 2.0
+    features: np.ndarray, labels: np.ndarray, count: int = 48, depth: int = 5, rate: float = 0.4, ridge: float = 2.0
 ) -> list[Tree]:
-    """Trees whose sum is the log odds of a label, each a Newton step on the logistic loss of those before."""
+    """``count`` trees whose sum is the log odds of a label, each a Newton step on the logistic loss of those before."""
     columns = [np.unique(column, return_inverse=True) for column in features.T]
     trees, log_odds = [], np.zeros(len(labels))
-    for _ in range(rounds):
+    for _ in range(count):
         p = sigmoid(log_odds)
         slope, curvature, tests = labels - p, p * (1 - p), ()
         for _ in range(depth):

@@ -16,6 +16,7 @@ from curbline.llm.pii.boosting import Tree, boost
 from curbline.llm.pii.candidates import FEATURES, GENERATORS, KINDS, proposals
 from curbline.llm.pii.examples import made_up_examples
 from curbline.llm.pii.expressions import let, running
+from curbline.llm.sampling import bounded_sample
 
 _KIND_NAMES = f"array({', '.join(map(literal, KINDS))})"
 _FEATURE_ARRAY = f"array({', '.join(FEATURES)})"
@@ -74,15 +75,13 @@ def train_detector(examples: DataFrame, max_candidates: int = 50_000, recall_wei
     calibrate them (Platt, 1999) and set the thresholds, where a miss costs ``recall_weight`` needless redactions.
     """
     inside = "5 * (least(truth.end, span.end) - greatest(truth.start, span.start)) >= 4 * (span.end - span.start)"
-    sample = (
+    candidates = (
         examples.selectExpr("xxhash64(text) AS draw", "spans", f"explode_outer({proposals('text')}) AS span")
         .where(f"coalesce(NOT {_IS_BASE}, false)")
         .selectExpr("draw", "span.kind", f"coalesce(exists(spans, truth -> {inside}), false)", _FEATURE_ARRAY)
         .toDF("draw", "kind", "right", "features")
-        .orderBy("draw", "kind", "right", "features")
-        .limit(max_candidates)
-        .collect()
     )
+    sample = bounded_sample(candidates, max_candidates, "draw", "features").collect()
     if len({(row.draw % 4 == 0, row.right) for row in sample}) < 4:
         raise ValueError("The examples must give enough right and wrong candidates both to fit and to calibrate.")
     draw, kind, right, features = map(np.array, zip(*sample))

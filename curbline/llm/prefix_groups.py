@@ -88,9 +88,11 @@ def neighborhoods(prefixes: DataFrame, percent: int) -> DataFrame:
 
 def _hot_tokens(rows: DataFrame, groups: int) -> Broadcast:
     """The most sighted tokens in ascending order, and for each a frequency above any that is counted."""
-    sighted = rows.selectExpr("explode(sightings) AS hash").groupBy("hash").count()
-    top = sighted.orderBy(F.desc("count"), "hash").limit(_MOST_HOT_TOKENS)
-    top = store(top).toArrow()
+    sighted = store(rows.selectExpr("explode(sightings) AS hash").groupBy("hash").count())
+    # The cut is found among the distinct counts, of which n sightings have fewer than the square root of 2n.
+    at_least = sighted.groupBy("count").agg(F.expr("sum(count(*)) OVER (ORDER BY count DESC) AS tokens"))
+    least = at_least.where(F.col("tokens") <= _MOST_HOT_TOKENS).agg(F.min("count")).scalar()
+    top = sighted.where(F.col("count") >= least).toArrow().sort_by("hash")
     tokens, first = np.unique(shingles.tokens_of(top["hash"].to_numpy(), groups), return_index=True)
     frequency = _HOT_FREQUENCY + np.minimum(top["count"].to_numpy()[first], _HOT_FREQUENCY - 1)
     return rows.sparkSession.sparkContext.broadcast((tokens, frequency))

@@ -13,9 +13,10 @@ from curbline.llm.kernels.crf import Tagger, fit_tagger
 from curbline.llm.kernels.logistic import fit_logistic
 from curbline.llm.kernels.shingles import shingle_sets
 from curbline.llm.kernels.words import Words, slices
+from curbline.llm.sampling import bounded_sample, uniform
 from curbline.llm.weak_labels import tag_words
 from curbline.operators.aggregates import with_group_value
-from curbline.workspace import lookup_table, store, store_with_total
+from curbline.workspace import lookup_table, store
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PASSAGE_WORDS = 12
@@ -52,12 +53,9 @@ def train_toxicity(
     toxic if any says so, and one with several texts lends the greatest. Without any label, every score is one half.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
-    known, count = store_with_total(known)
-    draw = _uniform("doc_id")
-    drawn = known.where(draw * count < 2 * max_documents).orderBy(draw, "doc_id").limit(max_documents)
     labelled = store(
         docs.select("doc_id", "text")
-        .join(lookup_table(drawn), "doc_id")
+        .join(lookup_table(bounded_sample(known, max_documents, "doc_id")), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))
     )
@@ -93,7 +91,7 @@ def train_tagger(tagged: DataFrame, max_words: int = 600_000) -> Tagger:
         tagged.select(F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"), "tags")
         .select(F.explode(F.transform(F.array("words"), passages)).alias("passages"))
         .select(F.inline("passages"))
-        .select("text", "tags", (_uniform("text") / rate).alias("draw"), (toxic_rate / rate).alias("weight"))
+        .select("text", "tags", (uniform("text") / rate).alias("draw"), (toxic_rate / rate).alias("weight"))
         .where("draw < 1")
         .orderBy("draw", "text", "tags")
         .limit(most)
@@ -123,10 +121,6 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return labelled.join(lookup_table(copies.select("doc_id")), "doc_id", "left_anti")
 
 
-def _uniform(column: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
-
-
 def _signals() -> list[Column]:
     """What a score is made of: the root of the percentage of toxic words, damped in short texts, and the surest one."""
     return [F.sqrt(100 * F.col("toxic_words") / (F.col("n_words") + 30)), F.col("peak")]

@@ -4,6 +4,7 @@ import random
 import re
 import string
 import zlib
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@cache
 def prose(seed: int, words: int) -> str:
     draw = random.Random(seed)
     return "".join(
