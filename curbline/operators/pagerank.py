@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from curbline.operators.aggregates import with_group_value
 from curbline.workspace import store, store_with_total
 
-_STEPS_PER_ROUND = 8
+_STEPS_PER_CYCLE = 8
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
@@ -16,7 +16,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     A node without outgoing weight spreads its score over all nodes. That only scales the solution, so the iteration
     leaves it out, counts visits, and normalizes once at the end. The errors add up to about ``tolerance`` at most.
 
-    A round passes the visits that are still missing along the links several times, by joins, and is then stored. Its
+    A cycle passes the visits that are still missing along the links several times, by joins, and is then stored. Its
     steps are blended so as to leave the least missing (restarted GMRES; Saad and Schultz, 1986).
     """
     # An idle link from each node to itself keeps nodes without links in the result, and carries their state along.
@@ -33,7 +33,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
 def _pass_on(walk: DataFrame, shares: DataFrame) -> DataFrame:
     """Add ``missing_1``, ``missing_2`` and so on: how much of ``missing_0`` reaches each node in that many steps."""
-    for step in range(_STEPS_PER_ROUND):
+    for step in range(_STEPS_PER_CYCLE):
         own = (F.expr(f"max(if(a = b, {name}, NULL)) AS {name}") for name in walk.columns[1:])
         arriving = F.expr(f"sum(missing_{step} * share) AS missing_{step + 1}")
         walk = shares.join(walk, "a").groupBy("b").agg(*own, arriving).withColumnRenamed("b", "a")
@@ -41,8 +41,8 @@ def _pass_on(walk: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _blend(walk: DataFrame) -> tuple[DataFrame, float]:
-    """The state after a round, and the total still missing. Plain steps are taken if they leave less than the blend."""
-    steps = range(_STEPS_PER_ROUND)
+    """The state after a cycle, and the total still missing. Plain steps are taken if they leave less than the blend."""
+    steps = range(_STEPS_PER_CYCLE)
     settled = [f"(missing_{step} - missing_{step + 1})" for step in steps]
     products = walk.selectExpr(*(f"sum({x} * {y})" for x in settled for y in [*settled, "missing_0"])).first()
     equations = np.reshape(products, (len(steps), -1))

@@ -35,6 +35,8 @@ def written_lines(folder: Path) -> list[str]:
 
 def supplied_tables(scale: str) -> str:
     """The folder with the supplied tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
