@@ -86,8 +86,10 @@ def test_free_form_dates_read_back_in_many_styles(spark):
         *("%Y %-d %B", "%B %Y %-d", "%Y%m%d 1030", "%Y-%m-%d 10h30", "%Y-%m-%dT10", "%Y-%m-%d 10:00 CET"),
         *("%d/%b/%Y:10:00:00 UTC+1", "10:30 %b %d %Y", "%Y年%-m月%-d日"),
     ]
-    days = [date(2012, 1, 2), date(2016, 2, 29), date(2019, 12, 20), date(1999, 9, 13), date(2020, 10, 31)]
+    days = [date(2012, 1, 2), date(2016, 2, 29), date(2019, 12, 20), date(2099, 9, 13), date(2020, 10, 31)]
     cases = {day.strftime(style): day for day in days for style in styles} | {
+        **{date(1999, 9, 13).strftime(style): date(1999, 9, 13) for style in styles if "%Y" in style},
+        **dict.fromkeys(["30/02/17", "31 Feb 17", "20121305"]),
         "27/12/2020": date(2020, 12, 27),
         "20122019": date(2019, 12, 20),
         "Sept 2018": date(2018, 9, 1),
