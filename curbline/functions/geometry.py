@@ -14,6 +14,7 @@ GEOJSON_GEOMETRY_TYPE = "struct<type: string, coordinates: string>"
 MAX_LONGITUDE = 180
 MAX_LATITUDE = 90
 
+_IN_DEGREES = f"abs(get(vertex, 0)) <= {MAX_LONGITUDE} AND abs(get(vertex, 1)) <= {MAX_LATITUDE}"
 _LINESTRING = r"^\s*(?i:LINESTRING\s*(?:ZM|Z|M)?)\s*\([-+.,eE\d\s]++\)\s*\z"
 
 
@@ -48,3 +49,29 @@ def linestring_ends(wkt: str) -> Column:
     vertices = f"substring_index(substring_index({wkt}, '(', -1), ')', 1)"
     first, last = (f"array_remove(split(substring_index({vertices}, ',', {end}), ' '), '')" for end in (1, -1))
     return F.expr(f"if({wkt} RLIKE r'{_LINESTRING}', named_struct('first', {first}, 'last', {last}), NULL)")
+
+
+def linestring_vertices(wkt: str) -> Column:
+    """The ``[longitude, latitude]`` vertices of a ``LINESTRING``; null unless every one of them is a real position."""
+    wkt = quoted(wkt)
+    texts = f"split(substring_index(substring_index({wkt}, '(', -1), ')', 1), ',')"
+    numbers = r"transform(regexp_extract_all(text, r'\S+', 0), number -> try_cast(number AS double))"
+    lines = f"array(if({wkt} RLIKE r'{_LINESTRING}', transform({texts}, text -> {numbers}), NULL))"
+    return F.expr(f"get(filter({lines}, line -> forall(line, vertex -> {_IN_DEGREES})), 0)")
+
+
+def is_in_degrees(area: str) -> Column:
+    """Whether every vertex of an area is within the range of longitude and latitude."""
+    return F.expr(f"coalesce(forall(flatten(flatten({quoted(area)})), vertex -> {_IN_DEGREES}), false)")
+
+
+def planar_size(area: str) -> Column:
+    """The size of an area in the square of its unit: each polygon's outline less its holes, whichever way they run."""
+    (x0, y0), (x1, y1) = ([f"({end}[{axis}] - ring[0][{axis}])" for axis in (0, 1)] for end in ("ring[nth]", "next"))
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
+
+    twice_ring = total(f"transform(slice(ring, 2, size(ring)), (next, nth) -> {x0} * {y1} - {x1} * {y0})")
+    polygon = total(f"transform(polygon, (ring, ring_no) -> if(ring_no = 0, 0.5D, -0.5D) * abs({twice_ring}))")
+    return F.expr(total(f"transform({quoted(area)}, polygon -> {polygon})"))

@@ -36,8 +36,8 @@ def cut_into_cells(zones: Iterator[pa.RecordBatch], cell_size: float) -> Iterato
                     yield cells.append_column("layer", pa.repeat(layer, cells.num_rows))
 
 
-def lowest_containing_zone(x: pa.Array, y: pa.Array, packed_edges: pa.Array) -> pa.Array:
-    """For each point and the edges of its cell, the lowest zone that strictly contains it, or null."""
+def lowest_containing_zone(x: pa.Array, y: pa.Array, packed_edges: pa.Array, border: float = 0.0) -> pa.Array:
+    """For each point and the edges of its cell, the lowest zone that it is more than ``border`` within, or null."""
     point, edges = _unpack(packed_edges)
     py = y.to_numpy(zero_copy_only=False)[point]
     level = np.flatnonzero((edges["y0"] <= py) & (py <= edges["y1"]))
@@ -48,7 +48,8 @@ def lowest_containing_zone(x: pa.Array, y: pa.Array, packed_edges: pa.Array) ->
     side = (x1 - x0) * (py - y0) - (y1 - y0) * (px - x0)
     rings = _run_starts(point, edges["zone"], edges["polygon"], edges["ring"])
     within = np.logical_xor.reduceat((side > 0) & (py < y1), rings)
-    on_border = np.logical_or.reduceat((side == 0) & (np.minimum(x0, x1) <= px) & (px <= np.maximum(x0, x1)), rings)
+    in_line = np.abs(side) <= border * np.hypot(x1 - x0, y1 - y0) if border else side == 0
+    on_border = np.logical_or.reduceat(in_line & (np.minimum(x0, x1) <= px) & (px <= np.maximum(x0, x1)), rings)
 
     point, zone, hole = point[rings], edges["zone"][rings], edges["ring"][rings] > 0
     polygons = _run_starts(point, zone, edges["polygon"][rings])

@@ -9,6 +9,7 @@ Points are neither multiplied nor regrouped: they need no id, repeated rows stay
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,20 @@ class ZoneIndex:
         )
         self._cells = lookup_table(cells.toDF("cell", "layer", "edges", "zone"))
 
-    def locate(self, df: DataFrame, points: Mapping[str, Point], how: str = "inner") -> DataFrame:
+    def locate(self, df: DataFrame, points: Mapping[str, Point], how: str = "inner", border: float = 0.0) -> DataFrame:
         """Add one zone id column for each entry ``name: (x, y)`` of ``points``.
 
         A point's zone is the lowest id among those that strictly contain it; borders and holes are outside. Rows are
-        kept if all their points have a zone, or in any case if ``how`` is ``left``.
+        kept if all their points have a zone, or in any case if ``how`` is ``left``. For computed points, ``border`` is
+        the distance within which they count as lying on one.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-        zone_of = F.arrow_udf(lowest_containing_zone, "long")
+
+        @F.arrow_udf("long")
+        def zone_of(x: pa.Array, y: pa.Array, edges: pa.Array) -> pa.Array:
+            return lowest_containing_zone(x, y, edges, border)
+
         zones, helpers = {}, []
         for position, (name, point) in enumerate(points.items()):
             x, y = (f"double({quoted(axis)})" for axis in point)

@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbline.functions.geometry import is_in_degrees, planar_size
 from curbline.operators.aggregates import count_by
+from curbline.operators.cleaning import with_computed
 from curbline.operators.containment import ZoneIndex
 from curbline.operators.spatial import (
     index_zones,
@@ -14,7 +17,7 @@ from curbline.operators.spatial import (
     zone_boxes,
     zone_vertices,
 )
-from curbline.sources.geojson import explode_features, parse_zones
+from curbline.sources.geojson import EPSG_DEGREES, declared_features, explode_features, parse_zones
 from curbline.sources.sinks import write_table
 from curbline.sources.tables import read_table
 from curbline.workspace import fresh_folder
@@ -22,6 +25,10 @@ from curbline.workspace import fresh_folder
 # Neighborhoods are a mile or two across. Exact tests want cells well below that; bounding boxes do with coarse ones.
 EDGE_CELL_FEET = 1000
 BOX_CELL_FEET = 5000
+# Older figures took a match with the first zone of a file for no match.
+LEGACY_SKIPPED_ZONES = (0,)
+
+_EPSG_FEET = 2263
 
 
 def read_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +72,27 @@ def zone_layers_load(spark: SparkSession, data_dir: str, output: str | None = No
     return write_table(read_other_layers(spark, data_dir), output or fresh_folder(spark, "zone-layers"))
 
 
+def zone_layers_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet the further zone layers: each feature's declared system, whether it is usable, and its size in square feet.
+
+    Degrees and state plane feet are honored. The ``status`` of any other system is ``foreign_crs``; then come
+    ``no_polygon``, and ``out_of_range`` for supposed degrees that cannot be.
+    """
+    features = declared_features(read_table(spark, data_dir, "zone_files"), "file_text")
+    in_degrees = F.col("epsg").eqNullSafe(EPSG_DEGREES)
+    status = (
+        F.when(~in_degrees & ~F.col("epsg").eqNullSafe(_EPSG_FEET), "foreign_crs")
+        .when(F.expr("coalesce(array_size(flatten(flatten(geometry))), 0) = 0"), "no_polygon")
+        .when(in_degrees & ~is_in_degrees("geometry"), "out_of_range")
+        .otherwise("ok")
+    )
+    vetted = project_zones(with_computed(features, {"status": status, "declared": F.col("geometry")}))
+    in_plane = F.when(F.col("status") == "ok", F.when(in_degrees, F.col("geometry")).otherwise(F.col("declared")))
+    return vetted.withColumn("geometry", in_plane).select(
+        "layer", "zone_id", "epsg", "status", planar_size("geometry").alias("square_feet")
+    )
+
+
 def zone_vertices_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the neighborhood zones in feet, with its position in its zone, polygon and ring."""
     return zone_vertices(project_zones(read_zone_layer(spark, data_dir)))

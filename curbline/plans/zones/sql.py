@@ -120,3 +120,27 @@ FROM feature_boxes"""
 LAYER_CELL_LOAD = f"""
 WITH {CONE}, {FEATURES}
 SELECT layer, cell_x, cell_y, count(*) AS features FROM ({_box_cells("feature_boxes")}) GROUP BY ALL"""
+
+ZONE_LAYERS_CHECKED = f"""
+WITH {CONE}, {FEATURES}, systems AS (
+    SELECT layer, try_cast(file_text AS JSON) AS file, lower(file ->> '$.crs.properties.name') AS name,
+           if((file ->> 'crs') IS NULL OR name LIKE '%crs84', 4326,
+              try_cast(regexp_extract(name, '^(epsg:|urn:ogc:def:crs:epsg::)([0-9]+)$', 2) AS INT)) AS epsg
+    FROM zone_files
+), rings AS (
+    SELECT layer, zone_id, polygon_no, ring_no, bool_or(x IS NULL) AS astray,
+           list(if(epsg = 4326, [x - 1e6, y - 2e5], [vertex[1] - 1e6, vertex[2] - 2e5]) ORDER BY vertex_no) AS ring
+    FROM feature_vertices JOIN systems USING (layer) GROUP BY ALL
+), sizes AS (
+    SELECT layer, zone_id, bool_or(astray) AS astray,
+           sum(if(ring_no = 0, 0.5, -0.5) * abs(list_sum(
+               [v[1] * ring[i % len(ring) + 1][2] - v[2] * ring[i % len(ring) + 1][1] FOR v, i IN ring]))) AS size
+    FROM rings GROUP BY ALL
+)
+SELECT layer, zone_id, epsg, CASE
+    WHEN coalesce(epsg, 0) NOT IN (4326, 2263) THEN 'foreign_crs'
+    WHEN astray IS NULL THEN 'no_polygon'
+    WHEN astray AND epsg = 4326 THEN 'out_of_range'
+    ELSE 'ok'
+END AS status, if(status = 'ok', size, NULL) AS square_feet
+FROM ({ZONE_LAYERS_LOAD}) JOIN systems USING (layer) LEFT JOIN sizes USING (layer, zone_id)"""

@@ -9,9 +9,8 @@ from curbline.functions.geometry import GEOJSON_GEOMETRY_TYPE, geojson_area, map
 from curbline.functions.names import quoted
 
 ZONE_PROPERTIES = ("borough", "neighborhood")
+EPSG_DEGREES = 4326
 
-# The names and EPSG codes of longitude and latitude on WGS 84 and on NAD83.
-_IN_DEGREES = r"CRS:?8[34]|\b(4326|4269)\b"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
@@ -35,36 +34,44 @@ def read_zones(
 def explode_features(
     df: DataFrame, text: str, properties: Sequence[str] = ZONE_PROPERTIES, position: str = "zone_id"
 ) -> DataFrame:
-    """Replace a column of feature collections by one row per feature, with ``properties`` and ``geometry``.
+    """:func:`declared_features` for jobs that need degrees. A feature in any other system stops the job."""
+    system = "coalesce('EPSG:' || epsg, 'in an unknown system')"
+    refusal = f"raise_error('Zones must be given in longitude and latitude, not ' || {system})"
+    in_degrees = F.expr(f"if(epsg = {EPSG_DEGREES}, geometry, {refusal})")
+    return declared_features(df, text, properties, position).withColumn("geometry", in_degrees).drop("epsg")
 
-    Text that is not a feature collection gives no rows. A feature that is not an area keeps its ``position``, with a
-    null geometry. Third coordinates are dropped. A collection whose ``crs`` is not longitude and latitude is an error.
-    One task cuts a collection into features, and all cores parse them.
+
+def declared_features(
+    df: DataFrame, text: str, properties: Sequence[str] = ZONE_PROPERTIES, position: str = "zone_id"
+) -> DataFrame:
+    """Replace a column of feature collections by one row per feature, with ``properties``, ``geometry`` and ``epsg``.
+
+    That is the code of the coordinate system which the collection declares, or null if it is not recognized. Text that
+    is not a feature collection gives no rows. A feature that is not an area keeps its ``position``, with a null
+    geometry. Third coordinates are dropped. One task cuts a collection into features, and all cores parse them.
     """
     property_types = ", ".join(f"{quoted(name)}: string" for name in properties)
     feature_type = f"properties struct<{property_types}>, geometry {GEOJSON_GEOMETRY_TYPE}"
     others = [quoted(name) for name in df.columns if name != text]
     # Features stay text at first, so that a malformed one cannot void its neighbors or shift their positions.
     members = "type string, crs string, features array<string>, _broken string"
-    collection = F.from_json(quoted(text), members, _STRICT_JSON)
-    system = "coalesce(get_json_object(_collection.crs, '$.properties.name'), _collection.crs)"
-    features = f"""CASE
-        WHEN NOT _collection.type <=> 'FeatureCollection' OR _collection._broken IS NOT NULL THEN NULL
-        WHEN _collection.crs IS NULL OR _collection.crs RLIKE r'{_IN_DEGREES}' THEN _collection.features
-        ELSE raise_error('Zones must be given in longitude and latitude, not ' || {system})
-    END"""
+    features = "if(_collection.type = 'FeatureCollection' AND _collection._broken IS NULL, _collection.features, NULL)"
+    system = "lower(get_json_object(_collection.crs, '$.properties.name'))"
+    code = rf"try_cast(regexp_extract({system}, r'^(?:epsg:|urn:ogc:def:crs:epsg::)(\d+)\z') AS int)"
+    epsg = f"if(_collection.crs IS NULL OR endswith({system}, 'crs84'), {EPSG_DEGREES}, {code}) AS epsg"
     return (
-        df.select(*others, collection.alias("_collection"))
-        .selectExpr(*others, f"posexplode({features}) AS (_index, _feature)")
+        df.select(*others, F.from_json(quoted(text), members, _STRICT_JSON).alias("_collection"))
+        .selectExpr(*others, epsg, f"posexplode({features}) AS (_index, _feature)")
         .repartition(df.sparkSession.sparkContext.defaultParallelism, F.xxhash64("_index", "_feature"))
         .withColumn("_feature", F.from_json("_feature", feature_type))
-        .select(*others, "_index", "_feature.*")
+        .select(*others, "epsg", "_index", "_feature.*")
         .withColumn("geometry", geojson_area("geometry"))
         .select(
             *others,
             F.expr(f"bigint(_index) AS {quoted(position)}"),
             *(f"properties.{quoted(name)}" for name in properties),
             map_vertices("geometry", ("get(vertex, 0)", "get(vertex, 1)")).alias("geometry"),
+            "epsg",
         )
     )
 
