@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 from curbline import catalog
 from curbline.jobs import complaint_report, destination_report, landing, pickup_report, segment_report, word_report
+from curbline.plans.zones.layers import LEGACY_SKIPPED_ZONES
 from curbline.session import build_session
 from curbline.sources.folders import require_new
 from curbline.sources.sinks import write_table
 
+_LEGACY_HELP = "reproduce the figures of the legacy report"
 _REJECTS_HELP = "new folder for the skipped rows"
 
 
@@ -43,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     segments = command(
         "segments", segment_report, violations="ticket CSV files", centerlines="street map CSV file", output=output
     )
-    segments.add_argument("--legacy", action="store_true", help="reproduce the figures of the legacy report")
+    segments.add_argument("--legacy", action="store_true", help=_LEGACY_HELP)
     segments.add_argument("--aliases", help="CSV file of county spellings and their borough codes")
 
     destinations = command(
@@ -63,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     for zoned in (destinations, pickups):
         zoned.add_argument("--id-property", help="property with each zone's id, for a layer in several files")
         zoned.add_argument("--skip-zones", type=int, nargs="+", default=(), metavar="ID", help="zones to leave out")
+        legacy = {"dest": "skip_zones", "const": LEGACY_SKIPPED_ZONES}
+        zoned.add_argument("--legacy", action="store_const", help=_LEGACY_HELP, **legacy)
 
     command("words", word_report, text="UTF-8 text files", output=output)
 

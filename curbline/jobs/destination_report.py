@@ -11,7 +11,7 @@ from curbline.operators.screening import Screen
 from curbline.operators.spatial import make_points
 from curbline.plans.taxi.flows import top_destinations
 from curbline.plans.taxi.trips import BOTH_ENDS, COORDINATES
-from curbline.plans.zones.layers import read_zone_layer
+from curbline.plans.zones.layers import LEGACY_SKIPPED_ZONES, read_zone_layer
 from curbline.sources.files import read_csv_positional
 from curbline.sources.folders import require_new
 from curbline.sources.geojson import read_zones
@@ -57,9 +57,22 @@ def top_destinations_by_borough(
     This is :func:`run` for a folder of tables. Skipped rows are counted in the log. The report is also written if
     ``output`` is given.
     """
+    return _from_tables(spark, data_dir, output, rejects, skip_zones=())
+
+
+def top_destinations_literal(
+    spark: SparkSession, data_dir: str, output: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """The destination report in its legacy form, which loses every trip that starts or ends in the first zone."""
+    return _from_tables(spark, data_dir, output, rejects, skip_zones=LEGACY_SKIPPED_ZONES)
+
+
+def _from_tables(
+    spark: SparkSession, data_dir: str, output: str | None, rejects: str | None, skip_zones: Sequence[int]
+) -> DataFrame:
     require_new(spark, output, rejects)
     screen = _screen(read_table(spark, data_dir, "yellow_trips"))
-    report = checkpoint(top_destinations(screen.accepted, read_zone_layer(spark, data_dir)))
+    report = checkpoint(top_destinations(screen.accepted, read_zone_layer(spark, data_dir), skip_zones=skip_zones))
     screen.report(rejects)
     if output:
         write_report(report, output)

@@ -2,7 +2,7 @@
 
 from curbline.plans.sql import YEAR_COUNTS, YEAR_SLOPE, YEAR_SUMS, YEAR_TOTAL, digits_as
 from curbline.plans.taxi.sql import TRIPS
-from curbline.plans.zones.sql import ZONES, located
+from curbline.plans.zones.sql import ZONES, containing, located, projected
 
 
 def _number(text: str, noise: str = "-") -> str:
@@ -294,3 +294,70 @@ QUALIFY rank <= 3"""
 
 TOP_BOROUGH_OFFENCES_WIDE = f"""
 SELECT borocode, {_PLACES} FROM (SELECT *, rank AS place FROM ({TOP_BOROUGH_OFFENCES})) GROUP BY borocode"""
+
+SEGMENT_RANGE_GAPS = f"""
+WITH {PARKING}, sides AS (
+    SELECT borocode, street, odd, if(odd = 1, l_low, r_low)::BIGINT AS low, if(odd = 1, l_high, r_high)::BIGINT AS high
+    FROM ranges, (VALUES (0), (1)) parities(odd) WHERE borocode IS NOT NULL
+), landmarks AS (
+    SELECT borocode, street, odd, n, coalesce(bool_or(n BETWEEN low AND high), false) AS claimed
+    FROM (SELECT DISTINCT borocode, street, odd, unnest([1, 2, low, low + 1, high + 1, high + 2]) AS n FROM sides)
+    JOIN sides USING (borocode, street, odd)
+    WHERE n % 2 = odd AND n BETWEEN 1 AND 2147483647 GROUP BY ALL
+), runs AS (
+    SELECT *, lead(n) OVER (PARTITION BY borocode, street, odd ORDER BY n) - 2 AS last
+    FROM (FROM landmarks
+          QUALIFY claimed IS DISTINCT FROM lag(claimed) OVER (PARTITION BY borocode, street, odd ORDER BY n))
+)
+SELECT borocode, street, if(odd = 1, 'L', 'R') AS side, n::INT AS first_number, last::INT AS last_number,
+       count(*) FILTER (number % 2 = odd AND number BETWEEN n AND coalesce(last, number)) AS violations
+FROM runs LEFT JOIN tickets USING (borocode, street) WHERE NOT claimed GROUP BY ALL"""
+
+_LINE_VERTICES = r"""(
+    SELECT *, split_part(vertex, ' ', 1)::DOUBLE AS lon, split_part(vertex, ' ', 2)::DOUBLE AS lat
+    FROM (SELECT physicalid, the_geom, generate_subscripts(vertices, 1) AS nth, unnest(vertices) AS vertex
+          FROM (SELECT DISTINCT physicalid, the_geom, regexp_extract_all(the_geom, '[-.\d]+ [-.\d]+') AS vertices
+                FROM centerlines)))"""
+
+_STREET_EDGES = f"""street_edges AS MATERIALIZED (
+    SELECT row_number() OVER () AS edge, physicalid, x AS ax, y AS ay,
+           lead(x) OVER line - x AS dx, lead(y) OVER line - y AS dy
+    FROM ({projected(_LINE_VERTICES)}) WINDOW line AS (PARTITION BY physicalid, the_geom ORDER BY nth)
+    QUALIFY dx IS NOT NULL
+)"""
+
+SEGMENT_TAXI_STOPS = f"""
+WITH {TRIPS}, {_STREET_EDGES}, distances AS NOT MATERIALIZED (
+    SELECT x, y, physicalid,
+           least(greatest(((x - ax) * dx + (y - ay) * dy) / nullif(dx * dx + dy * dy, 0), 0), 1) AS along,
+           x - ax - along * dx AS across_x, y - ay - along * dy AS across_y,
+           sqrt(across_x * across_x + across_y * across_y) AS feet
+    FROM (SELECT DISTINCT x, y FROM trip_ends WHERE zone_id IS NOT NULL), street_edges
+), nearest AS (
+    SELECT x, y, least_feet, min(physicalid) AS physicalid
+    FROM distances JOIN (SELECT x, y, min(feet) AS least_feet FROM distances GROUP BY ALL) USING (x, y)
+    WHERE feet <= least_feet + 0.001 GROUP BY ALL
+)
+SELECT physicalid, count(*) FILTER (kind = 'pickup') AS pickups, count(*) FILTER (kind = 'dropoff') AS dropoffs,
+       avg(least_feet) AS mean_feet
+FROM trip_ends JOIN nearest USING (x, y) RIGHT JOIN (SELECT DISTINCT physicalid FROM centerlines) USING (physicalid)
+GROUP BY ALL"""
+
+SEGMENT_ZONE_LENGTHS = f"""
+WITH {ZONES}, {_STREET_EDGES}, cuts AS (
+    SELECT edge, unnest([0e0, 1e0]) AS cut FROM street_edges
+    UNION
+    SELECT edge, ((x0 - ax) * (y1 - y0) - (y0 - ay) * (x1 - x0)) / (dx * (y1 - y0) - dy * (x1 - x0)) AS cut
+    FROM (SELECT *, unnest(generate_series(floor(least(ay, ay + dy) / 200)::INT,
+                                           floor(greatest(ay, ay + dy) / 200)::INT)) AS band
+          FROM street_edges) JOIN zone_edges USING (band)
+    WHERE ((x0 - ax) * dy - (y0 - ay) * dx) * ((x1 - ax) * dy - (y1 - ay) * dx) <= 0 AND cut > 0 AND cut < 1
+), stretches AS MATERIALIZED (
+    SELECT physicalid, ax + (cut + next) / 2 * dx AS x, ay + (cut + next) / 2 * dy AS y,
+           (next - cut) * sqrt(dx * dx + dy * dy) AS length
+    FROM (SELECT *, lead(cut) OVER (PARTITION BY edge ORDER BY cut) AS next FROM cuts) JOIN street_edges USING (edge)
+)
+SELECT *, feet / sum(feet) OVER (PARTITION BY physicalid) AS share
+FROM (SELECT physicalid, zone_id, sum(length) AS feet
+      FROM stretches LEFT JOIN ({containing("stretches")}) USING (x, y) GROUP BY ALL)
+QUALIFY feet >= 0.01"""

@@ -47,6 +47,12 @@ def named_sides(centerlines: DataFrame) -> DataFrame:
     return street_sides(named_ranges(centerlines), odd_range=LEFT, even_range=RIGHT)
 
 
+def within_parity(sides: DataFrame) -> DataFrame:
+    """Narrow each side's range to the first and last number of its own parity, and drop it if there is none."""
+    narrowed = {"low": F.expr("bigint(low) + (low % 2 ^ odd)"), "high": F.expr("high - (high % 2 ^ odd)")}
+    return sides.withColumns(narrowed).where("low <= high")
+
+
 def street_index(centerlines: DataFrame, owner: str = "physicalid") -> AddressIndex:
     """An index in which an address finds each segment, or other ``owner`` of segment rows, that claims it once."""
     return AddressIndex.of_owners(named_sides(centerlines), STREET, owner)
@@ -80,14 +86,8 @@ def segment_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Two ranges overlap exactly when one holds the other's first number. So each first number is looked up like an
     address, and the segments of a street are never compared pair by pair.
     """
-    claims = (
-        named_sides(read_centerlines(spark, data_dir))
-        .selectExpr(
-            "physicalid", *STREET, "odd", "bigint(low) + (low % 2 ^ odd) AS low", "high - (high % 2 ^ odd) AS high"
-        )
-        .where("low <= high")
-        .distinct()
-    )
+    sides = within_parity(named_sides(read_centerlines(spark, data_dir)))
+    claims = sides.select("physicalid", *STREET, "odd", "low", "high").distinct()
     starts = claims.selectExpr("physicalid AS other", *STREET, "int(low) AS first_number", "high AS other_high")
     return (
         AddressIndex.of_ranges(claims, STREET)

@@ -61,6 +61,14 @@ _PLACES = ", ".join(
 )
 TOP_DESTINATIONS_BY_BOROUGH = f"WITH {TRIPS} SELECT borough, {_PLACES} FROM yellow_flows GROUP BY borough"
 
+TOP_DESTINATIONS_LITERAL = f"""
+WITH {TRIPS}
+SELECT borough, {_PLACES}
+FROM (SELECT *, row_number() OVER (PARTITION BY borough ORDER BY trips DESC, neighborhood) AS place
+      FROM (SELECT borough, neighborhood, count(*) AS trips FROM zoned_trips
+            WHERE fleet = 'yellow' AND 0 NOT IN (pickup_zone, dropoff_zone) GROUP BY ALL))
+GROUP BY borough"""
+
 RANKED_DESTINATIONS = f"WITH {TRIPS} SELECT borough, place, neighborhood, trips FROM yellow_flows WHERE place <= 3"
 
 BOROUGH_NEIGHBORHOOD_FLOWS = f"""

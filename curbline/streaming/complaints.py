@@ -17,19 +17,24 @@ _REPORT_SCHEMA = "product string, year int, complaints bigint, companies bigint,
 
 
 def stream_complaint_concentration(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, free_form: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    free_form_dates: bool = False,
 ) -> DataFrame:
     """Keep complaints, companies and the top company's share per product and year current, and return them.
 
     The counts per company are kept beside the report, and a batch recomputes from them the groups that it touches.
-    Each batch logs how many rows it skipped for their date. With ``free_form``, dates in any human style are valid.
+    Each batch logs how many rows it skipped for their date. With ``free_form_dates``, any human style is valid.
     """
     output = output or fresh_folder(spark, "complaint-stream")
     counts = BatchTable(spark, f"{output}/counts", _COUNTS_SCHEMA, [*PRODUCT_YEAR, "company"], add_up)
     report = BatchTable(spark, f"{output}/report", _REPORT_SCHEMA, PRODUCT_YEAR, keep_latest("as_of"))
 
     def add_complaints(complaints: DataFrame, batch_id: int) -> None:
-        screen = Screen(standardize(with_dates(complaints, free_form), "received"), {"invalid date": F.isnull("year")})
+        dated = standardize(with_dates(complaints, free_form_dates), "received")
+        screen = Screen(dated, {"invalid date": F.isnull("year")})
         if counts.apply(batch_id, screen.accepted.selectExpr(*PRODUCT_YEAR, "company", "1L AS n")):
             screen.report()
         touched = counts.read().join(counts.changes(batch_id).select(*PRODUCT_YEAR).distinct(), PRODUCT_YEAR, "semi")

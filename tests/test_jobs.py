@@ -8,8 +8,9 @@ import pytest
 from curbline.cli import main
 from curbline.jobs import complaint_report
 from curbline.sources.sinks import ACCEPTED, QUARANTINE
+from curbline.streaming.complaints import stream_complaint_concentration
 from tests.odd_city import position, square
-from tests.support import add_rows, assert_rows, write_files, written_lines
+from tests.support import add_rows, assert_rows, rows_of, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -81,7 +82,7 @@ def test_pickup_report(tmp_path, zones, capsys, caplog):
     assert capsys.readouterr().out == "0,2\n1,1\n"
     assert "Skipped 1 rows: unreadable time" in caplog.text
     assert "Skipped 1 rows: unreadable position" in caplog.text
-    main(["pickups", files, zones, "--skip-zones", "0"])
+    main(["pickups", files, zones, "--legacy"])
     assert capsys.readouterr().out == "1,1\n"
 
 
@@ -104,11 +105,16 @@ def test_complaint_report_with_free_form_dates(tmp_path):
     assert written_lines(tmp_path / "out") == ["card,2011,1,1,100", *COMPLAINT_REPORT]
 
 
-def test_free_form_dates_leave_valid_ones_as_they_are(tmp_path):
-    dates = ["3/5/75", "March 5, 2011", "unknown"]
+def test_a_table_a_file_and_a_stream_accept_the_same_date_styles(spark, tmp_path):
+    dates = ["3/5/75", "5 Mar 75", " Sat, MARCH 5th, 2011 7:08 ", "20110305", "13.3.2011", "30.2.2011", "unknown"]
     add_rows(tmp_path, "complaints", [{"date_received": date, "product": "Card"} for date in dates])
-    main(["report", "complaint_concentration", str(tmp_path), str(tmp_path / "out"), "--free-form"])
-    assert written_lines(tmp_path / "out") == ["card,2011,1,1,100", "card,2075,1,1,100"]
+    files = write_files(tmp_path / "in", {"a.csv": "header\n" + "".join(f'"{date}",Card,5",,,,,\n' for date in dates)})
+    main(["report", "complaint_concentration_any_date", str(tmp_path), str(tmp_path / "table")])
+    main(["complaints", files, str(tmp_path / "file"), "--free-form-dates"])
+    streamed = rows_of(stream_complaint_concentration(spark, str(tmp_path), free_form_dates=True))
+    expected = ["card,2011,3,1,100", "card,2075,2,1,100"]
+    assert written_lines(tmp_path / "table") == written_lines(tmp_path / "file") == expected
+    assert [",".join(map(str, row)) for row in streamed] == expected
 
 
 @pytest.mark.parametrize("name", ["complaint_concentration", "top_destinations_by_borough", "zone_pickups_in_hour"])

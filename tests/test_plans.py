@@ -61,6 +61,14 @@ def test_reports_without_addresses_do_not_read_house_numbers(plan_of, name):
     assert "house_number" not in plan_of(name)
 
 
+def test_the_street_map_is_parsed_once(spark, supplied, capsys):
+    report = REPORTS["segment_violation_trends"](spark, supplied)
+    report.collect()
+    report.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan parquet [physicalid") == 1
+
+
 def test_tickets_without_an_address_are_dropped_at_the_scan_before_matching(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(house_number\)", plan_of("violation_segment_matches"))
 
