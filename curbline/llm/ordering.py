@@ -1,13 +1,20 @@
-"""Row numbers and running totals over a whole table, without passing it through one task."""
+"""Row numbers, running totals and numbered groups over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curbline.workspace import lookup_table, store
 
 _STRETCH_BITS = 20
+_MOST_TASKS = 1 << 17
+
+
+def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that counts up to ``groups``, with one task for each. Hashing would give some tasks several."""
+    rows = rows.withColumn(number, rows[number].cast("int"))
+    return rows.repartitionById(max(1, min(groups, _MOST_TASKS)), number).groupBy(number)
 
 
 def total_before(rows: DataFrame, amount: Column, within: Sequence[str] = ()) -> DataFrame:

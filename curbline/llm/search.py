@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.kernels.arrays import from_lists
 from curbline.llm.kernels.block_max import NO_MATCH, BlockIndex, exact_type
+from curbline.llm.ordering import by_number
 from curbline.workspace import store_with_total
 
 _QUERIES_AT_ONCE = 512
@@ -46,16 +47,10 @@ def top_k_search(
     groups, cores = max(1, math.ceil(n_queries / group_queries)), items.sparkSession.sparkContext.defaultParallelism
     shards = math.ceil(max(n_items / shard_items, cores / groups))
 
-    asked = queries.selectExpr(
-        f"pmod(xxhash64(vec_id), {groups}) AS group", f"explode(sequence(0L, {shards - 1}L)) AS shard", "*"
-    )
-    offered = items.selectExpr(
-        f"explode(sequence(0L, {groups - 1}L)) AS group",
-        f"pmod(xxhash64(vec_id DIV {block_size}), {shards}) AS shard",
-        "*",
-    )
-    # An explicit count keeps adaptive execution from merging cells, which are small to read but slow to search.
-    asked, offered = (df.repartition(min(2 * groups * shards, 1 << 16), "group", "shard") for df in (asked, offered))
+    cells = groups * shards
+    row, column = f"pmod(xxhash64(vec_id), {groups}) * {shards}", f"pmod(xxhash64(vec_id DIV {block_size}), {shards})"
+    asked = queries.selectExpr(f"explode(sequence({row}, {row} + {shards - 1})) AS cell", "*")
+    offered = items.selectExpr(f"explode(sequence({column}, {cells - 1}, {shards})) AS cell", "*")
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
         found = _search_shard(group, shard.sort_by("vec_id"), k, block_size) if len(group) and len(shard) else []
@@ -63,8 +58,8 @@ def top_k_search(
 
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asked.groupBy("group", "shard")
-        .cogroup(offered.groupBy("group", "shard"))
+        by_number(asked, "cell", cells)
+        .cogroup(by_number(offered, "cell", cells))
         .applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
         .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
