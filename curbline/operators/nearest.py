@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 from curbline.operators.lines import EDGE
-from curbline.workspace import lookup_table, store, store_with_total
+from curbline.workspace import lookup_table, store
 
 # Each level divides a cell into 4 by 4.
 _LEVELS = 12
@@ -38,9 +38,9 @@ def nearest_line(points: DataFrame, edges: DataFrame, line: str, tie: float = 0.
     candidates = edges.selectExpr(f"{line} AS _line", *EDGE, "1L AS _cell").distinct()
     while undecided:
         level += 1
-        candidates, cells, undecided = _divide(candidates, square.cells(points, level), square, level, tie)
-        final.append(candidates.join(lookup_table(cells.where("NOT _open").select("_cell")), "_cell"))
-        candidates = candidates.join(lookup_table(cells.where("_open").select("_cell")), "_cell")
+        divided, undecided = _divide(candidates, square.cells(points, level), square, level, tie)
+        final.append(divided.where("NOT _open").drop("_open"))
+        candidates = divided.where("_open").drop("_open")
 
     index = lookup_table(reduce(DataFrame.union, final))
     every_level = ", ".join(square.key(depth) for depth in range(1, level + 1))
@@ -80,10 +80,8 @@ class _Square:
         return [f"floor(({axis} - {origin}D) / {self.side}D * {4**level})" for axis, origin in axes]
 
 
-def _divide(
-    candidates: DataFrame, cells: DataFrame, square: _Square, level: int, tie: float
-) -> tuple[DataFrame, DataFrame, int]:
-    """The candidates of the next level's ``cells``, whether each of those is still ``_open``, and how many are.
+def _divide(candidates: DataFrame, cells: DataFrame, square: _Square, level: int, tie: float) -> tuple[DataFrame, int]:
+    """The candidates of the next level's ``cells`` with whether their cell is still ``_open``, and how many cells are.
 
     A point is at most half a diagonal from its cell's center. So its nearest edge is at most one diagonal further
     from that center than the center's own nearest.
@@ -102,7 +100,8 @@ def _divide(
     )
     crowded = f"count(*) > {_FEW_EDGES} AND _points > {_FEW_POINTS} OR _points > {_MANY_POINTS}"
     verdicts = kept.groupBy("_cell", "_points").agg(F.expr(f"{level} < {_LEVELS} AND ({crowded}) AS _open"))
-    return kept.drop("_points"), *store_with_total(verdicts, "int(_open)")
+    verdicts = lookup_table(verdicts.drop("_points"))
+    return kept.drop("_points").join(verdicts, "_cell"), verdicts.where("_open").count()
 
 
 def _distance_from(x: str, y: str) -> str:
