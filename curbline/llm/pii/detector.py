@@ -48,24 +48,21 @@ class Detector:
         return docs.withColumn("text", F.expr(let("spans", self._spans_sql("text"), _redacted_sql())))
 
     def _spans_sql(self, text: str) -> str:
-        intercept, slope = self.calibration
-        votes = ", ".join(tree.sql("features") for tree in self.trees)
-        log_odds = let("features", _FEATURE_ARRAY, f"aggregate(array({votes}), 0D, (total, vote) -> total + vote)")
-        ruled = " ".join(f"WHEN {number} THEN if({rule}, 1D, 0D)" for number, rule in _RULES.items())
-        probability = f"CASE span.generator {ruled} ELSE 1 / (1 + exp(-({intercept}D + {slope}D * {log_odds}))) END"
         # These structs sort so that a span comes after every span that covers it.
         scored = f"""transform({proposals(text)}, span -> named_struct(
-            'start', span.start, 'shortness', -span.end, 'added', NOT {_IS_BASE}, 'doubt', 1 - {probability},
-            'kind', span.kind, 'end', span.end))"""
+            'start', span.start, 'shortness', -span.end, 'added', NOT {_IS_BASE},
+            'doubt', 1 - {self._probability_sql()}, 'kind', span.kind, 'end', span.end))"""
         thresholds = f"array({', '.join(f'{threshold}D' for threshold in self.thresholds)})"
         chosen = f"sort_array(filter({scored}, span -> 1 - span.doubt >= if(span.added, {thresholds}[span.kind], 1)))"
-        reach = running("transform(chosen, span -> span.end)", "greatest({}, {})")
-        uncovered = "filter(chosen, (span, nth) -> NOT span.added OR span.end > coalesce(get(reach, nth - 1), 0))"
-        by_kind = f"transform({uncovered}, span -> struct(span.start, span.kind, span.end, span.added, span.doubt))"
-        named = f"""transform(sort_array({by_kind}), span -> named_struct(
-            'kind', {_KIND_NAMES}[span.kind], 'start', span.start, 'end', span.end,
-            'probability', 1 - span.doubt, 'base', NOT span.added))"""
-        return let("chosen", chosen, let("reach", reach, named))
+        return _presented(_without_covered(chosen))
+
+    def _probability_sql(self) -> str:
+        """How likely a proposed ``span`` is personal data: 0 or 1 by its generator's rule, else what the trees say."""
+        intercept, slope = self.calibration
+        votes = ", ".join(tree.sql("features") for tree in self.trees)
+        log_odds = let("features", _FEATURE_ARRAY, f"aggregate(array({votes}), 0D, (total, vote) -> total + vote)")
+        ruled = " ".join(f"WHEN {number} THEN if({rule}, 1D, 0D)" for number, rule in _RULES.items())
+        return f"CASE span.generator {ruled} ELSE 1 / (1 + exp(-({intercept}D + {slope}D * {log_odds}))) END"
 
 
 def train_detector(examples: DataFrame, max_candidates: int = 50_000, recall_weight: float = 2.0) -> Detector:
@@ -107,6 +104,21 @@ def _threshold(probability: np.ndarray, right: np.ndarray, recall_weight: float)
     return float(options[np.lexsort((np.abs(options - 1 / (1 + recall_weight)), cost))[0]])
 
 
+def _without_covered(chosen: str) -> str:
+    """SQL for the sorted spans ``chosen`` less those added ones that end within an earlier span."""
+    reach = running("transform(chosen, span -> span.end)", "greatest({}, {})")
+    uncovered = "filter(chosen, (span, nth) -> NOT span.added OR span.end > coalesce(get(reach, nth - 1), 0))"
+    return let("chosen", chosen, let("reach", reach, uncovered))
+
+
+def _presented(spans: str) -> str:
+    """SQL for the spans in the order and with the fields that :meth:`Detector.spans` describes."""
+    by_kind = f"sort_array(transform({spans}, span -> struct(span.start, span.kind, span.end, span.added, span.doubt)))"
+    return f"""transform({by_kind}, span -> named_struct(
+        'kind', {_KIND_NAMES}[span.kind], 'start', span.start, 'end', span.end,
+        'probability', 1 - span.doubt, 'base', NOT span.added))"""
+
+
 def _redacted_sql() -> str:
     """SQL for ``text`` without its ``spans``.
 
