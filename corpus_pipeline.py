@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the columns that they were given, further ones included, and all give an empty table for an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from curbline.llm.packing import pack_examples
 from curbline.llm.pii.detector import default_detector
 from curbline.llm.quality import drop_repetitive
 from curbline.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS, read_documents, tokenizer_path
+from curbline.session import build_session
+from curbline.sources.folders import require_new
 from curbline.workspace import store
 
 
@@ -56,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    require_new(spark, arguments.output)
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
