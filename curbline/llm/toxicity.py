@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.kernels.arrays import as_lists, as_structs, from_lists, per_row
+from curbline.llm.kernels.arrays import as_lists, as_structs, bounds_of, from_lists, per_row
 from curbline.llm.kernels.crf import Tagger, fit_tagger
 from curbline.llm.kernels.logistic import fit_logistic
 from curbline.llm.kernels.shingles import shingle_sets
@@ -21,7 +21,10 @@ from curbline.workspace import lookup_table, store
 _WORD = r"[^\x20\x09-\x0D]+"
 _PASSAGE_WORDS = 12
 _SKETCH_HASHES = 12
-_FINDINGS = "n_words long, toxic_words double, peak double, spans array<struct<start long, end long>>"
+_STRETCH_WORDS = 200
+# Marginals are added up as integers, so that a text's sums do not depend on the texts beside it.
+_STEPS = 1 << 24
+_FINDINGS = "n_words long, toxic_words double, worst double, spans array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -122,8 +125,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _signals() -> list[Column]:
-    """What a score is made of: the root of the percentage of toxic words, damped in short texts, and the surest one."""
-    return [F.sqrt(100 * F.col("toxic_words") / (F.col("n_words") + 30)), F.col("peak")]
+    """What a score is made of: how dense the toxic words are overall, and how many the worst stretch has."""
+    return [F.sqrt(100 * F.col("toxic_words") / (F.col("n_words") + 30)), F.col("worst")]
 
 
 def _findings(docs: DataFrame, keep: str, tagger: Tagger) -> DataFrame:
@@ -139,6 +142,8 @@ def _findings(docs: DataFrame, keep: str, tagger: Tagger) -> DataFrame:
 def _find_spans(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
     words = Words(texts)
     marginals = tagger.marginals(words)
+    so_far = bounds_of(np.rint(marginals * _STEPS).astype(np.int64))
+    stretch_end = np.minimum(np.arange(len(words)) + _STRETCH_WORDS, words.bounds[1:][words.text])
     toxic = np.flatnonzero(marginals > 0.5)
     text = words.text[toxic]
     # Adding the text's number keeps a run from reaching across two texts.
@@ -149,7 +154,7 @@ def _find_spans(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
     )
     return as_structs(
         n_words=np.diff(words.bounds),
-        toxic_words=per_row(marginals, words.bounds).round(9),
-        peak=per_row(marginals, words.bounds, np.maximum).round(9),
+        toxic_words=np.diff(so_far[words.bounds]) / _STEPS,
+        worst=per_row(so_far[stretch_end] - so_far[:-1], words.bounds, np.maximum) / _STEPS,
         spans=as_lists(spans, np.searchsorted(toxic[opens], words.bounds)),
     )

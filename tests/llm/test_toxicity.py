@@ -64,6 +64,11 @@ def test_spans_are_code_point_offsets_even_at_the_end_of_a_long_text(spark, mode
     assert marked == [["VEXWIT!"], ["zorkhead"], ["vexwit"]]
 
 
+def test_one_toxic_passage_is_not_drowned_by_a_long_text(spark, model):
+    (row,) = model.score(documents(spark, [(1, f"{prose(1, 50_000)} {insulting(2)} {insulting(3)}")])).collect()
+    assert row.score > 0.9
+
+
 def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):
     rows = [(i, insulting(i) if i % 2 else prose(i, 80)) for i in range(5000, 5200)]
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in model.score(documents(spark, rows)).collect())
