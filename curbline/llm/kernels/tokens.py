@@ -2,25 +2,35 @@
 
 import itertools
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from curbline.llm.kernels.arrays import bounds_of, look_up, ranges
 from curbline.llm.kernels.words import as_strings, hash_strings, text_bytes
 
-_REMEMBERED_IDS = 1 << 23
-_CHUNKS_AT_ONCE = 1024
+_REMEMBERED_IDS = 10_000_000
+_CHUNKS_AT_ONCE = 128
+
+_BYTE = np.arange(256)
+_LETTER = ((_BYTE | 0x20) >= ord("a")) & ((_BYTE | 0x20) <= ord("z"))
+_VISIBLE = (_BYTE > 0x20) & (_BYTE < 0x7F)
+# In UTF-8, all white space beyond ASCII begins with C2, E1, E2 or E3.
+_BEGINS_NO_SPACE = _VISIBLE | ((_BYTE > 0xC2) & ((_BYTE < 0xE1) | (_BYTE > 0xE3)))
+# How a byte-level vocabulary writes a space.
+_SPACE_MARK = "Ġ"
 
 # Every kind of place where a text is cut, and some where it must not be.
-_PROBES = ["It's a  test,\tof 12 345 cuts.\nÉlan 'twas\n\n да нет \u00a0x \u2003 y\r\n z \n", " lead", "one\ntwo three"]
+_PROBES = ["It's a  test,\tof 12 345 cuts.\nÉlan 'twas\n\n да нет \u00a0x \u2003 y\r\n z \n", " e.g.,a", "one\ntwo..."]
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, many times faster.
 
-    Texts are cut into chunks of about a word, at white space that no token reaches across. The ids of a chunk are
+    Texts are cut into chunks of about a word, at places that no token reaches across. The ids of a chunk are
     remembered by its 64-bit hash, up to a fixed number. A tokenizer that encodes the probe texts differently when they
     are cut like this is given whole texts instead.
     """
@@ -30,16 +40,19 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        byte = np.arange(256)
-        # Bytes that end or begin a character which is not white space. In UTF-8, C2 and E1 to E3 may begin white space.
-        self._ends_word = (byte > 0x20) & (byte < 0x7F)
-        self._begins_word = self._ends_word | ((byte > 0xC2) & ((byte < 0xE1) | (byte > 0xE3)))
-        self._begins_word[[token.content.encode()[0] for token in added]] = False
+        self._begins_word = _BEGINS_NO_SPACE & ~np.isin(_BYTE, [token.content.encode()[0] for token in added])
+
+        # A vocabulary marks either the last token of a word or the first.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._marked[number] = token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_MARK)
 
-        self._cuts_words = not any(token.lstrip or token.rstrip or set(token.content) & set(" \n") for token in added)
+        self._cuts_words = not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+        self._forget()
+        self._cuts_words &= np.array_equal(self.encode(pa.array(_PROBES))[0], self._encode_each(_PROBES)[0])
         self._forget()
-        whole = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in _PROBES]
-        self._cuts_words &= self.encode(pa.array(_PROBES))[0].tolist() == list(itertools.chain(*whole))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and their bounds. A null text is empty."""
@@ -56,14 +69,16 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _cut(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut before a space that a word follows, and around a line break that stands alone between words."""
+        """Cut before the space before a word, before the period or comma after one, and around a lone line break."""
         cut = np.zeros(len(data) + 1, bool)
         cut[text_bounds] = True
         if self._cuts_words:
             spaces = np.flatnonzero((data == ord(" ")) & ~cut[1:])
+            stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
             breaks = np.flatnonzero((data == ord("\n")) & ~cut[1:] & ~cut[:-1])
-            breaks = breaks[self._ends_word[data[breaks - 1]] & self._begins_word[data[breaks + 1]]]
-            cut[spaces[self._begins_word[data[spaces + 1]]]] = cut[breaks] = cut[breaks + 1] = True
+            breaks = breaks[_VISIBLE[data[breaks - 1]] & self._begins_word[data[breaks + 1]]]
+            cut[spaces[self._begins_word[data[spaces + 1]]]] = cut[stops[_LETTER[data[stops - 1]]]] = True
+            cut[breaks] = cut[breaks + 1] = True
         return np.flatnonzero(cut)
 
     def _entries(self, chunks: pa.Array) -> np.ndarray:
@@ -75,21 +90,35 @@ class Encoder:
         entry = np.empty(len(chunks), np.int64)
         entry[order] = look_up(self._hashes, self._entry, hashes[order], default=-1)
         new = order[entry[order] < 0]
-        entry[new] = len(self._hashes) + np.arange(len(new))
-        at = np.searchsorted(self._hashes, hashes[new])
-        self._hashes, self._entry = np.insert(self._hashes, at, hashes[new]), np.insert(self._entry, at, entry[new])
-        self._remember(chunks.cast(pa.large_binary()).take(new).to_numpy(zero_copy_only=False))
+
+        is_word = pc.match_substring_regex(chunks.take(new), r"^ \pL+$").to_numpy(zero_copy_only=False)
+        words, others = new[is_word & self._cuts_words], new[~(is_word & self._cuts_words)]
+        encoded = [
+            encode(batch)
+            for encode, which in ((self._encode_words, words), (self._encode_each, others))
+            for batch in itertools.batched(chunks.take(which).to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
+        ]
+        if encoded:
+            ids, lengths = map(np.concatenate, zip(*encoded))
+            self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
+            self._ids = np.concatenate([self._ids, ids])
+            entry[np.concatenate([words, others])] = len(self._hashes) + np.arange(len(new))
+            at = np.searchsorted(self._hashes, hashes[new])
+            self._hashes, self._entry = np.insert(self._hashes, at, hashes[new]), np.insert(self._entry, at, entry[new])
         return entry
 
-    def _remember(self, chunks: np.ndarray) -> None:
-        ids, lengths = [], []
-        for batch in itertools.batched(chunks, _CHUNKS_AT_ONCE):
-            texts = [chunk.decode(errors="replace") for chunk in batch]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths, dtype=np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, np.int32)])
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        return np.fromiter(itertools.chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time for plain words: they are encoded as one text, and parted again at the marks."""
+        ids, _ = self._encode_each(["".join(words)])
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return ids, np.diff(marks, prepend=-1) if self._suffix else np.diff(marks, append=len(ids))
 
     def _forget(self) -> None:
         self._hashes, self._entry = np.empty(0, np.uint64), np.empty(0, np.int32)

@@ -17,7 +17,7 @@ from curbline.llm.token_files import read_token_files, token_manifest, write_tok
 from tests.llm.corpus import checksum, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, table_rows
 
-PARTS = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'sAΣé7.<да中😀", "'ll", "<|endoftext|>", "word"]
+PARTS = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'sAΣİé7.,<да中😀", "'ll", "<|endoftext|>", "word"]
 
 
 @cache
