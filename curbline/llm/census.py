@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.kernels.arrays import bounds_of, look_up, run_bounds
 from curbline.llm.kernels.words import slices
-from curbline.llm.ordering import numbered
+from curbline.llm.ordering import by_number, numbered
 from curbline.llm.parcels import Parcels
 from curbline.workspace import lookup_table, store
 
@@ -77,8 +77,9 @@ class Census:
             )
 
         known = values.select(F.pmod("key", F.lit(requests.groups)).alias("group"), "key", "value")
-        answered = requests.grouped(self._asked).cogroup(known.groupBy("group")).applyInArrow(answer, Parcels.SCHEMA)
-        return self._rows.groupBy("block").cogroup(replies.grouped(answered)).applyInArrow(apply, schema)
+        by_key = requests.grouped(self._asked).cogroup(by_number(known, "group", requests.groups))
+        answered = replies.grouped(by_key.applyInArrow(answer, Parcels.SCHEMA))
+        return by_number(self._rows, "block", self._blocks).cogroup(answered).applyInArrow(apply, schema)
 
 
 def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:

@@ -27,7 +27,7 @@ def pack(layout: np.dtype, columns: dict[str, np.ndarray], span: int) -> pa.Reco
     payloads = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in zip(bounds, bounds[1:])]
     return pa.record_batch(
         {
-            "group": address[order[bounds[:-1]]].astype(np.int64),
+            "group": address[order[bounds[:-1]]].astype(np.int32),
             "records": np.diff(bounds),
             "payload": pa.array(payloads, pa.binary()),
         }

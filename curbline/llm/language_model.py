@@ -13,6 +13,7 @@ from curbline.llm.census import Census, Ragged
 from curbline.llm.kernels.arrays import per_row
 from curbline.llm.kernels.context_tree import Level, code_lengths, crown_shares, grams_of
 from curbline.llm.kernels.words import Words
+from curbline.llm.ordering import by_number
 from curbline.workspace import store
 
 # Grams are the keys from 0 up. Words are the negative ones: their hash with the sign bit set, or -1 for the end.
@@ -94,7 +95,7 @@ def _gram_costs(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
 
     tasks = max(1, math.ceil(n_grams / _GRAMS_PER_TASK))
     parted = grams.withColumn("part", F.expr(f"pmod(xxhash64(shiftright(key, 8) & 65535), {tasks})"))
-    subtrees = parted.repartition(min(2 * tasks, 1 << 16), "part").groupBy("part")
+    subtrees = by_number(parted, "part", tasks)
     shares = subtrees.applyInArrow(weigh, "node long, zeros double, ones double, deeper double")
     summed = shares.groupBy("node").sum("zeros", "ones", "deeper").toArrow().sort_by("node")
     crown = grams.sparkSession.sparkContext.broadcast([column.to_numpy() for column in summed.columns])

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from curbline.llm.kernels.parcels import pack, repack, unpack
+from curbline.llm.ordering import by_number
 
 
 class Parcels:
@@ -15,7 +16,7 @@ class Parcels:
     Tasks :meth:`pack` their records into rows of ``SCHEMA``, Spark groups those, and a grouped map unpacks them.
     """
 
-    SCHEMA = "group long, records long, payload binary"
+    SCHEMA = "group int, records long, payload binary"
 
     def __init__(self, groups: int, fields: dict[str, str], fan_out: int = 512):
         self.groups, self._fan_out, self._span = groups, fan_out, 1
@@ -42,4 +43,4 @@ class Parcels:
             span //= self._fan_out
             gathered = parcels.hint("rebalance", "group").sortWithinPartitions("group")
             parcels = gathered.mapInArrow(partial(repack, self._layout, span), self.SCHEMA)
-        return parcels.groupBy("group")
+        return by_number(parcels, "group", self.groups)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbline.llm.kernels import shingles
 from curbline.llm.kernels.arrays import look_up, occurrences, rows_of
 from curbline.llm.kernels.words import slices
+from curbline.llm.ordering import by_number
 from curbline.llm.parcels import Parcels
 from curbline.workspace import store
 
@@ -49,8 +50,7 @@ def rarest_prefixes(rows: DataFrame, sets: DataFrame, groups: int, width: int, p
     dealt = rows.select("node", "text").mapInArrow(deal, Parcels.SCHEMA)
     counted = by_token.grouped(dealt).applyInArrow(count, Parcels.SCHEMA)
     return (
-        sets.selectExpr(f"node % {groups} AS group", "node", "size")
-        .groupBy("group")
+        by_number(sets.selectExpr(f"node % {groups} AS group", "node", "size"), "group", groups)
         .cogroup(by_node.grouped(counted))
         .applyInArrow(cut, "node long, size long, reach long, prefix array<long>")
     )

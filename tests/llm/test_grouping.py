@@ -24,7 +24,7 @@ def test_parcels_reach_their_group_over_any_number_of_hops(spark, fan_out):
         return pa.table({"group": own["group"][:1], "values": [np.sort(records["value"] >> 40)]})
 
     sent = spark.range(-500, 500, 1, 4).mapInArrow(send, Parcels.SCHEMA)
-    received = parcels.grouped(sent).applyInArrow(receive, "group long, values array<long>")
+    received = parcels.grouped(sent).applyInArrow(receive, "group int, values array<long>")
     assert_rows(received, [(group, list(range(group - 500, 500, 20))) for group in range(20)])
 
 
