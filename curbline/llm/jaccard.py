@@ -19,6 +19,7 @@ from curbline.workspace import lookup_table, store, store_with_total
 _SET = ["size", "digest", "check"]
 _SEAT = ["leader", "group", "node", "size", "reach", "label"]
 _MOST_SETS_IN_TILE = 800
+_HOME_TILE_SETS = 64
 
 
 class JaccardJoin:
@@ -131,28 +132,29 @@ class JaccardJoin:
         bridges, count = store_with_total(self._spanning_links(self._cells_across_labels(seats)))
         return component_labels(bridges.union(labels)) if count else labels
 
-    @property
-    def _load(self) -> str:
-        """SQL for how much of a tile a set fills."""
-        return f"greatest(size, {math.ceil(self._tile_shingles / _MOST_SETS_IN_TILE)})"
-
     def _home_cells(self) -> DataFrame:
-        """Each set in one neighborhood only. Where that has several tiles it sits in two, tying them together."""
-        seats = self._seats.groupBy("node", "group", "size").agg(F.min("leader"), F.max("reach"))
-        seats = seats.toDF("node", "group", "size", "leader", "reach").withColumn("label", F.col("node"))
-        both_tiles = "array_distinct(transform(array(1, 2), way -> pmod(xxhash64(node, way), tiles)))"
-        return (
-            with_group_value(store(seats), ["leader"], f"ceil(sum({self._load}) / {self._tile_shingles})", "tiles")
-            .selectExpr(*_SEAT, f"explode({both_tiles}) AS cell")
-            .selectExpr("*", "true AS left", "true AS right")
+        """Each set in one small tile of one neighborhood, and a set of the leading group in all tiles of that."""
+        homes = self._seats.groupBy("group", "node", "size").agg(F.min("leader"), F.max("reach"))
+        homes = store(homes.toDF("group", "node", "size", "leader", "reach").withColumn("label", F.col("node")))
+        tiles = F.expr(f"ceil(greatest(sum(size) / {self._tile_shingles}, count(*) / {_HOME_TILE_SETS})) AS tiles")
+        layout = store(homes.groupBy("leader").agg(tiles))
+        members = homes.join(layout, "leader").selectExpr(*_SEAT, "pmod(xxhash64(node), tiles) AS cell")
+        hubs = (
+            homes.groupBy("group")
+            .agg(F.expr("min(struct(node, size, reach, label)) AS hub"))
+            .selectExpr("group AS leader", "group", "hub.*")
+            .join(layout, "leader")
+            .selectExpr(*_SEAT, "explode(sequence(0L, tiles - 1)) AS cell")
         )
+        return members.union(hubs).selectExpr("*", "true AS left", "true AS right")
 
     def _cells_across_labels(self, seats: DataFrame) -> DataFrame:
         """Pairs of tiles that bring together all sets of a neighborhood whose labels differ.
 
         The sets of the heaviest label fill the last tiles, which need not meet each other. The rest are *outer*.
         """
-        loads = seats.groupBy("leader", "label").agg(F.expr(f"sum({self._load}) AS load"))
+        least_load = math.ceil(self._tile_shingles / _MOST_SETS_IN_TILE)
+        loads = seats.groupBy("leader", "label").agg(F.expr(f"sum(greatest(size, {least_load})) AS load"))
         layout = loads.groupBy("leader").agg(
             F.expr("max(struct(load, label)).label AS heaviest"),
             F.expr(f"ceil((sum(load) - max(load)) / {self._tile_shingles}) AS outer_tiles"),

@@ -65,7 +65,8 @@ def prefixes(sets: pa.Table, node: np.ndarray, token: np.ndarray, frequency: np.
 
     In order of rising frequency, two similar sets have a token in common among the first ``size - least overlap + 1``.
     A set's unshared tokens come first and can match nothing, so they are left out. That leaves most sets no prefix.
-    ``reach`` is the number of tokens from the prefix's first to the end of the set.
+    ``reach`` is the number of tokens from the prefix's first to the end of the set. ``commonness`` is the mean log2
+    frequency over the whole prefix, which among near copies is highest for the text that the others stray from.
     """
     sets = sets.sort_by("node")
     nodes, size = sets["node"].to_numpy(), sets["size"].to_numpy()
@@ -75,10 +76,12 @@ def prefixes(sets: pa.Table, node: np.ndarray, token: np.ndarray, frequency: np.
     length = reach - (size * percent + 99) // 100 + 1
     alive = length > 0
     wanted = np.flatnonzero(listed & np.append(alive, False)[place])
-    ordered = token[wanted[np.lexsort((token[wanted], frequency[wanted], place[wanted]))]]
-    prefix = ordered[ranges(bounds_of(reach[alive])[:-1], length[alive])]
-    columns = [nodes[alive], size[alive], reach[alive], as_lists(prefix, bounds_of(length[alive]))]
-    return pa.table(columns, names=["node", "size", "reach", "prefix"])
+    ordered = wanted[np.lexsort((token[wanted], frequency[wanted], place[wanted]))]
+    nodes, size, reach, length = (column[alive] for column in (nodes, size, reach, length))
+    first, bounds = ordered[ranges(bounds_of(reach)[:-1], length)], bounds_of(length)
+    commonness = per_row(np.log2(frequency[first]), bounds) / (length + size - reach)
+    prefix = as_lists(token[first], bounds)
+    return pa.table({"node": nodes, "size": size, "reach": reach, "prefix": prefix, "commonness": commonness})
 
 
 def similar_members(cell: pa.Table, width: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ _HOT_FREQUENCY = 1 << 31
 
 
 def rarest_prefixes(rows: DataFrame, sets: DataFrame, groups: int, width: int, percent: int) -> DataFrame:
-    """``node``, ``size``, ``reach`` and ``prefix`` of those ``sets`` that share enough shingles to have a partner.
+    """The :func:`~curbline.llm.kernels.shingles.prefixes` of those ``sets`` that share enough to have a partner.
 
     Every shingle of all ``rows`` (``node``, ``text``) is counted in one of ``groups`` groups, and the shared ones are
     sent on to their set. A hot shingle would flood its group. It is dealt out by its holder instead, and ranks after
@@ -52,7 +52,7 @@ def rarest_prefixes(rows: DataFrame, sets: DataFrame, groups: int, width: int, p
     return (
         by_number(sets.selectExpr(f"node % {groups} AS group", "node", "size"), "group", groups)
         .cogroup(by_node.grouped(counted))
-        .applyInArrow(cut, "node long, size long, reach long, prefix array<long>")
+        .applyInArrow(cut, "node long, size long, reach long, prefix array<long>, commonness double")
     )
 
 
@@ -60,10 +60,12 @@ def neighborhoods(prefixes: DataFrame, percent: int) -> DataFrame:
     """Seats ``leader``, ``group``, ``node``, ``size``, ``reach``, such that any two similar sets share a leader.
 
     Sets of equal size and prefix are collapsed into one ``group``, and only groups enter the inverted lists. No list
-    is turned into pairs. It is named after a leader among its groups, so that the many lists which the same near
+    is turned into pairs. It is named after its commonest group, the leader, so that the many lists which the same near
     copies share fall together into a few neighborhoods. ``reach`` bounds the overlap of a pair that first meets there.
     """
-    members = store(prefixes.withColumn("group", F.xxhash64("size", "reach", "prefix")))
+    # Commoner groups get lower numbers. Two that get the same one only have more candidates.
+    number = "shiftleft(bigint(-16 * commonness), 52) + shiftrightunsigned(xxhash64(size, reach, prefix), 12)"
+    members = store(prefixes.selectExpr("* EXCEPT (commonness)", f"{number} AS group"))
     postings = (
         members.groupBy("group", "size", "reach", "prefix")
         .agg(F.count("*").alias("members"))

@@ -64,6 +64,24 @@ def test_links_and_components_equal_brute_force(spark, width, percent, tile_shin
     assert_rows(join.pairs(), pairs)
 
 
+def test_copies_that_resemble_only_their_original_are_connected_in_linear_work(spark, monkeypatch):
+    draw, original, shipped = random.Random(0), words_of(prose(40, 204)), []
+    rows = [(5000, " ".join(original))]
+    for i in range(1500):
+        places = draw.sample(range(204), 4)
+        rows.append((i, " ".join(f"typo{i}" if at in places else word for at, word in enumerate(original))))
+    in_cells = JaccardJoin._in_cells
+
+    def counting(join, cells, *arguments):
+        shipped.append(cells.count())
+        return in_cells(join, cells, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_in_cells", counting)
+    components = JaccardJoin(documents(spark, rows), tile_shingles=20_000).components()
+    assert_rows(components.groupBy("component_id").count(), [(0, len(rows))])
+    assert sum(shipped) < 1.1 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = words_of(prose(30, 104))
     rows = odd_rows() + [
