@@ -43,7 +43,7 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    group_units: int = 100_000,
+    group_units: int = 4096,
 ) -> DataFrame:
     """How often the mix takes each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
@@ -67,7 +67,7 @@ def mix_sources(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    group_units: int = 100_000,
+    group_units: int = 4096,
 ) -> DataFrame:
     """The mix that :func:`plan_mix` describes: each row, with all its columns, as often as it is taken.
 
