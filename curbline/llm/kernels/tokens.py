@@ -51,7 +51,8 @@ class Encoder:
 
         self._cuts_words = not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
         self._forget()
-        self._cuts_words &= np.array_equal(self.encode(pa.array(_PROBES))[0], self._encode_each(_PROBES)[0])
+        whole, _ = self._encode_each([probe.encode() for probe in _PROBES])
+        self._cuts_words &= np.array_equal(self.encode(pa.array(_PROBES))[0], whole)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +94,11 @@ class Encoder:
 
         is_word = pc.match_substring_regex(chunks.take(new), r"^ \pL+$").to_numpy(zero_copy_only=False)
         words, others = new[is_word & self._cuts_words], new[~(is_word & self._cuts_words)]
+        raw = chunks.cast(pa.large_binary())
         encoded = [
             encode(batch)
             for encode, which in ((self._encode_words, words), (self._encode_each, others))
-            for batch in itertools.batched(chunks.take(which).to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
+            for batch in itertools.batched(raw.take(which).to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
         ]
         if encoded:
             ids, lengths = map(np.concatenate, zip(*encoded))
@@ -107,14 +109,15 @@ class Encoder:
             self._hashes, self._entry = np.insert(self._hashes, at, hashes[new]), np.insert(self._entry, at, entry[new])
         return entry
 
-    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        decoded = [text.decode(errors="replace") for text in texts]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
         return np.fromiter(itertools.chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
-    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same in half the time for plain words: they are encoded as one text, and parted again at the marks."""
-        ids, _ = self._encode_each(["".join(words)])
+        ids, _ = self._encode_each([b"".join(words)])
         marks = np.flatnonzero(self._marked[ids])
         if len(marks) != len(words):
             return self._encode_each(words)

@@ -9,13 +9,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from curbline.llm.kernels.arrays import bounds_of, rows_of, run_bounds
+from curbline.llm.kernels.arrays import bounds_of, per_row, ranges, rows_of, run_bounds
 
 SLICE_BYTES = 2 << 20
 ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Divide whole texts into runs of about ``size`` bytes, so that working arrays stay small."""
@@ -37,9 +38,15 @@ def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string."""
-    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    """An unsigned 64-bit hash of each string: the sum of its 8-byte parts, each scrambled with its place and length."""
+    data, bounds = text_bytes(strings)
+    parts = np.diff(bounds) // 8 + 1
+    offset = 8 * ranges(np.zeros_like(parts), parts)
+    at = np.repeat(bounds[:-1], parts) + offset
+    length = np.minimum(np.repeat(bounds[1:], parts) - at, 8)
+    eight_bytes_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    mixed = scramble(scramble(eight_bytes_from[at] & _LOW_BYTES[length]) ^ (2 * offset + length).view(np.uint64))
+    return per_row(mixed.view(np.int64), bounds_of(parts)).view(np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -73,7 +73,6 @@ def pack_examples(
         examples.select("doc_id", (examples[prompt] if prompt else F.lit("")).alias("prompt"), "text")
         # A retried task must meet its rows in the same order to form the same sequences.
         .sortWithinPartitions("doc_id", "prompt", "text")
-        .selectExpr("doc_id", "make_valid_utf8(prompt) AS prompt", "make_valid_utf8(text) AS text")
         .mapInArrow(pack, _SEQUENCES)
     )
 

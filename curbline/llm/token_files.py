@@ -53,7 +53,6 @@ def write_token_files(
     (
         docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
         .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
-        .selectExpr("doc_id", "make_valid_utf8(text) AS text")
         .mapInArrow(encode, "doc_id long, ids array<int>")
         .withColumn("position", F.monotonically_increasing_id())
         .write.options(**layout)
