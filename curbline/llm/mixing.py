@@ -71,16 +71,20 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that :func:`plan_mix` describes: each row, with all its columns, as often as it is taken.
 
-    The rows are dealt out by hash, which interleaves the sources and parts the copies of a document.
+    Every copy that might be taken is shuffled by a hash of its own to meet the plan. That same shuffle interleaves the
+    sources and parts the copies of a document.
     """
-    units = _sample_units(docs, weigh, budget, max_repeats, seed, group_units)
-    taken = lookup_table(units.where("copies > 0").select("unit", "doc_id", "copies"))
+
+    def places(copies: str) -> str:
+        return f"explode(transform(sequence(1, {copies}), copy -> xxhash64({seed}, unit, copy))) AS place"
+
+    units = _sample_units(docs, weigh, budget, max_repeats, seed, group_units).where("copies > 0")
+    taken = units.selectExpr(places("copies"), "doc_id").toDF("taken", "doc_id")
     return (
-        docs.select(_unit_key().alias("key"), F.struct("*").alias("doc"))
-        .join(taken, F.expr("key = unit AND doc.doc_id <=> doc_id"))
-        .selectExpr("doc", f"explode(transform(sequence(1, copies), copy -> xxhash64({seed}, unit, copy))) AS place")
-        .repartition("place")
-        .sortWithinPartitions("place")
+        docs.select(_unit_key().alias("unit"), F.xxhash64("source").alias("source_key"), F.struct("*").alias("doc"))
+        .join(lookup_table(units.groupBy("source_key").agg(F.max("copies").alias("most"))), "source_key")
+        .selectExpr("doc", places("most"))
+        .join(taken.hint("merge"), F.expr("place = taken AND doc.doc_id <=> doc_id"), "semi")
         .select("doc.*")
     )
 
