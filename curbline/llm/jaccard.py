@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,17 +56,21 @@ class JaccardJoin:
         # An odd number, so that the node numbers, whose high bits count partitions, spread evenly.
         self._groups = math.ceil(total / count_shingles) | 1
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = False) -> DataFrame:
         """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
 
         The last two are the smallest ids among the documents that links lead to, and among those with the same set.
+
+        ``count_links`` adds ``n_links``, the number of other rows that a row is linked with, its copies included. No
+        pair leaves a task for that, but all pairs of a group of near copies are then compared.
         """
-        return self._rows.join(self._classes, _SET, "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(copy_of, doc_id) AS copy_of",
-        )
+        rows = self._rows.join(self._classes, _SET, "left")
+        columns = ["doc_id", "size AS n_shingles"]
+        columns += [f"coalesce({name}, doc_id) AS {name}" for name in ("component_id", "copy_of")]
+        if count_links:
+            rows = rows.join(self._link_counts, _SET, "left")
+            columns.append("coalesce(n_links, 0) AS n_links")
+        return rows.selectExpr(*columns)
 
     def survivors(self) -> DataFrame:
         """One row of each component, with all its columns: that of the smallest id, and of several such the first."""
@@ -79,17 +84,14 @@ class JaccardJoin:
         width, percent = self._width, self._percent
 
         def verify(cell: pa.Table) -> pa.Table:
-            a, b, overlap = shingles.similar_members(cell, width, percent)
+            a, b, overlap = shingles.first_meetings(cell, width, percent)
             size = cell["size"].to_numpy()
             similarity = overlap / (size[a] + size[b] - overlap)
             return pa.table({"a": cell["node"].take(a), "b": cell["node"].take(b), "similarity": similarity})
 
-        cells = self._cells_across_labels(self._seats.withColumn("label", F.col("node")))
         names = self._sets.select("node", "first.doc_id")
         return (
-            self._in_cells(cells, verify, "a long, b long, similarity double")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
-            .distinct()
+            self._in_cells(self._meetings, verify, "a long, b long, similarity double")
             .join(names.toDF("a", "one"), "a")
             .join(names.toDF("b", "other"), "b")
             .selectExpr("array_sort(array(one, other)) AS ids", "similarity")
@@ -121,6 +123,37 @@ class JaccardJoin:
         names = "first.doc_id AS copy_of", "least.doc_id AS component_id", "least.node AS survivor"
         return lookup_table(sets.selectExpr(*_SET, *names))
 
+    @cached_property
+    def _meetings(self) -> DataFrame:
+        """Cells that bring all candidates together, with each set's ``copies`` and its ``earlier`` neighborhoods.
+
+        A pair is settled in the first neighborhood that it shares, so a set brings its greatest reach to all of them.
+        It has no more neighborhoods than tokens in its prefix.
+        """
+        seats = (
+            self._seats.groupBy("group", "node", "size")
+            .agg(F.expr("max(reach) AS reach"), F.expr("sort_array(collect_list(leader)) AS leaders"))
+            .join(self._sets.select("node", "copies"), "node")
+            .selectExpr("*", "node AS label", "posexplode(leaders) AS (before, leader)")
+            .selectExpr(*_SEAT, "copies", "slice(leaders, 1, before) AS earlier")
+        )
+        return self._cells_across_labels(store(seats))
+
+    @cached_property
+    def _link_counts(self) -> DataFrame:
+        """For each set with copies or links, the ``n_links`` of any one of its rows."""
+        width, percent = self._width, self._percent
+
+        def count(cell: pa.Table) -> pa.Table:
+            a, b, _ = shingles.first_meetings(cell, width, percent)
+            copies = cell["copies"].to_numpy()
+            partners = np.bincount(a, copies[b], len(cell)) + np.bincount(b, copies[a], len(cell))
+            return pa.table({"node": cell["node"], "partners": partners.astype(np.int64)}).filter(partners > 0)
+
+        counted = self._in_cells(self._meetings, count, "node long, partners long")
+        sets = self._sets.join(counted.groupBy("node").agg(F.expr("sum(partners) AS partners")), "node", "left")
+        return lookup_table(sets.selectExpr(*_SET, "copies - 1 + zeroifnull(partners) AS n_links").where("n_links > 0"))
+
     def _labels(self) -> DataFrame:
         """The component ``label`` of each linked ``node``.
 
@@ -166,8 +199,8 @@ class JaccardJoin:
         cell = "shiftleft(least(tile, partner), 32) + greatest(tile, partner)"
         return (
             seats.join(store(layout.where("outer_tiles > 0")), "leader")
-            .selectExpr(*_SEAT, f"{tile} AS tile", f"explode({partners}) AS partner")
-            .selectExpr(*_SEAT, f"{cell} AS cell", "tile <= partner AS left", "tile >= partner AS right")
+            .selectExpr(*seats.columns, f"{tile} AS tile", f"explode({partners}) AS partner")
+            .selectExpr(*seats.columns, f"{cell} AS cell", "tile <= partner AS left", "tile >= partner AS right")
         )
 
     def _spanning_links(self, cells: DataFrame) -> DataFrame:

@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbline.llm.kernels.arrays import as_lists, as_structs, bounds_of, per_row, ranges, rows_of, run_bounds
+from curbline.llm.kernels.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    from_lists,
+    per_row,
+    ranges,
+    rows_of,
+    run_bounds,
+)
 from curbline.llm.kernels.words import ROLLING_BASE, Words, scramble
 
 _SIGHTING_EVERY = 4
@@ -102,6 +111,16 @@ def similar_members(cell: pa.Table, width: int, percent: int) -> tuple[np.ndarra
     return left[a], right[b], overlap[a, b]
 
 
+def first_meetings(cell: pa.Table, width: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those :func:`similar_members` that share none of their ``earlier`` neighborhoods, each in one direction only."""
+    a, b, overlap = similar_members(cell, width, percent)
+    (left, row), (right, column) = (np.unique(side, return_inverse=True) for side in (a, b))
+    met_before = _overlaps(*from_lists(cell["earlier"]), left, right)[row, column] > 0
+    mirrored = cell["right"].to_numpy()[a] & cell["left"].to_numpy()[b] & (a > b)
+    new = ~met_before & ~mirrored
+    return a[new], b[new], overlap[new]
+
+
 def _enough(overlap: np.ndarray, left_size: np.ndarray, right_size: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * overlap >= percent * np.add.outer(left_size, right_size)
 

@@ -32,6 +32,15 @@ def joined_plainly(rows, width, percent):
     return [(i, len(own), component[i], copy_of[i]) for i, own in sets.items()], pairs
 
 
+def links_counted_plainly(rows, width=5, percent=80):
+    sets = [(row[0], shingles_of(row[1], width)) for row in rows]
+    links = Counter()
+    for (a, (_, x)), (b, (_, y)) in itertools.combinations(enumerate(sets), 2):
+        if x and 100 * len(x & y) >= percent * len(x | y):
+            links.update((a, b))
+    return [(doc_id, links[place]) for place, (doc_id, _) in enumerate(sets)]
+
+
 def edited(draw, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -62,6 +71,8 @@ def test_links_and_components_equal_brute_force(spark, width, percent, tile_shin
     join = JaccardJoin(documents(spark, rows), width, percent, count_shingles=5000, tile_shingles=tile_shingles)
     assert_rows(join.components(), components)
     assert_rows(join.pairs(), pairs)
+    counted = join.components(count_links=True).select("doc_id", "n_links")
+    assert_rows(counted, links_counted_plainly(rows, width, percent))
 
 
 def test_copies_that_resemble_only_their_original_are_connected_in_linear_work(spark, monkeypatch):
@@ -98,13 +109,15 @@ def test_odd_rows_and_the_exact_threshold(spark):
     join = JaccardJoin(docs)
     expected = [(i, len(shingles_of(text)), 35 if i is None and text else moved.get(i, i)) for i, text, _ in rows]
     assert_rows(join.components().drop("copy_of"), expected)
+    assert_rows(join.components(count_links=True).select("doc_id", "n_links"), links_counted_plainly(rows))
     assert join.survivors().columns == docs.columns
     kept = Counter(tuple(row) for row in join.survivors().select("doc_id", "node").collect())
     assert kept == Counter((i, "own node") for i in (1, 2, 3, 4, 5, 6, 6, None, -7, 30, 32, 34, 35, 36))
 
 
 def test_an_empty_table(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().collect() == join.components(count_links=True).collect() == join.pairs().collect() == []
 
 
 def test_the_query_matches_its_sql(spark, supplied):
