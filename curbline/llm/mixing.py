@@ -5,6 +5,7 @@ chance. Independent coin flips would miss the target by many documents' worth. T
 meets both the source's words and its number of documents to within two documents.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -27,12 +28,14 @@ _UNITS = "unit long, doc_id long, size long, rows long, source_key long, source_
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
     """Weigh sources by name. The name None stands for documents without a source."""
+    _require_usable([*weights.values(), default])
     choices = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
     return lambda sources: sources.withColumn("weight", F.coalesce(*choices, F.lit(float(default))))
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighing:
     """Deal the weights out again and again to the sources in code point order, the null source last."""
+    _require_usable(cycle)
     weight = F.lit([float(value) for value in cycle])[(F.col("number") % len(cycle)).cast("int")]
     return lambda sources: numbered(sources, [F.asc_nulls_last("source")]).withColumn("weight", weight).drop("number")
 
@@ -89,6 +92,11 @@ def mix_sources(
     )
 
 
+def _require_usable(weights: Sequence[float]) -> None:
+    if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
+        raise ValueError("Weights must be finite, not negative and not all zero.")
+
+
 def _unit_key() -> Column:
     return F.xxhash64("doc_id", F.isnull("source"), "source", "text")
 
@@ -101,6 +109,8 @@ def _sample_units(
     docs: DataFrame, weigh: Weighing, budget: float, max_repeats: int, seed: int, group_units: int
 ) -> DataFrame:
     """One row for each set of equal rows, with its ``copies`` and its source's size and target."""
+    if not 0 <= budget < math.inf or max_repeats < 1:
+        raise ValueError("budget must be finite and not negative, and max_repeats at least 1.")
     if group_units < 2 * _LEFT_OPEN:
         raise ValueError(f"group_units must be at least {2 * _LEFT_OPEN}.")
     size = F.arrow_udf(_word_counts, "long")("text")

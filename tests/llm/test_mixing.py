@@ -91,6 +91,20 @@ def test_an_empty_table(spark):
     assert plan_mix(documents(spark, []), cyclic_weights([1])).collect() == []
 
 
+@pytest.mark.parametrize("weights", [[], [0, 0], [2, -1], [1, np.nan], [np.inf]])
+def test_unusable_weights_are_refused(weights):
+    with pytest.raises(ValueError, match="Weights"):
+        cyclic_weights(weights)
+    with pytest.raises(ValueError, match="Weights"):
+        named_weights(dict(zip("ab", weights)))
+
+
+@pytest.mark.parametrize("setting", [{"budget": -1}, {"budget": np.nan}, {"max_repeats": 0}])
+def test_impossible_amounts_are_refused(spark, setting):
+    with pytest.raises(ValueError, match="budget"):
+        plan_mix(documents(spark, []), cyclic_weights([1]), **setting)
+
+
 def test_the_query_meets_every_target(spark, supplied):
     docs = {doc["doc_id"]: doc for doc in table_rows(supplied, "documents")}
     by_source = defaultdict(list)
