Find nearest lines in fewer passes (segment_taxi_stops)

Symptom: segment_taxi_stops read 36.8 million rows to place the ends of one million trips.
Evidence: The event log shows 8 scans of the stored stops, up to 4 of each level's candidate edges, the street geometry parsed twice, and a last join that copied every stop once per level and shuffled the index twice.
Fix: nearest_line measures the points while storing them, counts them once for the first four levels, parses the edges once, and settles a cell in the pass that finds its closest edge, pruning by the box around its points; each point then joins only its final cell, on one shuffle of the index.
Effect: at 1 GB of input CPU 1310 -> 1009 s, shuffle 6.81 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.93 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 963 -> 908 MB; at 6 GB of input CPU 6028 -> 4316 s, shuffle 62.32 -> 19.81 GB, spill 2.62 -> 0.00 GB, read 28.55 -> 17.79 GB, longest task 58 -> 60 s, peak JVM execution memory of a task 1478 -> 707 MB; with hot keys, at 1 GB of input CPU 1309 -> 992 s, shuffle 6.81 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 963 -> 908 MB.

@@ -9,15 +9,18 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
+from curbline.operators.cleaning import drop_incomplete
 from curbline.operators.lines import EDGE
-from curbline.workspace import lookup_table, store
+from curbline.workspace import lookup_table, observed_metrics, store
 
 # Each level divides a cell into 4 by 4.
 _LEVELS = 12
+# No cell is final before this level. It has at most 65,536 cells, and their counts serve all levels above it.
+_BASE_LEVEL = 4
 _FEW_EDGES = 48
 _FEW_POINTS = 24
 # A cell with more points is divided in any case, so that no join key is hot.
@@ -30,27 +33,34 @@ def nearest_line(points: DataFrame, edges: DataFrame, line: str, tie: float = 0.
     Lines within ``tie`` of the least distance are equally near, and the lowest wins. Without edges there are no rows.
     """
     columns, line = [quoted(name) for name in points.columns], quoted(line)
-    points = store(points.where("abs(x) + abs(y) < double('inf')"))
-    west, south, extent = points.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))").first()
-    square = _Square(west or 0.0, south or 0.0, 1.001 * (extent or 1.0))
+    points, square = _store_with_square(points.where("abs(x) + abs(y) < double('inf')"))
+    point_boxes = points.selectExpr("x", "y", "x AS _east", "y AS _north", "1L AS _points")
+    boxes = store(square.boxes(point_boxes, _BASE_LEVEL))
 
-    final, level, undecided = [], 0, True
+    final, placed = [], points.withColumn("_cell", F.expr(square.key(_BASE_LEVEL)))
     candidates = edges.selectExpr(f"{line} AS _line", *EDGE, "1L AS _cell").distinct()
-    while undecided:
-        level += 1
-        divided, undecided = _divide(candidates, square.cells(points, level), square, level, tie)
-        final.append(divided.where("NOT _open").drop("_open"))
+    for level in range(1, _LEVELS + 1):
+        divided, open_cells = _divide(store(candidates), square.cells(boxes, level), square, level, tie)
         candidates = divided.where("_open").drop("_open")
-
-    index = lookup_table(reduce(DataFrame.union, final))
-    every_level = ", ".join(square.key(depth) for depth in range(1, level + 1))
+        if level < _BASE_LEVEL:
+            continue
+        final.append(divided.where("NOT _open").drop("_open"))
+        if open_cells.isEmpty():
+            break
+        open_cells = lookup_table(open_cells)
+        boxes = point_boxes.join(open_cells, F.expr(f"_cell = {square.key(level)}"), "left_semi")
+        next_cell = F.expr(f"if(_open, {square.key(level + 1)}, _cell)")
+        placed = placed.join(open_cells, "_cell", "left").withColumn("_cell", next_cell).drop("_open")
+
+    # Both joins take the same rows and columns of the index, so they share one shuffle or broadcast of it.
+    index = drop_incomplete(lookup_table(reduce(DataFrame.union, final)), EDGE)
+    distance = _distance_from("x", "y")
     return (
-        points.selectExpr("*", f"explode(array({every_level})) AS _cell")
-        .join(index, "_cell")
+        placed.join(index, "_cell")
         .groupBy("_cell", *columns)
-        .agg(F.expr(f"min({_distance_from('x', 'y')}) AS distance"))
+        .agg(F.expr(f"min({distance}) AS distance"), F.expr(f"min_by(_line, {distance}) AS _nearest"))
         .join(index, "_cell")
-        .where(f"{_distance_from('x', 'y')} <= distance + {tie}D")
+        .where(f"coalesce(_line <= _nearest, true) AND {distance} <= distance + {tie}D")
         .groupBy("_cell", *columns, "distance")
         .agg(F.expr(f"min(_line) AS {line}"))
         .drop("_cell")
@@ -68,40 +78,54 @@ class _Square:
         column, row = self._numbers(level)
         return f"({1 << 4 * level}L + shiftleft({column}, {2 * level}) + {row})"
 
-    def cells(self, points: DataFrame, level: int) -> DataFrame:
-        """The cells of a level that hold points: ``_cell``, ``_parent``, the center ``_x``, ``_y``, and ``_points``."""
-        (column, row), width = self._numbers(level), self.side / 4**level
-        keys = f"{self.key(level)} AS _cell", f"{self.key(level - 1)} AS _parent"
-        x, y = f"{self.west}D + ({column} + 0.5D) * {width}D AS _x", f"{self.south}D + ({row} + 0.5D) * {width}D AS _y"
-        return points.groupBy(*map(F.expr, (*keys, x, y))).agg(F.expr("count(*) AS _points"))
+    def boxes(self, smaller: DataFrame, level: int) -> DataFrame:
+        """One box around the ``smaller`` ones of each ``_cell``: ``_points`` from ``x, y`` to ``_east, _north``."""
+        box = ("min(x) AS x", "min(y) AS y", "max(_east) AS _east", "max(_north) AS _north", "sum(_points) AS _points")
+        return smaller.groupBy(F.expr(f"{self.key(level)} AS _cell")).agg(*map(F.expr, box))
+
+    def cells(self, boxes: DataFrame, level: int) -> DataFrame:
+        """Each ``_cell`` with its ``_parent``, its ``_points``, and their box's center ``_x, _y`` and ``_diagonal``."""
+        shape = ("(x + _east) / 2 AS _x", "(y + _north) / 2 AS _y", "hypot(_east - x, _north - y) AS _diagonal")
+        return self.boxes(boxes, level).selectExpr("_cell", f"{self.key(level - 1)} AS _parent", "_points", *shape)
 
     def _numbers(self, level: int) -> list[str]:
         axes = (("x", self.west), ("y", self.south))
         return [f"floor(({axis} - {origin}D) / {self.side}D * {4**level})" for axis, origin in axes]
 
 
-def _divide(candidates: DataFrame, cells: DataFrame, square: _Square, level: int, tie: float) -> tuple[DataFrame, int]:
-    """The candidates of the next level's ``cells`` with whether their cell is still ``_open``, and how many cells are.
+def _store_with_square(points: DataFrame) -> tuple[DataFrame, _Square]:
+    """Store ``points`` and, in the same pass, find the square around them."""
+    extent = "greatest(max(x) - min(x), max(y) - min(y)) AS extent"
+    bounds, observation = [F.expr(bound) for bound in ("min(x) AS west", "min(y) AS south", extent)], Observation()
+    stored = store(points.observe(observation, *bounds))
+    found = observed_metrics(observation) or stored.select(*bounds).first()
+    return stored, _Square(found["west"] or 0.0, found["south"] or 0.0, 1.001 * (found["extent"] or 1.0))
+
 
-    A point is at most half a diagonal from its cell's center. So its nearest edge is at most one diagonal further
-    from that center than the center's own nearest.
+def _divide(
+    candidates: DataFrame, cells: DataFrame, square: _Square, level: int, tie: float
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates of the next level's ``cells`` with whether their cell is still ``_open``, and the cells that are.
+
+    A point is at most half a diagonal from the center of its cell's box. So its nearest edge is at most one diagonal
+    further from that center than the center's own nearest. The pass that finds the latter also bounds how many edges
+    the cell will keep, which spares counting them afterwards.
     """
-    margin = math.sqrt(2) * square.side / 4**level * 1.001 + tie
+    width, distance = square.side / 4**level, _distance_from("_x", "_y")
+    margin = f"_diagonal + {math.sqrt(2) * width * 0.001 + tie}D"
+    most_edges = f"if(min(_away) <= {width / 2}D, count_if(_away <= {width / 2}D + {margin}), count(*))"
+    crowded = f"{most_edges} > {_FEW_EDGES} AND _points > {_FEW_POINTS} OR _points > {_MANY_POINTS}"
+    is_open = f"{level} < {_BASE_LEVEL} OR {level} < {_LEVELS} AND ({crowded})"
     inherited = candidates.withColumnRenamed("_cell", "_parent")
-    closest = (
+    verdicts = lookup_table(
         inherited.join(lookup_table(cells), "_parent")
+        .withColumn("_away", F.expr(distance))
         .groupBy(*cells.columns)
-        .agg(F.expr(f"min({_distance_from('_x', '_y')}) AS _closest"))
-    )
-    kept = store(
-        inherited.join(lookup_table(closest), "_parent")
-        .where(f"{_distance_from('_x', '_y')} <= _closest + {margin}D")
-        .select("_cell", "_points", "_line", *EDGE)
+        .agg(F.expr(f"min(_away) + {margin} AS _reach"), F.expr(f"{is_open} AS _open"))
+        .drop("_points", "_diagonal")
     )
-    crowded = f"count(*) > {_FEW_EDGES} AND _points > {_FEW_POINTS} OR _points > {_MANY_POINTS}"
-    verdicts = kept.groupBy("_cell", "_points").agg(F.expr(f"{level} < {_LEVELS} AND ({crowded}) AS _open"))
-    verdicts = lookup_table(verdicts.drop("_points"))
-    return kept.drop("_points").join(verdicts, "_cell"), verdicts.where("_open").count()
+    kept = inherited.join(verdicts, "_parent").where(f"{distance} <= _reach")
+    return kept.select("_cell", "_line", *EDGE, "_open"), verdicts.where("_open").select("_cell", "_open")
 
 
 def _distance_from(x: str, y: str) -> str:

@@ -41,6 +41,36 @@ def test_nearest_line_of_one_point_of_none_and_without_edges(spark):
     assert_rows(nearest_line(point, frame(spark, EDGES, []), "line"), [])
 
 
+def test_nearest_line_with_null_ids_repeated_rows_and_broken_edges(either_spark):
+    points = [(0, 1), (0, 1), (10, 1), (20, 1), (30, 1)]
+    unnamed = [(None, 0, 0, 1, 0), (None, 10, 0, 11, 0), (9, 10, -0.01, 11, -0.01)]
+    tied = [(5, 20, 0, 21, 0), (5, 20, 0, 21, 0), (4, 20, -0.01, 21, -0.01), (3, 20, -0.1, 21, -0.1)]
+    broken = [(0, 30, 1, None, 1), (1, 30, 1, math.nan, 1), (2, 30, 0, 30, 0)]
+    edges = frame(either_spark, EDGES, unnamed + tied + broken)
+    assert_rows(
+        nearest_line(frame(either_spark, POINTS, points), edges, "line", tie=0.05),
+        [(0, 1, 1, None), (10, 1, 1, 9), (20, 1, 1, 4), (30, 1, 1, 2)],
+    )
+
+
+def test_nearest_line_computes_its_edges_once_and_copies_neither_points_nor_index(spark, capsys):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    edges = frame(spark, EDGES, [(line, line, 0, line, 1) for line in range(5)]).mapInArrow(counted, EDGES)
+    nearest = nearest_line(frame(spark, POINTS, [(0, 2), (4, 3)]), edges, "line")
+    assert_rows(nearest, [(0, 2, 1, 0), (4, 3, 2, 4)])
+    assert computed.value == 5
+    nearest.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert "Generate" not in executed
+    assert "ReusedExchange" in executed
+
+
 @pytest.mark.parametrize("cell_size", [0.7, 50])
 def test_lines_through_holes_overlaps_and_corners_and_along_a_border(spark, cell_size):
     holed = [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 2]]]
