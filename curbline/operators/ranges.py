@@ -7,7 +7,7 @@ range too wide for that is listed under blocks of about a million numbers, so th
 times. An address looks in its block as well if a short list says that the block is in use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,8 @@ class AddressIndex:
     @classmethod
     def of_ranges(cls, sides: DataFrame, keys: Sequence[str]) -> "AddressIndex":
         """Index rows made by :func:`street_sides`. An address matches every row that holds it."""
-        entries = _into_slots(_into_blocks(sides, keys), keys)
-        return cls(keys, entries, _blocks_in_use(entries))
+        entries = _into_slots(_into_blocks(sides, keys))
+        return cls(keys, entries, _blocks_in_use(entries, keys))
 
     @classmethod
     def of_owners(cls, sides: DataFrame, keys: Sequence[str], owner: str) -> "AddressIndex":
@@ -61,12 +61,12 @@ class AddressIndex:
         earlier = f"PARTITION BY {', '.join(group)} ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         pieces = _into_blocks(sides, keys).groupBy(*group, "_from").agg(F.expr("max(_to) AS _to"))
         trimmed = pieces.selectExpr(*group, f"greatest(_from, max(_to) OVER ({earlier}) + 1) AS _from", "_to")
-        return cls(keys, _into_slots(trimmed.where("_from <= _to"), keys), _blocks_in_use(_into_slots(pieces, keys)))
+        return cls(keys, _into_slots(trimmed.where("_from <= _to")), _blocks_in_use(_into_slots(pieces), keys))
 
     def stored(self) -> "AddressIndex":
         """Compute the index now, for repeated use, and broadcast it if its measured size allows."""
         entries, small = store_and_measure(self.entries)
-        return AddressIndex(self.keys, entries, _blocks_in_use(entries), "broadcast" if small else "merge")
+        return AddressIndex(self.keys, entries, _blocks_in_use(entries, self.keys), "broadcast" if small else "merge")
 
     def match(self, addresses: DataFrame, number: str) -> DataFrame:
         """Inner-join addresses to the entries of their street and side whose range holds ``number``."""
@@ -81,38 +81,46 @@ class AddressIndex:
         index = self if self.strategy else self.stored()
         if index.strategy == "broadcast":
             return index.match(rows, number)
-        hot = HotKeys(index._probes(sample, number).select("_probe"))
-        probes = hot.scatter(index._probes(rows, number), "_probe", salt)
-        return index._join(probes, hot.replicate(index.entries, "_slot"), number).drop("_from", "_to")
+        probe_key, entry_key = F.expr(index._probe_key(number)), F.expr(_entry_key(index.keys))
+        hot = HotKeys(index._probes(sample, number).select(probe_key))
+        probes = hot.scatter(index._probes(rows, number).withColumn("_probe", probe_key), "_probe", salt)
+        entries = hot.replicate(index.entries.withColumn("_slot", entry_key), "_slot")
+        return index._join(probes, entries, number, same_key="_probe = _slot").drop("_probe", "_from", "_to")
 
     def count_matches(self, addresses: DataFrame, number: str, out: str = "matches") -> DataFrame:
         """Add to each of the distinct rows of ``addresses`` how many entries it matches, possibly none."""
         joined = self._join(self._probes(addresses, number), self.entries, number, "left")
         return joined.groupBy(*map(quoted, addresses.columns)).agg(F.expr(f"count(_from) AS {quoted(out)}"))
 
-    def _join(self, probes: DataFrame, entries: DataFrame, number: str, how: str = "inner") -> DataFrame:
-        number = quoted(number)
+    def _join(
+        self, probes: DataFrame, entries: DataFrame, number: str, how: str = "inner", same_key: str | None = None
+    ) -> DataFrame:
         aliases = {key: f"_key_{position}" for position, key in enumerate(self.keys)}
         # The join key is one hash, which Spark can radix-sort. The street itself is then compared by inequalities,
-        # because Catalyst would make an equality part of the key.
+        # because Catalyst would make an equality part of the key. A hash does not compress, so the rows that are
+        # shuffled hold only what it is computed from.
         conditions = [
-            "_probe = _slot",
-            f"{number} >= _from AND {number} <= _to",
+            same_key or f"{self._probe_key(number)} = {_entry_key(aliases.values())}",
+            f"{quoted(number)} >= _from AND {quoted(number)} <= _to",
             *(f"{quoted(key)} >= {alias} AND {quoted(key)} <= {alias}" for key, alias in aliases.items()),
         ]
         entries = entries.hint(self.strategy) if self.strategy else entries
         joined = probes.join(entries.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
-        return joined.drop("_probe", "_slot", *aliases.values())
+        return joined.drop("_in_block", "_slot", *aliases.values())
 
     def _probes(self, addresses: DataFrame, number: str) -> DataFrame:
-        """Each address under the one or two slots that it has to look in."""
+        """Each address once to look in its bucket, and again with ``_in_block`` set if its block is in use."""
+        in_use = F.expr(f"_mark = {self._probe_key(number, in_block='true')} & {_MARK_MASK}")
+        marked = addresses.join(F.broadcast(self.blocks_in_use), in_use, "left")
+        slots = "nvl2(_mark, array(false, true), array(false))"
+        return marked.selectExpr("* EXCEPT (_mark)", f"explode({slots}) AS _in_block")
+
+    def _probe_key(self, number: str, in_block: str = "_in_block") -> str:
+        """SQL for the join key of an address: that of its bucket, or of its block where ``in_block`` holds."""
         number, types = quoted(number), dict(self.entries.dtypes)
         street = [f"try_cast({quoted(key)} AS {types[key]})" for key in self.keys]
-        in_bucket = _slot(street, f"{number} & 1", _bucket(number), "false")
-        in_block = _slot(street, f"{number} & 1", _block(number), "true")
-        marked = addresses.join(F.broadcast(self.blocks_in_use), F.expr(f"_mark = {in_block} & {_MARK_MASK}"), "left")
-        slots = f"nvl2(_mark, array({in_bucket}, {in_block}), array({in_bucket}))"
-        return marked.selectExpr("* EXCEPT (_mark)", f"explode({slots}) AS _probe")
+        slot = _slot(f"{number} & 1", f"if({in_block}, {_block(number)}, {_bucket(number)})", in_block)
+        return f"xxhash64({', '.join(street)}, {slot})"
 
 
 def address_range_join(
@@ -147,15 +155,15 @@ def _into_blocks(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _into_slots(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _into_slots(pieces: DataFrame) -> DataFrame:
     stretches = f"if({_IS_WIDE}, array(_block), sequence({_bucket('_from')}, {_bucket('_to')}))"
-    slot = _slot([quoted(key) for key in keys], "odd", "_stretch", _IS_WIDE)
+    slot = _slot("odd", "_stretch", _IS_WIDE)
     listed = pieces.selectExpr("*", f"explode({stretches}) AS _stretch")
     return listed.selectExpr("* EXCEPT (odd, _block, _stretch)", f"{slot} AS _slot")
 
 
-def _blocks_in_use(entries: DataFrame) -> DataFrame:
-    return entries.where(_IS_WIDE).selectExpr(f"_slot & {_MARK_MASK} AS _mark").distinct()
+def _blocks_in_use(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return entries.where(_IS_WIDE).selectExpr(f"{_entry_key(keys)} & {_MARK_MASK} AS _mark").distinct()
 
 
 def _bucket(number: str) -> str:
@@ -166,6 +174,11 @@ def _block(number: str) -> str:
     return f"shiftright(bigint({number}), {_BLOCK_BITS})"
 
 
-def _slot(street: list[str], odd: str, stretch: str, is_block: str) -> str:
-    """SQL for the join key of one bucket or block on one side of a street."""
-    return f"xxhash64({', '.join(street)}, {stretch} * 4 + if({is_block}, 2, 0) + ({odd}))"
+def _slot(odd: str, stretch: str, is_block: str) -> str:
+    """SQL for the number of one bucket or block on one side of a street."""
+    return f"{stretch} * 4 + if({is_block}, 2, 0) + ({odd})"
+
+
+def _entry_key(keys: Iterable[str]) -> str:
+    """SQL for the join key of an entry."""
+    return f"xxhash64({', '.join(map(quoted, keys))}, _slot)"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from curbline.operators.cleaning import map_aliases
 from curbline.sources.batch_table import BatchTable
 
+BATCH_YEAR = "int(left(batch, 4))"
+
 _FILE_TIME = "unix_millis(_metadata.file_modification_time)"
 
 
@@ -30,7 +32,11 @@ def changed_years(deliveries: DataFrame, table: BatchTable) -> tuple[list[str],
 
 
 def net_of_applied(counts: DataFrame, batches: list[str], table: BatchTable, measures: Sequence[str]) -> DataFrame:
-    """Turn the recounts of :func:`changed_years` into changes, by taking back what each year has added before."""
-    renewed = {name[:4]: name for name in batches}
-    applied = map_aliases(table.changes().withColumn("batch", F.expr("left(batch, 4)")), "batch", renewed, "batch")
-    return counts.unionByName(applied.where("batch IS NOT NULL").withColumns({m: -F.col(m) for m in measures}))
+    """Turn the recounts of :func:`changed_years` into changes, by taking back what each year has added before.
+
+    The column ``batch`` holds the ``BATCH_YEAR`` in ``counts``, and the batch's full name in the result.
+    """
+    renewed = {int(name[:4]): name for name in batches}
+    taken_back = table.changes().withColumns({"batch": F.expr(BATCH_YEAR)} | {m: -F.col(m) for m in measures})
+    # As a union's first input, the recounts would keep an alias that stops Spark from reusing shuffles within them.
+    return map_aliases(taken_back.unionByName(counts), "batch", renewed, "batch").where("batch IS NOT NULL")

@@ -12,7 +12,7 @@ from curbline.operators.cleaning import fill_missing
 from curbline.operators.components import with_components
 from curbline.operators.ranges import AddressIndex
 from curbline.operators.ranking import top_k_per_group
-from curbline.plans.batches import changed_years, net_of_applied
+from curbline.plans.batches import BATCH_YEAR, changed_years, net_of_applied
 from curbline.plans.parking.streets import (
     read_centerlines,
     read_segment_ids,
@@ -55,9 +55,15 @@ def segment_violation_trends(
     return trend_slope(sum_by(matches, ["physicalid"], series.values()), series)
 
 
-def yearly_matches(tickets: DataFrame, index: AddressIndex, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Match tickets and count them per year, by the ticket columns ``by`` and the matched columns ``keys``."""
-    return sum_by(index.match(yearly_by_address(tickets, by=by), "house_number"), [*by, *keys], COUNTS)
+def yearly_matches(
+    tickets: DataFrame, index: AddressIndex, keys: Sequence[str], by: Sequence[str] = (), summed: bool = True
+) -> DataFrame:
+    """Match tickets and count them per year, by the ticket columns ``by`` and the matched columns ``keys``.
+
+    Unless ``summed``, a group has a row for each of its addresses. That saves a shuffle if they are added up later.
+    """
+    matches = index.match(yearly_by_address(tickets, by=by), "house_number")
+    return sum_by(matches, [*by, *keys], COUNTS) if summed else matches.select(*by, *keys, *COUNTS)
 
 
 def segment_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +109,12 @@ def segment_trends_incremental(spark: SparkSession, data_dir: str, output: str |
     table = segment_counts_table(spark, output or fresh_folder(spark, "segment-counts"))
     batches, violations = changed_years(read_table(spark, data_dir, "violations"), table)
     tickets = standardize(violations, read_dimension(spark, data_dir, "county_aliases")).where("complete")
-    recounts = yearly_matches(tickets, read_street_index(spark, data_dir), ["physicalid"], by=["batch"])
+    # A batch's name is longer than an address, so only its year goes through the address join.
+    by_year = tickets.withColumn("batch", F.expr(BATCH_YEAR))
+    recounts = yearly_matches(by_year, read_street_index(spark, data_dir), ["physicalid"], by=["batch"], summed=False)
     table.apply_each(batches, net_of_applied(recounts, batches, table, COUNTS))
 
-    changes = table.changes().selectExpr("*", "int(left(batch, 4)) AS batch_year")
+    changes = table.changes().selectExpr("*", f"{BATCH_YEAR} AS batch_year")
     so_far = (f"sum({name}) OVER (PARTITION BY physicalid ORDER BY batch_year) AS {name}" for name in COUNTS)
     history = sum_by(changes.repartition("physicalid"), ["batch_year", "physicalid"], COUNTS)
     return trend_slope(history.selectExpr("batch_year", "physicalid", *so_far), YEARLY)

@@ -85,6 +85,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     return actual.num_rows
 
 
+def shuffles(result: DataFrame) -> list[tuple[str, int]]:
+    """Compute a result, and return the columns and the number of rows of each shuffle that this took."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for position in range(node.children().size()):
+            yield from below(node.children().apply(position))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbline.catalog import reports
 from curbline.functions.geometry import AREA_TYPE
 from curbline.operators.aggregates import with_group_value
 from curbline.operators.containment import point_in_polygon_join
 from curbline.operators.ranges import AddressIndex
+from curbline.plans.parking.trends import segment_trends_incremental
 from curbline.workspace import BROADCAST_LIMIT_SETTING
-from tests.support import frame
+from tests.support import frame, shuffles
 
 REPORTS = reports()
 
@@ -69,6 +71,21 @@ def test_the_street_map_is_parsed_once(spark, supplied, capsys):
     assert executed.count("FileScan parquet [physicalid") == 1
 
 
+def test_yearly_merges_shuffle_narrow_addresses_and_nothing_twice(cramped_spark, odd, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    segment_trends_incremental(cramped_spark, odd)
+    shuffled = [columns for columns, _ in shuffles(written[0])]
+    assert not any(re.search("batch:string|_probe", columns) for columns in shuffled if "house_number" in columns)
+    assert sum("batch" in columns and "physicalid" in columns for columns in shuffled) == 1
+    assert len(shuffled) == len(set(shuffled))
+
+
 def test_tickets_without_an_address_are_dropped_at_the_scan_before_matching(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(house_number\)", plan_of("violation_segment_matches"))
 

@@ -120,6 +120,24 @@ def test_a_month_in_two_files_and_an_older_file_that_comes_late_are_all_counted(
     assert_matches_sql(current, parking_sql.SEGMENT_VIOLATION_TRENDS, data_dir)
 
 
+def test_new_and_renewed_years_count_repeats_and_skip_null_or_empty_fields(spark, tmp_path):
+    data_dir, output = tmp_path / "data", str(tmp_path / "out")
+    segment = {"physicalid": 1, "borocode": 1, "st_label": "MAIN", "l_low_hn": "1", "l_high_hn": "9"}
+    ticket = {"issue_date": "01/05/2015", "county": "NY", "house_number": "3", "street_name": "Main"}
+    blanks = [ticket | {name: blank} for name in ticket for blank in (None, "")]
+    add_rows(data_dir, "centerlines", [segment, segment])
+    add_rows(data_dir, "county_aliases", [{"spelling": "ny", "borocode": 1}])
+
+    def history_after(deliveries):
+        rows = [row | {"loaded_at": datetime(year, 6, 1)} for year, delivery in deliveries.items() for row in delivery]
+        add_rows(data_dir, "violations", rows)
+        return segment_trends_incremental(spark, str(data_dir), output).select("batch_year", "count_2015")
+
+    assert_rows(history_after({2015: [ticket, ticket, *blanks], 2016: blanks}), [(2015, 2)])
+    assert_rows(history_after({2017: [ticket | {"issue_date": "unknown"}]}), [(2015, 2), (2017, 2)])
+    assert_rows(history_after({215: [ticket], 2015: [ticket]}), [(215, 1), (2015, 4), (2017, 4)])
+
+
 def test_one_very_old_repeat_reads_only_its_own_range_and_commits_are_listed_once(spark, tmp_path, monkeypatch):
     session, listings = spark.newSession(), Mock(wraps=batch_table.list_names)
     session.conf.set(BROADCAST_LIMIT_SETTING, 0)
