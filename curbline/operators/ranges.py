Count only tickets near overlapping ranges (ambiguous_addresses)

Symptom: ambiguous_addresses shuffled 118 MB for 53 MB of input and 17,872 result rows.
Evidence: The event log shows ticketed addresses shuffled three times, to be counted (36 MB), joined (28 MB) and regrouped (17 MB), before the last step dropped those with a single segment.
Fix: The street index is first reduced to ranges that may overlap, and tickets elsewhere are dropped before any shuffle, by a broadcast list that cannot exceed about a million integers at any data size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 296 -> 281 s, shuffle 1.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 96 MB; at 6 GB of input CPU 1085 -> 956 s, shuffle 7.55 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 315 -> 390 s, shuffle 1.25 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 196 MB.

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from curbline.functions.names import quoted
 from curbline.operators.skew import HotKeys
-from curbline.workspace import store_and_measure
+from curbline.workspace import checkpoint, store_and_measure
 
 Bounds = tuple[str, str]
 
 _BUCKET_BITS = 7
 _BLOCK_BITS = 20
 _IS_WIDE = f"_to - _from >= {64 << _BUCKET_BITS}"
-# A block in use is remembered by 20 bits of its key. That bounds the list, which is broadcast, at a million integers.
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# A slot in use is remembered by 20 bits of its key. That bounds the list, which is broadcast, at a million integers.
 _MARK_MASK = 2**20 - 1
 
 
@@ -58,7 +59,7 @@ class AddressIndex:
         window that does so sees distinct lower bounds within one block, so its size is bounded.
         """
         group = [quoted(owner), *map(quoted, keys), "odd", "_block"]
-        earlier = f"PARTITION BY {', '.join(group)} ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = f"PARTITION BY {', '.join(group)} ORDER BY _from {_EARLIER_ROWS}"
         pieces = _into_blocks(sides, keys).groupBy(*group, "_from").agg(F.expr("max(_to) AS _to"))
         trimmed = pieces.selectExpr(*group, f"greatest(_from, max(_to) OVER ({earlier}) + 1) AS _from", "_to")
         return cls(keys, _into_slots(trimmed.where("_from <= _to")), _blocks_in_use(_into_slots(pieces), keys))
@@ -68,6 +69,24 @@ class AddressIndex:
         entries, small = store_and_measure(self.entries)
         return AddressIndex(self.keys, entries, _blocks_in_use(entries, self.keys), "broadcast" if small else "merge")
 
+    def contested(self) -> "AddressIndex":
+        """Compute now the part of the index in which ranges may overlap. An address with several matches keeps all.
+
+        An entry stays if it overlaps another in its slot, or if a wide range may lie in its block.
+        """
+        in_slot = f"PARTITION BY {', '.join(map(quoted, self.keys))}, _slot ORDER BY _from"
+        overlaps = f"_from <= max(_to) OVER ({in_slot} {_EARLIER_ROWS}) OR _to >= lead(_from) OVER ({in_slot})"
+        block = _entry_key(self.keys, _slot("_slot & 1", _block("_from"), "true"))
+        flagged = _flag(self.entries.selectExpr("*", f"{overlaps} AS _overlaps"), block, self.blocks_in_use, "_wide")
+        entries = checkpoint(flagged.where("_overlaps OR _wide").drop("_overlaps", "_wide"))
+        return AddressIndex(self.keys, entries, _blocks_in_use(entries, self.keys))
+
+    def screen(self, rows: DataFrame, number: str) -> DataFrame:
+        """Drop, without shuffling them, ``rows`` whose slots are known to be empty. This suits a sparse index."""
+        bucket, block = (self._probe_key(number, in_block) for in_block in ("false", "true"))
+        flagged = _flag(rows, bucket, _slots_in_use(self.entries, self.keys), "_narrow")
+        return _flag(flagged, block, self.blocks_in_use, "_wide").where("_narrow OR _wide").drop("_narrow", "_wide")
+
     def match(self, addresses: DataFrame, number: str) -> DataFrame:
         """Inner-join addresses to the entries of their street and side whose range holds ``number``."""
         return self._join(self._probes(addresses, number), self.entries, number).drop("_from", "_to")
@@ -110,10 +129,9 @@ class AddressIndex:
 
     def _probes(self, addresses: DataFrame, number: str) -> DataFrame:
         """Each address once to look in its bucket, and again with ``_in_block`` set if its block is in use."""
-        in_use = F.expr(f"_mark = {self._probe_key(number, in_block='true')} & {_MARK_MASK}")
-        marked = addresses.join(F.broadcast(self.blocks_in_use), in_use, "left")
-        slots = "nvl2(_mark, array(false, true), array(false))"
-        return marked.selectExpr("* EXCEPT (_mark)", f"explode({slots}) AS _in_block")
+        flagged = _flag(addresses, self._probe_key(number, in_block="true"), self.blocks_in_use, "_wide")
+        slots = "if(_wide, array(false, true), array(false))"
+        return flagged.selectExpr("* EXCEPT (_wide)", f"explode({slots}) AS _in_block")
 
     def _probe_key(self, number: str, in_block: str = "_in_block") -> str:
         """SQL for the join key of an address: that of its bucket, or of its block where ``in_block`` holds."""
@@ -163,7 +181,17 @@ def _into_slots(pieces: DataFrame) -> DataFrame:
 
 
 def _blocks_in_use(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return entries.where(_IS_WIDE).selectExpr(f"{_entry_key(keys)} & {_MARK_MASK} AS _mark").distinct()
+    return _slots_in_use(entries.where(_IS_WIDE), keys)
+
+
+def _slots_in_use(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return entries.selectExpr(f"{_entry_key(keys)} & {_MARK_MASK} AS _mark").distinct()
+
+
+def _flag(rows: DataFrame, key: str, in_use: DataFrame, out: str) -> DataFrame:
+    """Add whether the slot with the join ``key`` may be among those ``in_use``. False is certain, true is not."""
+    marked = rows.join(F.broadcast(in_use), F.expr(f"_mark = {key} & {_MARK_MASK}"), "left")
+    return marked.selectExpr("* EXCEPT (_mark)", f"_mark IS NOT NULL AS {out}")
 
 
 def _bucket(number: str) -> str:
@@ -179,6 +207,6 @@ def _slot(odd: str, stretch: str, is_block: str) -> str:
     return f"{stretch} * 4 + if({is_block}, 2, 0) + ({odd})"
 
 
-def _entry_key(keys: Iterable[str]) -> str:
-    """SQL for the join key of an entry."""
-    return f"xxhash64({', '.join(map(quoted, keys))}, _slot)"
+def _entry_key(keys: Iterable[str], slot: str = "_slot") -> str:
+    """SQL for the join key of an entry, or of another ``slot`` on its street."""
+    return f"xxhash64({', '.join(map(quoted, keys))}, {slot})"

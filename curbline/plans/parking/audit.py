@@ -41,10 +41,11 @@ def violation_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticketed addresses that several segments claim, and that therefore inflate the segment report."""
-    addresses = count_by(read_tickets(spark, data_dir).where("complete"), ADDRESS, "violations")
+    tickets = read_tickets(spark, data_dir).where("complete")
+    index = read_street_index(spark, data_dir).contested()
+    addresses = count_by(index.screen(tickets, "house_number"), ADDRESS, "violations")
     return (
-        read_street_index(spark, data_dir)
-        .match(addresses, "house_number")
+        index.match(addresses, "house_number")
         .groupBy(*ADDRESS)
         .agg(F.expr("sort_array(collect_list(physicalid)) AS physicalids"), F.expr("max(violations) AS violations"))
         .where("size(physicalids) > 1")

@@ -6,10 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from curbline.operators import ranges
 from curbline.operators.ranges import AddressIndex, address_range_join, street_sides
 from curbline.operators.spelling import one_edit_pairs
+from curbline.plans.parking.audit import ambiguous_addresses
 from curbline.plans.parking.trends import segment_violation_trends
-from tests.support import assert_rows, frame
+from tests.support import add_rows, assert_rows, frame, rows_of, shuffles
 
 SEGMENT_SCHEMA = "id int, street string, low int, high int, odd int, even_high int"
 ODD_RANGE, EVEN_RANGE = ("low", "high"), ("odd", "even_high")
@@ -71,6 +73,40 @@ def test_crowded_rows_match_the_same_whatever_the_sample(either_spark, streets,
     assert_rows(index.match_crowded(rows, "number", rows.where(sampled), salt="row"), expected)
 
 
+@pytest.mark.parametrize("mark_bits", [20, 4])
+def test_an_address_with_several_owners_finds_all_in_the_contested_part(spark, monkeypatch, mark_bits):
+    monkeypatch.setattr(ranges, "_MARK_MASK", 2**mark_bits - 1)
+    rng, numbers = random.Random(5), [*range(300), *range(2**20 - 20, 2**20 + 20)]
+
+    def bounds():
+        low = rng.choice(numbers)
+        return low, low + rng.choice([0, 1, 20, 20, 150, 150, 150, 9000, 2**20])
+
+    segments = [(rng.randrange(4), str(rng.randrange(30)), *bounds(), *bounds()) for _ in range(150)]
+    addresses = [(str(street), number) for street in range(30) for number in numbers]
+    table = frame(spark, "id int, street string, a int, b int, c int, d int", segments)
+    index = AddressIndex.of_owners(street_sides(table, ("a", "b"), ("c", "d")), ["street"], "id").contested()
+    found = rows_of(index.match(index.screen(frame(spark, "street string, number int", addresses), "number"), "number"))
+    owners = {a: {s[0] for s in segments if holds(s, a)} for a in addresses}
+    assert len(found) == len(set(found))
+    assert {(*a, owner) for a in addresses for owner in owners[a] if len(owners[a]) > 1} <= set(found)
+    assert all(owner in owners[street, number] for street, number, owner in found)
+
+
+def test_ambiguous_addresses_bear_nulls_and_repeats_and_shuffle_no_undisputed_tickets(cramped_spark, tmp_path):
+    claims = [(1, 1, 9), (1, 1, 9), (2, 9, 19), (None, 19, 29), (3, 129, 1999), (3, 1001, 2999), (4, None, 99)]
+    street = {"borocode": 1, "st_label": "MAIN", "full_stree": "Main"}
+    segments = [street | {"physicalid": n, "l_low_hn": low and str(low), "l_high_hn": str(to)} for n, low, to in claims]
+    ticket = {"issue_date": "01/05/2015", "county": "NY", "house_number": "9", "street_name": "Main"}
+    blanks = [ticket | {name: blank} for name in ticket for blank in (None, "")]
+    add_rows(tmp_path, "centerlines", segments)
+    add_rows(tmp_path, "county_aliases", [{"spelling": "ny", "borocode": 1}])
+    add_rows(tmp_path, "violations", [ticket, *blanks, *(ticket | {"house_number": str(n)} for n in range(3000))])
+    ambiguous = ambiguous_addresses(cramped_spark, str(tmp_path))
+    assert_rows(ambiguous, [(1, "main", 9, [1, 2], 2)])
+    assert max(rows for _, rows in shuffles(ambiguous)) <= 64
+
+
 def test_copies_of_one_address_are_dealt_out_evenly(cramped_spark):
     sides = frame(cramped_spark, "street string, odd int, low int, high int", [("main", 1, 1, 9)])
     rows = cramped_spark.range(1_000_000).selectExpr("id", "md5(string(id)) AS bulk", "'main' AS street", "7 AS number")
